@@ -32,7 +32,7 @@ def with_lot_details(sales: DataFrame, register: DataFrame) -> DataFrame:
 
 def turnover(sales: DataFrame, register: DataFrame) -> DataFrame:
     """Per borough and zoning, how many registered lots there are, how many sold, and how often."""
-    per_lot = sales.groupBy(*[F.col(name).cast("int") for name in LOT]).agg(F.count("*").alias("sales"))
+    per_lot = materialize(sales.groupBy(*LOT).agg(F.count("*").alias("sales")))
     return (
         register.join(per_lot, list(LOT), "left")
         .groupBy("borough", "zoning")
@@ -62,7 +62,7 @@ def nearest_sales(sales: DataFrame, register: DataFrame, count: int = 3, radius:
     """
     lots = _on_map(register).select("lot_id", *LOT, *[F.col(f"{axis}_feet").cast("bigint").alias(axis) for axis in "xy"])
     prices = sales.groupBy(*LOT).agg(F.max_by("sale_price", F.struct("sale_date", "row_id")).alias("sale_price"))
-    sold = lots.join(prices, list(LOT)).select("lot_id", "x", "y", "sale_price")
+    sold = lots.join(materialize(prices), list(LOT)).select("lot_id", "x", "y", "sale_price")
     found = nearest_targets(lots, sold.toDF("target_id", "target_x", "target_y", "sale_price"), count + 1, radius)
 
     ranked = F.sort_array(F.collect_list(F.struct("squared_distance", "target_id", "sale_price"))).alias("nearest")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.analytics.published import published_sales
+from lotledger.operators.cleaning import keep_rows
 from lotledger.operators.joins import lookup
 from lotledger.operators.quantiles import exact_quantiles, median_prices
 from lotledger.operators.ranking import top_per_group
@@ -17,20 +18,17 @@ from lotledger.workspace import materialize, store
 PRICE_BANDS = (125_000, 250_000, 500_000, 750_000, 1_000_000, 2_000_000, 5_000_000)
 
 
-def summarize(sales: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
-    """The ``sale_count``, ``total_price`` and ``median_price`` of each group."""
-    return median_prices(sales, by, weight, sum_as="total_price")
-
-
 def summarize_cube(sales: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """``summarize`` for every subset of ``dimensions``. ``level`` has a bit set for each one left out, first highest.
+    """Count, total and median price for every subset of ``dimensions``.
 
-    Equal prices are counted first, so only those counts are repeated for each subset.
+    ``level`` has a bit set for each dimension that is left out, the highest for the first. Equal prices are counted
+    first, so only those counts are repeated for each subset.
     """
-    counts = sales.groupBy(*dimensions, "sale_price").count()
+    counts = materialize(sales.groupBy(*dimensions, "sale_price").count())
     levels = counts.withColumn("level", F.explode(F.lit(list(range(2 ** len(dimensions))))))
-    masked = {name: F.when(F.getbit("level", F.lit(bit)) == 0, F.col(name)) for bit, name in enumerate(dimensions[::-1])}
-    return summarize(levels.withColumns(masked), ["level", *dimensions], weight="count")
+    bits = enumerate(reversed(dimensions))
+    subsets = levels.withColumns({name: F.when(F.getbit("level", F.lit(bit)) == 0, F.col(name)) for bit, name in bits})
+    return median_prices(subsets, ["level", *dimensions], weight="count", sum_as="total_price", rescan=True)
 
 
 def trailing_medians(sales: DataFrame, months: int = 12, years: range = PUBLISHED_YEARS) -> DataFrame:
@@ -38,10 +36,8 @@ def trailing_medians(sales: DataFrame, months: int = 12, years: range = PUBLISHE
     month = (F.year("sale_date") * 12 + F.month("sale_date") - 1).alias("month")
     counts = materialize(sales.groupBy("borough", month, "sale_price").count())
     windows = counts.withColumn("month", F.explode(F.array(*[F.col("month") + ahead for ahead in range(months)])))
-    trailing = exact_quantiles(
-        windows, ["borough", "month"], "sale_price", {"trailing_median": 0.5}, weight="count", count_as="trailing_count"
-    )
-    own = counts.groupBy("borough", "month").agg(F.sum("count").alias("sale_count"))
+    trailing = median_prices(windows, ["borough", "month"], weight="count", rescan=True)
+    own = counts.groupBy("borough", "month").agg(F.sum("count").alias("own_count"))
     every_month = F.explode(F.sequence(F.lit(years[0] * 12), F.lit(years[-1] * 12 + 11)))
     return (
         counts.select("borough")
@@ -52,9 +48,9 @@ def trailing_medians(sales: DataFrame, months: int = 12, years: range = PUBLISHE
         .select(
             "borough",
             F.make_date(F.floor(F.col("month") / 12), F.col("month") % 12 + 1, F.lit(1)).alias("sale_month"),
-            F.zeroifnull("sale_count").alias("sale_count"),
-            F.zeroifnull("trailing_count").alias("trailing_count"),
-            "trailing_median",
+            F.zeroifnull("own_count").alias("sale_count"),
+            F.zeroifnull("sale_count").alias("trailing_count"),
+            F.col("median_price").alias("trailing_median"),
         )
     )
 
@@ -75,12 +71,13 @@ def seasonality(sales: DataFrame) -> DataFrame:
     market = ["borough", "sale_year"]
     counts = materialize(sales.groupBy(*market, F.month("sale_date").alias("month_of_year"), "sale_price").count())
     months = exact_quantiles(
-        lookup(counts, materialize(median_prices(counts, market, weight="count")), market),
+        lookup(counts, materialize(median_prices(counts, market, weight="count", rescan=True)), market),
         ["borough", "month_of_year"],
         F.col("sale_price") / F.col("median_price"),
         {"price_index": 0.5},
         weight="count",
         count_as="sale_count",
+        rescan=True,
     )
     share = F.col("sale_count") / F.sum("sale_count").over(Window.partitionBy("borough"))
     return months.select("borough", "month_of_year", "sale_count", share.alias("volume_share"), "price_index")
@@ -91,7 +88,9 @@ def sales_trend(
 ) -> DataFrame:
     """Count the published sales that pass the filter ``where``, with their total and median price, grouped ``by``."""
     sales = published_sales(spark, data_dir)
-    return summarize(sales if where is None else sales.where(where), by)
+    if where is not None:
+        sales = keep_rows(sales, F.expr(where) if isinstance(where, str) else where)
+    return median_prices(sales, by, sum_as="total_price")
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

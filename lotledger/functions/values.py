@@ -19,11 +19,10 @@ INFINITY = r"^ *+[+-]?(?i:inf|infinity) *+\z"
 
 # The usual spelling of a number. It has no exponent and too few digits to overflow a double.
 _PLAIN_NUMBER = r"^ *+[+-]?[0-9]{1,300}+(?:\.[0-9]*+)? *+\z"
+_FRACTION = r"^ *+[+-]?\.[0-9]++ *+\z"
 _ISO_DATE = r"^ *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})? *+\z"
 _SLASHED_DATE = r"^ *+([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) *+\z"
 
-_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
-
 
 def infinite_to_null(number: Column) -> Column:
     """The number, or null if it is infinite or NaN."""
@@ -32,11 +31,15 @@ def infinite_to_null(number: Column) -> Column:
 
 def parse_integer(text: Column, data_type: str) -> Column:
     """The number cut toward zero, or null if the text is no number or ``data_type`` can't hold it."""
-    whole = F.when(text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint")).when(
-        text.rlike(NUMBER), text.try_cast("decimal(38,19)").try_cast("bigint")
+    scaled = text.try_cast("double")
+    if data_type == "bigint":
+        # A double holds too few digits, but a decimal cast fails outright on an exponent such as e-999999999.
+        scaled = F.when(F.abs(scaled) < 1, 0).otherwise(text.try_cast("decimal(38,19)"))
+    return (
+        F.when(text.rlike(_PLAIN_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))
+        .when(text.rlike(_FRACTION), F.lit(0).cast(data_type))
+        .when(text.rlike(NUMBER), scaled.try_cast(data_type))
     )
-    limit = 2 ** (_INTEGER_BITS[data_type] - 1)
-    return F.when(whole.between(-limit, limit - 1), whole.cast(data_type))
 
 
 def parse_double(text: Column) -> Column:

@@ -43,12 +43,13 @@ def median_polish(sales: DataFrame, sweeps: int = 5) -> DataFrame:
             if other != factor:
                 rows = lookup(rows, known.select(other, F.col("effect").alias(f"{other}_effect")), [other])
                 residual -= F.col(f"{other}_effect")
-        medians = exact_quantiles(rows, [factor], residual, {"effect": 0.5}, weight="count", count_as="sale_count")
-        effects[factor] = materialize(medians)
+        effects[factor] = materialize(
+            exact_quantiles(rows, [factor], residual, {"effect": 0.5}, weight="count", count_as="sales", rescan=True)
+        )
 
-    multiplier = F.exp("effect").alias("multiplier")
+    figures = F.col("sales").alias("sale_count"), F.exp("effect").alias("multiplier")
     return union_all(
-        table.select(F.lit(factor).alias("factor"), F.col(factor).alias("level"), "sale_count", multiplier)
+        table.select(F.lit(factor).alias("factor"), F.col(factor).alias("level"), *figures)
         for factor, table in effects.items()
     )
 

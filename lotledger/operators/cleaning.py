@@ -65,7 +65,8 @@ def collapse_duplicates(table: DataFrame, row_id: str = "row_id", fields: Sequen
     """
     others = [name for name in table.columns if name != row_id and name not in fields]
     first = F.min(F.struct(row_id, *others)).alias("_first")
-    groups = table.groupBy(*fields).agg(first, F.count("*").alias("copies"))
+    # Spark sorts these groups. With a hash as the first key, it rarely has to compare the fields themselves.
+    groups = table.groupBy(F.xxhash64(*fields), *fields).agg(first, F.count("*").alias("copies"))
     return groups.select("_first.*", *fields, "copies")
 
 
@@ -117,7 +118,7 @@ def cast_columns(
     message that names its column, its text and the row's lineage. ``count_bad_as`` names a new column for each row's
     number of such cells.
     """
-    values = {name: _applied(table.sparkSession, parse_as, name, data_type) for name, data_type in types.items()}
+    values = {name: _applied(table.sparkSession, _parsed, name, data_type) for name, data_type in types.items()}
     columns = {name: _checked(table, name, types[name], value) if strict else value for name, value in values.items()}
     if count_bad_as:
         flags = [is_bad_cell(F.col(name), value).cast("int") for name, value in values.items()]
@@ -125,6 +126,12 @@ def cast_columns(
     return table.withColumns(columns)
 
 
+def _parsed(text: Column, data_type: str) -> Column:
+    """Spark gives an expression that occurs twice a method of its own. Thirteen in one would be too long to compile."""
+    value = parse_as(text, data_type)
+    return F.greatest(value, value)
+
+
 def _checked(table: DataFrame, name: str, data_type: str, value: Column) -> Column:
     lineage = [column for column in table.columns if column not in FIELDS]
     origin = [F.lit(" in row "), F.to_json(F.struct(*lineage))] if lineage else []

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators import sizing
+from lotledger.operators.sizing import fits_broadcast
 
 # Keys are counted in this many hash slots, so finding the hot ones shuffles and collects almost nothing.
 SLOTS = 4096
@@ -34,7 +34,7 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't keep unmatched table rows: {how}")
     keys = list(keys)
-    if sizing.fits_broadcast(table):
+    if fits_broadcast(table):
         return facts.join(F.broadcast(table), keys, how)
 
     hot_slots = {} if facts.isStreaming else _salts_per_slot(facts, keys)

@@ -22,6 +22,7 @@ from lotledger.operators.cleaning import (
     patch_by_key,
     strip_leading_spaces,
 )
+from lotledger.operators.sizing import fits_broadcast
 from lotledger.rules import (
     FULL_NEIGHBORHOOD_NAMES,
     MARKET_DEFAULTS,
@@ -41,6 +42,8 @@ def address_rules(spark: SparkSession, patches: DataFrame | None = None) -> Data
     rules = spark.createDataFrame(pa.Table.from_pylist([{**rule, "priority": 0} for rule in STANDING_PATCHES]))
     if patches is not None:
         rules = rules.unionByName(patches.select("address", "year_built", "zip_code", F.lit(1).alias("priority")))
+    if fits_broadcast(rules):
+        rules = rules.coalesce(1)
     winner = F.max(F.struct("priority", "year_built", "zip_code")).alias("rule")
     return rules.groupBy("address").agg(winner).select("address", "rule.year_built", "rule.zip_code")
 

@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.text import missing_to_null
-from lotledger.functions.values import INFINITY, NUMBER, WHOLE_NUMBER, is_bad_cell, parse_as
+from lotledger.functions.text import is_missing, missing_to_null, recode_values
+from lotledger.functions.values import INFINITY, NUMBER, WHOLE_NUMBER, parse_as
+from lotledger.operators.cleaning import keep_rows
 from lotledger.schema import FIELDS, TYPED_FIELDS
 
 # From the narrowest type to the widest. A column takes the widest type among its values.
@@ -34,15 +35,16 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 def bad_cells(raw: DataFrame, *lineage: str, types: Mapping[str, str] = TYPED_FIELDS) -> DataFrame:
     """One row per cell that holds something but can't be typed, with its ``field``, ``raw_value`` and ``reason``."""
-    field, text = F.col("field"), F.col("raw_value")
-    is_bad, reason = F.lit(False), F.when(text.rlike(INFINITY), "infinite")
-    for data_type in sorted(set(types.values())):
-        has_type = field.isin([name for name in types if types[name] == data_type])
-        is_bad |= has_type & is_bad_cell(text, parse_as(text, data_type))
-        if data_type != "timestamp_ntz":
-            reason = reason.when(has_type & text.rlike(NUMBER), "out_of_range")
+    text = F.col("raw_value")
+    data_type = recode_values(F.col("field"), types)
+    failures = [F.when(data_type == name, F.isnull(parse_as(text, name))) for name in sorted(set(types.values()))]
+    reason = (
+        F.when(text.rlike(INFINITY), "infinite")
+        .when(text.rlike(NUMBER) & (data_type != "timestamp_ntz"), "out_of_range")
+        .otherwise("malformed")
+    )
     cells = raw.unpivot(list(lineage), list(types), "field", "raw_value")
-    return cells.where(is_bad).withColumn("reason", reason.otherwise("malformed"))
+    return keep_rows(cells, ~is_missing(text) & F.coalesce(*failures)).withColumn("reason", reason)
 
 
 def infer_types(records: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def infer_types(records: DataFrame) -> DataFrame:
     width = (
         F.when(text.isNull(), _INFERRED_TYPES.index("empty"))
         .when(text.rlike(WHOLE_NUMBER) & text.try_cast("bigint").isNotNull(), _INFERRED_TYPES.index("bigint"))
-        .when(text.rlike(NUMBER) | F.rtrim(text).isin("inf", "-inf"), _INFERRED_TYPES.index("double"))
+        .when(text.rlike(NUMBER) | text.isin("inf", "-inf"), _INFERRED_TYPES.index("double"))
         .otherwise(_INFERRED_TYPES.index("string"))
     )
     return (

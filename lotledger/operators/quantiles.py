@@ -1,10 +1,11 @@
 """Exact quantiles per group that never bring a whole group into one task.
 
 Spark's ``median`` and ``percentile`` keep all distinct values of a group in one in-memory buffer. Here the values are
-counted and dealt into narrow buckets, which spread over the cluster. A group's bucket totals tell which bucket holds
-each wanted rank, and only those buckets are sorted.
+dealt into narrow buckets, which spread over the cluster. A group's bucket totals tell which bucket holds each wanted
+rank, and only the distinct values of those buckets are sorted.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -12,85 +13,106 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A bucket spans values within 0.025% of each other, whatever their magnitude.
-_BUCKETS_PER_LOG_UNIT = 4096
+from lotledger.operators.joins import lookup
+from lotledger.operators.sizing import scanned_bytes
+from lotledger.workspace import materialize
+
+# The least and the most buckets between a value and e times that value.
+_COARSEST, _FINEST = 8, 32_768
 
 # The natural log of the least positive double is above minus this.
 _LOG_OFFSET = 746
 
+_BUCKET = ["_group", "_bucket"]
+
 
 def exact_quantiles(
     table: DataFrame,
     keys: Sequence[str],
     value: Column | str,
     quantiles: Mapping[str, float],
+    *,
     weight: str | None = None,
     count_as: str | None = None,
     sum_as: str | None = None,
+    rescan: bool = False,
 ) -> DataFrame:
     """One row per group of ``keys``, with a column for each entry of ``quantiles``.
 
     Quantile p is the value at position p * (n - 1) among the sorted values, interpolated between neighbors. A null key
     is a group of its own, and rows with a null value are ignored. ``weight`` names a column that says how many rows
-    each row stands for. ``count_as`` and ``sum_as`` name further columns for each group's count and sum, which cost
-    no further pass.
+    each row stands for. ``count_as`` and ``sum_as`` name further columns for each group's count and sum.
+
+    By default ``table`` is read once and its distinct values are shuffled. With ``rescan`` it is read twice, and only
+    bucket totals and the wanted buckets are shuffled. That suits large groups that rest on a stored table.
     """
-    rows = F.sum(weight) if weight else F.count("*")
     number = (F.col(value) if isinstance(value, str) else value).cast("double")
-    values = (
-        table.groupBy(*keys, number.alias("_value"))
-        .agg(rows.alias("_rows"))
-        .select(F.struct(*keys).alias("_group"), _bucket(F.col("_value")).alias("_bucket"), "_value", "_rows")
-        .withColumn("_rows", F.when(F.isnotnull("_value"), F.col("_rows")))
-        .repartition("_group", "_bucket")
-    )
+    rows = F.col(weight) if weight else F.lit(1)
+    values = table.select(*keys, number.alias("_value"), rows.alias("_rows"))
+    if not rescan:
+        values = values.groupBy(*keys, "_value").agg(F.sum("_rows").alias("_rows"))
+    values = values.select(F.struct(*keys).alias("_group"), _bucket(table).alias("_bucket"), "_value", "_rows")
 
-    whole_group = Window.partitionBy("_group")
     positions = {name: (F.col("_count") - 1) * share for name, share in quantiles.items()}
-    ranks = {name: (F.floor(position), F.ceil(position)) for name, position in positions.items()}
-    first, end = F.col("_end") - F.col("_rows"), F.col("_end")
+    if rescan:
+        wanted = materialize(_wanted_buckets(values, list(positions.values())))
+        picked = lookup(values, wanted, _BUCKET).groupBy(*wanted.columns, "_value").agg(F.sum("_rows").alias("_rows"))
+    else:
+        # Both sides of the join grow from this one shuffle, which Spark computes once.
+        values = values.repartition(*_BUCKET)
+        picked = values.join(_wanted_buckets(values, list(positions.values())).hint("shuffle_hash"), _BUCKET)
+
+    running = F.sum("_rows").over(Window.partitionBy(*_BUCKET).orderBy(F.asc_nulls_last("_value")))
+    totals = [F.max(column).alias(name) for column, name in (("_count", count_as), ("_sum", sum_as)) if name]
+    figures = (
+        picked.withColumn("_end", F.col("_offset") + running)
+        .groupBy("_group")
+        .agg(*totals, *[_value_at(position).alias(name) for name, position in positions.items()])
+    )
+    return figures.select("_group.*", *figures.columns[1:])
+
+
+def median_prices(sales: DataFrame, keys: Sequence[str], **options) -> DataFrame:
+    """The ``sale_count`` and the exact ``median_price`` of each group. ``options`` are those of ``exact_quantiles``."""
+    return exact_quantiles(sales, keys, "sale_price", {"median_price": 0.5}, count_as="sale_count", **options)
 
-    def holds(rank: Column) -> Column:
-        return (first <= rank) & (rank < end)
 
-    wanted_buckets = (
-        values.groupBy("_group", "_bucket")
-        .agg(F.sum("_rows").alias("_rows"), F.sum(F.col("_value") * F.col("_rows")).alias("_sum"))
-        .where(F.isnotnull("_sum"))
+def _bucket(table: DataFrame) -> Column:
+    """A number that never falls as ``_value`` rises. Zero and null share bucket 0.
+
+    Buckets get finer with the square root of the input's size, so their number and their size both grow only that fast.
+    """
+    resolution = min(max(math.isqrt(scanned_bytes(table)) // 64, _COARSEST), _FINEST)
+    magnitude = (F.log(F.abs("_value")) + _LOG_OFFSET) * resolution
+    return F.coalesce(F.floor(F.signum("_value") * magnitude), F.lit(0))
+
+
+def _wanted_buckets(values: DataFrame, positions: Sequence[Column]) -> DataFrame:
+    """The buckets next to one of ``positions``, each with its group's totals and the number of rows before it."""
+    weighted = F.col("_value") * F.col("_rows")
+    in_order = Window.partitionBy("_group").orderBy("_bucket")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        values.groupBy(*_BUCKET)
+        .agg(F.sum(F.when(F.isnotnull("_value"), F.col("_rows"))).alias("_rows"), F.sum(weighted).alias("_sum"))
         .withColumns(
             {
-                "_end": F.sum("_rows").over(whole_group.orderBy("_bucket")),
+                "_end": F.sum("_rows").over(in_order),
                 "_count": F.sum("_rows").over(whole_group),
                 "_sum": F.sum("_sum").over(whole_group),
             }
         )
-        .where(reduce(or_, [holds(rank) for pair in ranks.values() for rank in pair]))
-        .select("_group", "_bucket", "_count", "_sum", first.alias("_offset"))
+        .where(reduce(or_, [_holds(rounded(position)) for position in positions for rounded in (F.floor, F.ceil)]))
+        .select(*_BUCKET, "_count", "_sum", (F.col("_end") - F.col("_rows")).alias("_offset"))
     )
 
-    within_bucket = Window.partitionBy("_group", "_bucket").orderBy("_value")
-    ranked = values.join(wanted_buckets.hint("shuffle_hash"), ["_group", "_bucket"]).withColumn(
-        "_end", F.col("_offset") + F.sum("_rows").over(within_bucket)
-    )
 
-    def quantile(name: str) -> Column:
-        below, above = (F.max(F.when(holds(rank), F.col("_value"))) for rank in ranks[name])
-        part = F.max(positions[name] - ranks[name][0])
-        return F.when(below == above, below).otherwise(below * (1 - part) + above * part).alias(name)
-
-    totals = [F.max(column).alias(name) for column, name in (("_count", count_as), ("_sum", sum_as)) if name]
-    figures = ranked.groupBy("_group").agg(*totals, *map(quantile, quantiles))
-    return figures.select("_group.*", *figures.columns[1:])
-
-
-def median_prices(
-    sales: DataFrame, keys: Sequence[str], weight: str | None = None, sum_as: str | None = None
-) -> DataFrame:
-    """The ``sale_count`` and the exact ``median_price`` of each group of sales."""
-    return exact_quantiles(sales, keys, "sale_price", {"median_price": 0.5}, weight, "sale_count", sum_as)
+def _holds(rank: Column) -> Column:
+    """Whether the ``_rows`` rows before position ``_end`` include the one at ``rank``."""
+    return (F.col("_end") - F.col("_rows") <= rank) & (rank < F.col("_end"))
 
 
-def _bucket(value: Column) -> Column:
-    """A number that never falls as ``value`` rises. Zero and null share bucket 0."""
-    magnitude = (F.log(F.abs(value)) + _LOG_OFFSET) * _BUCKETS_PER_LOG_UNIT
-    return F.coalesce(F.floor(F.signum(value) * magnitude), F.lit(0))
+def _value_at(position: Column) -> Column:
+    below, above = (F.max(F.when(_holds(rounded(position)), F.col("_value"))) for rounded in (F.floor, F.ceil))
+    part = F.max(position - F.floor(position))
+    return F.when(below == above, below).otherwise(below * (1 - part) + above * part)

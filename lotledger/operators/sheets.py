@@ -66,8 +66,8 @@ def align_by_header(sheets: DataFrame) -> DataFrame:
 
     sources = F.transform(F.lit(list(FIELDS)), source_column).alias("sources")
     layouts = materialize(locate_headers(sheets).select("file_name", "header_idx", sources))
-    fields = [F.get("cells", F.get("sources", position)).alias(name) for position, name in enumerate(FIELDS)]
-    return normalize_null_tokens(strip_preamble(sheets, layouts).select(*LINEAGE, *fields))
+    reordered = F.transform("sources", lambda source: F.get("cells", source))
+    return apply_positional_schema(strip_preamble(sheets, layouts).withColumn("cells", reordered))
 
 
 def header_drift(sheets: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 # Tables up to this size, such as hand-kept rules, are broadcast even if the session's own threshold is off.
-TINY_BYTES = 16 * 1024
+TINY_BYTES = 128 * 1024
 
 # Spark makes no input split smaller than this unless it is told to.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -14,6 +14,12 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(table: DataFrame) -> int:
+    """The size of all that ``table`` reads, which is huge if it is unknown."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(table) <= max(table.sparkSession._jconf.autoBroadcastJoinThreshold(), TINY_BYTES)

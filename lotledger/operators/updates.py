@@ -2,9 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.operators.sizing import fits_broadcast
+from lotledger.workspace import materialize
+
+# The span of the changed keys is cut into about this many stretches.
+_STRETCHES = 1024
+
 
 def fold_updates(
     updates: DataFrame, key: str = "row_id", order: Sequence[str] = ("updated_at", "update_id")
@@ -21,8 +27,27 @@ def fold_updates(
 def update_from(table: DataFrame, changes: DataFrame, key: str = "row_id") -> DataFrame:
     """Overwrite the shared columns of ``table`` with the non-null values of ``changes``.
 
-    ``key`` identifies a row in both. Empty text does overwrite, and no row or column is added.
+    The integer ``key`` identifies a row in both. Empty text does overwrite, and no row or column is added.
+
+    Changes that are known to be few are broadcast. Otherwise only the stretches of keys that they touch are shuffled.
+    Corrections tend to concern a few files, so most of the table usually passes straight through.
     """
     shared = [name for name in changes.columns if name != key and name in table.columns]
-    joined = table.join(changes.select(key, F.struct(*shared).alias("_change")), key, "left")
-    return joined.withColumns({name: F.coalesce(f"_change.{name}", name) for name in shared}).select(*table.columns)
+    packed = materialize(changes.select(key, F.struct(*shared).alias("_change")))
+
+    def updated(rows: DataFrame, strategy: str) -> DataFrame:
+        joined = rows.join(packed.hint(strategy), key, "left")
+        return joined.withColumns({name: F.coalesce(f"_change.{name}", name) for name in shared}).select(*table.columns)
+
+    if fits_broadcast(packed):
+        return updated(table, "broadcast")
+    touched = _in_touched_stretch(packed, key)
+    return updated(table.where(touched), "merge").unionByName(table.where(~touched))
+
+
+def _in_touched_stretch(changes: DataFrame, key: str) -> Column:
+    """Whether ``key`` lies in one of the stretches that hold a changed key. Never null."""
+    least, greatest = changes.agg(F.zeroifnull(F.min(key)), F.zeroifnull(F.max(key))).first()
+    stretch = F.floor(F.col(key) / ((greatest - least) // _STRETCHES + 1))
+    touched = [number for (number,) in changes.select(stretch).distinct().collect() if number is not None]
+    return F.isnotnull(key) & F.col(key).between(least, greatest) & stretch.isin(touched)

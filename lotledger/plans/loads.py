@@ -49,12 +49,15 @@ class ResumableLoad:
     def load(self, files: DataFrame, patches: DataFrame) -> None:
         """Load the workbooks that no run has finished. After the first run, finding none changes nothing."""
         number = len(self.runs()) + 1
-        accepted = files.where(load_verdict() == "accepted").withColumn("file_name", base_name(F.col("path")))
-        pending = materialize(accepted.select("file_name").join(self._ledger.read(), "file_name", "left_anti"))
-        if number > 1 and pending.isEmpty():
-            return
-
-        records = materialize(stage_records(accepted.join(pending, "file_name", "left_semi")), "kind")
+        pending = files.where(load_verdict() == "accepted").withColumn("file_name", base_name(F.col("path")))
+        if number > 1:
+            # The ledger keeps growing, but new names are few. Joining to those spares the bodies a shuffle.
+            new_names = materialize(pending.select("file_name").join(self._ledger.read(), "file_name", "left_anti"))
+            if new_names.isEmpty():
+                return
+            pending = pending.join(new_names, "file_name", "left_semi")
+
+        records = materialize(stage_records(pending), "kind")
         sales = clean_full(staged_rows(records), patches).select(*LINEAGE, *FULL_COLUMNS)
         store(sales, self._sales_folder(number))
         outcomes = receipts(records).withColumn("run_number", F.lit(number))

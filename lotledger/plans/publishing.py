@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.operators.cleaning import filter_years
+from lotledger.functions.values import typed
+from lotledger.operators.cleaning import filter_years, keep_rows
 from lotledger.operators.profiles import clean_market
 from lotledger.operators.sizing import use_all_cores
 from lotledger.operators.updates import fold_updates, update_from
@@ -15,7 +16,7 @@ from lotledger.rules import PUBLISHED_YEARS
 from lotledger.schema import MARKET_COLUMNS, MARKET_SCHEMA
 from lotledger.sources.csv_files import csv_writer, read_csv
 from lotledger.sources.tables import read_table
-from lotledger.workspace import glob, materialize
+from lotledger.workspace import empty_table, glob, materialize
 
 YEARLY_SALES = "prod/sales_by_year"
 
@@ -30,7 +31,7 @@ def write_by_year(run: Run, sales: DataFrame, years: Sequence[int] = PUBLISHED_Y
     _yearly_writer(kept).save(run.path(YEARLY_SALES))
 
     written = {int(folder.rpartition("=")[2]) for folder in glob(run.spark, _year_folder(run, "*"))}
-    _write_empty_years(run, sales, set(years) - written)
+    _write_empty_years(run, set(years) - written)
     exported = after.get["rows"]
     run.report(exported_rows=exported, rows_left_out_for_date=before.get["rows"] - exported)
     return read_by_year(run)
@@ -41,19 +42,21 @@ def read_by_year(run: Run) -> DataFrame:
     return read_csv(run.spark, run.path(YEARLY_SALES), StructType.fromDDL(MARKET_SCHEMA))
 
 
-def refresh_years(run: Run, sales: DataFrame, years: Sequence[int] = PUBLISHED_YEARS) -> DataFrame:
-    """Make the yearly data sets equal a fresh export of ``sales``, rewriting only the years that differ.
+def refresh_years(run: Run, raw: DataFrame, patches: DataFrame, years: Sequence[int] = PUBLISHED_YEARS) -> DataFrame:
+    """Make the yearly data sets equal a fresh export of the ``raw`` sales, rewriting only the years that differ.
 
     What differs is judged from the published files themselves. So a refresh that stopped halfway, at any point, is
     finished by running it again. Returns one row per year that says what happened to it.
     """
-    before = _fingerprints(read_by_year(run)).select("year", F.struct("rows", "total", "digest").alias("before"))
-    after = _fingerprints(filter_years(sales, years)).select("year", F.struct("rows", "total", "digest").alias("after"))
-    same = F.col("before.rows").eqNullSafe(F.col("after.rows")) & F.col("before.digest").eqNullSafe(F.col("after.digest"))
+
+    def cleaned(wanted: Iterable[int]) -> DataFrame:
+        return clean_market(keep_rows(raw, F.year(typed("sale_date")).isin(*wanted)), patches)
+
+    same = F.equal_null("before.rows", "after.rows") & F.equal_null("before.digest", "after.digest")
     summary = materialize(
         _all_years(run.spark, years)
-        .join(before, "year", "left")
-        .join(after, "year", "left")
+        .join(_fingerprints(read_by_year(run), "before"), "year", "left")
+        .join(_fingerprints(cleaned(years), "after"), "year", "left")
         .select(
             "year",
             F.zeroifnull("before.rows").alias("count_before"),
@@ -64,10 +67,9 @@ def refresh_years(run: Run, sales: DataFrame, years: Sequence[int] = PUBLISHED_Y
     )
 
     new_counts = {int(row.year): row.count_after for row in summary.where("rewritten").collect()}
-    if filled := [year for year, count in new_counts.items() if count]:
-        writer = _yearly_writer(filter_years(sales, filled)).option("partitionOverwriteMode", "dynamic")
-        writer.save(run.path(YEARLY_SALES))
-    _write_empty_years(run, sales, set(new_counts) - set(filled))
+    if filled := {year for year, count in new_counts.items() if count}:
+        _yearly_writer(cleaned(filled)).option("partitionOverwriteMode", "dynamic").save(run.path(YEARLY_SALES))
+    _write_empty_years(run, new_counts.keys() - filled)
     run.report(rewritten_years=sorted(new_counts))
     return summary
 
@@ -95,19 +97,18 @@ def refresh_changed_years(spark: SparkSession, data_dir: str, root: str | None =
     patches = read_table(spark, data_dir, "address_patches")
     if not glob(spark, _year_folder(run, "*")):
         write_by_year(run, clean_market(raw, patches))
-    corrections = materialize(fold_updates(read_table(spark, data_dir, "sale_updates")))
-    return refresh_years(run, clean_market(update_from(raw, corrections), patches))
+    return refresh_years(run, update_from(raw, fold_updates(read_table(spark, data_dir, "sale_updates"))), patches)
 
 
-def _yearly_writer(sales: DataFrame):
+def _yearly_writer(sales: DataFrame) -> DataFrameWriter:
     """Folders are named after a copy of ``year``, because Spark leaves a partition column out of the files."""
     return csv_writer(sales.select(*MARKET_COLUMNS, F.col("year").alias("sale_year")), ["sale_year"])
 
 
-def _write_empty_years(run: Run, sales: DataFrame, years: Iterable[int]) -> None:
+def _write_empty_years(run: Run, years: Iterable[int]) -> None:
     """A year without sales is published too, as a header alone."""
     for year in years:
-        csv_writer(sales.select(*MARKET_COLUMNS).where(F.lit(False))).save(_year_folder(run, year))
+        csv_writer(empty_table(run.spark, MARKET_SCHEMA)).save(_year_folder(run, year))
 
 
 def _year_folder(run: Run, year: int | str) -> str:
@@ -118,8 +119,8 @@ def _all_years(spark: SparkSession, years: Sequence[int]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit([f"{year:04d}" for year in years])).alias("year"))
 
 
-def _fingerprints(sales: DataFrame) -> DataFrame:
-    """Each year's ``rows``, ``total`` price and ``digest``, a sum of 64-bit record hashes that ignores order.
+def _fingerprints(sales: DataFrame, column: str) -> DataFrame:
+    """Per year, a ``column`` with its ``rows``, ``total`` price and ``digest``, a sum of 64-bit record hashes.
 
     Comparing digests shuffles no records. Empty text hashes as null does, because CSV can't tell them apart. Spark's
     hash skips nulls, so every value is followed by its position.
@@ -127,8 +128,6 @@ def _fingerprints(sales: DataFrame) -> DataFrame:
     parts = []
     for position, (name, data_type) in enumerate(sales.select(*MARKET_COLUMNS).dtypes):
         parts += [F.coalesce(name, F.lit("")) if data_type == "string" else F.col(name), F.lit(position)]
-    return sales.groupBy("year").agg(
-        F.count("*").alias("rows"),
-        F.sum("sale_price").alias("total"),
-        F.sum(F.xxhash64(*parts).cast("decimal(28,0)")).alias("digest"),
-    )
+    digest = F.sum(F.xxhash64(*parts).cast("decimal(28,0)")).alias("digest")
+    fingerprint = F.struct(F.count("*").alias("rows"), F.sum("sale_price").alias("total"), digest)
+    return sales.groupBy("year").agg(fingerprint.alias(column))

@@ -36,24 +36,27 @@ def split_off_bad_rows(run: Run, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def score_files(raw: DataFrame) -> DataFrame:
     """One row per ``source_file`` that counts its blank, repeated, malformed, inconsistent and off-year rows."""
-    distinct = normalize_null_tokens(raw).groupBy("source_file", *FIELDS).agg(F.count("*").alias("copies"))
-    rows = cast_columns(distinct.withColumn("blank", F.isnull(F.coalesce(*FIELDS))), count_bad_as="bad_cells")
-
-    def rows_where(condition: Column) -> Column:
-        return F.when(condition, F.col("copies")).otherwise(0)
-
     units = F.col("residential_units").cast("int") + F.col("commercial_units")
-    counts = {
-        "row_count": F.col("copies"),
-        "blank_rows": rows_where(F.col("blank")),
-        "repeated_rows": F.when(F.col("blank"), 0).otherwise(F.col("copies") - 1),
-        "malformed_rows": rows_where(F.col("bad_cells") > 0),
-        "unit_mismatches": rows_where(F.col("total_units") != units),
-        "built_after_sale": rows_where(F.col("year_built") > F.year("sale_date")),
+    flags = {
+        "blank_rows": F.col("blank"),
+        "malformed_rows": F.col("bad_cells") > 0,
+        "unit_mismatches": F.col("total_units") != units,
+        "built_after_sale": F.col("year_built") > F.year("sale_date"),
     }
-    by_year = rows.groupBy("source_file", F.year("sale_date").alias("year")).agg(
-        *[F.sum(count).alias(name) for name, count in counts.items()]
+    distinct_rows = (
+        normalize_null_tokens(raw)
+        .withColumns({"text": F.struct(*FIELDS), "blank": F.isnull(F.coalesce(*FIELDS))})
+        .transform(cast_columns, count_bad_as="bad_cells")
+        .withColumns({"year": F.year("sale_date"), **flags})
+        .groupBy("source_file", "text", "year", *flags)
+        .count()
     )
+    copies = F.col("count")
+    counts = {name: F.when(F.col(name), copies).otherwise(0) for name in flags}
+    repeats = F.when(F.col("blank_rows"), 0).otherwise(copies - 1)
+    counts = {"row_count": copies, "blank_rows": counts["blank_rows"], "repeated_rows": repeats, **counts}
+    by_year = distinct_rows.groupBy("source_file", "year").agg(*[F.sum(rows).alias(name) for name, rows in counts.items()])
+
     dated_rows = F.when(F.isnotnull("year"), F.col("row_count")).otherwise(0)
     return by_year.groupBy("source_file").agg(
         *[F.sum(name).alias(name) for name in counts],
@@ -73,12 +76,14 @@ def profile_differences(raw: DataFrame, patches: DataFrame) -> DataFrame:
 
     def verdict(name: str) -> Column:
         full, other = F.col(name), F.col(f"market.{name}")
-        return F.when(full.eqNullSafe(other), 0).when(full.isNull(), 1).when(other.isNull(), 2).otherwise(3).alias(name)
+        return F.when(full.eqNullSafe(other), 0).when(full.isNull(), 1).when(other.isNull(), 2).otherwise(3)
 
-    patterns = both.withColumn("zip_code", typed("zip_code")).groupBy(*map(verdict, FULL_COLUMNS)).count()
+    pattern = F.array(*map(verdict, FULL_COLUMNS)).alias("pattern")
+    patterns = cast_columns(both, {"zip_code": "smallint"}).groupBy(pattern).count()
 
     def tally(name: str) -> Column:
-        sums = [F.sum(F.when(F.col(name) == code, F.col("count"))) for code in range(len(verdicts))]
+        found = F.col("pattern")[FULL_COLUMNS.index(name)]
+        sums = [F.sum(F.when(found == code, F.col("count"))) for code in range(len(verdicts))]
         return F.struct(F.lit(name), *map(F.zeroifnull, sums))
 
     return patterns.agg(F.inline(F.array(*map(tally, FULL_COLUMNS)))).toDF("field", *verdicts)
@@ -143,9 +148,10 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Show the first cleaned market sales in load order. Only those rows go through the cleaning."""
+    """Show the first cleaned market sales in load order. Only those rows are read whole and cleaned."""
     raw, patches = read_table(spark, data_dir, "sales_raw"), read_table(spark, data_dir, "address_patches")
-    first = raw.where(typed("sale_price") >= PRICE_FLOOR).orderBy("row_id").limit(count)
+    first_ids = raw.where(typed("sale_price") >= PRICE_FLOOR).select("row_id").orderBy("row_id").take(count)
+    first = raw.where(F.col("row_id").isin([row.row_id for row in first_ids]))
     return clean_market(first, patches).select("row_id", *MARKET_COLUMNS)
 
 

@@ -19,7 +19,7 @@ from lotledger.reports import Run, tallied
 from lotledger.schema import FIELDS
 from lotledger.sources.csv_files import csv_records, scan_csv_files, staged_sales, write_csv
 from lotledger.sources.tables import read_table
-from lotledger.sources.workbooks import BINARY, ZIPPED, decode_workbooks, has_format, load_verdict
+from lotledger.sources.workbooks import BINARY, decode_workbooks, has_format, load_verdict, scan_workbooks
 from lotledger.workspace import materialize, store
 
 # Up to this many workbooks get a stage folder each. More than that share files, still one workbook after the other.
@@ -99,9 +99,12 @@ def read_legacy_workbooks(spark: SparkSession, data_dir: str, root: str | None =
     return decode_sheets(Run(spark, "read_legacy_workbooks", root), files.where(has_format(BINARY)))
 
 
-def stage_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Stage every workbook of the raw zone: find its header, drop the preamble and name the columns by position."""
-    return stage_with_headers(Run(spark, "stage_workbooks", root), read_table(spark, data_dir, "workbook_files"))
+def stage_workbooks(
+    spark: SparkSession, data_dir: str, root: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Stage each workbook of the raw zone, or of ``folder``: drop its preamble and name its columns by position."""
+    files = scan_workbooks(spark, folder) if folder else read_table(spark, data_dir, "workbook_files")
+    return stage_with_headers(Run(spark, "stage_workbooks", root), files)
 
 
 def stage_by_layout(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -141,7 +144,7 @@ def read_staged_csv(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 def infer_staged_types(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Infer the type of each column of each staged CSV file, which shows where dirt turns numbers into text."""
-    cells = F.when(F.col("record_idx") > 0, F.array(*FIELDS)).alias("cells")
+    cells = F.when(F.col("record_idx") > 0, F.col("cells")).alias("cells")
     return infer_types(csv_records(_csv_files(spark, data_dir, folder)).select("file_name", cells))
 
 

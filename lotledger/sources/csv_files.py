@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.functions.paths import base_name
-from lotledger.operators.cleaning import normalize_null_tokens
+from lotledger.operators.sheets import apply_positional_schema
 from lotledger.operators.sizing import use_all_cores
-from lotledger.schema import FIELDS, FIELDS_AS_TEXT
+from lotledger.sources.folders import read_files
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -50,24 +49,30 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.csv`` files of a folder as ``(file_name, content)``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-    return files.select(base_name(F.col("path")).alias("file_name"), F.col("content").cast("string"))
+    files = read_files(spark, folder).where(F.col("file_name").endswith(".csv"))
+    return files.select("file_name", F.col("content").cast("string"))
 
 
 def csv_records(files: DataFrame) -> DataFrame:
-    """Cut each file's ``content`` into ``(file_name, record_idx, <the 21 fields>)``, all inside the JVM.
+    """Cut each file's ``content`` into rows of ``(file_name, record_idx, cells)``, all inside the JVM.
 
     Record 0 is the header, and an empty file gives one row of nulls. Records end at LF or CRLF, even mixed within a
-    file, and empty lines are skipped. Short records are padded with null and long ones cut.
+    file, and empty lines are skipped.
     """
     records = F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_idx", "record")
-    fields = F.inline(F.array(F.from_csv("record", FIELDS_AS_TEXT, _DIALECT)))
-    return use_all_cores(files).select("file_name", records).select("file_name", "record_idx", fields)
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    cells = F.when(F.col("record").contains('"'), F.transform(fields, _unquoted)).otherwise(F.split("record", ","))
+    return use_all_cores(files).select("file_name", records).select("file_name", "record_idx", cells.alias("cells"))
 
 
 def staged_sales(files: DataFrame) -> DataFrame:
     """The records of staged CSV files as text under the 21 field names, whatever each file's own header says."""
-    return normalize_null_tokens(csv_records(files).where(F.col("record_idx") > 0).select("file_name", *FIELDS))
+    return apply_positional_schema(csv_records(files).where(F.col("record_idx") > 0), keep=["file_name"])
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def _as_text(value: Column, data_type: str) -> Column:

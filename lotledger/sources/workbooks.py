@@ -12,10 +12,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.paths import base_name, lies_in, path_parts
+from lotledger.functions.paths import lies_in, path_parts
 from lotledger.operators.sizing import use_all_cores
 from lotledger.rules import HEADER_MARKER
 from lotledger.sources import binary_sheet, cells, zipped_sheet
+from lotledger.sources.folders import read_files
 
 RAW_FOLDER = "raw"
 ROLLING_FOLDER = "raw/rolling_sales"
@@ -42,19 +43,9 @@ for _module in (sys.modules[__name__], binary_sheet, cells, zipped_sheet):
 
 
 def scan_workbooks(spark: SparkSession, location: str, folder: str = RAW_FOLDER) -> DataFrame:
-    """The files that lie directly at ``location``, as ``(path, modified_at, content)`` with paths in ``folder``.
-
-    Spark doesn't list names that start with ``_`` or ``.``, nor empty files.
-    """
-    return (
-        spark.read.format("binaryFile")
-        .load(location)
-        .select(
-            F.concat(F.lit(f"{folder}/"), base_name(F.col("path"))).alias("path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            "content",
-        )
-    )
+    """The loose files at ``location`` as ``(path, modified_at, content)``, as if they lay in the zone's ``folder``."""
+    path = F.concat(F.lit(f"{folder}/"), "file_name").alias("path")
+    return read_files(spark, location).select(path, "modified_at", "content")
 
 
 def load_verdict(folder: str = RAW_FOLDER, suffixes: Sequence[str] = WORKBOOK_SUFFIXES) -> Column:

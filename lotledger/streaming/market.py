@@ -78,10 +78,10 @@ def start_monthly_figures(run: Run, rolling: DataFrame, interval: str | None = N
 
     def update(step: str, changed: DataFrame) -> None:
         append_once(prices, step, changed)
-        months = [row.sale_month for row in prices.read_step(step).select("sale_month").distinct().collect()]
+        months = prices.read_step(step).select(F.col("sale_month").cast("string")).distinct().collect()
         price = F.when(F.col("sale_price") >= PRICE_FLOOR, F.col("sale_price"))
         totals = F.count(price).alias("sale_count"), F.sum(price).alias("total_price"), F.avg(price).alias("mean_price")
-        touched = prices.read().where(F.col("sale_month").isin(months))
+        touched = prices.read().where(F.col("sale_month").isin([F.to_date(F.lit(month)) for (month,) in months]))
         figures.append(step, touched.groupBy("borough", "sale_month").agg(*totals))
 
     current = current_prices(keyed_sales(rolling)).withColumn("sale_month", F.trunc("sale_day", "month"))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotledger.reports import Run
 from lotledger.sources.stores import AppendTable
+from lotledger.workspace import scratch_space
 
 
 def to_files(
@@ -25,8 +26,12 @@ def to_steps(
     run: Run, stream: DataFrame, write: Callable[[str, DataFrame], None], interval: str | None = None
 ) -> StreamingQuery:
     """Hand the new and updated rows of each batch to ``write``, under a step name that a replay gets again."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, batch: write(f"batch-{batch}", rows))
-    return _start(run, writer, interval)
+
+    def write_batch(rows: DataFrame, batch: int) -> None:
+        with scratch_space(run.spark):
+            write(f"batch-{batch}", rows)
+
+    return _start(run, stream.writeStream.outputMode("update").foreachBatch(write_batch), interval)
 
 
 def append_once(table: AppendTable, step: str, rows: DataFrame) -> None:

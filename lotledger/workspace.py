@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which a cluster names in ``spark.checkpoint.dir``.
@@ -39,14 +43,37 @@ def store(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def materialize(table: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``table`` once into the shared folder. That cuts its lineage and survives lost executors."""
-    return store(table, new_folder(table.sparkSession, "scratch"), *partition_by)
+    folder = new_folder(table.sparkSession, "scratch")
+    if (made := _scratch_folders.get()) is not None:
+        made.append(folder)
+    return store(table, folder, *partition_by)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that ``materialize`` made within it, and nothing else.
+
+    A job's result may rest on such folders, so use it inside the block.
+    """
+    made: list[str] = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in made:
+            path, files = _locate(spark, folder)
+            files.delete(path, True)
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that Spark knows to have no rows, so that it drops out of joins and unions."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
 
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
     """The rows of any number of Parquet folders, none included."""
-    if not folders:
-        return spark.createDataFrame([], schema).where(F.lit(False))
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
