@@ -77,7 +77,8 @@ def price_outliers(sales: DataFrame, deviations: float = 5, least_peers: int = 5
     peers = [*NEIGHBORHOOD, "building_class_category", "sale_year"]
     prices = materialize(sales.select("row_id", *peers, "sale_price"))
     medians = exact_quantiles(prices, peers, "sale_price", {"peer_median": 0.5}, count_as="peer_count")
-    centered = lookup(prices, materialize(medians.where(F.col("peer_count") >= least_peers)), peers, spread_by=["row_id"])
+    large_enough = materialize(medians.where(F.col("peer_count") >= least_peers))
+    centered = lookup(prices, large_enough, peers, spread_by=["row_id"])
 
     excess = F.col("sale_price") - F.col("peer_median")
     spreads = exact_quantiles(centered, [*peers, "peer_median"], F.abs(excess), {"peer_deviation": 0.5})

@@ -77,5 +77,5 @@ def frequent_addresses(spark: SparkSession, data_dir: str, least_share: float =
 
 def sample_for_charts(spark: SparkSession, data_dir: str, size: int = 50, seed: int = 1) -> DataFrame:
     """Draw an even random sample of sales from each borough and year, small enough for a scatter chart."""
-    sales = published_sales(spark, data_dir, "borough")
-    return stratified_sample(sales.select("row_id", "borough", "sale_year", "sale_price", "gross_square_feet"), size, seed)
+    sample = stratified_sample(published_sales(spark, data_dir, "borough"), size, seed)
+    return sample.select("row_id", "borough", "sale_year", "sale_price", "gross_square_feet")

@@ -60,7 +60,8 @@ def nearest_sales(sales: DataFrame, register: DataFrame, count: int = 3, radius:
     Lots at one position, such as the flats of a building, share one search. It asks for one neighbor more than is
     wanted, because a lot is not its own neighbor.
     """
-    lots = _on_map(register).select("lot_id", *LOT, *[F.col(f"{axis}_feet").cast("bigint").alias(axis) for axis in "xy"])
+    position = [F.col(f"{axis}_feet").cast("bigint").alias(axis) for axis in "xy"]
+    lots = _on_map(register).select("lot_id", *LOT, *position)
     prices = sales.groupBy(*LOT).agg(F.max_by("sale_price", F.struct("sale_date", "row_id")).alias("sale_price"))
     sold = lots.join(materialize(prices), list(LOT)).select("lot_id", "x", "y", "sale_price")
     found = nearest_targets(lots, sold.toDF("target_id", "target_x", "target_y", "sale_price"), count + 1, radius)

@@ -1,5 +1,7 @@
 WITH centered AS (
-    SELECT *, median(sale_price) OVER (PARTITION BY borough, neighborhood, building_class_category, sale_year) AS peer_median
+    SELECT
+        *,
+        median(sale_price) OVER (PARTITION BY borough, neighborhood, building_class_category, sale_year) AS peer_median
     FROM neighborhood_sales
 )
 SELECT

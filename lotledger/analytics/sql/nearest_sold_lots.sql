@@ -5,7 +5,9 @@ WITH sold AS (
     WHERE sale_year = 2022
     QUALIFY row_number() OVER (PARTITION BY lot_id ORDER BY sale_date DESC, row_id DESC) = 1
 ), near AS (
-    SELECT t.lot_id, s.lot_id AS neighbor_lot_id, sqrt((x - x_feet) ** 2 + (y - y_feet) ** 2) AS distance_feet, sale_price
+    SELECT
+        t.lot_id, s.lot_id AS neighbor_lot_id, sale_price,
+        sqrt((x - x_feet) ** 2 + (y - y_feet) ** 2) AS distance_feet
     FROM tax_lots AS t
     JOIN sold AS s ON x_feet BETWEEN x - 500 AND x + 500 AND y_feet BETWEEN y - 500 AND y + 500
 )

@@ -1,8 +1,9 @@
 WITH counts AS (
     SELECT
         sale_year, borough,
-        list_max([low FOR low IN [125000, 250000, 500000, 750000, 1000000, 2000000, 5000000] IF low <= sale_price])::BIGINT
-            AS band_low,
+        list_max([
+            low FOR low IN [125000, 250000, 500000, 750000, 1000000, 2000000, 5000000] IF low <= sale_price
+        ])::BIGINT AS band_low,
         count(*) AS sale_count
     FROM borough_sales
     GROUP BY ALL

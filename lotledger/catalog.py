@@ -16,8 +16,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     for package in (plans, streaming, analytics, models):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                is_job = [*signature.parameters][:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame
-                if is_job and function.__module__ == module.name and not name.startswith("_"):
+                if function.__module__ == module.name and not name.startswith("_") and _is_job(function):
                     found[name] = function
     return found
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame

@@ -62,7 +62,8 @@ def fit_classifier(examples: DataFrame, model_dir: str) -> None:
 def suggest_codes(sales: DataFrame, model_dir: str) -> DataFrame:
     """Add the saved tree's ``predicted_code`` to ``banded`` sales."""
     scored = PipelineModel.load(model_dir).transform(sales.select("*", *_questions().values()))
-    return scored.select(*sales.columns, F.format_string("%02d", F.col("prediction").cast("int")).alias("predicted_code"))
+    code = F.lpad(F.col("prediction").cast("int").cast("string"), 2, "0")
+    return scored.select(*sales.columns, code.alias("predicted_code"))
 
 
 def classify_categories(

@@ -13,7 +13,7 @@ SLOTS = 4096
 
 # A slot is split once it holds more than both this share and this number of the rows.
 HOT_SHARE = 0.001
-HOT_ROWS = 50_000
+HOT_ROWS = 10_000
 
 
 def lookup(

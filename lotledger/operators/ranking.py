@@ -26,6 +26,11 @@ def top_per_group(table: DataFrame, keys: Sequence[str], order: Sequence[Column
     return first_rows(table, *keys)
 
 
+def commonest(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The row with the greatest ``count`` in each group. Ties go to the least ``value``."""
+    return top_per_group(counts, keys, [F.desc("count"), value], 1).drop("place")
+
+
 def number_rows(table: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the column ``name``. ``order`` must leave no ties.
 

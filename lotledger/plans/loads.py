@@ -24,7 +24,7 @@ from lotledger.sources.pages import table_links
 from lotledger.sources.stores import AppendTable
 from lotledger.sources.tables import read_table
 from lotledger.sources.transport import Transport
-from lotledger.sources.workbooks import load_verdict
+from lotledger.sources.workbooks import load_verdict, raw_files
 from lotledger.workspace import materialize, read_folders, store
 
 
@@ -108,6 +108,15 @@ def run_market_load(
     return write_by_year(run, clean_market(staged, read_table(spark, data_dir, "address_patches"), price_floor))
 
 
+def run_raw_zone_load(
+    spark: SparkSession, data_dir: str, root: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Stage, clean and publish the workbooks already in the raw zone, or in ``folder``, without downloading any."""
+    run = Run(spark, "run_raw_zone_load", root)
+    staged = stage_with_headers(run, raw_files(spark, data_dir, folder))
+    return publish_full(run, staged, read_table(spark, data_dir, "address_patches"))
+
+
 def resume_raw_zone_load(
     spark: SparkSession, data_dir: str, root: str | None = None, first_run_before: str = "2023-04-01"
 ) -> DataFrame:

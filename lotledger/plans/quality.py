@@ -55,7 +55,8 @@ def score_files(raw: DataFrame) -> DataFrame:
     counts = {name: F.when(F.col(name), copies).otherwise(0) for name in flags}
     repeats = F.when(F.col("blank_rows"), 0).otherwise(copies - 1)
     counts = {"row_count": copies, "blank_rows": counts["blank_rows"], "repeated_rows": repeats, **counts}
-    by_year = distinct_rows.groupBy("source_file", "year").agg(*[F.sum(rows).alias(name) for name, rows in counts.items()])
+    sums = [F.sum(rows).alias(name) for name, rows in counts.items()]
+    by_year = distinct_rows.groupBy("source_file", "year").agg(*sums)
 
     dated_rows = F.when(F.isnotnull("year"), F.col("row_count")).otherwise(0)
     return by_year.groupBy("source_file").agg(
@@ -113,7 +114,8 @@ def list_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cleaned building categories of market sales, numbered in sorted order."""
     category = F.col("building_class_category").alias("category")
     counts = market_sales(spark, data_dir).groupBy(category).agg(F.count("*").alias("sale_count"))
-    return number_rows(counts, ["category"], "position").select("category", "position", "sale_count").orderBy("position")
+    numbered = number_rows(counts, ["category"], "position")
+    return numbered.select("category", "position", "sale_count").orderBy("position")
 
 
 def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,8 +102,8 @@ def _monthly_spans(downloads: DataFrame) -> DataFrame:
     Downloads are cut into sorted ranges of equal size, so a URL that was fetched very often is shared among many tasks
     and comes out as one span from each.
     """
-    download = F.struct("fetched_at", "response_id", F.sha2("content", 256).alias("sha256"))
-    digests = materialize(downloads.select("url", F.trunc("fetched_at", "month").alias("month"), download.alias("last")))
+    download = F.struct("fetched_at", "response_id", F.sha2("content", 256).alias("sha256")).alias("last")
+    digests = materialize(downloads.select("url", F.trunc("fetched_at", "month").alias("month"), download))
     single = {"first": F.col("last"), "changed": F.col("last"), "downloads": F.lit(1), "versions": F.lit(1)}
     ranges = digests.repartitionByRange("url", "last").withColumns({**single, "range": F.spark_partition_id()})
     return _join_spans(ranges, "month", "range").drop("range")

@@ -1,27 +1,37 @@
-"""Jobs that propose repairs from the other sales on a block, in place of patches made by hand."""
+"""Jobs that propose repairs from the data itself, in place of patches made by hand."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.text import missing_to_null, squeeze_whitespace, upper_ascii
+from lotledger.functions.text import missing_to_null, remove_commas, squeeze_whitespace, upper_ascii
+from lotledger.functions.values import NUMBER, parse_as
 from lotledger.operators.cleaning import cast_columns, drop_incomplete_rows, keep_rows
 from lotledger.operators.joins import lookup
+from lotledger.operators.ranking import commonest
+from lotledger.operators.snapshots import keyed_sales
 from lotledger.operators.spelling import preferred_spellings
+from lotledger.schema import BLOCK, SALE_KEY, TYPED_FIELDS
 from lotledger.sources.tables import read_table
 from lotledger.workspace import materialize
 
-BLOCK = ("borough", "block")
+# For the fields that people embellish, a pattern whose first group is the bare number.
+_AMOUNT = r"\$? *((?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]+)(?:\.[0-9]+)?)"
+_EMBELLISHMENTS = {
+    "zip_code": r"([0-9]{5})-[0-9]{4}",
+    "land_square_feet": _AMOUNT,
+    "gross_square_feet": _AMOUNT,
+    "year_built": r"(?i)c(?:a|irca)?\.? ?([0-9]{4})",
+    "sale_price": _AMOUNT,
+}
 
 
 def vote_zip_codes(raw: DataFrame) -> DataFrame:
     """For each sale without a ZIP code above 0, its block's commonest ``zip_code`` and that code's ``votes``."""
-    sales = materialize(_on_blocks(raw).select("row_id", *BLOCK, F.zeroifnull("zip_code").alias("own_code")))
+    sales = materialize(_on_blocks(raw).select("row_id", *BLOCK, F.col("zip_code").alias("own_code")))
     ballots = sales.where(F.col("own_code") > 0).groupBy(*BLOCK, "own_code").count()
-    winners = ballots.groupBy(*BLOCK).agg(
-        F.max_by("own_code", F.struct("count", -F.col("own_code"))).cast("smallint").alias("zip_code"),
-        F.max("count").alias("votes"),
-    )
-    proposals = lookup(sales.where(F.col("own_code") <= 0), materialize(winners), BLOCK, "left", spread_by=["row_id"])
+    winners = commonest(ballots, BLOCK, "own_code").toDF(*BLOCK, "zip_code", "votes")
+    unknown = sales.where(F.zeroifnull("own_code") <= 0)
+    proposals = lookup(unknown, materialize(winners), BLOCK, "left", spread_by=["row_id"])
     return proposals.select("row_id", "zip_code", F.zeroifnull("votes").alias("votes"))
 
 
@@ -40,6 +50,36 @@ def address_variants(raw: DataFrame, max_distance: int = 4) -> DataFrame:
     return variants.select(*BLOCK, "spelling", "preferred", "distance", "sale_count")
 
 
+def recoverable_cells(raw: DataFrame) -> DataFrame:
+    """The cells such as ``$450,000`` or ``c.1920`` that can't be typed, with a ``proposed_value`` that can."""
+    field, text, proposal = F.col("field"), F.col("raw_value"), F.col("proposed_value")
+    bare = [
+        F.when(field == name, F.regexp_extract(text, rf"^\s*{pattern}\s*\z", 1))
+        for name, pattern in _EMBELLISHMENTS.items()
+    ]
+    fits = [F.when(field == name, F.isnotnull(parse_as(proposal, TYPED_FIELDS[name]))) for name in _EMBELLISHMENTS]
+    return (
+        raw.unpivot("row_id", list(_EMBELLISHMENTS), "field", "raw_value")
+        .transform(keep_rows, ~text.rlike(NUMBER))
+        .withColumn("proposed_value", remove_commas(F.coalesce(*bare)))
+        .transform(keep_rows, F.coalesce(*fits))
+    )
+
+
+def refiled_sales(raw: DataFrame) -> DataFrame:
+    """The sales that are recorded several times with the same key and price, however each row spells them."""
+    return (
+        keyed_sales(raw)
+        .groupBy(*SALE_KEY, "sale_price")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("row_id").alias("first_row_id"),
+            (F.min("source_file") < F.max("source_file")).alias("spans_files"),
+        )
+        .where(F.col("copies") > 1)
+    )
+
+
 def fill_zip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a ZIP code for each sale that lacks one, from the other sales on its block."""
     return vote_zip_codes(read_table(spark, data_dir, "sales_raw"))
@@ -50,5 +90,15 @@ def match_address_variants(spark: SparkSession, data_dir: str, max_distance: int
     return address_variants(read_table(spark, data_dir, "sales_raw"), max_distance)
 
 
+def recover_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose values for the cells that typing would lose only because of a currency sign, commas or the like."""
+    return recoverable_cells(read_table(spark, data_dir, "sales_raw"))
+
+
+def find_refiled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sales that were filed more than once, including those whose rows differ in padding or number format."""
+    return refiled_sales(read_table(spark, data_dir, "sales_raw"))
+
+
 def _on_blocks(raw: DataFrame) -> DataFrame:
     return drop_incomplete_rows(cast_columns(raw), BLOCK)

@@ -4,7 +4,8 @@ WITH tags AS (
     FROM (
         SELECT
             page_id,
-            regexp_extract_all(html, '(?is)<!--.*?-->|<script.*?</script>|</?[a-z](?:"[^"]*"|''[^'']*''|[^>])*>') AS found
+            regexp_extract_all(html, '(?is)<!--.*?-->|<script.*?</script>|</?[a-z](?:"[^"]*"|''[^'']*''|[^>])*>')
+                AS found
         FROM listing_pages
     )
 ), nested AS (

@@ -19,7 +19,7 @@ from lotledger.reports import Run, tallied
 from lotledger.schema import FIELDS
 from lotledger.sources.csv_files import csv_records, scan_csv_files, staged_sales, write_csv
 from lotledger.sources.tables import read_table
-from lotledger.sources.workbooks import BINARY, decode_workbooks, has_format, load_verdict, scan_workbooks
+from lotledger.sources.workbooks import BINARY, decode_workbooks, has_format, load_verdict, raw_files
 from lotledger.workspace import materialize, store
 
 # Up to this many workbooks get a stage folder each. More than that share files, still one workbook after the other.
@@ -103,8 +103,7 @@ def stage_workbooks(
     spark: SparkSession, data_dir: str, root: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Stage each workbook of the raw zone, or of ``folder``: drop its preamble and name its columns by position."""
-    files = scan_workbooks(spark, folder) if folder else read_table(spark, data_dir, "workbook_files")
-    return stage_with_headers(Run(spark, "stage_workbooks", root), files)
+    return stage_with_headers(Run(spark, "stage_workbooks", root), raw_files(spark, data_dir, folder))
 
 
 def stage_by_layout(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -39,7 +39,8 @@ FULL_SCHEMA = ", ".join(f"{name} {'string' if name == 'zip_code' else FIELD_TYPE
 MARKET_COLUMNS = (*FULL_COLUMNS, "year")
 MARKET_SCHEMA = ", ".join(f"{name} {FIELD_TYPES.get(name, 'string')}" for name in MARKET_COLUMNS)
 
-LOT = ("borough", "block", "lot")
+BLOCK = ("borough", "block")
+LOT = (*BLOCK, "lot")
 SALE_KEY = (*LOT, "unit", "sale_day")
 NEIGHBORHOOD = ("borough", "neighborhood")
 

@@ -47,5 +47,5 @@ def _overlooked_files(spark: SparkSession, folder: str) -> DataFrame | None:
     def content_of(paths: pa.Array) -> pa.Array:
         return pa.array([storage.open_input_file(path).readall() for path in paths.to_pylist()], pa.binary())
 
-    listing = pa.table({"path": [entry.path for entry in hidden], "modificationTime": [entry.mtime for entry in hidden]})
+    listing = pa.Table.from_pylist([{"path": entry.path, "modificationTime": entry.mtime} for entry in hidden])
     return spark.createDataFrame(listing).withColumn("content", content_of("path"))

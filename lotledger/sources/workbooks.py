@@ -17,6 +17,7 @@ from lotledger.operators.sizing import use_all_cores
 from lotledger.rules import HEADER_MARKER
 from lotledger.sources import binary_sheet, cells, zipped_sheet
 from lotledger.sources.folders import read_files
+from lotledger.sources.tables import read_table
 
 RAW_FOLDER = "raw"
 ROLLING_FOLDER = "raw/rolling_sales"
@@ -48,6 +49,11 @@ def scan_workbooks(spark: SparkSession, location: str, folder: str = RAW_FOLDER)
     return read_files(spark, location).select(path, "modified_at", "content")
 
 
+def raw_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The loose files at ``location`` if one is given, or else the data folder's ``workbook_files``."""
+    return scan_workbooks(spark, location) if location else read_table(spark, data_dir, "workbook_files")
+
+
 def load_verdict(folder: str = RAW_FOLDER, suffixes: Sequence[str] = WORKBOOK_SUFFIXES) -> Column:
     """Whether a load of ``folder`` takes the file at ``path``: ``accepted``, ``unsupported`` or ``elsewhere``."""
     path = F.col("path")

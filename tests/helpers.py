@@ -56,7 +56,8 @@ def cells(**changes):
 def arrow_table(rows, schema):
     """Rows, as dicts or tuples, under a schema or the name of an input table."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark, rows, schema):
@@ -117,7 +118,7 @@ def run_sql(data_dir, sql):
 def assert_matches_sql(result, data_dir, sql):
     """The DataFrame has the query's column names, types and rows. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(rows_of(actual), rows_of(expected))
     return len(actual)
 

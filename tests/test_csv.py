@@ -16,7 +16,7 @@ from tests.workbooks import named
 
 # Made-up text that CSV writers and readers tend to damage.
 ODD_TEXTS = [" a ", " ", '"', '""', 'a"b', '"a"', "a,b", "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "\n", "\n\n"]
-ODD_TEXTS += ["#a", "﻿a", "a\x00b", "\x00", "é\U0001d538", " ", "￿", "null", "\t", "x" * 50_000]
+ODD_TEXTS += ["#a", "\ufeffa", "a\x00b", "\x00", "é\U0001d538", "\u2028", "\uffff", "null", "\t", "x" * 50_000]
 
 ODD_FILES = {
     "mixed ends é.csv": 'H,"I\nJ"\r\n1,"a,b"\n\n\r\n2,"c""d",e\\\r\n,,,\n3,"x\r\ny", z ,"",N/A,"N/A"',
@@ -79,7 +79,8 @@ def test_inferred_types_match_a_brute_force(spark, staged):
     expected = []
     for name, rows in files.items():
         for at, field in enumerate(FIELDS):
-            values = [row[at].lstrip(" ") for row in rows if at < len(row) and row[at].lstrip(" ") not in MISSING_TOKENS]
+            texts = [row[at].lstrip(" ") for row in rows if at < len(row)]
+            values = [text for text in texts if text not in MISSING_TOKENS]
             expected.append((name, field, len(values), type_of(values)))
     assert rows_of(infer_staged_types(spark, folder)) == in_order(expected)
 

@@ -6,8 +6,9 @@ from lotledger.catalog import jobs
 from lotledger.sources.tables import SCHEMAS
 from tests.helpers import add_files
 
-# The reports that have the same lines whatever the input.
+# The reports that have some lines whatever the input.
 FIXED_ROWS = {
+    "audit_address_patches": 3,
     "cardinality_report": 3,
     "cleaning_step_counts": 7,
     "compare_cleaning_profiles": 20,

@@ -17,6 +17,7 @@ from lotledger.functions.values import infinite_to_null, parse_as, year_text
 from tests.helpers import frame, settings
 
 few_examples = hypothesis_settings(max_examples=10, deadline=None, derandomize=True, phases=[Phase.generate])
+near_numbers = st.from_regex(r" ?[+-]?\d{0,6}\.?[0-9]{0,3}([eE][+-]?[0-9]{1,2})?[ \t]?", fullmatch=True)
 
 
 def evaluate(spark, function, values, data_type="string"):
@@ -25,7 +26,7 @@ def evaluate(spark, function, values, data_type="string"):
 
 
 @few_examples
-@given(st.lists(st.text("aZéß, \t\n\r\x0b\x1c\x85\xa0᠎ ​　\U0001d538", max_size=12), min_size=40))
+@given(st.lists(st.text("aZéß, \t\n\r\x0b\x1c\x85\xa0\u180e\u2003\u200b\u3000\U0001d538", max_size=12), min_size=40))
 def test_text_rules_agree_with_string_methods(spark, values):
     def all_rules(value):
         return F.array(
@@ -56,7 +57,7 @@ def test_white_space_is_all_of_unicodes():
 
 
 @few_examples
-@given(st.lists(st.from_regex(r" ?[+-]?\d{0,6}\.?[0-9]{0,3}([eE][+-]?[0-9]{1,2})?[ \t]?", fullmatch=True), min_size=40))
+@given(st.lists(near_numbers, min_size=40))
 def test_integers_agree_with_exact_arithmetic(spark, values):
     def smallint(value):
         if re.fullmatch(r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *", value):

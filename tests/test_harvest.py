@@ -47,8 +47,8 @@ def test_the_last_good_link_wins_a_name(spark, run):
 
     assert len(rows_of(harvest_annual(run, pages, transport, skip_tables=0))) == 2
     assert rows_of(harvest_annual(run, pages, transport), "path", "content") == [("raw/a.xls", b"2/a")]
-    failed = spark.read.parquet(run.path("reports/job/failed_annual_urls"))
-    assert rows_of(failed, "outcome", "status") == [("http_error", 404), ("transport_error", None), ("unanswered", None)]
+    failed = rows_of(spark.read.parquet(run.path("reports/job/failed_annual_urls")), "outcome", "status")
+    assert failed == [("http_error", 404), ("transport_error", None), ("unanswered", None)]
 
 
 def test_the_live_harvest_asks_for_each_url_once(spark, run, tmp_path):

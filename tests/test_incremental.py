@@ -27,7 +27,8 @@ STREAMED_TABLES = {
 
 @pytest.fixture
 def tables(data_root):
-    return {name: stored_rows(data_root / "sf0.001", name) for name in ("sales_raw", "rolling_sales", "address_patches")}
+    names = ("sales_raw", "rolling_sales", "address_patches")
+    return {name: stored_rows(data_root / "sf0.001", name) for name in names}
 
 
 def forget_commit(root, job, batch):

@@ -8,7 +8,13 @@ import pytest
 
 from lotledger.operators.profiles import clean_market
 from lotledger.plans import staging
-from lotledger.plans.loads import ResumableLoad, resume_raw_zone_load, run_annual_load, run_market_load
+from lotledger.plans.loads import (
+    ResumableLoad,
+    resume_raw_zone_load,
+    run_annual_load,
+    run_market_load,
+    run_raw_zone_load,
+)
 from lotledger.plans.publishing import YEARLY_SALES, read_by_year, refresh_changed_years, refresh_years, write_by_year
 from lotledger.reports import Run
 from lotledger.schema import MARKET_COLUMNS
@@ -92,6 +98,14 @@ def test_market_load(spark, data_dir, tmp_path, cleaned_by_sql):
     assert (report["combined_rows"], report["exported_rows"]) == (len(rows), len(expected))
 
 
+def test_load_from_a_folder_of_workbooks(spark, data_dir, tmp_path, cleaned_by_sql):
+    for name, file in files_in(data_dir, "raw", "").items():
+        (tmp_path / name).write_bytes(file["content"])
+    rows = [row for *_, row in staged(files_in(data_dir, "raw", (".xls", ".xlsx")))]
+    expected = as_csv_holds(cleaned_by_sql("clean_sales_full", rows))
+    assert rows_of(run_raw_zone_load(spark, data_dir, folder=str(tmp_path))) == expected
+
+
 @pytest.mark.parametrize("max_folders", [0, 1000])
 def test_staging(spark, data_dir, tmp_path, monkeypatch, max_folders):
     monkeypatch.setattr(staging, "MAX_STAGE_FOLDERS", max_folders)
@@ -127,8 +141,9 @@ def test_staging_replaces_the_stage_and_accounts_for_every_file(spark, run):
 def test_streamed_workbooks(spark, data_dir, cleaned_by_sql):
     rows = staged(files_in(data_dir, "raw/rolling_sales", ".xlsx"))
     cleaned = cleaned_by_sql("clean_sales_market", [row for *_, row in rows])
-    assert cleaned
-    assert rows_of(stream_rolling_workbooks(spark, data_dir)) == in_order((*rows[at][:2], *sale) for at, *sale in cleaned)
+    expected = in_order((*rows[at][:2], *sale) for at, *sale in cleaned)
+    assert expected
+    assert rows_of(stream_rolling_workbooks(spark, data_dir)) == expected
 
 
 def test_resumed_load(spark, data_dir, tmp_path, cleaned_by_sql):

@@ -117,7 +117,8 @@ def test_nearest_targets_in_crowded_and_empty_places(spark, monkeypatch, quota):
     for x, y in set(places):
         ranked = sorted(((x - a) ** 2 + (y - b) ** 2, at) for at, (a, b) in enumerate(points))
         expected += [(x, y, at, distance) for distance, at in ranked[:4] if distance <= 500**2]
-    targets = frame(spark, [(at, *point) for at, point in enumerate(points)], "target_id int, target_x int, target_y int")
+    numbered = [(at, *point) for at, point in enumerate(points)]
+    targets = frame(spark, numbered, "target_id int, target_x int, target_y int")
     assert rows_of(neighbors.nearest_targets(frame(spark, places, "x int, y int"), targets, 4, 500)) == sorted(expected)
 
 

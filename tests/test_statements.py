@@ -16,7 +16,7 @@ STATED_JOBS = [name for name in jobs() if name in statement_names()]
 CHOICES = {
     "borough": ["1", "1", "2", " 2.9 "],
     "neighborhood": ["ELMVALE", "ELMVALE \t", " ELMVALE", "3004", "3004 ", "1021", "élan", "\U0001d538", "Ａ"],
-    "building_class_category": ["01  ONE FAMILY DWELLINGS ", "01   X", "17 CONDOPS ", "10 COOP FLATS", "22 SHOPS"],
+    "building_class_category": ["01  ONE FAMILY DWELLINGS ", "01   X", "17 CONDOPS\xa0", "10 COOP FLATS", "22 SHOPS"],
     "block": ["10", "1e1", "11", "-3"],
     "lot": ["5", "5.0", "6", "007"],
     "address": ["5 OAK WAY", "5 oak way, 2b", "5 OAK WAY,", ", 2B", "762 MARCY AVENUE, 4", " 9 BARTLETT AVENUE, 0"],
@@ -29,6 +29,7 @@ CHOICES = {
 DIRT = [
     *[None, "", " ", "\t", "N/A", " N/A", "N/A ", "nan", "inf", "-Infinity", "1e999", "40000", "1,200", "5\t", "5\n"],
     *["1d", "0x10", ".5", "5.", "+7", "٣", 'a "b" \\', "a\r\nb", "2015-02-30", "2002-12-31", "0999-01-01", "2022-1-5"],
+    *["$1,450,000.50", "1,20", "31001-0410", "99999-0410", "Circa 1920"],
 ]
 
 
