@@ -1,6 +1,6 @@
 """Light figures for interactive charts: sketches, the most frequent buildings, and an even sample."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.analytics.published import published_sales
@@ -37,7 +37,7 @@ def distinct_lots(sales: DataFrame) -> DataFrame:
     return (
         sales.groupBy("borough", "sale_year")
         .agg(F.count("*").alias("sale_count"), F.hll_sketch_agg(lot, _LOG_REGISTERS).alias("sketch"))
-        .withColumns({"lots_sold": F.hll_sketch_estimate("sketch"), "lots_sold_so_far": F.hll_sketch_estimate(so_far)})
+        .withColumns({"lots_sold": _estimate(F.col("sketch")), "lots_sold_so_far": _estimate(so_far)})
         .drop("sketch")
     )
 
@@ -79,3 +79,8 @@ def sample_for_charts(spark: SparkSession, data_dir: str, size: int = 50, seed:
     """Draw an even random sample of sales from each borough and year, small enough for a scatter chart."""
     sample = stratified_sample(published_sales(spark, data_dir, "borough"), size, seed)
     return sample.select("row_id", "borough", "sale_year", "sale_price", "gross_square_feet")
+
+
+def _estimate(sketch: Column) -> Column:
+    """A sketch that was never merged estimates from the order of its input. Merging it with itself ends that."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

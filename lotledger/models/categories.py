@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lotledger.analytics.published import published_sales
 from lotledger.functions.text import category_code
 from lotledger.reports import Run
-from lotledger.workspace import materialize, store
+from lotledger.workspace import materialize, require_replaceable, store
 
 # The values at which a new band of each measurement starts.
 BAND_STARTS = {
@@ -56,7 +56,9 @@ def fit_classifier(examples: DataFrame, model_dir: str) -> None:
     tree = DecisionTreeClassifier(weightCol="count", maxDepth=_MAX_DEPTH, minWeightFractionPerNode=_LEAST_LEAF_SHARE)
     questions = _questions()
     stages = [VectorAssembler(inputCols=list(questions), outputCol="features"), tree]
-    Pipeline(stages=stages).fit(patterns.select("*", *questions.values())).write().overwrite().save(model_dir)
+    model = Pipeline(stages=stages).fit(patterns.select("*", *questions.values()))
+    require_replaceable(examples.sparkSession, model_dir)
+    model.write().overwrite().save(model_dir)
 
 
 def suggest_codes(sales: DataFrame, model_dir: str) -> DataFrame:

@@ -14,6 +14,10 @@ _DECAY = 0.3
 # Each calendar month is credited with this many extra sales, which evens out the seasons of a thin market.
 _SEASON_PRIOR = 5
 
+# A month counts for at most this many times what is usual in its year or its season, lest a file filed many times over
+# set the pattern.
+_BURST_LIMIT = 3
+
 # The part of the forecast that simply repeats the same month of the year before.
 _LAST_YEAR_SHARE = 0.2
 
@@ -22,19 +26,24 @@ def forecast_year(sales: DataFrame, year: int) -> DataFrame:
     """Twelve rows for each borough with earlier sales: ``forecast_sales`` for each month of ``year``.
 
     Only earlier years enter the forecast. ``actual_sales`` and ``last_year_sales`` stand beside it for comparison.
+    All but the first count works on one row per borough and month.
     """
     age, count = year - F.col("sale_year"), F.col("count")
+    typical = F.median(F.when(age > 0, count))
+    usual = [typical.over(Window.partitionBy("borough", period)) for period in ("sale_year", "sold_in")]
+    in_month = F.col("month") == F.col("sold_in")
+    history = F.when(in_month & (age > 0), F.col("capped")).otherwise(0)
     by_month = (
         sales.groupBy("borough", "sale_year", F.month("sale_date").alias("sold_in"))
         .count()
+        .withColumn("capped", F.least(count, _BURST_LIMIT * F.greatest(*usual)))
         .withColumn("month", F.explode(F.lit(list(range(1, 13)))))
-        .withColumn("count", F.when(F.col("month") == F.col("sold_in"), count).otherwise(0))
         .groupBy("borough", "month")
         .agg(
-            F.zeroifnull(F.sum(F.when(age == 0, count))).alias("actual_sales"),
-            F.zeroifnull(F.sum(F.when(age == 1, count))).alias("last_year_sales"),
-            (F.sum(F.when(age > 0, count)) + _SEASON_PRIOR).alias("season"),
-            F.sum(F.when(age > 0, count * F.pow(F.lit(_DECAY), age - 1))).alias("recent"),
+            F.zeroifnull(F.sum(F.when(in_month & (age == 0), count))).alias("actual_sales"),
+            F.zeroifnull(F.sum(F.when(in_month & (age == 1), count))).alias("last_year_sales"),
+            (F.sum(history) + _SEASON_PRIOR).alias("season"),
+            F.sum(history * F.pow(F.lit(_DECAY), age - 1)).alias("recent"),
             F.max(age).alias("years"),
         )
         .where(F.col("years") > 0)

@@ -10,7 +10,7 @@ from lotledger.operators.ranking import top_per_group
 from lotledger.workspace import materialize
 
 # How many of a grid cell's targets are measured in one pass. The others are left to the next, finer pass.
-CELL_QUOTA = 32
+CELL_QUOTA = 16
 
 # Each pass cuts a cell into this many strips in both directions.
 _ZOOM = 4
@@ -55,14 +55,22 @@ def nearest_targets(places: DataFrame, targets: DataFrame, count: int, radius: i
 
 
 def _surrounding_cells(places: DataFrame, width: int) -> DataFrame:
-    visits = places.select(*[F.col(axis).cast("bigint") for axis in _PLACE]).distinct()
+    """Each distinct place with the nine cells around it.
+
+    A place is a few bytes but a lot of work, so the task count is fixed. Spark would otherwise merge it into very few.
+    """
+    spark = places.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    visits = places.select(*[F.col(axis).cast("bigint") for axis in _PLACE]).repartition(tasks, *_PLACE).distinct()
     for axis, name in zip(_PLACE, _CELL):
         own = F.floor(F.col(axis) / width)
         visits = visits.withColumn(name, F.explode(F.array(own - 1, own, own + 1)))
     return visits
 
 
-def _zoom_in(visits: DataFrame, found: DataFrame, remaining: DataFrame, count: int, width: int, finer: int):
+def _zoom_in(
+    visits: DataFrame, found: DataFrame, remaining: DataFrame, count: int, width: int, finer: int
+) -> DataFrame:
     """The visits of the next pass: the occupied parts of the cells just visited that are still within reach."""
     part = ["part_x", "part_y"]
     occupied = remaining.withColumns({**_cell_of_target(width, _CELL), **_cell_of_target(finer, part)})

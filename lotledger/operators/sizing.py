@@ -25,6 +25,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= max(table.sparkSession._jconf.autoBroadcastJoinThreshold(), TINY_BYTES)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table`` as the side of a join on unique keys: broadcast if it fits, and else neither side is."""
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
+
+
 def use_all_cores(table: DataFrame, bytes_per_task: int = 256 * 1024) -> DataFrame:
     """Spread a scan that has far fewer splits than there are cores, ahead of work that is costly per row.
 

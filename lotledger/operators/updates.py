@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.sizing import fits_broadcast
+from lotledger.operators.sizing import broadcast_if_small, fits_broadcast
 from lotledger.workspace import materialize
 
 # The span of the changed keys is cut into about this many stretches.
@@ -35,14 +35,14 @@ def update_from(table: DataFrame, changes: DataFrame, key: str = "row_id") -> Da
     shared = [name for name in changes.columns if name != key and name in table.columns]
     packed = materialize(changes.select(key, F.struct(*shared).alias("_change")))
 
-    def updated(rows: DataFrame, strategy: str) -> DataFrame:
-        joined = rows.join(packed.hint(strategy), key, "left")
+    def updated(rows: DataFrame) -> DataFrame:
+        joined = rows.join(broadcast_if_small(packed), key, "left")
         return joined.withColumns({name: F.coalesce(f"_change.{name}", name) for name in shared}).select(*table.columns)
 
     if fits_broadcast(packed):
-        return updated(table, "broadcast")
+        return updated(table)
     touched = _in_touched_stretch(packed, key)
-    return updated(table.where(touched), "merge").unionByName(table.where(~touched))
+    return updated(table.where(touched)).unionByName(table.where(~touched))
 
 
 def _in_touched_stretch(changes: DataFrame, key: str) -> Column:

@@ -20,7 +20,7 @@ from lotledger.operators.updates import fold_updates, update_from
 from lotledger.reports import Run, tallied
 from lotledger.rules import MARKET_DEFAULTS, PRICE_FLOOR
 from lotledger.schema import FIELDS, FULL_COLUMNS, MARKET_COLUMNS, TYPED_FIELDS
-from lotledger.sources.csv_files import write_csv
+from lotledger.sources.csv_files import read_csv, write_csv
 from lotledger.sources.tables import read_table
 from lotledger.workspace import materialize, store
 
@@ -29,13 +29,14 @@ def publish_full(run: Run, raw: DataFrame, patches: DataFrame) -> DataFrame:
     """Clean ``raw`` by the full profile, replace the CSV data set ``prod/sales`` with it, and return that as read."""
     cleaned = clean_full(use_all_cores(raw), patches, count_bad_as="bad_cells")
     counted, tally = tallied(cleaned, {"malformed_cells": F.zeroifnull(F.sum("bad_cells"))})
-    published = write_csv(counted.select(*FULL_COLUMNS), run.path("prod/sales"))
+    sales, path = counted.select(*FULL_COLUMNS), run.path("prod/sales")
+    write_csv(sales, path)
 
     category = missing_to_null(F.col("building_class_category"))
     spellings = raw.select("building_class_category").distinct()
     before, after = spellings.agg(F.count(category), F.count_distinct(canonicalize_category(category))).first()
     run.report(**tally.get, columns=len(FULL_COLUMNS), categories_before=before, categories_after=after)
-    return published
+    return read_csv(run.spark, path, sales.schema)
 
 
 def cleaning_figures(raw: DataFrame, price_floor: float = PRICE_FLOOR) -> DataFrame:

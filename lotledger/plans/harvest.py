@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.paths import base_name, url_host
 from lotledger.operators.cleaning import filter_contains
+from lotledger.operators.sizing import broadcast_if_small
 from lotledger.reports import Run
 from lotledger.sources.pages import table_links
 from lotledger.sources.tables import read_table
@@ -51,7 +52,8 @@ def land_files(run: Run, links: DataFrame, transport: Transport, zone: str, fold
     winners = good.groupBy("path").agg(F.max_by("url", "link_order").alias("url"))
     # Clashes are rare. Naming the losers makes a table that Spark can broadcast, so the bodies needn't be shuffled.
     losers = materialize(good.select("url").join(winners, "url", "left_anti"))
-    return store(good.join(losers, "url", "left_anti").select("path", "url", "content"), run.path(zone))
+    landed = good.join(broadcast_if_small(losers), "url", "left_anti")
+    return store(landed.select("path", "url", "content"), run.path(zone))
 
 
 def harvest_annual(run: Run, pages: DataFrame, transport: Transport, skip_tables: int = 1) -> DataFrame:

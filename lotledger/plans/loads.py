@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.paths import base_name
 from lotledger.operators.profiles import clean_full, clean_market
 from lotledger.operators.sheets import LINEAGE
+from lotledger.operators.sizing import broadcast_if_small
 from lotledger.plans.cleaning import publish_full, report_market_cleaning
 from lotledger.plans.harvest import harvest_annual, land_files, market_links, recorded_site
 from lotledger.plans.publishing import write_by_year
@@ -55,7 +56,7 @@ class ResumableLoad:
             new_names = materialize(pending.select("file_name").join(self._ledger.read(), "file_name", "left_anti"))
             if new_names.isEmpty():
                 return
-            pending = pending.join(new_names, "file_name", "left_semi")
+            pending = pending.join(broadcast_if_small(new_names), "file_name", "left_semi")
 
         records = materialize(stage_records(pending), "kind")
         sales = clean_full(staged_rows(records), patches).select(*LINEAGE, *FULL_COLUMNS)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +14,7 @@ from lotledger.operators.updates import fold_updates, update_from
 from lotledger.reports import Run, tallied
 from lotledger.rules import PUBLISHED_YEARS
 from lotledger.schema import MARKET_COLUMNS, MARKET_SCHEMA
-from lotledger.sources.csv_files import csv_writer, read_csv
+from lotledger.sources.csv_files import read_csv, write_csv
 from lotledger.sources.tables import read_table
 from lotledger.workspace import empty_table, glob, materialize
 
@@ -28,7 +28,7 @@ def write_by_year(run: Run, sales: DataFrame, years: Sequence[int] = PUBLISHED_Y
     """
     offered, before = tallied(sales)
     kept, after = tallied(filter_years(offered, years))
-    _yearly_writer(kept).save(run.path(YEARLY_SALES))
+    _write_years(run, kept)
 
     written = {int(folder.rpartition("=")[2]) for folder in glob(run.spark, _year_folder(run, "*"))}
     _write_empty_years(run, set(years) - written)
@@ -68,7 +68,7 @@ def refresh_years(run: Run, raw: DataFrame, patches: DataFrame, years: Sequence[
 
     new_counts = {int(row.year): row.count_after for row in summary.where("rewritten").collect()}
     if filled := {year for year, count in new_counts.items() if count}:
-        _yearly_writer(cleaned(filled)).option("partitionOverwriteMode", "dynamic").save(run.path(YEARLY_SALES))
+        _write_years(run, cleaned(filled), keep_others=True)
     _write_empty_years(run, new_counts.keys() - filled)
     run.report(rewritten_years=sorted(new_counts))
     return summary
@@ -100,15 +100,16 @@ def refresh_changed_years(spark: SparkSession, data_dir: str, root: str | None =
     return refresh_years(run, update_from(raw, fold_updates(read_table(spark, data_dir, "sale_updates"))), patches)
 
 
-def _yearly_writer(sales: DataFrame) -> DataFrameWriter:
+def _write_years(run: Run, sales: DataFrame, keep_others: bool = False) -> None:
     """Folders are named after a copy of ``year``, because Spark leaves a partition column out of the files."""
-    return csv_writer(sales.select(*MARKET_COLUMNS, F.col("year").alias("sale_year")), ["sale_year"])
+    records = sales.select(*MARKET_COLUMNS, F.col("year").alias("sale_year"))
+    write_csv(records, run.path(YEARLY_SALES), ["sale_year"], keep_others)
 
 
 def _write_empty_years(run: Run, years: Iterable[int]) -> None:
     """A year without sales is published too, as a header alone."""
     for year in years:
-        csv_writer(empty_table(run.spark, MARKET_SCHEMA)).save(_year_folder(run, year))
+        write_csv(empty_table(run.spark, MARKET_SCHEMA), _year_folder(run, year))
 
 
 def _year_folder(run: Run, year: int | str) -> str:

@@ -1,12 +1,13 @@
 """Jobs that look after the raw zone: what lies in it, and keeping it current."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.paths import path_parts
 from lotledger.operators.joins import lookup
+from lotledger.operators.sizing import broadcast_if_small
 from lotledger.plans.harvest import describe_files
 from lotledger.reports import Run
 from lotledger.sources.stores import AppendTable, UpsertTable
@@ -36,27 +37,15 @@ class VersionedZone:
 
     def refresh(self, responses: DataFrame) -> None:
         """Take in the downloads that are newer than the last one seen, as one run per calendar month."""
-        order = F.struct("fetched_at", "response_id")
-        downloads = responses.where((F.col("status") == 200) & F.isnotnull("content"))
-        if steps := self._index.steps():
-            moment, response_id = steps[-1].split("_")
-            seen_at = F.lit(str(datetime.strptime(moment, _STEP_TIME))).cast("timestamp_ntz").alias("fetched_at")
-            seen = F.struct(seen_at, F.lit(response_id).cast("bigint").alias("response_id"))
-            downloads = downloads.where((F.col("fetched_at") >= seen_at) & (order > seen))
-
+        downloads = self._unseen(responses.where((F.col("status") == 200) & F.isnotnull("content")))
         spans = materialize(_monthly_spans(downloads), "month")
         for month, last in sorted(spans.groupBy("month").agg(F.max("last")).collect()):
             step = f"{last.fetched_at:{_STEP_TIME}}_{last.response_id}"
             new = spans.where(F.col("month") == month).drop("month")
             known = self._index.read().join(new, "url", "left_semi")
             merged = materialize(_join_spans(known.unionByName(new)))
-
-            wanted = merged.select(F.col("changed.response_id"), F.lit(month).alias("month"))
-            start, end = (F.add_months(F.lit(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
-            in_month = downloads.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
-            changed = in_month.join(wanted, "response_id").select("url", "response_id", "month", "content")
             # Bodies go first: the index must never name a body that isn't stored.
-            self._bodies.append(step, changed.join(self._bodies.read(), "response_id", "left_anti"))
+            self._bodies.append(step, self._new_bodies(downloads, merged, month))
             self._index.append(step, merged)
 
     def changed_urls(self) -> DataFrame:
@@ -66,9 +55,27 @@ class VersionedZone:
     def read(self) -> DataFrame:
         """One row per URL: its numbers of downloads and versions, when it last changed, and its content."""
         index = self._index.read().select("url", "downloads", "versions", "changed.*")
-        current = index.join(self._bodies.read().hint("merge"), ["url", "response_id"])
+        current = self._bodies.read().join(broadcast_if_small(index), ["url", "response_id"])
         return current.select("url", "downloads", "versions", F.col("fetched_at").alias("changed_at"), "content")
 
+    def _unseen(self, downloads: DataFrame) -> DataFrame:
+        """The downloads after the one that the last finished step is named for."""
+        steps = self._index.steps()
+        if not steps:
+            return downloads
+        moment, response_id = steps[-1].split("_")
+        seen_at = F.lit(str(datetime.strptime(moment, _STEP_TIME))).cast("timestamp_ntz")
+        is_later = (F.col("fetched_at") > seen_at) | (F.col("response_id") > int(response_id))
+        return downloads.where((F.col("fetched_at") >= seen_at) & is_later)
+
+    def _new_bodies(self, downloads: DataFrame, spans: DataFrame, month: date) -> DataFrame:
+        """The bodies of the latest versions in ``spans`` that aren't stored yet. All were fetched in ``month``."""
+        wanted = spans.select("changed.response_id").join(self._bodies.read(), "response_id", "left_anti")
+        start, end = (F.add_months(F.lit(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
+        in_month = downloads.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
+        bodies = in_month.join(broadcast_if_small(wanted), "response_id")
+        return bodies.select("url", "response_id", F.lit(month).alias("month"), "content")
+
 
 def list_files(files: DataFrame) -> DataFrame:
     """Each file's name parts, size and load ``verdict``, and in ``copy_of`` the least other path with its bytes."""

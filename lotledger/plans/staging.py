@@ -17,7 +17,7 @@ from lotledger.operators.sheets import (
 )
 from lotledger.reports import Run, tallied
 from lotledger.schema import FIELDS
-from lotledger.sources.csv_files import csv_records, scan_csv_files, staged_sales, write_csv
+from lotledger.sources.csv_files import csv_records, read_csv, scan_csv_files, staged_sales, write_csv
 from lotledger.sources.tables import read_table
 from lotledger.sources.workbooks import BINARY, decode_workbooks, has_format, load_verdict, raw_files
 from lotledger.workspace import materialize, store
@@ -75,9 +75,10 @@ def stage_with_manifest(run: Run, sheets: DataFrame, manifest: DataFrame) -> Dat
     """Replace the combined CSV stage with all sheets, cut as the manifest says, and return it as read back."""
     run.report_rows("unlisted_files", sheets.select("file_name").distinct().join(manifest, "file_name", "left_anti"))
     rows, tally = tallied(apply_positional_schema(skip_rows_by_layout(sheets, manifest)))
-    stage = write_csv(rows, run.path("stage/combined"))
+    path = run.path("stage/combined")
+    write_csv(rows, path)
     run.report(combined_rows=tally.get["rows"], combined_columns=len(FIELDS))
-    return stage
+    return read_csv(run.spark, path, rows.schema)
 
 
 def decode_sheets(run: Run, files: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotledger.operators.sheets import apply_positional_schema
 from lotledger.operators.sizing import use_all_cores
 from lotledger.sources.folders import read_files
+from lotledger.workspace import require_replaceable
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -20,18 +21,16 @@ _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def csv_writer(table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that replaces its target with CSV files that have a header and leave nulls empty."""
-    text = table.select(*[_as_text(F.col(name), data_type).alias(name) for name, data_type in table.dtypes])
-    options = {**_DIALECT, "emptyValue": "", "lineSep": "\n", "partitionOverwriteMode": "static"}
-    writer = text.write.format("csv").options(header=True, maxRecordsPerFile=_RECORDS_PER_FILE, **options)
-    return (writer.partitionBy(*partition_by) if partition_by else writer).mode("overwrite")
-
+def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = (), keep_others: bool = False) -> None:
+    """Replace the data set at ``path`` with CSV files that have a header and leave nulls empty.
 
-def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the CSV data set at ``path`` and return a DataFrame that reads it."""
-    csv_writer(table, partition_by).save(path)
-    return read_csv(table.sparkSession, path, table.schema)
+    With ``keep_others``, only the partitions that ``table`` has rows for are replaced.
+    """
+    text = table.select(*[_as_text(F.col(name), data_type).alias(name) for name, data_type in table.dtypes])
+    layout = {"header": True, "emptyValue": "", "lineSep": "\n", "maxRecordsPerFile": _RECORDS_PER_FILE}
+    writer = text.write.options(**_DIALECT, **layout, partitionOverwriteMode="dynamic" if keep_others else "static")
+    require_replaceable(table.sparkSession, path, partition_by)
+    writer.save(path, format="csv", mode="overwrite", partitionBy=list(partition_by) or None)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

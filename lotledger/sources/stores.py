@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.workspace import glob, read_folders
+from lotledger.workspace import glob, read_folders, store
 
 
 class AppendTable:
@@ -43,8 +43,7 @@ class AppendTable:
     def _write(self, step: str, kind: str, rows: DataFrame) -> None:
         finished = self._folders()
         if step not in finished:
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/{len(finished):09d}_{kind}_{step}", mode="overwrite")
+            store(rows, f"{self.path}/{len(finished):09d}_{kind}_{step}")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return read_folders(self.spark, [f"{self.path}/{name}" for name in folders], self.schema)

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.operators.ranking import top_per_group
+from lotledger.operators.sizing import broadcast_if_small
+from lotledger.workspace import materialize
 
 Transport = Callable[[DataFrame], DataFrame]
 Answer = tuple[int | None, str | None, bytes | None]
@@ -45,14 +46,19 @@ def fetch_urls(urls: DataFrame, transport: Transport) -> DataFrame:
 
 
 def recorded_transport(responses: DataFrame) -> Transport:
-    """Answer each URL with its latest recorded response, by ``fetched_at`` and then ``response_id``."""
-    sized = responses.withColumn("size_bytes", F.length("content").cast("bigint"))
-    answers = top_per_group(sized, ["url"], [F.desc("fetched_at"), F.desc("response_id")], 1)
+    """Answer each URL with its latest recorded response, by ``fetched_at`` and then ``response_id``.
+
+    The responses are chosen by their ids, and only then are the bodies read.
+    """
+    latest = responses.groupBy("url").agg(F.max(F.struct("fetched_at", "response_id")).alias("latest"))
+    size = F.length("content").cast("bigint").alias("size_bytes")
+    bodies = responses.select("url", "response_id", *_ANSWER_TYPES, size)
 
     def replay(urls: DataFrame) -> DataFrame:
-        # The hint keeps bodies out of broadcasts, and reuses the shuffle that picked the latest response.
-        joined = urls.join(answers.hint("merge"), "url", "left")
-        return joined.select(*urls.columns, *_ANSWER_TYPES, "size_bytes", F.isnotnull("response_id").alias("answered"))
+        asked = materialize(urls.join(latest.select("url", "latest.response_id"), "url", "left"))
+        answered = bodies.join(broadcast_if_small(asked), ["url", "response_id"])
+        answers = answered.unionByName(asked.where(F.isnull("response_id")), allowMissingColumns=True)
+        return answers.withColumn("answered", F.isnotnull("response_id")).drop("response_id")
 
     return replay
 

@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The names in the folder of a table, of a write that was cut short, and of a saved model.
+_SPARK_OUTPUT = ("part-*", "_SUCCESS", ".*.crc", "_temporary", ".spark-staging-*", "__magic*", "metadata", "stages")
+
+# Tables are replaced whole and marked with a _SUCCESS file, whatever the cluster's defaults are.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -34,9 +40,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Raise unless ``path`` is free or holds only an earlier write by Spark. Nothing else is ours to replace."""
+    folder, files = _locate(spark, path)
+    if files.exists(folder):
+        names = ",".join([*_SPARK_OUTPUT, *[f"{column}=*" for column in partition_by]])
+        ours, _ = _locate(spark, f"{path}/{{{names}}}")
+        if len(files.globStatus(ours)) < len(files.listStatus(folder)):
+            raise FileExistsError(f"{path} holds files that no job wrote; choose another root")
+
+
 def store(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a DataFrame that reads it."""
-    table.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    require_replaceable(table.sparkSession, path, partition_by)
+    table.write.options(**_WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
     return stored.select(*table.columns) if partition_by else stored
 

@@ -10,7 +10,7 @@ import pytest
 from lotledger.plans.staging import infer_staged_types, read_staged_csv
 from lotledger.rules import MISSING_TOKENS
 from lotledger.schema import FIELDS
-from lotledger.sources.csv_files import read_csv_inferred, write_csv
+from lotledger.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from tests.helpers import add_files, csv_records_under, frame, in_order, rows_of, stored_rows
 from tests.workbooks import named
 
@@ -41,7 +41,8 @@ def staged(request, spark, data_dir, tmp_path):
 
 def test_text_survives_a_round_trip(spark, tmp_path):
     table = frame(spark, [(text, at, text) for at, text in enumerate(ODD_TEXTS)], "first string, at int, last string")
-    assert rows_of(write_csv(table.coalesce(1), str(tmp_path))) == rows_of(table)
+    write_csv(table.coalesce(1), str(tmp_path))
+    assert rows_of(read_csv(spark, str(tmp_path), table.schema)) == rows_of(table)
     assert [record["last"] for record in csv_records_under(tmp_path)] == ODD_TEXTS
 
 
@@ -49,7 +50,8 @@ def test_values_and_blank_rows_survive_a_round_trip(spark, tmp_path):
     prices = [0.1, 1e7, 12345678.9, 12345678.123, 1e-7, 1e22, 1.7e308, -5e7]
     rows = [(None, None), *[(price, datetime(999, 12, 31, 2, 30, 1)) for price in prices]]
     table = frame(spark, rows, "price double, moment timestamp_ntz")
-    assert rows_of(write_csv(table, str(tmp_path))) == rows_of(table)
+    write_csv(table, str(tmp_path))
+    assert rows_of(read_csv(spark, str(tmp_path), table.schema)) == rows_of(table)
 
 
 def test_staged_files_read_as_the_csv_module_reads_them(spark, staged):

@@ -8,7 +8,7 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
-from lotledger.plans.harvest import harvest_annual, harvest_site
+from lotledger.plans.harvest import harvest_annual, harvest_rolling_workbooks, harvest_site
 from lotledger.plans.raw_zone import VersionedZone
 from lotledger.sources.pages import table_links
 from lotledger.sources.transport import http_get, live_transport, recorded_transport
@@ -51,6 +51,15 @@ def test_the_last_good_link_wins_a_name(spark, run):
     assert failed == [("http_error", 404), ("transport_error", None), ("unanswered", None)]
 
 
+def test_a_folder_of_someone_elses_files_is_never_replaced(spark, data_dir, tmp_path):
+    own_file = tmp_path / "raw/rolling_sales/kept.xlsx"
+    own_file.parent.mkdir(parents=True)
+    own_file.write_bytes(b"mine")
+    with pytest.raises(FileExistsError, match="raw/rolling_sales"):
+        harvest_rolling_workbooks(spark, data_dir, tmp_path)
+    assert own_file.read_bytes() == b"mine"
+
+
 def test_the_live_harvest_asks_for_each_url_once(spark, run, tmp_path):
     site = {
         "https://a.example/annual": page([], ["/a.xls", "/a.xls", "/gone.xls"]).encode() + b"\xff",

@@ -52,6 +52,15 @@ def test_distinct_lots_lie_within_five_percent(spark, data_dir, published):
         assert row.lots_sold_so_far == pytest.approx(so_far.groupby(["block", "lot"]).ngroups, rel=0.05, abs=3)
 
 
+def test_large_lot_estimates_ignore_order_and_repeats(spark):
+    lots = spark.range(60_000, numPartitions=1).selectExpr(
+        "1 AS borough", "2003 + id % 2 AS sale_year", "id DIV 100 AS block", "id % 100 AS lot"
+    )
+    once = rows_of(estimates.distinct_lots(lots), "sale_year", "lots_sold", "lots_sold_so_far")
+    assert rows_of(estimates.distinct_lots(lots.union(lots).repartition(5)).drop("borough", "sale_count")) == once
+    assert once[1] == pytest.approx((2004, 30_000, 60_000), rel=0.05)
+
+
 def test_the_sample_is_even_and_repeatable(spark, data_dir, published, other_future):
     def draw(folder, **options):
         return {row.row_id for row in estimates.sample_for_charts(spark, folder, **options).collect()}
@@ -203,3 +212,10 @@ def test_the_forecast_beats_last_year_and_never_sees_its_own(spark, data_dir, pu
 
     again = forecast.forecast_monthly_sales(spark, other_future)
     assert rows_of(again.drop("actual_sales")) == rows_of(result.drop("actual_sales"))
+
+
+def test_one_burst_of_copies_does_not_set_the_forecast(spark, tmp_path):
+    steady = [{"sale_date": f"{year}-{month:02d}-01"} for year in range(2003, 2022) for month in range(1, 13)]
+    data = add_files(tmp_path, sales_raw=sales(*steady * 2, *[steady[100]] * 2000), address_patches=[])
+    forecasts = [row.forecast_sales for row in forecast.forecast_monthly_sales(spark, data).collect()]
+    assert forecasts == pytest.approx([2] * 12, rel=0.1)

@@ -105,7 +105,7 @@ def test_sites_match_a_brute_force(spark, data_dir):
     assert rows_of(link_lots_by_address(spark, data_dir)) == sorted(expected)
 
 
-@pytest.mark.parametrize("quota", [2, 32])
+@pytest.mark.parametrize("quota", [2, neighbors.CELL_QUOTA])
 def test_nearest_targets_in_crowded_and_empty_places(spark, monkeypatch, quota):
     monkeypatch.setattr(neighbors, "CELL_QUOTA", quota)
     dice = random.Random(4)
