@@ -141,7 +141,7 @@ def shortlist_neighborhoods(
 
 
 def price_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the risk of buying: each neighborhood's worst fall in yearly median price, and when it recovered."""
+    """Gauge the risk of buying: each neighborhood's worst fall in yearly median price, and when it recovered."""
     return drawdowns(published_sales(spark, data_dir, *NEIGHBORHOOD))
 
 

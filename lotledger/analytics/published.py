@@ -7,14 +7,21 @@ from lotledger.functions.text import category_code
 from lotledger.operators.cleaning import drop_incomplete_rows, filter_years
 from lotledger.plans.cleaning import market_sales
 from lotledger.rules import FLAT_CODES, HOUSE_CODES
+from lotledger.workspace import glob
 
 
 def published_sales(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
-    """The market sales of the published years, with their ``sale_year``, in which no ``required`` column is null.
+    """Give the market sales of the published years in which no ``required`` column is null.
 
-    Spark reads and cleans only the columns that a query goes on to use.
+    They are cleaned on the fly, and Spark reads and cleans only the columns that a query goes on to use. Where many
+    figures are wanted, store this job's result in the data folder as ``published_sales.parquet``. It is then read
+    instead, and must be renewed when the raw sales change.
     """
-    sales = filter_years(market_sales(spark, data_dir)).withColumn("sale_year", F.year("sale_date"))
+    stored = f"{data_dir}/published_sales.parquet"
+    if glob(spark, f"{stored}/_SUCCESS"):
+        sales = spark.read.parquet(stored)
+    else:
+        sales = filter_years(market_sales(spark, data_dir)).withColumn("sale_year", F.year("sale_date"))
     return drop_incomplete_rows(sales, required) if required else sales
 
 

@@ -1,17 +1,14 @@
-"""Measures of price that aren't distorted by what happened to sell: median polish, repeat sales and regression.
-
-Spark reduces the sales to a few sums per borough. Only those small systems of equations are solved with NumPy.
-"""
+"""Measures of price that aren't distorted by what happened to sell: median polish, repeat sales and regression."""
 
+from functools import partial
 from itertools import combinations_with_replacement
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.analytics.deals import resale_pairs
 from lotledger.analytics.published import home_type, published_sales
+from lotledger.models import equations
 from lotledger.operators.cleaning import keep_rows, union_all
 from lotledger.operators.joins import lookup
 from lotledger.operators.quantiles import exact_quantiles
@@ -19,9 +16,6 @@ from lotledger.rules import PUBLISHED_YEARS
 from lotledger.schema import LOT, NEIGHBORHOOD
 from lotledger.workspace import materialize
 
-# Terms count as dependent if the least eigenvalue of their correlation matrix is below this.
-_COLLINEAR = 1e-11
-
 
 def median_polish(sales: DataFrame, sweeps: int = 5) -> DataFrame:
     """Split log prices into effects of neighborhood, category and year, and give each level's as a ``multiplier``.
@@ -65,24 +59,8 @@ def resale_index(pairs: DataFrame) -> DataFrame:
         .groupBy("borough", "bought", "sold")
         .agg(F.count("*").alias("pairs"), F.sum(F.log("price_ratio")).alias("gain"))
     )
-
-    def solve(key: tuple, borough: pd.DataFrame) -> pd.DataFrame:
-        bought, sold, weights = (borough[name].to_numpy() for name in ("bought", "sold", "pairs"))
-        years = np.union1d(bought, sold)
-        design = (sold[:, None] == years).astype(int) - (bought[:, None] == years)
-        normal = design.T @ (design * weights[:, None])
-
-        connected = years == years[0]
-        for _ in years:
-            connected = normal[connected].any(axis=0)
-        free = np.flatnonzero(connected)[1:]
-        levels = np.linalg.solve(normal[np.ix_(free, free)], (design.T @ borough["gain"].to_numpy())[free])
-        columns = {"sale_year": years[connected], "pair_count": normal.diagonal()[connected]}
-        return pd.DataFrame({"borough": key[0], **columns, "price_index": 100 * np.exp([0, *levels])})
-
-    return links.groupBy("borough").applyInPandas(
-        solve, "borough tinyint, sale_year int, pair_count bigint, price_index double"
-    )
+    schema = "borough tinyint, sale_year int, pair_count bigint, price_index double"
+    return links.groupBy("borough").applyInPandas(equations.solve_year_levels, schema)
 
 
 def hedonic_fit(sales: DataFrame, least_sales: int = 30) -> DataFrame:
@@ -110,29 +88,8 @@ def hedonic_fit(sales: DataFrame, least_sales: int = 30) -> DataFrame:
         )
         .where(F.col("sale_count") >= least_sales)
     )
-
-    def solve(batches):
-        for borough in (row for batch in batches for row in batch.itertuples()):
-            matrix = np.zeros((len(names), len(names)))
-            matrix[np.triu_indices(len(names))] = borough.covariances
-            matrix += np.triu(matrix, 1).T
-            inputs, with_price, spread = matrix[:-1, :-1], matrix[:-1, -1], np.sqrt(matrix.diagonal()[:-1])
-            if not borough.varies[:-1].all() or np.linalg.eigvalsh(inputs / np.outer(spread, spread))[0] < _COLLINEAR:
-                continue
-            slopes = np.linalg.solve(inputs, with_price)
-            yield pd.DataFrame(
-                {
-                    "borough": borough.borough,
-                    "term": ["intercept", *names[:-1]],
-                    "coefficient": [borough.means[-1] - slopes @ borough.means[:-1], *slopes],
-                    "sale_count": borough.sale_count,
-                    "r_squared": slopes @ with_price / matrix[-1, -1] if borough.varies[-1] else None,
-                }
-            )
-
-    return moments.mapInPandas(
-        solve, "borough tinyint, term string, coefficient double, sale_count bigint, r_squared double"
-    )
+    schema = "borough tinyint, term string, coefficient double, sale_count bigint, r_squared double"
+    return moments.mapInPandas(partial(equations.solve_regressions, list(terms)), schema)
 
 
 def mix_adjusted_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def drop_incomplete_rows(table: DataFrame, fields: Iterable[str]) -> DataFrame:
 def collapse_duplicates(table: DataFrame, row_id: str = "row_id", fields: Sequence[str] = FIELDS) -> DataFrame:
     """One row per distinct value of ``fields``: the one with the least ``row_id``, and its number of ``copies``.
 
-    Null equals null. Copies are combined before the shuffle, so a row repeated a billion times costs nothing extra.
+    Null equals null. Copies are combined before the shuffle, so a much repeated row overloads no task.
     """
     others = [name for name in table.columns if name != row_id and name not in fields]
     first = F.min(F.struct(row_id, *others)).alias("_first")

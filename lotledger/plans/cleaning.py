@@ -19,7 +19,7 @@ from lotledger.operators.sizing import use_all_cores
 from lotledger.operators.updates import fold_updates, update_from
 from lotledger.reports import Run, tallied
 from lotledger.rules import MARKET_DEFAULTS, PRICE_FLOOR
-from lotledger.schema import FIELDS, FULL_COLUMNS, MARKET_COLUMNS, TYPED_FIELDS
+from lotledger.schema import FULL_COLUMNS, MARKET_COLUMNS, TYPED_FIELDS
 from lotledger.sources.csv_files import read_csv, write_csv
 from lotledger.sources.tables import read_table
 from lotledger.workspace import materialize, store
@@ -71,7 +71,8 @@ def cleaning_figures(raw: DataFrame, price_floor: float = PRICE_FLOOR) -> DataFr
 def report_market_cleaning(run: Run, raw: DataFrame, price_floor: float = PRICE_FLOOR) -> None:
     """Report what the market profile does to ``raw``."""
     figures = cleaning_figures(raw, price_floor).drop("full_categories_before", "full_categories_after").first()
-    run.report(**figures.asDict(), columns_before_floor=len(FIELDS), columns_after_floor=len(MARKET_COLUMNS))
+    widths = dict.fromkeys(["columns_before_floor", "columns_after_floor"], len(FULL_COLUMNS))
+    run.report(**figures.asDict(), **widths, columns=len(MARKET_COLUMNS))
 
 
 def market_sales(spark: SparkSession, data_dir: str, price_floor: float = PRICE_FLOOR) -> DataFrame:

@@ -4,6 +4,8 @@ The raw zone is a set of Parquet tables of ``(path, url, content)``. That spares
 URL base names that are no valid file names do no harm.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,29 @@ from lotledger.sources.transport import Transport, fetch_urls, live_transport, r
 from lotledger.sources.workbooks import RAW_FOLDER, ROLLING_FOLDER
 from lotledger.workspace import materialize, store
 
-ANNUAL_ZONE = "raw/annual"
+
+class Site(NamedTuple):
+    """The workbook links on a publisher's listing pages, and the way to download them."""
+
+    links: DataFrame
+    transport: Transport
+
+
+def visit_site(run: Run, pages: DataFrame, transport: Transport) -> Site:
+    """Fetch the listing pages ``(page_id, url, page_kind)`` afresh. Relative links belong to their page's host."""
+    fetched = materialize(fetch_urls(pages.select("page_id", "url", "page_kind"), transport))
+    run.report_rows("failed_pages", _failures(fetched))
+    html = F.make_valid_utf8(F.col("content").cast("string"))
+    loaded = fetched.where(F.col("outcome") == "ok").withColumn("html", html)
+    return Site(materialize(table_links(loaded, host=url_host(F.col("url")))), transport)
+
+
+def open_site(run: Run, data_dir: str, live: bool = False, transport: Transport | None = None) -> Site:
+    """The site as the data folder recorded it or, if ``live``, as the network serves it now."""
+    pages = read_table(run.spark, data_dir, "listing_pages")
+    if live:
+        return visit_site(run, pages, transport or live_transport())
+    return Site(table_links(pages), transport or recorded_transport(read_table(run.spark, data_dir, "http_responses")))
 
 
 def annual_links(links: DataFrame, skip_tables: int = 1) -> DataFrame:
@@ -35,8 +59,8 @@ def market_links(links: DataFrame, skip_tables: int = 1) -> DataFrame:
     return links.where(_is_annual(skip_tables) | (F.col("page_kind") == "rolling"))
 
 
-def land_files(run: Run, links: DataFrame, transport: Transport, zone: str, folder: str = RAW_FOLDER) -> DataFrame:
-    """Fetch each distinct URL of ``links`` once, replace the table ``zone`` with the good downloads, and return it.
+def land_files(run: Run, links: DataFrame, transport: Transport, name: str, folder: str = RAW_FOLDER) -> DataFrame:
+    """Fetch each distinct URL of ``links`` once, and replace the table ``raw/<name>`` with the good downloads.
 
     A file's path is ``folder`` plus its URL's base name. Where names clash, the last good link wins, so a failed one
     never displaces a file. The failed URLs are reported with their status or error.
@@ -44,8 +68,7 @@ def land_files(run: Run, links: DataFrame, transport: Transport, zone: str, fold
     link_order = F.struct((F.col("page_kind") == "rolling").alias("rolling"), "page_id", "table_idx", "link_idx")
     urls = links.groupBy("url").agg(F.max(link_order).alias("link_order"))
     downloads = materialize(fetch_urls(urls, transport))
-    failed = downloads.where(F.col("outcome") != "ok").select("url", "outcome", "status", "error")
-    run.report_rows(f"failed_{zone.rpartition('/')[2]}_urls", failed)
+    run.report_rows(f"failed_{name}_urls", _failures(downloads))
 
     path = F.concat(F.lit(f"{folder}/"), base_name(F.col("url")))
     good = downloads.where(F.col("outcome") == "ok").withColumn("path", path)
@@ -53,31 +76,22 @@ def land_files(run: Run, links: DataFrame, transport: Transport, zone: str, fold
     # Clashes are rare. Naming the losers makes a table that Spark can broadcast, so the bodies needn't be shuffled.
     losers = materialize(good.select("url").join(winners, "url", "left_anti"))
     landed = good.join(broadcast_if_small(losers), "url", "left_anti")
-    return store(landed.select("path", "url", "content"), run.path(zone))
+    return store(landed.select("path", "url", "content"), run.path(f"raw/{name}"))
 
 
-def harvest_annual(run: Run, pages: DataFrame, transport: Transport, skip_tables: int = 1) -> DataFrame:
-    """Land the workbooks of the annual ``pages`` and return them."""
-    return land_files(run, annual_links(table_links(pages), skip_tables), transport, ANNUAL_ZONE)
+def harvest_annual(run: Run, site: Site, skip_tables: int = 1) -> DataFrame:
+    """Land the annual workbooks in the table ``raw/annual`` and return them."""
+    return land_files(run, annual_links(site.links, skip_tables), site.transport, "annual")
 
 
-def harvest_rolling(run: Run, pages: DataFrame, transport: Transport) -> DataFrame:
-    """Land the 12-month workbooks of the rolling ``pages`` under ``raw/rolling_sales`` and return them."""
-    return land_files(run, rolling_links(table_links(pages)), transport, ROLLING_FOLDER, ROLLING_FOLDER)
+def harvest_rolling(run: Run, site: Site) -> DataFrame:
+    """Land the 12-month workbooks in the table ``raw/rolling_sales`` and return them."""
+    return land_files(run, rolling_links(site.links), site.transport, "rolling_sales", ROLLING_FOLDER)
 
 
-def harvest_site(run: Run, page_urls: DataFrame, transport: Transport) -> DataFrame:
-    """Fetch the listing pages ``(page_id, url, page_kind)`` themselves, then land their annual and rolling workbooks.
-
-    Relative links belong to the host of the page that holds them.
-    """
-    fetched = materialize(fetch_urls(page_urls.select("page_id", "url", "page_kind"), transport))
-    run.report_rows("failed_pages", fetched.where(F.col("outcome") != "ok").select("url", "outcome", "status", "error"))
-    html = F.make_valid_utf8(F.col("content").cast("string"))
-    pages = fetched.where(F.col("outcome") == "ok").withColumn("html", html)
-    links = materialize(table_links(pages, host=url_host(F.col("url"))))
-    annual = land_files(run, annual_links(links), transport, ANNUAL_ZONE)
-    return annual.unionByName(land_files(run, rolling_links(links), transport, ROLLING_FOLDER, ROLLING_FOLDER))
+def harvest_market(run: Run, site: Site) -> DataFrame:
+    """Land the annual and all rolling workbooks together in the table ``raw/market`` and return them."""
+    return land_files(run, market_links(site.links), site.transport, "market")
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -86,11 +100,6 @@ def describe_files(files: DataFrame) -> DataFrame:
     return files.withColumns(description).drop("content")
 
 
-def recorded_site(spark: SparkSession, data_dir: str) -> Transport:
-    """The transport that answers from the data folder's ``http_responses``."""
-    return recorded_transport(read_table(spark, data_dir, "http_responses"))
-
-
 def extract_table_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the workbook links inside the tables of every listing page, in document order, as full URLs."""
     return table_links(read_table(spark, data_dir, "listing_pages")).drop("page_kind")
@@ -98,40 +107,38 @@ def extract_table_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_linked_urls(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
     """Fetch every linked URL once, and tell good downloads from dead links and transport errors."""
-    urls = extract_table_links(spark, data_dir).groupBy("url").agg(F.count("*").alias("link_count"))
-    fetched = fetch_urls(urls, transport or recorded_site(spark, data_dir))
+    site = open_site(Run(spark, "fetch_linked_urls"), data_dir, transport=transport)
+    fetched = fetch_urls(site.links.groupBy("url").agg(F.count("*").alias("link_count")), site.transport)
     return materialize(fetched.select("url", "link_count", "status", "error", "size_bytes", "outcome"))
 
 
 def harvest_annual_workbooks(
-    spark: SparkSession,
-    data_dir: str,
-    root: str | None = None,
-    transport: Transport | None = None,
-    skip_tables: int = 1,
+    spark: SparkSession, data_dir: str, root: str | None = None, live: bool = False, skip_tables: int = 1
 ) -> DataFrame:
     """Download the annual workbooks into the raw zone, and describe the stored files."""
     run = Run(spark, "harvest_annual_workbooks", root)
-    pages = read_table(spark, data_dir, "listing_pages")
-    return describe_files(harvest_annual(run, pages, transport or recorded_site(spark, data_dir), skip_tables))
+    return describe_files(harvest_annual(run, open_site(run, data_dir, live), skip_tables))
 
 
 def harvest_rolling_workbooks(
-    spark: SparkSession, data_dir: str, root: str | None = None, transport: Transport | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, live: bool = False
 ) -> DataFrame:
     """Download the rolling 12-month workbooks into their own raw folder, and describe the stored files."""
     run = Run(spark, "harvest_rolling_workbooks", root)
-    pages = read_table(spark, data_dir, "listing_pages")
-    return describe_files(harvest_rolling(run, pages, transport or recorded_site(spark, data_dir)))
+    return describe_files(harvest_rolling(run, open_site(run, data_dir, live)))
 
 
 def harvest_live_site(
     spark: SparkSession, data_dir: str, root: str | None = None, transport: Transport | None = None
 ) -> DataFrame:
-    """Fetch the listing pages and their workbooks over the network, and describe the stored files."""
+    """Fetch the listing pages and their annual and rolling workbooks in parallel, and describe the stored files."""
     run = Run(spark, "harvest_live_site", root)
-    pages = read_table(spark, data_dir, "listing_pages")
-    return describe_files(harvest_site(run, pages, transport or live_transport()))
+    site = open_site(run, data_dir, live=True, transport=transport)
+    return describe_files(harvest_annual(run, site).unionByName(harvest_rolling(run, site)))
+
+
+def _failures(downloads: DataFrame) -> DataFrame:
+    return downloads.where(F.col("outcome") != "ok").select("url", "outcome", "status", "error")
 
 
 def _is_annual(skip_tables: int) -> Column:

@@ -8,7 +8,7 @@ from lotledger.operators.profiles import clean_full, clean_market
 from lotledger.operators.sheets import LINEAGE
 from lotledger.operators.sizing import broadcast_if_small
 from lotledger.plans.cleaning import publish_full, report_market_cleaning
-from lotledger.plans.harvest import harvest_annual, land_files, market_links, recorded_site
+from lotledger.plans.harvest import harvest_annual, harvest_market, open_site
 from lotledger.plans.publishing import write_by_year
 from lotledger.plans.staging import (
     decode_sheets,
@@ -21,10 +21,8 @@ from lotledger.plans.staging import (
 from lotledger.reports import Run
 from lotledger.rules import PRICE_FLOOR
 from lotledger.schema import FULL_COLUMNS, FULL_SCHEMA
-from lotledger.sources.pages import table_links
 from lotledger.sources.stores import AppendTable
 from lotledger.sources.tables import read_table
-from lotledger.sources.transport import Transport
 from lotledger.sources.workbooks import load_verdict, raw_files
 from lotledger.workspace import materialize, read_folders, store
 
@@ -80,27 +78,20 @@ class ResumableLoad:
         return self._run.path(f"prod/loaded_sales/run-{number}")
 
 
-def run_annual_load(
-    spark: SparkSession, data_dir: str, root: str | None = None, transport: Transport | None = None
-) -> DataFrame:
+def run_annual_load(spark: SparkSession, data_dir: str, root: str | None = None, live: bool = False) -> DataFrame:
     """Go from the annual listing pages to one CSV data set of all recorded sales, and return what it holds."""
     run = Run(spark, "run_annual_load", root)
-    pages, patches = read_table(spark, data_dir, "listing_pages"), read_table(spark, data_dir, "address_patches")
-    workbooks = harvest_annual(run, pages, transport or recorded_site(spark, data_dir))
-    return publish_full(run, stage_with_headers(run, workbooks), patches)
+    workbooks = harvest_annual(run, open_site(run, data_dir, live))
+    staged = stage_with_headers(run, workbooks)
+    return publish_full(run, staged, read_table(spark, data_dir, "address_patches"))
 
 
 def run_market_load(
-    spark: SparkSession,
-    data_dir: str,
-    root: str | None = None,
-    transport: Transport | None = None,
-    price_floor: float = PRICE_FLOOR,
+    spark: SparkSession, data_dir: str, root: str | None = None, live: bool = False, price_floor: float = PRICE_FLOOR
 ) -> DataFrame:
     """Go from the annual and rolling listing pages to yearly CSV data sets of market sales, and return those."""
     run = Run(spark, "run_market_load", root)
-    links = market_links(table_links(read_table(spark, data_dir, "listing_pages")))
-    workbooks = land_files(run, links, transport or recorded_site(spark, data_dir), "raw/market")
+    workbooks = harvest_market(run, open_site(run, data_dir, live))
 
     sheets = decode_sheets(run, workbooks).withColumn("file_name", base_name(F.col("path")))
     staged = stage_with_manifest(run, sheets, read_table(spark, data_dir, "layout_manifest"))

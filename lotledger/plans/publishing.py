@@ -45,7 +45,7 @@ def read_by_year(run: Run) -> DataFrame:
 def refresh_years(run: Run, raw: DataFrame, patches: DataFrame, years: Sequence[int] = PUBLISHED_YEARS) -> DataFrame:
     """Make the yearly data sets equal a fresh export of the ``raw`` sales, rewriting only the years that differ.
 
-    What differs is judged from the published files themselves. So a refresh that stopped halfway, at any point, is
+    What differs is read off the published files themselves. So a refresh that stopped halfway, at any point, is
     finished by running it again. Returns one row per year that says what happened to it.
     """
 

@@ -52,9 +52,13 @@ def score_files(raw: DataFrame) -> DataFrame:
         .count()
     )
     copies = F.col("count")
-    counts = {name: F.when(F.col(name), copies).otherwise(0) for name in flags}
-    repeats = F.when(F.col("blank_rows"), 0).otherwise(copies - 1)
-    counts = {"row_count": copies, "blank_rows": counts["blank_rows"], "repeated_rows": repeats, **counts}
+    flagged = {name: F.when(F.col(name), copies).otherwise(0) for name in flags}
+    counts = {
+        "row_count": copies,
+        "blank_rows": flagged.pop("blank_rows"),
+        "repeated_rows": F.when(F.col("blank_rows"), 0).otherwise(copies - 1),
+        **flagged,
+    }
     sums = [F.sum(rows).alias(name) for name, rows in counts.items()]
     by_year = distinct_rows.groupBy("source_file", "year").agg(*sums)
 

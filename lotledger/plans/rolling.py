@@ -39,21 +39,49 @@ def price_history(run: Run) -> UpsertTable:
     return UpsertTable(run.spark, run.path("prod/price_history"), schema, [*SALE_KEY, "valid_from"])
 
 
-def apply_snapshots(
-    table: UpsertTable, rolling: DataFrame, changes: Callable[[DataFrame, DataFrame, date], DataFrame]
-) -> DataFrame:
-    """Upsert the ``changes`` of each snapshot that ``table`` hasn't had yet, oldest first, and return the table."""
-    done = set(map(date.fromisoformat, table.steps()))
-    pending = [snapshot for snapshot in snapshot_dates(rolling) if snapshot not in done]
-    if pending and done and pending[0] < max(done):
-        raise ValueError(f"snapshot {pending[0]} is older than {max(done)}, which is loaded; rebuild under a new root")
-    if pending:
-        sales = keyed_sales(rolling.where(F.col("snapshot_date") >= pending[0]))
-        listings = materialize(last_loaded(sales, "snapshot_date"), "snapshot_date")
-        for snapshot in pending:
-            listed = listings.where(F.col("snapshot_date") == snapshot)
-            table.append(snapshot.isoformat(), changes(table.read(), listed, snapshot))
-    return table.read()
+class SnapshotLoad:
+    """Brings a table up to date with the ``rolling`` extracts, one snapshot at a time and oldest first.
+
+    Each step is named after its snapshot and that snapshot's number of rows. So a file that arrives after later
+    snapshots were loaded is noticed. The table is then rewound to before that snapshot, and the rest is loaded again.
+    """
+
+    def __init__(self, table: UpsertTable, rolling: DataFrame):
+        self._table = table
+        self._sizes = dict(rolling.groupBy("snapshot_date").count().collect())
+        self._loaded = self._loaded_snapshots()
+        loaded_sizes = {snapshot: int(step.split("_")[1]) for snapshot, step in self._loaded.items()}
+        changed = [snapshot for snapshot, size in self._sizes.items() if size != loaded_sizes.get(snapshot)]
+        self._start = min(changed, default=date.max)
+        for snapshot, size in loaded_sizes.items():
+            if snapshot >= self._start and self._sizes.get(snapshot, 0) < size:
+                raise ValueError(f"snapshot {snapshot} must be loaded again, but the input no longer has all its rows")
+        self.pending_rows = rolling.where(F.col("snapshot_date") >= self._start)
+
+    def apply(self, changes: Callable[[DataFrame, DataFrame, date], DataFrame]) -> DataFrame:
+        """Upsert the ``changes`` that each pending snapshot makes to the table, and return the table."""
+        if any(snapshot >= self._start for snapshot in self._loaded):
+            last_good = max((step for snapshot, step in self._loaded.items() if snapshot < self._start), default=None)
+            snapshot, size = last_good.split("_")[:2] if last_good else (date.min, 0)
+            self._table.rewind(self._step_name(snapshot, size), to=last_good)
+
+        if pending := sorted(snapshot for snapshot in self._sizes if snapshot >= self._start):
+            listings = materialize(last_loaded(keyed_sales(self.pending_rows), "snapshot_date"), "snapshot_date")
+            for snapshot in pending:
+                rows = changes(self._table.read(), listings.where(F.col("snapshot_date") == snapshot), snapshot)
+                self._table.append(self._step_name(snapshot, self._sizes[snapshot]), rows)
+        return self._table.read()
+
+    def _step_name(self, snapshot: date | str, size: int | str) -> str:
+        return f"{snapshot}_{size}_{len(self._table.steps())}"
+
+    def _loaded_snapshots(self) -> dict[date, str]:
+        """The step of each snapshot in the table. A step undoes the earlier steps of its own and later snapshots."""
+        loaded: dict[date, str] = {}
+        for step in self._table.steps():
+            snapshot = date.fromisoformat(step.split("_")[0])
+            loaded = {earlier: name for earlier, name in loaded.items() if earlier < snapshot} | {snapshot: step}
+        return loaded
 
 
 def listing_delays(rolling: DataFrame) -> DataFrame:
@@ -80,11 +108,10 @@ def listing_delays(rolling: DataFrame) -> DataFrame:
 def merge_rolling_snapshots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Upsert each monthly extract into one table, so that overlaps add sales and corrections without doubling."""
     run = Run(spark, "merge_rolling_snapshots", root)
-    rolling, table = read_table(spark, data_dir, "rolling_sales"), merged_sales(run)
-    unmerged = rolling.where(~F.col("snapshot_date").isin([date.fromisoformat(step) for step in table.steps()]))
-    quarantine = unkeyed_rows(unmerged).write.option("partitionOverwriteMode", "dynamic")
+    load = SnapshotLoad(merged_sales(run), read_table(spark, data_dir, "rolling_sales"))
+    quarantine = unkeyed_rows(load.pending_rows).write.option("partitionOverwriteMode", "dynamic")
     quarantine.parquet(run.path("quarantine/rolling_sales"), mode="overwrite", partitionBy="snapshot_date")
-    return apply_snapshots(table, rolling, merge_snapshot)
+    return load.apply(merge_snapshot)
 
 
 def diff_rolling_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +123,7 @@ def diff_rolling_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_price_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep every published price of each sale with its period of validity, so that past figures can be reproduced."""
     history = price_history(Run(spark, "rolling_price_history", root))
-    return apply_snapshots(history, read_table(spark, data_dir, "rolling_sales"), version_prices)
+    return SnapshotLoad(history, read_table(spark, data_dir, "rolling_sales")).apply(version_prices)
 
 
 def reconcile_rolling_with_annual(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -106,5 +133,5 @@ def reconcile_rolling_with_annual(spark: SparkSession, data_dir: str, root: str
 
 
 def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late sales first appear in the rolling extracts, to judge how complete recent months are."""
+    """Measure how late sales first appear in the rolling extracts, to tell how complete recent months are."""
     return listing_delays(read_table(spark, data_dir, "rolling_sales"))

@@ -75,7 +75,10 @@ def _unquoted(field: Column) -> Column:
 
 
 def _as_text(value: Column, data_type: str) -> Column:
-    """Spark prints doubles from ten million on with an exponent. Amounts of money are spelt out instead."""
+    """Spark's own text for a value, except that midnight is left off and large amounts get no exponent."""
+    if data_type == "timestamp_ntz":
+        day = value.cast("date")
+        return F.when(day.cast("timestamp_ntz") == value, day.cast("string")).otherwise(value.cast("string"))
     if data_type != "double":
         return value.cast("string")
     amount = value.try_cast("decimal(20,2)")

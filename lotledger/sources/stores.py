@@ -31,10 +31,6 @@ class AppendTable:
         """The table as it is now."""
         return self._scan(list(self._folders().values()))
 
-    def read_step(self, step: str) -> DataFrame:
-        """The rows that a finished step brought."""
-        return self._scan([self._folders()[step]])
-
     def _folders(self) -> dict[str, str]:
         """The folder name of each finished step: its serial number, its kind and the step's name."""
         names = [marker.split("/")[-2] for marker in glob(self.spark, f"{self.path}/*/_SUCCESS")]
@@ -77,10 +73,17 @@ class UpsertTable(AppendTable):
 
     def read_step(self, step: str) -> DataFrame:
         """The rows that a finished step inserted or replaced."""
-        return super().read_step(step).where(F.col("_serial") == self.steps().index(step)).drop("_serial")
+        rows = self._scan([self._folders()[step]])
+        return rows.where(F.col("_serial") == self.steps().index(step)).drop("_serial")
+
+    def rewind(self, step: str, to: str | None) -> None:
+        """Add a ``step`` that puts the table back to how it was after the step ``to``, or to empty."""
+        kept = self._live_folders(self.steps().index(to) + 1) if to else []
+        self._write(step, "whole", self._latest(self._scan(kept)))
 
-    def _live_folders(self) -> list[str]:
-        names = list(self._folders().values())
+    def _live_folders(self, steps: int | None = None) -> list[str]:
+        """The folders that make up the table after so many ``steps``: the last whole one and those that follow it."""
+        names = list(self._folders().values())[:steps]
         return names[max((at for at, name in enumerate(names) if name.split("_")[1] == "whole"), default=0) :]
 
     def _latest(self, rows: DataFrame) -> DataFrame:

@@ -1,8 +1,13 @@
-"""The input tables. Each lies in the data folder as a Parquet file or folder named ``<table>.parquet``."""
+"""The input tables.
+
+Each lies in the data folder as a Parquet file or folder named ``<table>.parquet``. One that is kept by hand may be a
+``<table>.csv`` instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.schema import FIELDS_AS_TEXT, require_columns
+from lotledger.workspace import glob
 
 SCHEMAS = {
     "sales_raw": f"row_id bigint, source_file string, {FIELDS_AS_TEXT}",
@@ -30,6 +35,9 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table, and fail at once if it lacks a declared column."""
+    if glob(spark, f"{data_dir}/{name}.csv"):
+        options = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"', "mode": "FAILFAST"}
+        return spark.read.schema(SCHEMAS[name]).options(**options).csv(f"{data_dir}/{name}.csv")
     columns = [column.split()[0] for column in SCHEMAS[name].split(", ")]
     return require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), columns)
 

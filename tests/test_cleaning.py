@@ -92,6 +92,7 @@ def test_full_cleaning_replaces_its_csv_and_reports(spark, small_dir, tmp_path):
     assert list(first) == list(FULL_COLUMNS)
     assert [first[name] for name in ("address", "apartment_number", "lot")] == ['5 "OAK" WAY', " 1B", ""]
     assert (first["sale_price"], second["sale_price"]) == ("12500000.0", "")
+    assert first["sale_date"] == "2022-06-15"
     expected = {"rows": 2, "columns": 20, "malformed_cells": 3, "categories_before": 2, "categories_after": 1}
     assert figures(tmp_path, "clean_sales_full") == expected
 

@@ -19,6 +19,13 @@ def test_a_job_runs_with_parameters(spark, tmp_path):
     assert rows_of(spark.read.parquet(output)) == [("ELMVALE", 2, 1_200_000, 600_000)]
 
 
+def test_figures_use_the_stored_published_sales(spark, tmp_path):
+    raw = add_files(tmp_path / "raw", sales_raw=sales({}, {"sale_price": "0"}), address_patches=[])
+    main(["published_sales", "--data", raw, "--output", f"{tmp_path}/clean/published_sales.parquet"])
+    main(["sales_trend", "--data", f"{tmp_path}/clean", "--output", f"{tmp_path}/result"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [(2022, 1, 1, 500_000, 500_000)]
+
+
 def test_an_unknown_parameter_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["top_sales", "--data", "anywhere", "--set", "colour=red"])

@@ -48,7 +48,7 @@ def test_text_survives_a_round_trip(spark, tmp_path):
 
 def test_values_and_blank_rows_survive_a_round_trip(spark, tmp_path):
     prices = [0.1, 1e7, 12345678.9, 12345678.123, 1e-7, 1e22, 1.7e308, -5e7]
-    rows = [(None, None), *[(price, datetime(999, 12, 31, 2, 30, 1)) for price in prices]]
+    rows = [(None, None), *[(price, datetime(999, 12, 31, 0, 0, at)) for at, price in enumerate(prices)]]
     table = frame(spark, rows, "price double, moment timestamp_ntz")
     write_csv(table, str(tmp_path))
     assert rows_of(read_csv(spark, str(tmp_path), table.schema)) == rows_of(table)

@@ -68,7 +68,8 @@ def test_integers_agree_with_exact_arithmetic(spark, values):
 
 
 CASES = {
-    "tinyint": {"127.9": 127, "128": None, "-128.9": -128, "-129": None, "-0.5": 0, "-.5": 0, " +5 ": 5, "1.279e2": 127},
+    "tinyint": {"127.9": 127, "128": None, "-128.9": -128, "-129": None, "1.279e2": 127},
+    "int": {"-0.5": 0, "-.5": 0, " +5 ": 5},
     "smallint": {"1999.0": 1999, "2.4E3": 2400, "007": 7, "5.": 5, "40000": None, "1,200": None, "5\n": None, "": None},
     "bigint": {
         "9223372036854775807": 2**63 - 1,

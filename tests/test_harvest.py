@@ -8,11 +8,11 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 
-from lotledger.plans.harvest import harvest_annual, harvest_rolling_workbooks, harvest_site
+from lotledger.plans.harvest import Site, harvest_annual, harvest_live_site, harvest_rolling_workbooks
 from lotledger.plans.raw_zone import VersionedZone
 from lotledger.sources.pages import table_links
 from lotledger.sources.transport import http_get, live_transport, recorded_transport
-from tests.helpers import files_under, frame, rows_of
+from tests.helpers import figures, files_under, frame, rows_of
 
 HOST = "https://deeds.example"
 
@@ -43,10 +43,10 @@ def test_the_last_good_link_wins_a_name(spark, run):
         (at, f"{HOST}/{name}.xls", datetime(2023, 1, 1), status, None, name.encode())
         for at, (name, status) in enumerate(answers)
     ]
-    transport = recorded_transport(frame(spark, responses, "http_responses"))
+    site = Site(table_links(pages), recorded_transport(frame(spark, responses, "http_responses")))
 
-    assert len(rows_of(harvest_annual(run, pages, transport, skip_tables=0))) == 2
-    assert rows_of(harvest_annual(run, pages, transport), "path", "content") == [("raw/a.xls", b"2/a")]
+    assert len(rows_of(harvest_annual(run, site, skip_tables=0))) == 2
+    assert rows_of(harvest_annual(run, site), "path", "content") == [("raw/a.xls", b"2/a")]
     failed = rows_of(spark.read.parquet(run.path("reports/job/failed_annual_urls")), "outcome", "status")
     assert failed == [("http_error", 404), ("transport_error", None), ("unanswered", None)]
 
@@ -60,7 +60,7 @@ def test_a_folder_of_someone_elses_files_is_never_replaced(spark, data_dir, tmp_
     assert own_file.read_bytes() == b"mine"
 
 
-def test_the_live_harvest_asks_for_each_url_once(spark, run, tmp_path):
+def test_the_live_harvest_asks_for_each_url_once(spark, tmp_path):
     site = {
         "https://a.example/annual": page([], ["/a.xls", "/a.xls", "/gone.xls"]).encode() + b"\xff",
         "https://b.example/rolling": page(["/r.xlsx"], ["/other.xlsx"]).encode(),
@@ -73,12 +73,15 @@ def test_the_live_harvest_asks_for_each_url_once(spark, run, tmp_path):
         return (200, None, site[url]) if url in site else (None, "refused", None)
 
     urls = [*list(site)[:2], "https://c.example/annual"]
-    pages = frame(spark, [(at, url, url.rpartition("/")[2], None) for at, url in enumerate(urls)], "listing_pages")
-    landed = rows_of(harvest_site(run, pages, live_transport(2, get)), "path", "content")
+    lines = ["page_id,url,page_kind,html", *[f"{at},{url},{url.rpartition('/')[2]}," for at, url in enumerate(urls)]]
+    (tmp_path / "listing_pages.csv").write_text("\r\n".join(lines))
+    assert harvest_live_site(spark, tmp_path, tmp_path, live_transport(2, get)).count() == 2
+    landed = rows_of(spark.read.parquet(f"{tmp_path}/raw/*"), "path", "content")
     assert landed == [("raw/a.xls", b"annual"), ("raw/rolling_sales/r.xlsx", b"rolling")]
     calls = sorted(call.read_text() for call in tmp_path.glob("*.call"))
     assert calls == sorted([*site, "https://a.example/gone.xls", "https://c.example/annual"])
-    assert (run.figures["failed_pages"], run.figures["failed_annual_urls"]) == (1, 1)
+    expected = {"failed_pages": 1, "failed_annual_urls": 1, "failed_rolling_sales_urls": 0}
+    assert figures(tmp_path, "harvest_live_site") == expected
 
 
 @pytest.mark.parametrize(

@@ -10,9 +10,10 @@ from lotledger.catalog import jobs
 from lotledger.plans.rolling import merge_rolling_snapshots
 from lotledger.reports import Run
 from lotledger.sources.stores import UpsertTable
+from lotledger.sources.tables import stream_table
 from lotledger.statements import statement
 from lotledger.streaming.ingest import stream_rolling_workbooks, workbook_quarantine
-from lotledger.streaming.market import stream_monthly_sales
+from lotledger.streaming.market import latest_sales, start_latest_sales, stream_monthly_sales
 from tests.helpers import HEADER, add_files, assert_matches_sql, cells, files_under, frame, rows_of, sales, stored_rows
 from tests.workbooks import zipped_workbook
 
@@ -59,6 +60,19 @@ def test_a_correction_can_empty_a_month_and_an_older_snapshot_cannot_undo_it(spa
     assert counts == [1, 0, 0]
 
 
+def test_a_running_stream_takes_in_new_files(spark, run, tmp_path):
+    data = add_files(tmp_path / "data", sales_raw=sales({}))
+    query = start_latest_sales(run, stream_table(spark, data, "sales_raw"), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        older = frame(spark, sales({"sale_date": "2010-01-01"}, first_id=2), "sales_raw")
+        older.write.parquet(f"{data}/sales_raw.parquet", mode="append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(latest_sales(run).read(), "row_id", "sale_count") == [(1, 2)]
+
+
 def test_each_arriving_workbook_is_loaded_once(spark, tmp_path):
     job, content = "stream_rolling_workbooks", zipped_workbook([HEADER, cells()])
     first = [("raw/rolling_sales/a.xlsx", None, content), ("raw/rolling_sales/empty.xlsx", None, b"")]
@@ -87,15 +101,26 @@ def test_snapshot_loads_resume_and_ignore_repeats(spark, tmp_path, data_root, ta
     assert files_under(tmp_path) == stored
 
 
-def test_rows_without_a_key_are_quarantined_and_stale_snapshots_refused(spark, tmp_path):
+@pytest.mark.parametrize("name", ["merge_rolling_snapshots", "rolling_price_history"])
+def test_files_that_arrive_after_later_snapshots_are_worked_in(spark, tmp_path, tables, name):
+    def arrival(row):
+        return {1: 3, 3: row["row_id"] % 2, 5: 2}.get(row["snapshot_date"].month, 0)
+
+    for wave in range(4):
+        rows = [row for row in tables["rolling_sales"] if arrival(row) == wave]
+        data = add_files(tmp_path / "data", sales_raw=[], rolling_sales=rows)
+        assert assert_matches_sql(jobs()[name](spark, data, tmp_path), data, statement(name)) > 0
+
+
+def test_rows_without_a_key_are_quarantined_and_no_loaded_snapshot_is_lost(spark, tmp_path):
     snapshot = {"snapshot_date": date(2023, 2, 1)}
     data = add_files(tmp_path / "data", rolling_sales=sales(snapshot, {**snapshot, "lot": "5/6"}))
     assert merge_rolling_snapshots(spark, data, tmp_path).count() == 1
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine/rolling_sales"), "row_id", "lot") == [(2, "5/6")]
 
-    add_files(data, rolling_sales=sales({"snapshot_date": date(2023, 1, 1)}, first_id=3))
-    with pytest.raises(ValueError, match="2023-01-01 is older"):
-        merge_rolling_snapshots(spark, data, tmp_path)
+    only_older = add_files(tmp_path / "older", rolling_sales=sales({"snapshot_date": date(2023, 1, 1)}, first_id=3))
+    with pytest.raises(ValueError, match="2023-02-01 must be loaded again"):
+        merge_rolling_snapshots(spark, only_older, tmp_path)
 
 
 def test_upserts_survive_compaction(spark, tmp_path):
