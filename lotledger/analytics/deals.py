@@ -106,25 +106,40 @@ def class_changes(sales: DataFrame) -> DataFrame:
 
 
 def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each sale with the previous sale of the same home, to show holding times, gains and quick resales."""
+    """Tell how long owners held their homes and what they gained.
+
+    One row per resale, with the sale before it, the days between them and the ratio of their prices.
+    """
     return resale_pairs(published_sales(spark, data_dir, *LOT))
 
 
 def multi_lot_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find deals whose whole price is recorded on each of several lots, and measure how far they inflate totals."""
+    """Expose package deals, which repeat one price on every lot and so overstate the market's volume.
+
+    One row per deal, with its price per lot and the amount counted too often.
+    """
     return bulk_deals(published_sales(spark, data_dir, *LOT))
 
 
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each sale with the sales of the same kind on its block during the year before."""
+    """Appraise each sale against what similar buildings on its block fetched in the 365 days before.
+
+    One row per sale. The mean and the ratio are null where there is nothing to compare with.
+    """
     return comparables(published_sales(spark, data_dir, "borough", "block"))
 
 
 def flag_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag sales priced far from their peers, such as typing errors and bulk deals, before they distort the charts."""
+    """Pick out prices too extreme to be taken at face value.
+
+    One row per sale more than five median absolute deviations above or below its peers' median.
+    """
     return price_outliers(published_sales(spark, data_dir, *NEIGHBORHOOD))
 
 
 def building_class_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace redevelopment by how building classes at the time of sale differ from those on the final roll."""
+    """Tell how often buildings were put to another use after they were sold.
+
+    One row per borough and pair of class letters, with its share of the sales that started in that class.
+    """
     return class_changes(published_sales(spark, data_dir, *LOT))

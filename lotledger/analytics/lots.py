@@ -108,7 +108,11 @@ def sites(sales: DataFrame) -> DataFrame:
 
 
 def enrich_with_tax_lots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store every published sale with the zoning, size and position of its lot, and report those that match none."""
+    """Attach each published sale to its entry in the lot register, and store the result.
+
+    One row per sale, with the lot's details and the price per square foot of land. The sales without an entry are
+    counted in the report.
+    """
     run = Run(spark, "enrich_with_tax_lots", root)
     enriched = with_lot_details(published_sales(spark, data_dir), read_table(spark, data_dir, "tax_lots"))
     counted, tally = tallied(enriched, {"sales_without_lot": F.count_if(F.isnull("lot_id"))})
@@ -118,23 +122,35 @@ def enrich_with_tax_lots(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def lot_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show by borough and zoning how much of the registered stock changed hands and how much never came to market."""
+    """Tell how liquid each kind of land is.
+
+    One row per borough and zoning of the register, with its lots, its sales and the share of lots that ever sold.
+    """
     return turnover(published_sales(spark, data_dir), read_table(spark, data_dir, "tax_lots"))
 
 
 def price_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the data for a price map: yearly sales counts and median prices on grids at three zoom levels."""
+    """Bin sales into map squares of 1,000, 4,000 and 16,000 feet.
+
+    One row per size, square and year, with its number of sales and their median price.
+    """
     return grid_prices(published_sales(spark, data_dir, *LOT), read_table(spark, data_dir, "tax_lots"))
 
 
 def nearest_sold_lots(spark: SparkSession, data_dir: str, count: int = 3, radius: int = 500) -> DataFrame:
-    """For every lot on the map, find the nearest lots sold in the last published year, as a guide to its price."""
+    """Give every mapped lot a few recent prices from next door.
+
+    Up to ``count`` rows per lot: the closest other lots within ``radius`` feet that sold in the last published year.
+    """
     sales = filter_years(published_sales(spark, data_dir), PUBLISHED_YEARS[-1:])
     return nearest_sales(sales, read_table(spark, data_dir, "tax_lots"), count, radius)
 
 
 def link_lots_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group lots that share an address, directly or through other lots, so that a building's records read together."""
+    """Work out which lots form one site, such as the flats of a condominium.
+
+    One row per sold lot, with the site's least lot as its name and the site's number of lots.
+    """
     return sites(published_sales(spark, data_dir, *LOT))
 
 

@@ -115,17 +115,27 @@ def affordability(sales: DataFrame, demographics: DataFrame, years: range = PUBL
 
 
 def neighborhood_price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each neighborhood's median price by year, with its growth over one and five years."""
+    """Tell which neighborhoods are gaining in value.
+
+    One row per neighborhood and year, with its median price and the ratios to one and five years before, where those
+    years had sales.
+    """
     return price_growth(published_sales(spark, data_dir, *NEIGHBORHOOD))
 
 
 def price_per_square_foot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare neighborhoods by the quartiles of price per square foot in each year."""
+    """Tell what floor space costs, so that large and small homes compare.
+
+    One row per neighborhood and year, with the three quartiles of the sales whose area is known.
+    """
     return rate_quartiles(published_sales(spark, data_dir, *NEIGHBORHOOD))
 
 
 def home_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out how many houses, flats and other buildings each neighborhood sells, and at what median price."""
+    """Tell whether a neighborhood is one of houses or of flats, and what each kind costs there.
+
+    One row per neighborhood, over all published years.
+    """
     return type_mix(published_sales(spark, data_dir, *NEIGHBORHOOD))
 
 
@@ -136,15 +146,25 @@ def shortlist_neighborhoods(
     least_area: int = 1_500,
     years: Sequence[int] = (2020, 2021, 2022),
 ) -> DataFrame:
-    """Tell a growing family where to look: rank neighborhoods by recent sales of roomy houses within a budget."""
+    """Suggest where to look for a house of a given size on a given budget.
+
+    One row per neighborhood in which such a house sold in ``years``. ``place`` 1 had the most, and the cheaper wins a
+    tie.
+    """
     return shortlist(filter_years(published_sales(spark, data_dir, *NEIGHBORHOOD), years), budget, least_area)
 
 
 def price_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gauge the risk of buying: each neighborhood's worst fall in yearly median price, and when it recovered."""
+    """Tell how badly a purchase at the top of each neighborhood's market would have turned out.
+
+    One row per neighborhood whose median ever fell, with the years of its peak, its trough and its recovery, if any.
+    """
     return drawdowns(published_sales(spark, data_dir, *NEIGHBORHOOD))
 
 
 def affordability_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh each ZIP code's yearly median home price against local income and rent."""
+    """Express home prices in years of local income and in years of local rent.
+
+    One row per ZIP code and year. It uses the newest figures of ``zip_demographics`` that aren't from a later year.
+    """
     return affordability(published_sales(spark, data_dir), read_table(spark, data_dir, "zip_demographics"))

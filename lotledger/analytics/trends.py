@@ -86,7 +86,10 @@ def seasonality(sales: DataFrame) -> DataFrame:
 def sales_trend(
     spark: SparkSession, data_dir: str, by: Sequence[str] = ("sale_year", "borough"), where: Column | str | None = None
 ) -> DataFrame:
-    """Count the published sales that pass the filter ``where``, with their total and median price, grouped ``by``."""
+    """Summarize the market: how many sales, for how much in all, and at what median price.
+
+    One row per group of the columns ``by``, null included, among the published sales that pass the filter ``where``.
+    """
     sales = published_sales(spark, data_dir)
     if where is not None:
         sales = keep_rows(sales, F.expr(where) if isinstance(where, str) else where)
@@ -94,29 +97,46 @@ def sales_trend(
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the sales figures for every combination of the dashboard's year, borough and category filters."""
+    """Answer every setting of the year, borough and category filters in advance.
+
+    Stores ``prod/dashboard_cube``. A filter that is off is null, and ``level`` tells that apart from a null in the
+    data.
+    """
     sales = published_sales(spark, data_dir).withColumnRenamed("building_class_category", "category")
     cube = summarize_cube(sales, ["sale_year", "borough", "category"])
     return store(cube, Run(spark, "dashboard_cube", root).path("prod/dashboard_cube"))
 
 
 def trailing_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart each borough month by month, without gaps, with the volume and median price of the last twelve months."""
+    """Smooth each borough's price curve over a moving twelve-month window.
+
+    One row per borough and published month, even a month without sales. The median is that of the window's sales
+    themselves.
+    """
     return trailing_medians(published_sales(spark, data_dir, "borough"))
 
 
 def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how sales spread over price bands in each borough and year."""
+    """Tell how much of each market a given budget reaches.
+
+    One row per year, borough and price band, with its share of sales and the share up to and including it.
+    """
     return band_shares(published_sales(spark, data_dir, "borough"))
 
 
 def top_sales(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List the most expensive sales of each borough and year. Ties go to the sale loaded first."""
+    """Rank the ``count`` highest prices paid per borough and year.
+
+    Ties go to the sale loaded first.
+    """
     sales = published_sales(spark, data_dir, "borough")
     dearest = top_per_group(sales, ["sale_year", "borough"], [F.desc("sale_price"), "row_id"], count)
     return dearest.select("sale_year", "borough", "place", "row_id", "neighborhood", "address", "sale_price")
 
 
 def seasonal_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which calendar months each borough's market is busiest and dearest."""
+    """Tell when in the year there is most to buy, and when it costs least.
+
+    One row per borough and calendar month. A ``price_index`` of 1 is the median price of the sale's own year.
+    """
     return seasonality(published_sales(spark, data_dir, "borough"))

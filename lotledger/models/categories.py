@@ -71,7 +71,10 @@ def suggest_codes(sales: DataFrame, model_dir: str) -> DataFrame:
 def classify_categories(
     spark: SparkSession, data_dir: str, root: str | None = None, last_training_year: int = 2020
 ) -> DataFrame:
-    """Suggest a building category for sales that lack one, and test the suggestions on the later years."""
+    """Train a category classifier, save it, and label the sales that have no category.
+
+    Sales after ``last_training_year`` are labeled too, and the report gives the accuracy on those by category.
+    """
     run = Run(spark, "classify_categories", root)
     is_example = (F.col("sale_year") <= last_training_year) & known_code().isNotNull()
     labels = ["row_id", known_code().alias("known_code"), is_example.alias("is_example")]

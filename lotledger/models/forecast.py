@@ -64,7 +64,11 @@ def forecast_year(sales: DataFrame, year: int) -> DataFrame:
 def forecast_monthly_sales(
     spark: SparkSession, data_dir: str, root: str | None = None, year: int = PUBLISHED_YEARS[-1]
 ) -> DataFrame:
-    """Forecast each borough's monthly sales for a year from the years before it, and show the outcome beside it."""
+    """Predict how busy each month of ``year`` will be, using only the years before it.
+
+    Twelve rows per borough, with the real count beside the forecast. The report sets the error beside that of repeating
+    the year before.
+    """
     run = Run(spark, "forecast_monthly_sales", root)
     guesses = {"absolute_error": "forecast_sales", "baseline_absolute_error": "last_year_sales"}
     errors = {name: F.sum(F.abs(F.col(guess) - F.col("actual_sales"))) for name, guess in guesses.items()}

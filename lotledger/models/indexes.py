@@ -93,15 +93,24 @@ def hedonic_fit(sales: DataFrame, least_sales: int = 30) -> DataFrame:
 
 
 def mix_adjusted_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate the effects of neighborhood, building category and year on price, robustly."""
+    """Tell how much place, kind of building and year each multiply a price, other things being equal.
+
+    One row per neighborhood, category and year. A sale's typical price is the product of its three multipliers.
+    """
     return median_polish(published_sales(spark, data_dir, *NEIGHBORHOOD))
 
 
 def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate a yearly price index for each borough from the homes that sold more than once."""
+    """Measure price change on like for like, by following the same homes from sale to sale.
+
+    One row per borough and year, with the earliest year at 100.
+    """
     return resale_index(resale_pairs(published_sales(spark, data_dir, *LOT)))
 
 
 def fit_price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, per borough, how house prices depend on floor area, land, age and time."""
+    """Quantify what size, land, age and the passing years add to the price of a house.
+
+    One row per borough and term of a regression on the log price.
+    """
     return hedonic_fit(published_sales(spark, data_dir, "borough"))

@@ -59,7 +59,10 @@ def k_means(table: DataFrame, features: Sequence[str], segments: int, seed: int
 
 
 def cluster_neighborhoods(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
-    """Group neighborhoods by price and building mix, so that a buyer can find places like one they know."""
+    """Sort neighborhoods into a few kinds, to suggest alternatives to one that a buyer likes.
+
+    One row per neighborhood with at least ten sales, with the three figures that decided its ``segment``.
+    """
     return k_means(neighborhood_profiles(published_sales(spark, data_dir, *NEIGHBORHOOD)), FEATURES, segments)
 
 

@@ -89,7 +89,11 @@ def median_errors(valued: DataFrame, flat_price: float | None) -> dict[str, floa
 def predict_sale_prices(
     spark: SparkSession, data_dir: str, root: str | None = None, last_training_year: int = 2020
 ) -> DataFrame:
-    """Learn to value properties from past sales, and estimate the price of each later sale."""
+    """Train a valuation model, save it, and price the sales after ``last_training_year`` with it.
+
+    One row per later sale. The report sets the model's median error beside that of guessing the last training year's
+    median price.
+    """
     run = Run(spark, "predict_sale_prices", root)
     inputs = ["row_id", *LOT, "neighborhood", "building_class_category", "gross_square_feet", "sale_year", "sale_price"]
     sales, year = materialize(published_sales(spark, data_dir).select(*inputs)), F.col("sale_year")

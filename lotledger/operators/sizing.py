@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-# Tables up to this size, such as hand-kept rules, are broadcast even if the session's own threshold is off.
-TINY_BYTES = 128 * 1024
+_KIB, _MIB = 1024, 1024 * 1024
 
-# Spark makes no input split smaller than this unless it is told to.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# Tables up to this size, such as hand-kept rules, are broadcast even if the session's own threshold is off.
+TINY_BYTES = 128 * _KIB
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -30,12 +29,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
-def use_all_cores(table: DataFrame, bytes_per_task: int = 256 * 1024) -> DataFrame:
+def use_all_cores(table: DataFrame, for_python: bool = False) -> DataFrame:
     """Spread a scan that has far fewer splits than there are cores, ahead of work that is costly per row.
 
-    A large input already has enough splits and is returned as it is, without a shuffle.
+    A large input already has enough splits and is returned as it is, without a shuffle. Decoding in Python costs so
+    much more than a shuffle that there, only whole row groups are counted on to make splits.
     """
     size = estimated_bytes(table)
+    bytes_per_task, bytes_per_split = (64 * _KIB, 128 * _MIB) if for_python else (256 * _KIB, 4 * _MIB)
     tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
-    splits = size // _SMALLEST_SPLIT_BYTES + 1
-    return table.repartition(tasks) if tasks > 2 * splits else table
+    return table.repartition(tasks) if tasks > 2 * (size // bytes_per_split + 1) else table

@@ -82,7 +82,10 @@ def market_sales(spark: SparkSession, data_dir: str, price_floor: float = PRICE_
 
 
 def clean_sales_full(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Repair and type every recorded sale, and publish all of them as one CSV data set."""
+    """Clean ``sales_raw`` by the full profile and publish it as ``prod/sales``.
+
+    Returns the cleaned sales with their ``row_id``, which the CSV leaves out.
+    """
     raw, patches = read_table(spark, data_dir, "sales_raw"), read_table(spark, data_dir, "address_patches")
     publish_full(Run(spark, "clean_sales_full", root), raw, patches)
     return clean_full(raw, patches).select("row_id", *FULL_COLUMNS)
@@ -91,7 +94,10 @@ def clean_sales_full(spark: SparkSession, data_dir: str, root: str | None = None
 def clean_sales_market(
     spark: SparkSession, data_dir: str, root: str | None = None, price_floor: float = PRICE_FLOOR
 ) -> DataFrame:
-    """Trim, repair, fill and type the sales at or above the price floor, and report what the floor removes."""
+    """Clean ``sales_raw`` by the market profile, and report what the price floor and the text rules did.
+
+    Returns every sale at or above the floor, whatever its date.
+    """
     sales = market_sales(spark, data_dir, price_floor)
     run = Run(spark, "clean_sales_market", root)
     report_market_cleaning(run, read_table(spark, data_dir, "sales_raw"), price_floor)
@@ -99,12 +105,19 @@ def clean_sales_market(
 
 
 def cast_sale_columns(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Type the 13 numeric and date fields. A bad cell becomes null or, with ``strict``, fails the job by name."""
+    """Give each raw row's numbers and date in their proper types.
+
+    A cell that is malformed, infinite or too large for its type becomes null. With ``strict`` it fails the job instead,
+    by name.
+    """
     return cast_columns(read_table(spark, data_dir, "sales_raw"), strict=strict).select("row_id", *TYPED_FIELDS)
 
 
 def canonicalize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every spelling of a building category to its canonical label."""
+    """Show what cleaning makes of each way a building category is written.
+
+    One row per raw spelling, with its label and its number of rows.
+    """
     spelling = missing_to_null(F.col("building_class_category")).alias("raw_category")
     counts = read_table(spark, data_dir, "sales_raw").groupBy(spelling).agg(F.count("*").alias("sale_count"))
     category = canonicalize_category(F.col("raw_category")).alias("category")
@@ -112,7 +125,10 @@ def canonicalize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patch_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the year built and the ZIP code of the addresses that have a hand-made repair."""
+    """Apply the hand-made repairs to ``year_built`` and ``zip_code``.
+
+    One row per raw row. A repair needs the whole address to match exactly, and ``patched`` says whether one did.
+    """
     rules = address_rules(spark, read_table(spark, data_dir, "address_patches"))
     return (
         read_table(spark, data_dir, "sales_raw")
@@ -125,7 +141,10 @@ def patch_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move apartment numbers out of the address field and remove the commas from them."""
+    """Separate the flat from the street address where both were typed into one cell.
+
+    One row per raw row. ``was_split`` says whether its address had a comma.
+    """
     return (
         read_table(spark, data_dir, "sales_raw")
         .select("row_id", "address", "apartment_number")
@@ -136,12 +155,19 @@ def split_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the first of each set of rows that agree in all 21 fields, within or across files."""
+    """Collapse rows that agree in all 21 fields, whichever files they came in.
+
+    The row loaded first stands for the others, and ``copies`` counts them all.
+    """
     return collapse_duplicates(normalize_null_tokens(read_table(spark, data_dir, "sales_raw")))
 
 
 def apply_sale_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge corrections into the raw sales and store the result. Only the fields that a correction gives change."""
+    """Correct single fields of raw sales from ``sale_updates``, the latest correction winning.
+
+    Stores all columns as ``stage/corrected_sales`` and reports corrections that match no row. Returns the four
+    correctable fields and the number of corrections per row.
+    """
     run = Run(spark, "apply_sale_updates", root)
     raw, updates = read_table(spark, data_dir, "sales_raw"), read_table(spark, data_dir, "sale_updates")
     corrected = update_from(raw.withColumn("update_count", F.lit(0)), fold_updates(updates))

@@ -101,12 +101,20 @@ def describe_files(files: DataFrame) -> DataFrame:
 
 
 def extract_table_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the workbook links inside the tables of every listing page, in document order, as full URLs."""
+    """Gather every spreadsheet link that stands in a table of a listing page.
+
+    One row per link and enclosing table, with its position and its absolute URL. Links in comments and scripts don't
+    count.
+    """
     return table_links(read_table(spark, data_dir, "listing_pages")).drop("page_kind")
 
 
 def fetch_linked_urls(spark: SparkSession, data_dir: str, transport: Transport | None = None) -> DataFrame:
-    """Fetch every linked URL once, and tell good downloads from dead links and transport errors."""
+    """Check the health of the publisher's links by downloading each one.
+
+    One row per distinct URL, with how often it is linked and an ``outcome`` of ``ok``, ``http_error``,
+    ``transport_error`` or ``unanswered``.
+    """
     site = open_site(Run(spark, "fetch_linked_urls"), data_dir, transport=transport)
     fetched = fetch_urls(site.links.groupBy("url").agg(F.count("*").alias("link_count")), site.transport)
     return materialize(fetched.select("url", "link_count", "status", "error", "size_bytes", "outcome"))
@@ -115,7 +123,11 @@ def fetch_linked_urls(spark: SparkSession, data_dir: str, transport: Transport |
 def harvest_annual_workbooks(
     spark: SparkSession, data_dir: str, root: str | None = None, live: bool = False, skip_tables: int = 1
 ) -> DataFrame:
-    """Download the annual workbooks into the raw zone, and describe the stored files."""
+    """Fill the raw zone with the yearly workbooks.
+
+    The first ``skip_tables`` tables of a page are passed over. Returns the path, source URL, size and SHA-256 of each
+    stored file.
+    """
     run = Run(spark, "harvest_annual_workbooks", root)
     return describe_files(harvest_annual(run, open_site(run, data_dir, live), skip_tables))
 
@@ -123,7 +135,10 @@ def harvest_annual_workbooks(
 def harvest_rolling_workbooks(
     spark: SparkSession, data_dir: str, root: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Download the rolling 12-month workbooks into their own raw folder, and describe the stored files."""
+    """Fill ``raw/rolling_sales`` with the current 12-month extracts.
+
+    Returns the path, source URL, size and SHA-256 of each stored file.
+    """
     run = Run(spark, "harvest_rolling_workbooks", root)
     return describe_files(harvest_rolling(run, open_site(run, data_dir, live)))
 
@@ -131,7 +146,10 @@ def harvest_rolling_workbooks(
 def harvest_live_site(
     spark: SparkSession, data_dir: str, root: str | None = None, transport: Transport | None = None
 ) -> DataFrame:
-    """Fetch the listing pages and their annual and rolling workbooks in parallel, and describe the stored files."""
+    """Visit the publisher's pages over the network and store all annual and rolling workbooks that they link.
+
+    Only the URLs of ``listing_pages`` are used. Returns the path, source URL, size and SHA-256 of each stored file.
+    """
     run = Run(spark, "harvest_live_site", root)
     site = open_site(run, data_dir, live=True, transport=transport)
     return describe_files(harvest_annual(run, site).unionByName(harvest_rolling(run, site)))

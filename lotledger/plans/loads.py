@@ -79,7 +79,12 @@ class ResumableLoad:
 
 
 def run_annual_load(spark: SparkSession, data_dir: str, root: str | None = None, live: bool = False) -> DataFrame:
-    """Go from the annual listing pages to one CSV data set of all recorded sales, and return what it holds."""
+    """Rebuild the complete sales record, starting from the publisher's annual pages.
+
+    Downloads, stages and cleans by the full profile, replaces ``prod/sales`` and returns the records of that CSV. A
+    dead link or an unusable workbook goes into the report and costs only its own rows. ``live`` uses the network in
+    place of the recorded responses.
+    """
     run = Run(spark, "run_annual_load", root)
     workbooks = harvest_annual(run, open_site(run, data_dir, live))
     staged = stage_with_headers(run, workbooks)
@@ -89,7 +94,11 @@ def run_annual_load(spark: SparkSession, data_dir: str, root: str | None = None,
 def run_market_load(
     spark: SparkSession, data_dir: str, root: str | None = None, live: bool = False, price_floor: float = PRICE_FLOOR
 ) -> DataFrame:
-    """Go from the annual and rolling listing pages to yearly CSV data sets of market sales, and return those."""
+    """Rebuild the yearly files of market sales, starting from the annual and the rolling pages.
+
+    Preambles are cut as ``layout_manifest`` says, so a file that it doesn't list is reported and left out. Replaces
+    ``prod/sales_by_year`` and returns the records of those CSVs.
+    """
     run = Run(spark, "run_market_load", root)
     workbooks = harvest_market(run, open_site(run, data_dir, live))
 
@@ -112,7 +121,11 @@ def run_raw_zone_load(
 def resume_raw_zone_load(
     spark: SparkSession, data_dir: str, root: str | None = None, first_run_before: str = "2023-04-01"
 ) -> DataFrame:
-    """Load the raw zone in two separate runs, the older files first, and account for every workbook."""
+    """Work through the raw zone in two runs that share nothing but storage, so that no workbook is loaded twice.
+
+    The first run sees only files modified before ``first_run_before``. Returns one row per workbook with its run, its
+    outcome, and the count and total price of its stored sales.
+    """
     run = Run(spark, "resume_raw_zone_load", root)
     files, patches = read_table(spark, data_dir, "workbook_files"), read_table(spark, data_dir, "address_patches")
     older = files.where(F.col("modified_at") < F.lit(first_run_before).cast("timestamp_ntz"))

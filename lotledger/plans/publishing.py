@@ -75,7 +75,11 @@ def refresh_years(run: Run, raw: DataFrame, patches: DataFrame, years: Sequence[
 
 
 def export_sales_by_year(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the market sales as one CSV data set per year, and account for what the files hold."""
+    """Write each published year's market sales to a CSV data set of its own.
+
+    A sale's date picks its year, whichever file it came in. Returns one row per year, counted from the written files,
+    so that the export can be checked.
+    """
     raw, patches = read_table(spark, data_dir, "sales_raw"), read_table(spark, data_dir, "address_patches")
     published = write_by_year(Run(spark, "export_sales_by_year", root), clean_market(use_all_cores(raw), patches))
     written = published.groupBy("year").agg(
@@ -88,9 +92,10 @@ def export_sales_by_year(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def refresh_changed_years(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Apply corrections to the yearly data sets, rewriting only the years whose content changes.
+    """Bring the yearly CSVs in line with ``sale_updates``, and leave the files of unaffected years alone.
 
-    If nothing is published under ``root`` yet, the uncorrected sales are published first.
+    If nothing is published under ``root`` yet, the uncorrected sales are published first. Returns one row per year with
+    its size before and after, and whether it was rewritten.
     """
     run = Run(spark, "refresh_changed_years", root)
     raw = use_all_cores(read_table(spark, data_dir, "sales_raw"))

@@ -95,7 +95,10 @@ def profile_differences(raw: DataFrame, patches: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_cells(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Set aside the rows with a cell that can't be typed, and list each such cell with its origin and the reason."""
+    """Split the raw sales into accepted and quarantined rows, by whether all their numbers and dates can be typed.
+
+    Returns one row per offending cell, with the reason ``malformed``, ``infinite`` or ``out_of_range``.
+    """
     raw = use_all_cores(read_table(spark, data_dir, "sales_raw"))
     _, quarantined = split_off_bad_rows(Run(spark, "quarantine_bad_cells", root), raw)
     return bad_cells(quarantined, "row_id", "source_file").select(
@@ -104,7 +107,10 @@ def quarantine_bad_cells(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def cardinality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the distinct categories and neighborhoods before and after their text is cleaned."""
+    """Measure how many spellings of categories and neighborhoods the text rules merge.
+
+    Three rows of exact distinct counts: categories in both profiles, and neighborhoods in the market profile.
+    """
     lines = [
         ("full", "building_class_category", F.col("full_categories_before"), F.col("full_categories_after")),
         ("market", "neighborhood", F.col("neighborhoods_before"), F.col("neighborhoods_after")),
@@ -115,7 +121,10 @@ def cardinality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cleaned building categories of market sales, numbered in sorted order."""
+    """Give the choices for a category filter.
+
+    One row per category of the market sales, with its place in code-point order and its number of sales.
+    """
     category = F.col("building_class_category").alias("category")
     counts = market_sales(spark, data_dir).groupBy(category).agg(F.count("*").alias("sale_count"))
     numbered = number_rows(counts, ["category"], "position")
@@ -123,7 +132,10 @@ def list_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows and columns after each step of both cleaning profiles, to show where rows are lost."""
+    """Follow the table's shape through both profiles, to see which step drops what.
+
+    One row per profile and step.
+    """
     is_market = typed("sale_price") >= PRICE_FLOOR
     counts = normalize_null_tokens(read_table(spark, data_dir, "sales_raw")).agg(
         F.count("*").alias("read"),
@@ -144,7 +156,10 @@ def cleaning_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every column's type and number of values, before and after market cleaning."""
+    """Compare how complete each column is in the raw and in the market sales.
+
+    One row per stage and column, with its position, its type and its counts of values and nulls.
+    """
     raw = read_table(spark, data_dir, "sales_raw").select(*FIELDS)
     stages = {
         "raw": normalize_null_tokens(strip_leading_spaces(raw)),
@@ -154,7 +169,10 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Show the first cleaned market sales in load order. Only those rows are read whole and cleaned."""
+    """Give a first look at the market sales: the ``count`` that were loaded earliest.
+
+    Only those rows are read whole and cleaned.
+    """
     raw, patches = read_table(spark, data_dir, "sales_raw"), read_table(spark, data_dir, "address_patches")
     first_ids = raw.where(typed("sale_price") >= PRICE_FLOOR).select("row_id").orderBy("row_id").take(count)
     first = raw.where(F.col("row_id").isin([row.row_id for row in first_ids]))
@@ -162,18 +180,28 @@ def preview_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFram
 
 
 def compare_cleaning_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, column by column, where the two cleaning profiles disagree about the same sales."""
+    """Tell how much the choice of cleaning profile matters for each column.
+
+    One row per column, which counts the sales kept by both as equal, null in one of them, or different.
+    """
     raw = use_all_cores(read_table(spark, data_dir, "sales_raw"))
     return profile_differences(raw, read_table(spark, data_dir, "address_patches"))
 
 
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each source file on blank, repeated, malformed, inconsistent and late-filed rows."""
+    """Rate the source files, so that a bad one can be held back.
+
+    One row per file, which counts its blank, repeated and malformed rows, its contradictions, and its sales outside its
+    main year.
+    """
     return score_files(read_table(spark, data_dir, "sales_raw"))
 
 
 def price_floor_impact(spark: SparkSession, data_dir: str, price_floor: float = PRICE_FLOOR) -> DataFrame:
-    """Show by year and borough how many gifts and token sales the price floor removes."""
+    """Check that the price floor doesn't bias some years or boroughs.
+
+    One row per year and borough, which counts sales without a price, at zero, below the floor and kept.
+    """
     sales = cast_columns(read_table(spark, data_dir, "sales_raw")).withColumn("sale_year", F.year("sale_date"))
     price = F.col("sale_price")
     kept = F.count_if(price >= price_floor)

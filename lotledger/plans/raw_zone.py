@@ -90,12 +90,19 @@ def list_files(files: DataFrame) -> DataFrame:
 
 
 def scan_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw zone, say which files a load would take, and spot identical copies."""
+    """Take stock of the raw zone before a load.
+
+    One row per file, which says whether a load would accept it and whether another file has the same bytes.
+    """
     return list_files(read_table(spark, data_dir, "workbook_files"))
 
 
 def refresh_raw_zone(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Replay the recorded downloads month by month, replacing a workbook only when its bytes changed."""
+    """Follow each URL through its recorded downloads, and store a body only when it differs from the one before.
+
+    Each month is one run, whose changed URLs are reported for restaging. Returns one row per URL with its numbers of
+    downloads and versions and its current bytes' size and SHA-256.
+    """
     run = Run(spark, "refresh_raw_zone", root)
     zone = VersionedZone(run)
     zone.refresh(read_table(spark, data_dir, "http_responses"))

@@ -81,12 +81,18 @@ def refiled_sales(raw: DataFrame) -> DataFrame:
 
 
 def fill_zip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a ZIP code for each sale that lacks one, from the other sales on its block."""
+    """Guess unknown ZIP codes by a vote among the sales of the same block.
+
+    One row per sale that has a block but no code. Without any vote, the guess is null.
+    """
     return vote_zip_codes(read_table(spark, data_dir, "sales_raw"))
 
 
 def match_address_variants(spark: SparkSession, data_dir: str, max_distance: int = 4) -> DataFrame:
-    """Find misspelt or abbreviated street addresses, and map each to the commoner spelling on its block."""
+    """Trace typos and abbreviations in street addresses back to the usual spelling.
+
+    One row per block and spelling that lies within ``max_distance`` edits of a commoner one with the same house number.
+    """
     return address_variants(read_table(spark, data_dir, "sales_raw"), max_distance)
 
 

@@ -106,7 +106,11 @@ def listing_delays(rolling: DataFrame) -> DataFrame:
 
 
 def merge_rolling_snapshots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Upsert each monthly extract into one table, so that overlaps add sales and corrections without doubling."""
+    """Fold the monthly extracts into one stored row per sale.
+
+    Each sale has its latest price, the first and last snapshot that listed it, and whether it was withdrawn. Rows
+    without a lot or a date are quarantined. A later run takes in only what is new.
+    """
     run = Run(spark, "merge_rolling_snapshots", root)
     load = SnapshotLoad(merged_sales(run), read_table(spark, data_dir, "rolling_sales"))
     quarantine = unkeyed_rows(load.pending_rows).write.option("partitionOverwriteMode", "dynamic")
@@ -115,23 +119,36 @@ def merge_rolling_snapshots(spark: SparkSession, data_dir: str, root: str | None
 
 
 def diff_rolling_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract what changed from each monthly extract to the next: new, repriced, withdrawn and aged-out sales."""
+    """Give the change log between consecutive monthly extracts.
+
+    One row per snapshot and sale that was ``added``, ``repriced``, ``withdrawn`` or ``aged_out``, with the old and the
+    new price.
+    """
     rolling = read_table(spark, data_dir, "rolling_sales")
     return snapshot_changes(last_loaded(keyed_sales(rolling), "snapshot_date"), snapshot_dates(rolling))
 
 
 def rolling_price_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep every published price of each sale with its period of validity, so that past figures can be reproduced."""
+    """Record which price each sale showed from when to when, so that any earlier month's figures can be rebuilt.
+
+    One stored row per unbroken run of snapshots at one price. ``valid_to`` is null while the run lasts.
+    """
     history = price_history(Run(spark, "rolling_price_history", root))
     return SnapshotLoad(history, read_table(spark, data_dir, "rolling_sales")).apply(version_prices)
 
 
 def reconcile_rolling_with_annual(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Combine the annual files and the rolling extracts into one stored history, and show where they disagree."""
+    """Match the two publications of the same sales, and store one history with each sale once.
+
+    The annual price is preferred. ``verdict`` says whether the sources agree, differ, or only one has the sale.
+    """
     combined = reconcile(read_table(spark, data_dir, "sales_raw"), read_table(spark, data_dir, "rolling_sales"))
     return store(combined, Run(spark, "reconcile_rolling_with_annual", root).path("prod/sales_history"))
 
 
 def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late sales first appear in the rolling extracts, to tell how complete recent months are."""
+    """Tell how long sales take to be published, and so how far the latest months can be trusted.
+
+    One row per borough and snapshot, with the median and longest delay of its new sales and the number over 60 days.
+    """
     return listing_delays(read_table(spark, data_dir, "rolling_sales"))

@@ -89,13 +89,20 @@ def decode_sheets(run: Run, files: DataFrame) -> DataFrame:
 
 
 def read_sheet_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Decode the first sheet of every zipped XML workbook, whatever its name, into rows of text cells."""
+    """Read the cells of the zipped XML workbooks as text.
+
+    Files are told by their content and not their name. One row per filled row of each first sheet. Dates read
+    ``yyyy-MM-dd HH:mm:ss``, and other numbers ignore their format.
+    """
     files = read_table(spark, data_dir, "workbook_files")
     return decode_sheets(Run(spark, "read_sheet_rows", root), files.where(~has_format(BINARY)))
 
 
 def read_legacy_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Decode the first sheet of every binary workbook, whatever its name, into rows of text cells."""
+    """Read the cells of the binary workbooks of earlier years as text.
+
+    The rows are those that ``read_sheet_rows`` would give for the same sheet.
+    """
     files = read_table(spark, data_dir, "workbook_files")
     return decode_sheets(Run(spark, "read_legacy_workbooks", root), files.where(has_format(BINARY)))
 
@@ -103,18 +110,28 @@ def read_legacy_workbooks(spark: SparkSession, data_dir: str, root: str | None =
 def stage_workbooks(
     spark: SparkSession, data_dir: str, root: str | None = None, folder: str | None = None
 ) -> DataFrame:
-    """Stage each workbook of the raw zone, or of ``folder``: drop its preamble and name its columns by position."""
+    """Extract the sales rows of the raw zone's workbooks, or of those in ``folder``, by detecting each header.
+
+    One row per sheet row below the header, with its file, its position and the 21 fields as text.
+    """
     return stage_with_headers(Run(spark, "stage_workbooks", root), raw_files(spark, data_dir, folder))
 
 
 def stage_by_layout(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Combine decoded sheets into one staged table, skipping the preamble that the manifest lists for each."""
+    """Extract the sales rows of decoded sheets by trusting the manifest's preamble lengths.
+
+    Replaces ``stage/combined`` and returns its rows. A wrong length loses a sale or lets a header through;
+    ``audit_layout_manifest`` finds those.
+    """
     sheets, manifest = read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "layout_manifest")
     return stage_with_manifest(Run(spark, "stage_by_layout", root), sheets, manifest)
 
 
 def locate_header_row(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
-    """Find the header row of each decoded sheet and count the rows below it."""
+    """Tell where each sheet's preamble ends.
+
+    One row per file with the header's position and the number of rows below it, both null if it has no header.
+    """
     sheets = read_table(spark, data_dir, "sheet_rows")
     headers = materialize(locate_headers(sheets, exact=exact).drop("header"))
     below = strip_preamble(sheets, headers).groupBy("file_name").count()
@@ -123,27 +140,42 @@ def locate_header_row(spark: SparkSession, data_dir: str, exact: bool = False) -
 
 
 def audit_layout_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the listed preamble lengths against the detected headers, to find files ignored, doubled or cut wrongly."""
+    """Find the sheets that ``stage_by_layout`` would skip, double or cut at the wrong row.
+
+    One row per file, with what the manifest says, where the header really is, and a verdict.
+    """
     return audit_manifest(read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "layout_manifest"))
 
 
 def detect_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report renamed, moved, lost and added columns, which naming by position would hide."""
+    """Warn of sheets whose columns aren't where staging by position expects them.
+
+    One row per deviating header cell, marked ``renamed``, ``moved``, ``lost`` or ``added``.
+    """
     return header_drift(read_table(spark, data_dir, "sheet_rows"))
 
 
 def union_sheets_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine all sheets with their columns aligned by header name, so that moved columns land in the right field."""
+    """Stage all sheets by their column names, which copes with reordered columns.
+
+    One row per sheet row below a header, with the 21 fields as text.
+    """
     return align_by_header(read_table(spark, data_dir, "sheet_rows"))
 
 
 def read_staged_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Read the staged CSV files, or those in ``folder``, as one text table under the 21 field names."""
+    """Parse the CSV files of ``staged_files``, or of ``folder``, into sales rows.
+
+    Each file's own header is dropped. One row per record, with its file's name and the 21 fields as text.
+    """
     return staged_sales(_csv_files(spark, data_dir, folder))
 
 
 def infer_staged_types(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Infer the type of each column of each staged CSV file, which shows where dirt turns numbers into text."""
+    """Tell which type each column of each staged CSV would get, to spot number columns spoilt by a stray cell.
+
+    There are 21 rows per file, each ``empty``, ``bigint``, ``double`` or ``string``.
+    """
     cells = F.when(F.col("record_idx") > 0, F.col("cells")).alias("cells")
     return infer_types(csv_records(_csv_files(spark, data_dir, folder)).select("file_name", cells))
 

@@ -58,7 +58,7 @@ def table_links(pages: DataFrame, host: Column | str = PUBLISHER_HOST, marker: s
     tables = F.arrow_udf(_anchors_by_table, "array<array<string>>")("html")
     hrefs = F.filter("anchors", lambda href: href.contains(marker))
     return (
-        use_all_cores(pages, bytes_per_task=64 * 1024)
+        use_all_cores(pages, for_python=True)
         .select("*", F.posexplode(tables).alias("table_idx", "anchors"))
         .select("*", F.posexplode(hrefs).alias("link_idx", "href"))
         .select("page_id", "page_kind", "table_idx", "link_idx", "href", prefix_url(F.col("href"), host).alias("url"))

@@ -76,7 +76,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     Every row carries its sheet's ``header_idx``. The task has the sheet at hand anyway, and that saves a shuffle of
     all rows just to find where their preambles end.
     """
-    return use_all_cores(files, bytes_per_task=64 * 1024).select("path", "content").mapInArrow(_decode, _DECODED)
+    return use_all_cores(files, for_python=True).select("path", "content").mapInArrow(_decode, _DECODED)
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -113,28 +113,43 @@ def start_price_alerts(
 
 
 def stream_new_rolling_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Turn the overlapping rolling extracts into a feed that names each sale and price once, and return the feed."""
+    """Announce each market sale of the rolling extracts the first time it shows a price.
+
+    Takes in what has arrived since the last run, and returns the whole feed.
+    """
     run = Run(spark, "stream_new_rolling_sales", root)
     start_sales_feed(run, stream_table(spark, data_dir, "rolling_sales")).awaitTermination()
     return sales_feed(run).read()
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Bring monthly counts and totals per borough up to date, with corrections replacing earlier prices."""
+    """Update the count, total and mean price of each borough's months from the rolling extracts.
+
+    A sale counts once, at its price in the latest snapshot. Takes in what has arrived since the last run, and returns
+    the current figures.
+    """
     run = Run(spark, "stream_monthly_sales", root)
     start_monthly_figures(run, stream_table(spark, data_dir, "rolling_sales")).awaitTermination()
     return monthly_figures(run).read().where(F.col("sale_count") > 0)
 
 
 def stream_latest_sale_per_lot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Bring each lot's latest market sale and number of sales up to date, in whatever order the records arrive."""
+    """Update what each lot last sold for, and how often it has sold.
+
+    An older sale that arrives late only raises the count. Takes in what has arrived since the last run, and returns one
+    row per lot.
+    """
     run = Run(spark, "stream_latest_sale_per_lot", root)
     start_latest_sales(run, stream_table(spark, data_dir, "sales_raw")).awaitTermination()
     return latest_sales(run).read()
 
 
 def stream_low_price_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Alert a buyer to rolling sales priced well below what their kind of building fetched in that neighborhood."""
+    """Spot bargains: newly listed sales below three quarters of their peers' recent median price.
+
+    Peers share a neighborhood and a category. Takes in what has arrived since the last run, and returns all alerts so
+    far.
+    """
     run = Run(spark, "stream_low_price_alerts", root)
     patches = read_table(spark, data_dir, "address_patches")
     history = filter_years(clean_market(read_table(spark, data_dir, "sales_raw"), patches), HISTORY_YEARS)
