@@ -17,6 +17,9 @@ from lotledger.workspace import materialize, store
 # The lowest price of each band.
 PRICE_BANDS = (125_000, 250_000, 500_000, 750_000, 1_000_000, 2_000_000, 5_000_000)
 
+# A borough's number is a single byte.
+_MAX_BOROUGHS = 256
+
 
 def summarize_cube(sales: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Count, total and median price for every subset of ``dimensions``.
@@ -28,7 +31,8 @@ def summarize_cube(sales: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     levels = counts.withColumn("level", F.explode(F.lit(list(range(2 ** len(dimensions))))))
     bits = enumerate(reversed(dimensions))
     subsets = levels.withColumns({name: F.when(F.getbit("level", F.lit(bit)) == 0, F.col(name)) for bit, name in bits})
-    return median_prices(subsets, ["level", *dimensions], weight="count", sum_as="total_price", rescan=True)
+    max_groups = 2 ** len(dimensions) * counts.select(*dimensions).distinct().count()
+    return median_prices(subsets, ["level", *dimensions], weight="count", sum_as="total_price", max_groups=max_groups)
 
 
 def trailing_medians(sales: DataFrame, months: int = 12, years: range = PUBLISHED_YEARS) -> DataFrame:
@@ -36,7 +40,8 @@ def trailing_medians(sales: DataFrame, months: int = 12, years: range = PUBLISHE
     month = (F.year("sale_date") * 12 + F.month("sale_date") - 1).alias("month")
     counts = materialize(sales.groupBy("borough", month, "sale_price").count())
     windows = counts.withColumn("month", F.explode(F.array(*[F.col("month") + ahead for ahead in range(months)])))
-    trailing = median_prices(windows, ["borough", "month"], weight="count", rescan=True)
+    max_groups = _MAX_BOROUGHS * (12 * len(years) + months)
+    trailing = median_prices(windows, ["borough", "month"], weight="count", max_groups=max_groups)
     own = counts.groupBy("borough", "month").agg(F.sum("count").alias("own_count"))
     every_month = F.explode(F.sequence(F.lit(years[0] * 12), F.lit(years[-1] * 12 + 11)))
     return (
@@ -70,14 +75,15 @@ def seasonality(sales: DataFrame) -> DataFrame:
     """Per borough and calendar month, its share of sales and its median price relative to each year's median."""
     market = ["borough", "sale_year"]
     counts = materialize(sales.groupBy(*market, F.month("sale_date").alias("month_of_year"), "sale_price").count())
+    yearly = median_prices(counts, market, weight="count", max_groups=_MAX_BOROUGHS * len(PUBLISHED_YEARS))
     months = exact_quantiles(
-        lookup(counts, materialize(median_prices(counts, market, weight="count", rescan=True)), market),
+        lookup(counts, materialize(yearly), market),
         ["borough", "month_of_year"],
         F.col("sale_price") / F.col("median_price"),
         {"price_index": 0.5},
         weight="count",
         count_as="sale_count",
-        rescan=True,
+        max_groups=_MAX_BOROUGHS * 12,
     )
     share = F.col("sale_count") / F.sum("sale_count").over(Window.partitionBy("borough"))
     return months.select("borough", "month_of_year", "sale_count", share.alias("volume_share"), "price_index")

@@ -29,6 +29,7 @@ def median_polish(sales: DataFrame, sweeps: int = 5) -> DataFrame:
         "year": F.col("sale_year").cast("string"),
     }
     cells = materialize(sales.withColumns(factors).groupBy(*factors, F.log("sale_price").alias("log_price")).count())
+    levels = cells.agg(*[F.count_distinct(factor).alias(factor) for factor in factors]).first()
 
     effects: dict[str, DataFrame] = {}
     for factor in list(factors) * sweeps:
@@ -37,13 +38,14 @@ def median_polish(sales: DataFrame, sweeps: int = 5) -> DataFrame:
             if other != factor:
                 rows = lookup(rows, known.select(other, F.col("effect").alias(f"{other}_effect")), [other])
                 residual -= F.col(f"{other}_effect")
-        effects[factor] = materialize(
-            exact_quantiles(rows, [factor], residual, {"effect": 0.5}, weight="count", count_as="sales", rescan=True)
+        medians = exact_quantiles(
+            rows, [factor], residual, {"effect": 0.5}, weight="count", count_as="sale_count", max_groups=levels[factor]
         )
+        effects[factor] = materialize(medians)
 
-    figures = F.col("sales").alias("sale_count"), F.exp("effect").alias("multiplier")
+    multiplier = F.exp("effect").alias("multiplier")
     return union_all(
-        table.select(F.lit(factor).alias("factor"), F.col(factor).alias("level"), *figures)
+        table.select(F.lit(factor).alias("factor"), F.col(factor).alias("level"), "sale_count", multiplier)
         for factor, table in effects.items()
     )
 

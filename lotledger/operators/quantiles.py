@@ -6,16 +6,12 @@ rank, and only the distinct values of those buckets are sorted.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.joins import lookup
 from lotledger.operators.sizing import scanned_bytes
-from lotledger.workspace import materialize
 
 # The least and the most buckets between a value and e times that value.
 _COARSEST, _FINEST = 8, 32_768
@@ -23,6 +19,9 @@ _COARSEST, _FINEST = 8, 32_768
 # The natural log of the least positive double is above minus this.
 _LOG_OFFSET = 746
 
+# Each quantile of each group wants at most two buckets. Those of up to this many may be broadcast.
+_BROADCAST_QUANTILES = 100_000
+
 _BUCKET = ["_group", "_bucket"]
 
 
@@ -35,7 +34,7 @@ def exact_quantiles(
     weight: str | None = None,
     count_as: str | None = None,
     sum_as: str | None = None,
-    rescan: bool = False,
+    max_groups: int | None = None,
 ) -> DataFrame:
     """One row per group of ``keys``, with a column for each entry of ``quantiles``.
 
@@ -43,32 +42,27 @@ def exact_quantiles(
     is a group of its own, and rows with a null value are ignored. ``weight`` names a column that says how many rows
     each row stands for. ``count_as`` and ``sum_as`` name further columns for each group's count and sum.
 
-    By default ``table`` is read once and its distinct values are shuffled. With ``rescan`` it is read twice, and only
-    bucket totals and the wanted buckets are shuffled. That suits large groups that rest on a stored table.
+    By default ``table`` is read once and its distinct values are shuffled. If ``max_groups`` proves the groups to be
+    few, it is read twice instead and hardly anything is shuffled. That is much cheaper if it rests on a stored table.
     """
     number = (F.col(value) if isinstance(value, str) else value).cast("double")
-    rows = F.col(weight) if weight else F.lit(1)
-    values = table.select(*keys, number.alias("_value"), rows.alias("_rows"))
-    if not rescan:
-        values = values.groupBy(*keys, "_value").agg(F.sum("_rows").alias("_rows"))
-    values = values.select(F.struct(*keys).alias("_group"), _bucket(table).alias("_bucket"), "_value", "_rows")
-
-    positions = {name: (F.col("_count") - 1) * share for name, share in quantiles.items()}
-    if rescan:
-        wanted = materialize(_wanted_buckets(values, list(positions.values())))
-        picked = lookup(values, wanted, _BUCKET).groupBy(*wanted.columns, "_value").agg(F.sum("_rows").alias("_rows"))
+    values = table.select(*keys, number.alias("_value"), (F.col(weight) if weight else F.lit(1)).alias("_rows"))
+    bucketed = [F.struct(*keys).alias("_group"), _bucket(table).alias("_bucket"), "_value", "_rows"]
+
+    if max_groups is not None and max_groups * len(quantiles) <= _BROADCAST_QUANTILES:
+        values = values.select(*bucketed)
+        wanted = F.broadcast(_wanted_buckets(values, quantiles.values()))
+        picked = values.join(wanted, _BUCKET).groupBy(*wanted.columns, "_value").agg(F.sum("_rows").alias("_rows"))
     else:
         # Both sides of the join grow from this one shuffle, which Spark computes once.
-        values = values.repartition(*_BUCKET)
-        picked = values.join(_wanted_buckets(values, list(positions.values())).hint("shuffle_hash"), _BUCKET)
+        counted = values.groupBy(*keys, "_value").agg(F.sum("_rows").alias("_rows"))
+        values = counted.select(*bucketed).repartition(*_BUCKET)
+        picked = values.join(_wanted_buckets(values, quantiles.values()).hint("shuffle_hash"), _BUCKET)
 
-    running = F.sum("_rows").over(Window.partitionBy(*_BUCKET).orderBy(F.asc_nulls_last("_value")))
+    end = F.expr("_offset + sum(_rows) OVER (PARTITION BY _group, _bucket ORDER BY _value NULLS LAST)")
     totals = [F.max(column).alias(name) for column, name in (("_count", count_as), ("_sum", sum_as)) if name]
-    figures = (
-        picked.withColumn("_end", F.col("_offset") + running)
-        .groupBy("_group")
-        .agg(*totals, *[_value_at(position).alias(name) for name, position in positions.items()])
-    )
+    picks = [_quantile(share).alias(name) for name, share in quantiles.items()]
+    figures = picked.withColumn("_end", end).groupBy("_group").agg(*totals, *picks)
     return figures.select("_group.*", *figures.columns[1:])
 
 
@@ -87,32 +81,35 @@ def _bucket(table: DataFrame) -> Column:
     return F.coalesce(F.floor(F.signum("_value") * magnitude), F.lit(0))
 
 
-def _wanted_buckets(values: DataFrame, positions: Sequence[Column]) -> DataFrame:
-    """The buckets next to one of ``positions``, each with its group's totals and the number of rows before it."""
-    weighted = F.col("_value") * F.col("_rows")
-    in_order = Window.partitionBy("_group").orderBy("_bucket")
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _wanted_buckets(values: DataFrame, shares: Iterable[float]) -> DataFrame:
+    """The buckets that the quantiles lie in, each with its group's totals and the number of rows before it."""
+    in_order = "PARTITION BY _group ORDER BY _bucket"
+    whole_group = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
         values.groupBy(*_BUCKET)
-        .agg(F.sum(F.when(F.isnotnull("_value"), F.col("_rows"))).alias("_rows"), F.sum(weighted).alias("_sum"))
-        .withColumns(
-            {
-                "_end": F.sum("_rows").over(in_order),
-                "_count": F.sum("_rows").over(whole_group),
-                "_sum": F.sum("_sum").over(whole_group),
-            }
+        .agg(F.expr("sum(_rows) FILTER (WHERE _value IS NOT NULL) AS _rows"), F.expr("sum(_value * _rows) AS _total"))
+        .selectExpr(
+            "*",
+            f"sum(_rows) OVER ({in_order}) AS _end",
+            f"sum(_rows) OVER ({whole_group}) AS _count",
+            f"sum(_total) OVER ({whole_group}) AS _sum",
         )
-        .where(reduce(or_, [_holds(rounded(position)) for position in positions for rounded in (F.floor, F.ceil)]))
-        .select(*_BUCKET, "_count", "_sum", (F.col("_end") - F.col("_rows")).alias("_offset"))
+        .where(" OR ".join(condition for share in shares for condition in _holds_neighbor(share)))
+        .selectExpr(*_BUCKET, "_count", "_sum", "_end - _rows AS _offset")
     )
 
 
-def _holds(rank: Column) -> Column:
-    """Whether the ``_rows`` rows before position ``_end`` include the one at ``rank``."""
-    return (F.col("_end") - F.col("_rows") <= rank) & (rank < F.col("_end"))
+def _position(share: float) -> str:
+    """Where a quantile stands among the ``_count`` sorted values of its group, from 0."""
+    return f"(_count - 1) * double({float(share)})"
+
+
+def _holds_neighbor(share: float) -> list[str]:
+    """Whether the ``_rows`` values up to ``_end`` hold the one just below a quantile, and the one just above it."""
+    return [f"{side}({_position(share)}) BETWEEN _end - _rows AND _end - 1" for side in ("floor", "ceil")]
 
 
-def _value_at(position: Column) -> Column:
-    below, above = (F.max(F.when(_holds(rounded(position)), F.col("_value"))) for rounded in (F.floor, F.ceil))
-    part = F.max(position - F.floor(position))
+def _quantile(share: float) -> Column:
+    below, above = (F.expr(f"max(_value) FILTER (WHERE {condition})") for condition in _holds_neighbor(share))
+    part = F.expr(f"max({_position(share)} % 1)")
     return F.when(below == above, below).otherwise(below * (1 - part) + above * part)

@@ -23,9 +23,9 @@ def ascii_upper(text):
     return text.encode().upper().decode()
 
 
-@pytest.mark.parametrize("rescan", [False, True])
+@pytest.mark.parametrize("max_groups", [None, 10])
 @pytest.mark.parametrize("weight", [None, "weight"])
-def test_quantiles_equal_numpys(spark, weight, rescan):
+def test_quantiles_equal_numpys(spark, weight, max_groups):
     dice = random.Random(1)
     groups = {
         None: [dice.lognormvariate(13, 1) for _ in range(2000)],
@@ -39,7 +39,7 @@ def test_quantiles_equal_numpys(spark, weight, rescan):
     rows = [(key, value, dice.randint(1, 4) if weight else 1) for key in groups for value in groups[key]]
     shares = {"least": 0.0, "p10": 0.1, "median": 0.5, "greatest": 1.0}
     table = frame(spark, [*rows, ("nothing", None, 1)], "key string, value double, weight int").repartition(3)
-    result = exact_quantiles(table, ["key"], "value", shares, weight=weight, count_as="count", rescan=rescan)
+    result = exact_quantiles(table, ["key"], "value", shares, weight=weight, count_as="count", max_groups=max_groups)
 
     expected = []
     for key in groups:
