@@ -17,7 +17,7 @@ from lotledger.operators.sheets import (
 )
 from lotledger.reports import Run, tallied
 from lotledger.schema import FIELDS
-from lotledger.sources.csv_files import csv_records, read_csv, scan_csv_files, staged_sales, write_csv
+from lotledger.sources.csv_files import csv_records, folder_records, read_csv, staged_sales, write_csv
 from lotledger.sources.tables import read_table
 from lotledger.sources.workbooks import BINARY, decode_workbooks, has_format, load_verdict, raw_files
 from lotledger.workspace import materialize, store
@@ -168,7 +168,7 @@ def read_staged_csv(spark: SparkSession, data_dir: str, folder: str | None = Non
 
     Each file's own header is dropped. One row per record, with its file's name and the 21 fields as text.
     """
-    return staged_sales(_csv_files(spark, data_dir, folder))
+    return staged_sales(_staged_records(spark, data_dir, folder))
 
 
 def infer_staged_types(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -176,12 +176,11 @@ def infer_staged_types(spark: SparkSession, data_dir: str, folder: str | None =
 
     There are 21 rows per file, each ``empty``, ``bigint``, ``double`` or ``string``.
     """
-    cells = F.when(F.col("record_idx") > 0, F.col("cells")).alias("cells")
-    return infer_types(csv_records(_csv_files(spark, data_dir, folder)).select("file_name", cells))
+    return infer_types(_staged_records(spark, data_dir, folder))
 
 
-def _csv_files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
-    return scan_csv_files(spark, folder) if folder else read_table(spark, data_dir, "staged_files")
+def _staged_records(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    return folder_records(spark, folder) if folder else csv_records(read_table(spark, data_dir, "staged_files"))
 
 
 def _workbook_folder() -> Column:

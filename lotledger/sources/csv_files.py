@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotledger.operators.cleaning import drop_incomplete_rows
 from lotledger.operators.sheets import apply_positional_schema
 from lotledger.operators.sizing import use_all_cores
+from lotledger.schema import FIELDS, FIELDS_AS_TEXT
 from lotledger.sources.folders import read_files
 from lotledger.workspace import require_replaceable
 
@@ -16,6 +18,9 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 # A file with quoted line breaks can't be split for reading, so no file is allowed to grow large.
 _RECORDS_PER_FILE = 500_000
 
+# Loose files up to this size are parsed in one piece.
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
+
 # A field may start with a quoted part, which protects commas and line breaks. A record doesn't start at a line end.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
@@ -46,27 +51,36 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(header=True, multiLine=True, inferSchema=True, **options).csv(path)
 
 
-def scan_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.csv`` files of a folder as ``(file_name, content)``."""
-    files = read_files(spark, folder).where(F.col("file_name").endswith(".csv"))
-    return files.select("file_name", F.col("content").cast("string"))
+def folder_records(spark: SparkSession, folder: str) -> DataFrame:
+    """``csv_records`` for the ``.csv`` files of a folder.
+
+    A file too large to hold in memory is streamed by Spark's own reader, which needs one kind of line end throughout.
+    """
+    files = read_files(spark, folder, WHOLE_FILE_BYTES).where(F.col("file_name").endswith(".csv"))
+    small = csv_records(files.select("file_name", F.col("content").cast("string")))
+
+    reader = spark.read.schema(FIELDS_AS_TEXT).options(header=True, multiLine=True, pathGlobFilter="*.csv", **_DIALECT)
+    large = reader.csv(folder).where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return small.union(large.select(file_name, F.array(*FIELDS)))
 
 
 def csv_records(files: DataFrame) -> DataFrame:
-    """Cut each file's ``content`` into rows of ``(file_name, record_idx, cells)``, all inside the JVM.
+    """Cut each file's ``content`` into rows of ``(file_name, cells)``, all inside the JVM.
 
-    Record 0 is the header, and an empty file gives one row of nulls. Records end at LF or CRLF, even mixed within a
-    file, and empty lines are skipped.
+    The header, or an empty file, gives a row without cells. Records end at LF or CRLF, even mixed within a file, and
+    empty lines are skipped.
     """
     records = F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_idx", "record")
     fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     cells = F.when(F.col("record").contains('"'), F.transform(fields, _unquoted)).otherwise(F.split("record", ","))
-    return use_all_cores(files).select("file_name", records).select("file_name", "record_idx", cells.alias("cells"))
+    data_cells = F.when(F.col("record_idx") > 0, cells).alias("cells")
+    return use_all_cores(files).select("file_name", records).select("file_name", data_cells)
 
 
-def staged_sales(files: DataFrame) -> DataFrame:
-    """The records of staged CSV files as text under the 21 field names, whatever each file's own header says."""
-    return apply_positional_schema(csv_records(files).where(F.col("record_idx") > 0), keep=["file_name"])
+def staged_sales(records: DataFrame) -> DataFrame:
+    """``csv_records`` as text under the 21 field names, whatever each file's own header says."""
+    return apply_positional_schema(drop_incomplete_rows(records, ["cells"]), keep=["file_name"])
 
 
 def _unquoted(field: Column) -> Column:

@@ -8,25 +8,41 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lotledger.functions.paths import base_name
 
 log = logging.getLogger("lotledger")
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
     """The files that lie directly in ``folder``, dot files apart, as ``(file_name, modified_at, content)``.
 
     Spark passes over empty files and names that start with ``_``, though a publisher may well use such a name. If there
-    are any, the executors read them through Arrow's file systems.
+    are any, the executors read them through Arrow's file systems. Of the others, those above ``max_bytes`` are left out
+    for another of Spark's readers to take.
     """
-    files = spark.read.format("binaryFile").load(folder).select("path", "modificationTime", "content")
+    files = spark.read.format("binaryFile").load(folder)
+    if max_bytes is not None:
+        files = files.where(F.col("length") <= max_bytes)
     overlooked = _overlooked_files(spark, folder)
-    return (files if overlooked is None else files.unionByName(overlooked)).select(
-        base_name(F.col("path")).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
+    return _named(files if overlooked is None else files.drop("length").unionByName(overlooked))
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int = 10_000) -> DataStreamReader:
+    """A reader that takes in every new file. Left alone, Spark ignores files a week older than the newest it saw."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow ``folder`` as a stream of ``(file_name, modified_at, content)``. It has only the files Spark lists."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _named(file_stream(spark, schema).format("binaryFile").load(folder))
+
+
+def _named(files: DataFrame) -> DataFrame:
+    modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
+    return files.select(base_name(F.col("path")).alias("file_name"), modified_at, "content")
 
 
 def _overlooked_files(spark: SparkSession, folder: str) -> DataFrame | None:

@@ -7,6 +7,7 @@ Each lies in the data folder as a Parquet file or folder named ``<table>.parquet
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.schema import FIELDS_AS_TEXT, require_columns
+from lotledger.sources.folders import file_stream
 from lotledger.workspace import glob
 
 SCHEMAS = {
@@ -42,8 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), columns)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow an input table as a stream under its declared schema, taking in each of its files once."""
     # A file stream insists on a folder unless its path is a pattern. The braces make it one.
-    path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return file_stream(spark, SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -43,10 +43,14 @@ for _module in (sys.modules[__name__], binary_sheet, cells, zipped_sheet):
     cloudpickle.register_pickle_by_value(_module)
 
 
-def scan_workbooks(spark: SparkSession, location: str, folder: str = RAW_FOLDER) -> DataFrame:
-    """The loose files at ``location`` as ``(path, modified_at, content)``, as if they lay in the zone's ``folder``."""
-    path = F.concat(F.lit(f"{folder}/"), "file_name").alias("path")
-    return read_files(spark, location).select(path, "modified_at", "content")
+def scan_workbooks(spark: SparkSession, location: str) -> DataFrame:
+    """The loose files at ``location``, as if they lay in the raw zone."""
+    return in_zone(read_files(spark, location), RAW_FOLDER)
+
+
+def in_zone(files: DataFrame, folder: str) -> DataFrame:
+    """Loose files as ``(path, modified_at, content)``, with paths in the zone's ``folder``."""
+    return files.select(F.concat(F.lit(f"{folder}/"), "file_name").alias("path"), "modified_at", "content")
 
 
 def raw_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -9,9 +9,10 @@ from lotledger.operators.profiles import clean_market
 from lotledger.plans.staging import receipts, stage_records, staged_rows
 from lotledger.reports import Run
 from lotledger.schema import MARKET_COLUMNS, MARKET_SCHEMA
+from lotledger.sources.folders import stream_files
 from lotledger.sources.stores import AppendTable
 from lotledger.sources.tables import read_table, stream_table
-from lotledger.sources.workbooks import ROLLING_FOLDER, load_verdict
+from lotledger.sources.workbooks import ROLLING_FOLDER, in_zone, load_verdict
 from lotledger.streaming.sinks import to_files, to_steps
 from lotledger.workspace import materialize
 
@@ -49,11 +50,20 @@ def start_yearly_export(run: Run, raw: DataFrame, patches: DataFrame, interval:
     return to_files(run, sales, STREAMED_BY_YEAR, ["sale_year"], interval)
 
 
-def stream_rolling_workbooks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the rolling workbooks that have arrived since the last run, and return all sales loaded so far."""
+def stream_rolling_workbooks(
+    spark: SparkSession, data_dir: str, root: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Turn each new rolling workbook of the raw zone, or of ``folder``, into market sales.
+
+    Takes in what has arrived since the last run, and returns all sales so far with the file and row of each. Unreadable
+    and headerless workbooks are quarantined.
+    """
     run = Run(spark, "stream_rolling_workbooks", root)
-    files, patches = stream_table(spark, data_dir, "workbook_files"), read_table(spark, data_dir, "address_patches")
-    start_workbook_ingest(run, files, patches).awaitTermination()
+    if folder:
+        files = in_zone(stream_files(spark, folder), ROLLING_FOLDER)
+    else:
+        files = stream_table(spark, data_dir, "workbook_files")
+    start_workbook_ingest(run, files, read_table(spark, data_dir, "address_patches")).awaitTermination()
     return workbook_sales(run).read()
 
 

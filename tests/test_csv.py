@@ -10,6 +10,7 @@ import pytest
 from lotledger.plans.staging import infer_staged_types, read_staged_csv
 from lotledger.rules import MISSING_TOKENS
 from lotledger.schema import FIELDS
+from lotledger.sources import csv_files
 from lotledger.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from tests.helpers import add_files, csv_records_under, frame, in_order, rows_of, stored_rows
 from tests.workbooks import named
@@ -68,6 +69,16 @@ def test_a_folder_reads_like_the_table(spark, tmp_path):
     assert rows_of(read_staged_csv(spark, data, folder=f"{tmp_path}/files")) == rows_of(read_staged_csv(spark, data))
 
 
+def test_files_too_large_for_memory_read_the_same(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 700)
+    files = {f"a+b é% {file['file_name']}": file["content"] for file in stored_rows(data_dir, "staged_files")}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    assert min(map(len, files.values())) < 700 < max(map(len, files.values()))
+    expected = [(name, *named(record).values()) for name in files for record in records(files[name])]
+    assert rows_of(read_staged_csv(spark, data_dir, folder=str(tmp_path))) == in_order(expected)
+
+
 def test_inferred_types_match_a_brute_force(spark, staged):
     def type_of(values):
         if not values:

@@ -1,5 +1,6 @@
 """Streams and snapshot loads give the same tables however their input is cut up, and whenever they stop."""
 
+import os
 import random
 from datetime import date
 from pathlib import Path
@@ -88,6 +89,16 @@ def test_each_arriving_workbook_is_loaded_once(spark, tmp_path):
     assert rows_of(quarantined, "file_name", "outcome") == [("empty.xlsx", "unreadable")]
 
 
+def test_a_watched_folder_takes_in_files_of_any_age(spark, tmp_path):
+    data, folder = add_files(tmp_path / "data", address_patches=[]), tmp_path / "inbox"
+    folder.mkdir()
+    for name, modified in [("a.xlsx", 1_700_000_000), ("b.xlsx", 1_000_000_000)]:
+        (folder / name).write_bytes(zipped_workbook([HEADER, cells()]))
+        os.utime(folder / name, (modified, modified))
+        loaded = stream_rolling_workbooks(spark, data, tmp_path, str(folder))
+    assert rows_of(loaded, "file_name") == [("a.xlsx",), ("b.xlsx",)]
+
+
 @pytest.mark.parametrize("name", ["merge_rolling_snapshots", "rolling_price_history"])
 def test_snapshot_loads_resume_and_ignore_repeats(spark, tmp_path, data_root, tables, name):
     early = [row for row in tables["rolling_sales"] if row["snapshot_date"] < date(2023, 4, 1)]
