@@ -14,8 +14,8 @@ _DECAY = 0.3
 # Each calendar month is credited with this many extra sales, which evens out the seasons of a thin market.
 _SEASON_PRIOR = 5
 
-# A month counts for at most this many times what is usual in its year or its season, lest a file filed many times over
-# set the pattern.
+# A month counts for at most this many times what is usual in its year or its season. Otherwise a file that was loaded
+# many times over would set the pattern.
 _BURST_LIMIT = 3
 
 # The part of the forecast that simply repeats the same month of the year before.
@@ -26,7 +26,7 @@ def forecast_year(sales: DataFrame, year: int) -> DataFrame:
     """Twelve rows for each borough with earlier sales: ``forecast_sales`` for each month of ``year``.
 
     Only earlier years enter the forecast. ``actual_sales`` and ``last_year_sales`` stand beside it for comparison.
-    All but the first count works on one row per borough and month.
+    Sales are counted by month first, so every window here is short.
     """
     age, count = year - F.col("sale_year"), F.col("count")
     typical = F.median(F.when(age > 0, count))

@@ -9,6 +9,7 @@ from lotledger.operators import joins, sizing
 from lotledger.reports import Run
 from lotledger.session import build_session
 from tests.helpers import settings
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,17 @@ def data_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory, data_root):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), data_root / "sf0.001")
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    """The test tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Makes small tables take the paths of large ones: nothing fits a broadcast, and every frequent key is hot."""

@@ -98,6 +98,31 @@ def test_market_load(spark, data_dir, tmp_path, cleaned_by_sql):
     assert (report["combined_rows"], report["exported_rows"]) == (len(rows), len(expected))
 
 
+def test_both_loads_carry_odd_text_and_odd_files_through(spark, tmp_path):
+    # The site and its text are made up for the test.
+    address = '5 "É" \\ WAY\r\nREAR '
+    bodies = {
+        "/old/a.xls": binary_workbook([["Title"], HEADER, cells(address=f"{address},"), [*[None] * 6, "E"]]),
+        "/old/b.xlsx": zipped_workbook([HEADER, cells(address="ANNUAL")]),
+        "/old/c.xls?v=2": zipped_workbook([HEADER, cells(address="QUERY")]),
+        "/old/d.xls": b"<html>Busy</html>",
+        "/new/b.xlsx": zipped_workbook([HEADER, cells(address="ROLLING")]),
+        "/new/unlisted.xlsx": zipped_workbook([HEADER, cells()]),
+    }
+    old, new = ("".join(f'<a href="{href}">' for href in bodies if age in href) for age in ("old", "new"))
+    responses = [(f"https://deeds.example{href}", datetime(2023, 1, 1), 200, None, bodies[href]) for href in bodies]
+    data = add_files(
+        tmp_path,
+        listing_pages=[(1, "r", "rolling", f"<table>{new}"), (2, "a", "annual", f"<table></table><table>{old}{old}")],
+        http_responses=[(at, *response) for at, response in enumerate(responses)],
+        layout_manifest=[("a.xls", 1), ("a.xls", 0), ("b.xlsx", 0), ("c.xls?v=2", 0), ("d.xls", 0)],
+        address_patches=[],
+    )
+    annual = rows_of(run_annual_load(spark, data), "address", "apartment_number")
+    assert annual == [(None, None), (address, None), ("ANNUAL", None)]
+    assert rows_of(run_market_load(spark, data), "address") == [(address,), (address,), ("QUERY",), ("ROLLING",)]
+
+
 def test_load_from_a_folder_of_workbooks(spark, data_dir, tmp_path, cleaned_by_sql):
     for name, file in files_in(data_dir, "raw", "").items():
         (tmp_path / name).write_bytes(file["content"])

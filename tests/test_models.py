@@ -10,9 +10,13 @@ from lotledger.statements import statement
 from tests.helpers import add_files, assert_same_rows, figures, frame, in_order, rows_of, run_sql, sales, stored_rows
 
 
+def published_in(folder):
+    return run_sql(folder, statement("dated_sales")).to_pandas()
+
+
 @pytest.fixture(scope="module")
 def published(data_dir):
-    return run_sql(data_dir, statement("dated_sales")).to_pandas()
+    return published_in(data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -30,9 +34,10 @@ def other_future(spark, data_dir, published, tmp_path_factory):
     return folder
 
 
-def test_percentiles_lie_near_their_ranks(spark, data_dir, published):
+def test_percentiles_lie_near_their_ranks(spark, any_dir):
+    published = published_in(any_dir)
     periods = pd.concat([published, published.assign(year="all")]).groupby(["borough", "year"]).sale_price
-    rows = estimates.approx_price_quantiles(spark, data_dir).collect()
+    rows = estimates.approx_price_quantiles(spark, any_dir).collect()
     assert len(rows) == periods.ngroups
     for row in rows:
         prices = periods.get_group((row.borough, row.period)).sort_values().to_numpy()
@@ -41,9 +46,10 @@ def test_percentiles_lie_near_their_ranks(spark, data_dir, published):
             assert abs(np.flatnonzero(prices == row[name]) + 1 - share * len(prices)).min() <= 0.005 * len(prices) + 1
 
 
-def test_distinct_lots_lie_within_five_percent(spark, data_dir, published):
+def test_distinct_lots_lie_within_five_percent(spark, any_dir):
+    published = published_in(any_dir)
     sold = published.dropna(subset=["borough", "block", "lot"])
-    rows = estimates.approx_distinct_lots(spark, data_dir).collect()
+    rows = estimates.approx_distinct_lots(spark, any_dir).collect()
     assert sum(row.sale_count for row in rows) == len(sold)
     for row in rows:
         so_far = sold[(sold.borough == row.borough) & (sold.sale_year <= row.sale_year)]
@@ -75,7 +81,8 @@ def test_the_sample_is_even_and_repeatable(spark, data_dir, published, other_fut
     assert draw(data_dir, seed=2) != chosen
 
 
-def test_median_polish_equals_pandas(spark, data_dir, published):
+def test_median_polish_equals_pandas(spark, any_dir):
+    published = published_in(any_dir)
     used = published.dropna(subset=["borough", "neighborhood"])
     levels = {
         "neighborhood": used.borough.astype(int).astype(str) + "/" + used.neighborhood,
@@ -91,17 +98,17 @@ def test_median_polish_equals_pandas(spark, data_dir, published):
         for factor in levels
         for level, group in effects[factor].groupby(levels[factor])
     ]
-    assert_same_rows(rows_of(indexes.mix_adjusted_price_levels(spark, data_dir)), in_order(expected))
+    assert_same_rows(rows_of(indexes.mix_adjusted_price_levels(spark, any_dir)), in_order(expected))
 
 
-def test_the_resale_index_is_the_least_squares_solution(spark, data_dir):
+def test_the_resale_index_is_the_least_squares_solution(spark, any_dir):
     expected = []
-    for borough, pairs in run_sql(data_dir, statement("repeat_sale_pairs")).to_pandas().groupby("borough"):
+    for borough, pairs in run_sql(any_dir, statement("repeat_sale_pairs")).to_pandas().groupby("borough"):
         bought, sold = (pd.get_dummies(pd.to_datetime(pairs[day]).dt.year, dtype=float) for day in pairs.columns[3:5])
         design = sold.sub(bought, fill_value=0)
         levels = np.linalg.lstsq(design.iloc[:, 1:], np.log(pairs.price_ratio))[0]
         expected += zip([borough] * design.shape[1], design, map(int, design.abs().sum()), 100 * np.exp([0, *levels]))
-    assert_same_rows(rows_of(indexes.repeat_sales_index(spark, data_dir)), in_order(expected))
+    assert_same_rows(rows_of(indexes.repeat_sales_index(spark, any_dir)), in_order(expected))
 
 
 def test_years_without_a_chain_to_the_base_year_get_no_index(spark, tmp_path):
@@ -170,6 +177,16 @@ def test_categories_are_mostly_right_and_repeatable(spark, data_dir, published,
     assert again.predicted_code[unchanged].equals(result.predicted_code[unchanged])
 
 
+def test_every_odd_sale_gets_a_price_and_a_category(spark, odd_dir, as_if_large):
+    published = published_in(odd_dir)
+    prices = dict(rows_of(valuation.predict_sale_prices(spark, odd_dir), "row_id", "predicted_price"))
+    assert sorted(prices) == sorted(published.row_id[published.sale_year > 2020])
+    assert all(0 < price < np.inf for price in prices.values())
+    codes = dict(rows_of(categories.classify_categories(spark, odd_dir), "row_id", "predicted_code"))
+    assert prices.keys() < codes.keys()
+    assert set(codes.values()) <= set(published.building_class_category[published.sale_year <= 2020].str[:2])
+
+
 def test_segments_are_settled_and_near_the_best_of_many_starts(spark, data_dir, published):
     result = segments.cluster_neighborhoods(spark, data_dir).toPandas().sort_values(["borough", "neighborhood"])
     groups = published.groupby(["borough", "neighborhood"])

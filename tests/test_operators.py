@@ -94,15 +94,15 @@ def test_components_of_a_long_chain_a_hub_and_noise(spark):
     assert all(component in nodes for component, nodes in found.items())
 
 
-def test_sites_match_a_brute_force(spark, data_dir):
+def test_sites_match_a_brute_force(spark, any_dir):
     first_at, edges = {}, set()
-    for sale in run_sql(data_dir, statement("lot_sales")).to_pylist():
+    for sale in run_sql(any_dir, statement("lot_sales")).to_pylist():
         lot, address = (sale["borough"], sale["block"], sale["lot"]), ascii_upper((sale["address"] or "").rstrip())
         is_link = address and (sale["zip_code"] or 0) > 0
         edges.add((lot, first_at.setdefault((sale["zip_code"], address), lot) if is_link else lot))
     expected = [(*lot, *min(site), len(site)) for site in components_of(edges) for lot in site]
     assert max(size for *_, size in expected) > 2
-    assert rows_of(link_lots_by_address(spark, data_dir)) == sorted(expected)
+    assert rows_of(link_lots_by_address(spark, any_dir)) == sorted(expected)
 
 
 @pytest.mark.parametrize("quota", [2, neighbors.CELL_QUOTA])
@@ -159,12 +159,12 @@ def test_spellings_beyond_the_leaders_are_found_exactly(spark, monkeypatch, lead
     assert rows_of(found, "spelling", "preferred", "distance", "sale_count") == expected
 
 
-def test_address_variants_match_a_brute_force(spark, data_dir):
-    blocks = {row_id: block[:2] for row_id, *block in rows_of(run_sql(data_dir, statement("cast_sale_columns")))}
+def test_address_variants_match_a_brute_force(spark, any_dir):
+    blocks = {row_id: block[:2] for row_id, *block in rows_of(run_sql(any_dir, statement("cast_sale_columns")))}
     groups = defaultdict(lambda: defaultdict(int))
-    for row_id, address, *_ in rows_of(run_sql(data_dir, statement("split_addresses"))):
+    for row_id, address, *_ in rows_of(run_sql(any_dir, statement("split_addresses"))):
         if (words := ascii_upper(address or "").split()) and None not in blocks[row_id]:
             groups[*blocks[row_id], words[0]][" ".join(words)] += 1
     expected = [(*group[:2], *match) for group, counts in groups.items() for match in best_spellings(counts, 4)]
     assert expected
-    assert rows_of(match_address_variants(spark, data_dir)) == sorted(expected)
+    assert rows_of(match_address_variants(spark, any_dir)) == sorted(expected)

@@ -36,6 +36,11 @@ def test_the_trend_reads_three_columns_once_and_no_patches(spark, data_dir):
     assert schemas == ["struct<borough:string,sale_price:string,sale_date:string>"]
 
 
+def test_the_trend_may_be_grouped_by_nothing(spark, data_dir):
+    count, *_ = sales_trend(spark, data_dir, by=[]).first()
+    assert count == sum(row.sale_count for row in sales_trend(spark, data_dir).collect())
+
+
 def test_top_sales_are_cut_ahead_of_the_shuffle(spark, data_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(top_sales(spark, data_dir)))
 
