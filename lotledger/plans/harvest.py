@@ -17,7 +17,7 @@ from lotledger.sources.pages import table_links
 from lotledger.sources.tables import read_table
 from lotledger.sources.transport import Transport, fetch_urls, live_transport, recorded_transport
 from lotledger.sources.workbooks import RAW_FOLDER, ROLLING_FOLDER
-from lotledger.workspace import materialize, store
+from lotledger.workspace import glob, materialize, store
 
 
 class Site(NamedTuple):
@@ -25,6 +25,7 @@ class Site(NamedTuple):
 
     links: DataFrame
     transport: Transport
+    live: bool = False
 
 
 def visit_site(run: Run, pages: DataFrame, transport: Transport) -> Site:
@@ -33,7 +34,7 @@ def visit_site(run: Run, pages: DataFrame, transport: Transport) -> Site:
     run.report_rows("failed_pages", _failures(fetched))
     html = F.make_valid_utf8(F.col("content").cast("string"))
     loaded = fetched.where(F.col("outcome") == "ok").withColumn("html", html)
-    return Site(materialize(table_links(loaded, host=url_host(F.col("url")))), transport)
+    return Site(materialize(table_links(loaded, host=url_host(F.col("url")))), transport, live=True)
 
 
 def open_site(run: Run, data_dir: str, live: bool = False, transport: Transport | None = None) -> Site:
@@ -59,15 +60,16 @@ def market_links(links: DataFrame, skip_tables: int = 1) -> DataFrame:
     return links.where(_is_annual(skip_tables) | (F.col("page_kind") == "rolling"))
 
 
-def land_files(run: Run, links: DataFrame, transport: Transport, name: str, folder: str = RAW_FOLDER) -> DataFrame:
+def land_files(run: Run, site: Site, links: DataFrame, name: str, folder: str = RAW_FOLDER) -> DataFrame:
     """Fetch each distinct URL of ``links`` once, and replace the table ``raw/<name>`` with the good downloads.
 
     A file's path is ``folder`` plus its URL's base name. Where names clash, the last good link wins, so a failed one
-    never displaces a file. The failed URLs are reported with their status or error.
+    never displaces a file. The failed URLs are reported with their status or error. A live site may be down for a
+    while, so there the files of earlier runs stay unless a new download replaces them.
     """
     link_order = F.struct((F.col("page_kind") == "rolling").alias("rolling"), "page_id", "table_idx", "link_idx")
     urls = links.groupBy("url").agg(F.max(link_order).alias("link_order"))
-    downloads = materialize(fetch_urls(urls, transport))
+    downloads = materialize(fetch_urls(urls, site.transport))
     run.report_rows(f"failed_{name}_urls", _failures(downloads))
 
     path = F.concat(F.lit(f"{folder}/"), base_name(F.col("url")))
@@ -75,23 +77,27 @@ def land_files(run: Run, links: DataFrame, transport: Transport, name: str, fold
     winners = good.groupBy("path").agg(F.max_by("url", "link_order").alias("url"))
     # Clashes are rare. Naming the losers makes a table that Spark can broadcast, so the bodies needn't be shuffled.
     losers = materialize(good.select("url").join(winners, "url", "left_anti"))
-    landed = good.join(broadcast_if_small(losers), "url", "left_anti")
-    return store(landed.select("path", "url", "content"), run.path(f"raw/{name}"))
+    files = good.join(broadcast_if_small(losers), "url", "left_anti").select("path", "url", "content")
+
+    zone = run.path(f"raw/{name}")
+    if site.live and glob(run.spark, f"{zone}/_SUCCESS"):
+        files = files.unionByName(materialize(run.spark.read.parquet(zone).join(winners, "path", "left_anti")))
+    return store(files, zone)
 
 
 def harvest_annual(run: Run, site: Site, skip_tables: int = 1) -> DataFrame:
     """Land the annual workbooks in the table ``raw/annual`` and return them."""
-    return land_files(run, annual_links(site.links, skip_tables), site.transport, "annual")
+    return land_files(run, site, annual_links(site.links, skip_tables), "annual")
 
 
 def harvest_rolling(run: Run, site: Site) -> DataFrame:
     """Land the 12-month workbooks in the table ``raw/rolling_sales`` and return them."""
-    return land_files(run, rolling_links(site.links), site.transport, "rolling_sales", ROLLING_FOLDER)
+    return land_files(run, site, rolling_links(site.links), "rolling_sales", ROLLING_FOLDER)
 
 
 def harvest_market(run: Run, site: Site) -> DataFrame:
     """Land the annual and all rolling workbooks together in the table ``raw/market`` and return them."""
-    return land_files(run, market_links(site.links), site.transport, "market")
+    return land_files(run, site, market_links(site.links), "market")
 
 
 def describe_files(files: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@
 import io
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Container, Iterator, Sequence
 from datetime import datetime
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
 
 from lotledger.sources.cells import SheetRow, date_text, in_column_order, is_date_format, number_text
 
+CellReader = Callable[[Element], str | None]
+
 # Control characters and the underscore, written as in _x000D_.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
@@ -28,35 +30,43 @@ def first_sheet(content: bytes) -> list[SheetRow]:
         from_1904 = any(flags.get("date1904") in ("1", "true") for flags in book.iter(f"{namespace}workbookPr"))
         date_styles = _date_styles(fromstring(archive.read(parts["styles"])), namespace) if "styles" in parts else ()
         items = _elements(archive, parts["sharedStrings"], f"{namespace}si") if "sharedStrings" in parts else ()
-        shared_strings = [_rich_text(item, namespace) for item in items]
-        value_tag = f"{namespace}v"
-
-        def cell_text(cell: Element) -> str | None:
-            kind, value = cell.get("t", "n"), cell.findtext(value_tag)
-            if kind == "inlineStr":
-                return "".join(_rich_text(item, namespace) for item in cell)
-            if not value or kind == "e":
-                return None
-            if kind == "n":
-                is_date = cell.get("s", "0") in date_styles
-                return date_text(float(value), from_1904) if is_date else number_text(float(value))
-            if kind == "s":
-                return shared_strings[int(value)]
-            if kind == "d":
-                return datetime.fromisoformat(value).replace(tzinfo=None).isoformat(" ", "seconds")
-            return str(value == "1").upper() if kind == "b" else value
-
-        rows, row_idx = [], -1
-        for row in _elements(archive, sheet_part, f"{namespace}row"):
-            row_idx = int(row.get("r", row_idx + 2)) - 1
-            cells, column = {}, -1
-            for cell in row:
-                column = _column_of(name) if (name := cell.get("r")) else column + 1
-                if text := cell_text(cell):
-                    cells[column] = text
-            if cells:
-                rows.append((row_idx, in_column_order(cells)))
-        return rows
+        read_cell = _cell_reader(namespace, [_rich_text(item, namespace) for item in items], date_styles, from_1904)
+        return list(_filled_rows(_elements(archive, sheet_part, f"{namespace}row"), read_cell))
+
+
+def _filled_rows(rows: Iterator[Element], read_cell: CellReader) -> Iterator[SheetRow]:
+    """Rows and cells that don't name their position follow the ones before them."""
+    row_idx = -1
+    for row in rows:
+        row_idx = int(row.get("r", row_idx + 2)) - 1
+        cells, column = {}, -1
+        for cell in row:
+            column = _column_of(name) if (name := cell.get("r")) else column + 1
+            if text := read_cell(cell):
+                cells[column] = text
+        if cells:
+            yield row_idx, in_column_order(cells)
+
+
+def _cell_reader(namespace: str, strings: Sequence[str], date_styles: Container[str], from_1904: bool) -> CellReader:
+    value_tag = f"{namespace}v"
+
+    def read_cell(cell: Element) -> str | None:
+        kind, value = cell.get("t", "n"), cell.findtext(value_tag)
+        if kind == "inlineStr":
+            return "".join([_rich_text(item, namespace) for item in cell])
+        if not value or kind == "e":
+            return None
+        if kind == "n":
+            is_date = cell.get("s", "0") in date_styles
+            return date_text(float(value), from_1904) if is_date else number_text(float(value))
+        if kind == "s":
+            return strings[int(value)]
+        if kind == "d":
+            return datetime.fromisoformat(value).replace(tzinfo=None).isoformat(" ", "seconds")
+        return str(value == "1").upper() if kind == "b" else value
+
+    return read_cell
 
 
 def _relations(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -89,7 +99,9 @@ def _date_styles(styles: Element, namespace: str) -> set[str]:
 
 def _rich_text(item: Element, namespace: str) -> str:
     """A string's plain text and formatted runs, joined. Pronunciation hints are left out."""
-    text = "".join(part.findtext(f"{namespace}t", "") for part in (item, *item.findall(f"{namespace}r")))
+    text = item.findtext(f"{namespace}t", "")
+    for run in item.findall(f"{namespace}r"):
+        text += run.findtext(f"{namespace}t", "")
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
 
 

@@ -60,7 +60,7 @@ def test_a_folder_of_someone_elses_files_is_never_replaced(spark, data_dir, tmp_
     assert own_file.read_bytes() == b"mine"
 
 
-def test_the_live_harvest_asks_for_each_url_once(spark, tmp_path):
+def test_the_live_harvest_asks_for_each_url_once_and_outlasts_an_outage(spark, tmp_path):
     site = {
         "https://a.example/annual": page([], ["/a.xls", "/a.xls", "/gone.xls"]).encode() + b"\xff",
         "https://b.example/rolling": page(["/r.xlsx"], ["/other.xlsx"]).encode(),
@@ -83,6 +83,10 @@ def test_the_live_harvest_asks_for_each_url_once(spark, tmp_path):
     expected = {"failed_pages": 1, "failed_annual_urls": 1, "failed_rolling_sales_urls": 0}
     assert figures(tmp_path, "harvest_live_site") == expected
 
+    outage = live_transport(2, lambda url: (None, "no route to host", None))
+    harvest_live_site(spark, tmp_path, tmp_path, outage)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/raw/*"), "path", "content") == landed
+
 
 @pytest.mark.parametrize(
     ("replies", "answer"),
