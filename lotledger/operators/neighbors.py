@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.joins import lookup
 from lotledger.operators.ranking import top_per_group
+from lotledger.operators.sizing import spread_out
 from lotledger.workspace import materialize
 
 # How many of a grid cell's targets are measured in one pass. The others are left to the next, finer pass.
@@ -55,13 +56,8 @@ def nearest_targets(places: DataFrame, targets: DataFrame, count: int, radius: i
 
 
 def _surrounding_cells(places: DataFrame, width: int) -> DataFrame:
-    """Each distinct place with the nine cells around it.
-
-    A place is a few bytes but a lot of work, so the task count is fixed. Spark would otherwise use very few.
-    """
-    spark = places.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    visits = places.select(*[F.col(axis).cast("bigint") for axis in _PLACE]).distinct().repartition(tasks, *_PLACE)
+    """Each distinct place with the nine cells around it."""
+    visits = spread_out(places.select(*[F.col(axis).cast("bigint") for axis in _PLACE]).distinct())
     for axis, name in zip(_PLACE, _CELL):
         own = F.floor(F.col(axis) / width)
         visits = visits.withColumn(name, F.explode(F.array(own - 1, own, own + 1)))

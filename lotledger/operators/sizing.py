@@ -39,3 +39,10 @@ def use_all_cores(table: DataFrame, for_python: bool = False) -> DataFrame:
     bytes_per_task, bytes_per_split = (64 * _KIB, 128 * _MIB) if for_python else (256 * _KIB, 4 * _MIB)
     tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // bytes_per_task)
     return table.repartition(tasks) if tasks > 2 * (size // bytes_per_split + 1) else table
+
+
+def spread_out(table: DataFrame) -> DataFrame:
+    """Deal rows that are few bytes but much work to a fixed number of tasks. By size, Spark would use very few."""
+    spark = table.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return table.repartition(tasks)

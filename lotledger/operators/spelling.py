@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.joins import lookup
 from lotledger.operators.ranking import top_per_group
+from lotledger.operators.sizing import spread_out
 from lotledger.workspace import materialize
 
 # Every spelling is first compared with this many of its group's commonest. An index search handles the rest.
@@ -66,8 +67,9 @@ def _search_by_pieces(wanted: DataFrame, spellings: DataFrame, group: Sequence[s
 
     own_pieces = pieces(wanted, F.greatest(length, F.lit(_PIECE_LENGTH * probe_count)), _PIECE_LENGTH)
     rated = lookup(own_pieces, frequencies, [*group, "piece"])
+    rarest = materialize(top_per_group(rated, [*group, "spelling"], ["frequency", "start"], probe_count))
     probes = (
-        materialize(top_per_group(rated, [*group, "spelling"], ["frequency", "start"], probe_count))
+        spread_out(rarest)
         .withColumn("shift", F.explode(F.lit(list(range(-max_distance, max_distance + 1)))))
         .withColumn("start", F.col("start") + F.col("shift"))
     )
