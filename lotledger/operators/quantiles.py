@@ -112,4 +112,4 @@ def _holds_neighbor(share: float) -> list[str]:
 def _quantile(share: float) -> Column:
     below, above = (F.expr(f"max(_value) FILTER (WHERE {condition})") for condition in _holds_neighbor(share))
     part = F.expr(f"max({_position(share)} % 1)")
-    return F.when(below == above, below).otherwise(below * (1 - part) + above * part)
+    return below + (above - below) * part
