@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from lotledger.operators import joins, sizing
 from lotledger.reports import Run
 from lotledger.session import build_session
-from tests.helpers import settings
+from tests.helpers import paths_for_large_tables
 from tests.odd_tables import write_odd_tables
 
 
@@ -45,11 +44,8 @@ def any_dir(request):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Makes small tables take the paths of large ones: nothing fits a broadcast, and every frequent key is hot."""
-    monkeypatch.setattr(sizing, "TINY_BYTES", -1)
-    monkeypatch.setattr(joins, "HOT_ROWS", 20)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark):
+    with paths_for_large_tables(spark):
         yield
 
 

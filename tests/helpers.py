@@ -3,15 +3,18 @@
 import csv
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lotledger.operators import joins, sizing
 from lotledger.schema import FIELDS
 from lotledger.sources.tables import SCHEMAS
 
@@ -158,3 +161,22 @@ def settings(spark, values):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def paths_for_large_tables(spark):
+    """Within the block, nothing fits a broadcast and every frequent key is hot."""
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patch.setattr(sizing, "TINY_BYTES", -1)
+        patch.setattr(joins, "HOT_ROWS", 20)
+        yield
+
+
+def run_side_by_side(request, action):
+    """Run ``action`` for the ``name`` of each selected test that uses the requesting fixture.
+
+    Small jobs leave most cores idle, so several run at once. Each name's finished future returns or raises the outcome.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(action, name) for name in (test.callspec.params["name"] for test in tests)}

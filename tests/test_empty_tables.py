@@ -4,7 +4,7 @@ import pytest
 
 from lotledger.catalog import jobs
 from lotledger.sources.tables import SCHEMAS
-from tests.helpers import add_files
+from tests.helpers import add_files, run_side_by_side
 
 # The reports that have some lines whatever the input.
 FIXED_ROWS = {
@@ -19,10 +19,11 @@ FIXED_ROWS = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return add_files(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+def row_counts(request, spark, tmp_path_factory):
+    folder = add_files(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+    return run_side_by_side(request, lambda name: jobs()[name](spark, folder).count())
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_job_handles_empty_tables(spark, empty_dir, name):
-    assert jobs()[name](spark, empty_dir).count() == FIXED_ROWS.get(name, 0)
+def test_job_handles_empty_tables(row_counts, name):
+    assert row_counts[name].result() == FIXED_ROWS.get(name, 0)

@@ -4,22 +4,42 @@ import pytest
 
 from lotledger.catalog import jobs
 from lotledger.statements import statement, statement_names
-from tests.helpers import assert_matches_sql, settings
+from tests.helpers import assert_matches_sql, paths_for_large_tables, run_side_by_side, settings
 
-STATED_JOBS = [name for name in jobs() if name in statement_names()]
+pytestmark = pytest.mark.parametrize("name", [name for name in jobs() if name in statement_names()])
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert assert_matches_sql(jobs()[name](spark, data_dir), data_dir, statement(name)) > 0
+def compare_all(request, spark, folder):
+    def compare(name):
+        return assert_matches_sql(jobs()[name](spark, folder), folder, statement(name))
 
+    return run_side_by_side(request, compare)
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(jobs()[name](spark, odd_dir), odd_dir, statement(name))
 
+@pytest.fixture(scope="module")
+def on_test_tables(request, spark, data_dir):
+    return compare_all(request, spark, data_dir)
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_with_salted_joins_in_another_time_zone(spark, odd_dir, as_if_large, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.ansi.enabled": "false"}):
-        assert_matches_sql(jobs()[name](spark, odd_dir), odd_dir, statement(name))
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    return compare_all(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def in_another_session(request, spark, odd_dir):
+    other = {"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.ansi.enabled": "false"}
+    with paths_for_large_tables(spark), settings(spark, other):
+        return compare_all(request, spark, odd_dir)
+
+
+def test_job_matches_its_statement(on_test_tables, name):
+    assert on_test_tables[name].result() > 0
+
+
+def test_job_matches_its_statement_on_odd_rows(on_odd_rows, name):
+    on_odd_rows[name].result()
+
+
+def test_job_matches_its_statement_with_salted_joins_in_another_time_zone(in_another_session, name):
+    in_another_session[name].result()
