@@ -39,6 +39,7 @@ class VersionedZone:
         """Take in the downloads that are newer than the last one seen, as one run per calendar month."""
         downloads = self._unseen(responses.where((F.col("status") == 200) & F.isnotnull("content")))
         spans = materialize(_monthly_spans(downloads), "month")
+        # One row per month is collected.
         for month, last in sorted(spans.groupBy("month").agg(F.max("last")).collect()):
             step = f"{last.fetched_at:{_STEP_TIME}}_{last.response_id}"
             new = spans.where(F.col("month") == month).drop("month")

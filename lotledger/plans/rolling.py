@@ -48,6 +48,7 @@ class SnapshotLoad:
 
     def __init__(self, table: UpsertTable, rolling: DataFrame):
         self._table = table
+        # One row per snapshot is collected.
         self._sizes = dict(rolling.groupBy("snapshot_date").count().collect())
         self._loaded = self._loaded_snapshots()
         loaded_sizes = {snapshot: int(step.split("_")[1]) for snapshot, step in self._loaded.items()}

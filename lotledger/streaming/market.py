@@ -78,6 +78,7 @@ def start_monthly_figures(run: Run, rolling: DataFrame, interval: str | None = N
 
     def update(step: str, changed: DataFrame) -> None:
         append_once(prices, step, changed)
+        # The calendar bounds this list, and as constants the months can filter the scan of the stored prices.
         months = prices.read_step(step).select(F.col("sale_month").cast("string")).distinct().collect()
         price = F.when(F.col("sale_price") >= PRICE_FLOOR, F.col("sale_price"))
         totals = F.count(price).alias("sale_count"), F.sum(price).alias("total_price"), F.avg(price).alias("mean_price")
