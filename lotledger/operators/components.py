@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from lotledger.operators.joins import lookup
 from lotledger.workspace import materialize
 
+# The passes in which nodes join their least neighbor. They finish stars and cliques, which most components are.
+_ORDERED_PASSES = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node that the undirected ``edges`` ``(a, b)`` link to another node.
 
-    A component is named after one of its nodes. The method is randomized contraction (Bögeholz, Brand and Todor,
-    2020): each node joins whichever of itself and its neighbors has the least hash, and the groups become the nodes
-    of the next pass. The graph shrinks by a constant factor per pass, so even a long chain takes logarithmically
-    many. Every pass is stored, which keeps plans short and lets the job survive lost executors.
+    A component is named after its least node. In each pass a node joins the least of itself and its neighbors, and
+    the groups become the nodes of the next pass. Later passes compare hashes of the nodes (Bögeholz, Brand and Todor,
+    2020), which shrinks any graph by a constant factor, so even a long chain takes logarithmically many. Every pass
+    is stored, which keeps plans short and lets the job survive lost executors.
     """
     edges = _simplified(edges)
     passes = []
@@ -27,6 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = passes.pop()
     for groups in reversed(passes):
         components = materialize(_renamed(groups, components, "component"))
+    if len(passes) >= _ORDERED_PASSES:
+        least = components.groupBy("component").agg(F.min("node")).toDF("node", "component")
+        components = materialize(_renamed(components, materialize(least), "component"))
     return components.select("node", "component")
 
 
@@ -37,9 +43,12 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    node = F.explode(F.array("a", "b")).alias("node")
+    if seed < _ORDERED_PASSES:
+        return edges.select(node, "a").groupBy("node").agg(F.min("a").alias("component"))
     hash_a, hash_b = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
     ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
+        node,
         F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")).alias("winner"),
         F.least(hash_a, hash_b).alias("hash"),
     )

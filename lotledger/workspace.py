@@ -50,20 +50,20 @@ def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[s
             raise FileExistsError(f"{path} holds files that no job wrote; choose another root")
 
 
-def store(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def store(table: DataFrame, path: str, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a DataFrame that reads it."""
     require_replaceable(table.sparkSession, path, partition_by)
-    table.write.options(**_WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    table.write.options(**_WRITE_OPTIONS).parquet(path, "overwrite", list(partition_by) or None, compression)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
     return stored.select(*table.columns) if partition_by else stored
 
 
-def materialize(table: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(table: DataFrame, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Compute ``table`` once into the shared folder. That cuts its lineage and survives lost executors."""
     folder = new_folder(table.sparkSession, "scratch")
     if (made := _scratch_folders.get()) is not None:
         made.append(folder)
-    return store(table, folder, *partition_by)
+    return store(table, folder, *partition_by, compression=compression)
 
 
 @contextmanager
