@@ -9,14 +9,17 @@ from collections.abc import Iterator, Mapping
 
 Pattern = tuple[int, ...]
 
+# Short pieces are scarce, and it may not pay to spend several on a gap that one piece nearly fills. These shares of
+# the capacity are tried for "nearly", and the plan with the fewest sequences is kept.
+_NEAR_FITS = (0, 1 / 128, 1 / 32, 1 / 8)
+
 
 def plan_patterns(counts: Mapping[int, int], capacity: int) -> Counter[Pattern]:
     """How many sequences to fill with each combination of lengths, so that all ``counts`` are used up."""
     if any(not 0 < length <= capacity for length in counts):
         raise ValueError(f"lengths must be from 1 to {capacity}")
-    stock = Counter(counts)
-    exact = _fill_exactly(stock, capacity)
-    return exact + best_fit(+stock, capacity)
+    attempts = (_fill_exactly(counts, capacity, int(share * capacity)) for share in _NEAR_FITS)
+    return min((exact + best_fit(residuals, capacity) for exact, residuals in attempts), key=Counter.total)
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> Counter[Pattern]:
@@ -38,17 +41,25 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> Counter[Pattern]:
     return patterns
 
 
-def _fill_exactly(stock: Counter[int], capacity: int) -> Counter[Pattern]:
-    """From the longest length down, take out of ``stock`` the pieces that up to three others complete exactly."""
-    index, patterns = _SumIndex(stock), Counter()
+def _fill_exactly(counts: Mapping[int, int], capacity: int, nearly: int) -> tuple[Counter[Pattern], Counter[int]]:
+    """From the longest length down, complete pieces exactly with up to three others. Also returns the residuals.
+
+    Two pieces that leave no more than ``nearly`` free are set aside among the residuals, for best fit to pair up.
+    """
+    stock, patterns, set_aside = Counter(counts), Counter(), Counter()
+    index = _SumIndex(stock)
     for length in sorted(stock, reverse=True):
-        complements = index.complements(capacity - length)
+        complements = index.complements(capacity - length, nearly)
         while stock[length] and (complement := next(complements, None)) is not None:
-            needs = Counter((length, *complement))
+            needs = Counter(pattern := (length, *complement))
             if sequences := min(stock[part] // times for part, times in needs.items()):
-                stock.subtract({part: times * sequences for part, times in needs.items()})
-                patterns[(length, *complement)] += sequences
-    return patterns
+                used = {part: times * sequences for part, times in needs.items()}
+                stock.subtract(used)
+                if sum(pattern) == capacity:
+                    patterns[pattern] += sequences
+                else:
+                    set_aside.update(used)
+    return patterns, stock + set_aside
 
 
 class _SumIndex:
@@ -63,12 +74,11 @@ class _SumIndex:
         self._lengths = sorted(stock)
         self._pairs_by_sum: dict[int, list[Pattern]] = {}
 
-    def complements(self, gap: int) -> Iterator[Pattern]:
+    def complements(self, gap: int, nearly: int) -> Iterator[Pattern]:
         """Fewest and most even parts first, which saves the short pieces for the gaps that nothing else fills."""
         if gap == 0:
             yield ()
-        if self._stock[gap]:
-            yield (gap,)
+        yield from ((single,) for single in range(gap, gap - nearly - 1, -1) if self._stock[single])
         yield from self._pairs(gap)
         for shortest in self._in_stock(gap // 3):
             yield from ((*pair, shortest) for pair in self._pairs(gap - shortest) if pair[1] >= shortest)
