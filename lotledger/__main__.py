@@ -29,11 +29,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in catalog.items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
-    if not options.data:
-        parser.error("--data is needed to run a job")
     job, parameters = catalog[options.job], dict(options.set) | ({"root": options.root} if options.root else {})
     if unknown := parameters.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{options.job} takes no {', '.join(sorted(unknown))}")
+    if not options.data and not parameters.keys() & {"pages", "folder", "harvest", "published"}:
+        parser.error("--data is needed unless pages, folder, harvest or published names the input")
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lotledger").setLevel(logging.INFO)

@@ -105,41 +105,41 @@ def class_changes(sales: DataFrame) -> DataFrame:
     )
 
 
-def repeat_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_sale_pairs(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Tell how long owners held their homes and what they gained.
 
     One row per resale, with the sale before it, the days between them and the ratio of their prices.
     """
-    return resale_pairs(published_sales(spark, data_dir, *LOT))
+    return resale_pairs(published_sales(spark, data_dir, *LOT, stored=published))
 
 
-def multi_lot_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_lot_deals(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Expose package deals, which repeat one price on every lot and so overstate the market's volume.
 
     One row per deal, with its price per lot and the amount counted too often.
     """
-    return bulk_deals(published_sales(spark, data_dir, *LOT))
+    return bulk_deals(published_sales(spark, data_dir, *LOT, stored=published))
 
 
-def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparable_sales(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Appraise each sale against what similar buildings on its block fetched in the 365 days before.
 
     One row per sale. The mean and the ratio are null where there is nothing to compare with.
     """
-    return comparables(published_sales(spark, data_dir, "borough", "block"))
+    return comparables(published_sales(spark, data_dir, "borough", "block", stored=published))
 
 
-def flag_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_price_outliers(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Pick out prices too extreme to be taken at face value.
 
     One row per sale more than five median absolute deviations above or below its peers' median.
     """
-    return price_outliers(published_sales(spark, data_dir, *NEIGHBORHOOD))
+    return price_outliers(published_sales(spark, data_dir, *NEIGHBORHOOD, stored=published))
 
 
-def building_class_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def building_class_changes(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Tell how often buildings were put to another use after they were sold.
 
     One row per borough and pair of class letters, with its share of the sales that started in that class.
     """
-    return class_changes(published_sales(spark, data_dir, *LOT))
+    return class_changes(published_sales(spark, data_dir, *LOT, stored=published))

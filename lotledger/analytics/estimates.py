@@ -60,36 +60,40 @@ def stratified_sample(sales: DataFrame, size: int, seed: int) -> DataFrame:
     return top_per_group(sales, ["borough", "sale_year"], lottery, size).drop("place")
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Sketch the spread of prices, from the 10th to the 99th percentile, in a single scan.
 
     One row per borough and year, and one per borough for the period ``all``.
     """
-    return price_percentiles(published_sales(spark, data_dir, "borough"))
+    return price_percentiles(published_sales(spark, data_dir, "borough", stored=published))
 
 
-def approx_distinct_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_lots(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Sketch how many separate lots changed hands.
 
     One row per borough and year, for that year alone and for all years up to it.
     """
-    return distinct_lots(published_sales(spark, data_dir, *LOT))
+    return distinct_lots(published_sales(spark, data_dir, *LOT, stored=published))
 
 
-def frequent_addresses(spark: SparkSession, data_dir: str, least_share: float = 0.0004) -> DataFrame:
+def frequent_addresses(
+    spark: SparkSession, data_dir: str, least_share: float = 0.0004, published: str | None = None
+) -> DataFrame:
     """Name the addresses that turn up so often that they can dominate a figure.
 
     One row per borough and address with at least ``least_share`` of all published sales.
     """
-    return frequent_buildings(published_sales(spark, data_dir, "borough", "address"), least_share)
+    return frequent_buildings(published_sales(spark, data_dir, "borough", "address", stored=published), least_share)
 
 
-def sample_for_charts(spark: SparkSession, data_dir: str, size: int = 50, seed: int = 1) -> DataFrame:
+def sample_for_charts(
+    spark: SparkSession, data_dir: str, size: int = 50, seed: int = 1, published: str | None = None
+) -> DataFrame:
     """Thin the sales out for plotting, to at most ``size`` per borough and year.
 
     Every sale of a group is equally likely to be drawn, and the same ``seed`` draws the same sales.
     """
-    sample = stratified_sample(published_sales(spark, data_dir, "borough"), size, seed)
+    sample = stratified_sample(published_sales(spark, data_dir, "borough", stored=published), size, seed)
     return sample.select("row_id", "borough", "sale_year", "sale_price", "gross_square_feet")
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from lotledger.analytics.published import published_sales
 from lotledger.functions.text import strip_trailing_whitespace, upper_ascii
-from lotledger.operators.cleaning import filter_years
 from lotledger.operators.components import connected_components
 from lotledger.operators.joins import lookup
 from lotledger.operators.neighbors import nearest_targets
 from lotledger.operators.quantiles import median_prices
 from lotledger.operators.ranking import top_per_group
+from lotledger.operators.sizing import fits_broadcast
 from lotledger.reports import Run, tallied
 from lotledger.rules import PUBLISHED_YEARS
 from lotledger.schema import LOT
@@ -25,7 +25,9 @@ ZOOM_LEVELS = (1_000, 4_000, 16_000)
 def with_lot_details(sales: DataFrame, register: DataFrame) -> DataFrame:
     """Each sale's id and price beside its lot's entry in the ``register``, or beside nulls if it has none."""
     details = ["lot_id", "zoning", "lot_area", "floors", "x_feet", "y_feet"]
-    matched = lookup(sales.select("row_id", *LOT, "sale_price"), _one_per_lot(register), LOT, "left", ["row_id"])
+    facts, lots = sales.select("row_id", *LOT, "sale_price"), _one_per_lot(register)
+    # A lookup that can't broadcast reads its facts twice, and they are costly to clean.
+    matched = lookup(facts if fits_broadcast(lots) else materialize(facts), lots, LOT, "left", ["row_id"])
     rate = F.when(F.col("lot_area") > 0, F.col("sale_price") / F.col("lot_area")).alias("price_per_lot_foot")
     return matched.select("row_id", "sale_price", *details, rate)
 
@@ -107,51 +109,57 @@ def sites(sales: DataFrame) -> DataFrame:
     return lookup(members, materialize(totals), ["component"]).select(*LOT, *site, "site_size")
 
 
-def enrich_with_tax_lots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def enrich_with_tax_lots(
+    spark: SparkSession, data_dir: str, root: str | None = None, published: str | None = None
+) -> DataFrame:
     """Attach each published sale to its entry in the lot register, and store the result.
 
     One row per sale, with the lot's details and the price per square foot of land. The sales without an entry are
     counted in the report.
     """
     run = Run(spark, "enrich_with_tax_lots", root)
-    enriched = with_lot_details(published_sales(spark, data_dir), read_table(spark, data_dir, "tax_lots"))
+    sales = published_sales(spark, data_dir, stored=published)
+    enriched = with_lot_details(sales, read_table(spark, data_dir, "tax_lots"))
     counted, tally = tallied(enriched, {"sales_without_lot": F.count_if(F.isnull("lot_id"))})
     stored = store(counted, run.path("prod/enriched_sales"))
     run.report(**tally.get)
     return stored
 
 
-def lot_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def lot_turnover(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Tell how liquid each kind of land is.
 
     One row per borough and zoning of the register, with its lots, its sales and the share of lots that ever sold.
     """
-    return turnover(published_sales(spark, data_dir), read_table(spark, data_dir, "tax_lots"))
+    return turnover(published_sales(spark, data_dir, stored=published), read_table(spark, data_dir, "tax_lots"))
 
 
-def price_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_map_grid(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Bin sales into map squares of 1,000, 4,000 and 16,000 feet.
 
     One row per size, square and year, with its number of sales and their median price.
     """
-    return grid_prices(published_sales(spark, data_dir, *LOT), read_table(spark, data_dir, "tax_lots"))
+    sales = published_sales(spark, data_dir, *LOT, stored=published)
+    return grid_prices(sales, read_table(spark, data_dir, "tax_lots"))
 
 
-def nearest_sold_lots(spark: SparkSession, data_dir: str, count: int = 3, radius: int = 500) -> DataFrame:
+def nearest_sold_lots(
+    spark: SparkSession, data_dir: str, count: int = 3, radius: int = 500, published: str | None = None
+) -> DataFrame:
     """Give every mapped lot a few recent prices from next door.
 
     Up to ``count`` rows per lot: the closest other lots within ``radius`` feet that sold in the last published year.
     """
-    sales = filter_years(published_sales(spark, data_dir), PUBLISHED_YEARS[-1:])
+    sales = published_sales(spark, data_dir, years=PUBLISHED_YEARS[-1:], stored=published)
     return nearest_sales(sales, read_table(spark, data_dir, "tax_lots"), count, radius)
 
 
-def link_lots_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_lots_by_address(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Work out which lots form one site, such as the flats of a condominium.
 
     One row per sold lot, with the site's least lot as its name and the site's number of lots.
     """
-    return sites(published_sales(spark, data_dir, *LOT))
+    return sites(published_sales(spark, data_dir, *LOT, stored=published))
 
 
 def _on_map(register: DataFrame) -> DataFrame:

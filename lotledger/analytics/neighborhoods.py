@@ -5,11 +5,11 @@ The windows here run over yearly figures, so none is longer than the number of p
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.analytics.published import home_type, published_sales
-from lotledger.operators.cleaning import filter_years, keep_rows
+from lotledger.operators.cleaning import keep_rows
 from lotledger.operators.quantiles import exact_quantiles, median_prices
 from lotledger.operators.ranking import number_rows
 from lotledger.rules import PUBLISHED_YEARS
@@ -95,7 +95,6 @@ def affordability(sales: DataFrame, demographics: DataFrame, years: range = PUBL
 
     Each row of ``demographics`` is repeated for the ``years`` in which it is the latest, which makes this an equi-join.
     """
-    homes = keep_rows(sales, (F.col("zip_code") > 0) & (home_type() != "other"))
     superseded = F.lead("survey_year").over(Window.partitionBy("zip_code").orderBy("survey_year"))
     year = F.col("sale_year")
     in_force = (
@@ -104,7 +103,7 @@ def affordability(sales: DataFrame, demographics: DataFrame, years: range = PUBL
         .where((year >= F.col("survey_year")) & (F.isnull("superseded") | (year < F.col("superseded"))))
     )
     price, income, rent = F.col("median_price"), F.col("median_income"), F.col("median_rent")
-    medians = median_prices(homes, ["zip_code", "sale_year"])
+    medians = _home_prices_by_zip(sales)
     return medians.join(in_force, ["zip_code", "sale_year"], "left").select(
         *medians.columns,
         "survey_year",
@@ -114,29 +113,48 @@ def affordability(sales: DataFrame, demographics: DataFrame, years: range = PUBL
     )
 
 
-def neighborhood_price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_correlations(sales: DataFrame, demographics: DataFrame, span: int = 5) -> DataFrame:
+    """Per year and measure, its correlation with home prices across ZIP codes, and that of their growth over ``span``.
+
+    A code is observed if it has a median price and a figure above 0 for that very year. Every code weighs the same.
+    """
+    key = ["zip_code", "sale_year"]
+    figures = demographics.distinct().withColumnRenamed("survey_year", "sale_year")
+    measures = figures.unpivot(key, ["population", "median_income", "median_rent"], "measure", "amount")
+    earlier = Window.partitionBy("zip_code", "measure").orderBy("sale_year").rangeBetween(-span, -span)
+    ratios = {f"{name}_ratio": F.col(name) / F.max(name).over(earlier) for name in ("median_price", "amount")}
+    observed = _home_prices_by_zip(sales).join(measures.where(F.col("amount") > 0), key).withColumns(ratios)
+    return observed.groupBy("sale_year", "measure").agg(
+        F.count("*").alias("zip_count"),
+        _correlation("median_price", "amount").alias("level_correlation"),
+        F.count("amount_ratio").alias("growth_count"),
+        _correlation(*ratios).alias("growth_correlation"),
+    )
+
+
+def neighborhood_price_growth(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Tell which neighborhoods are gaining in value.
 
     One row per neighborhood and year, with its median price and the ratios to one and five years before, where those
     years had sales.
     """
-    return price_growth(published_sales(spark, data_dir, *NEIGHBORHOOD))
+    return price_growth(published_sales(spark, data_dir, *NEIGHBORHOOD, stored=published))
 
 
-def price_per_square_foot(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_per_square_foot(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Tell what floor space costs, so that large and small homes compare.
 
     One row per neighborhood and year, with the three quartiles of the sales whose area is known.
     """
-    return rate_quartiles(published_sales(spark, data_dir, *NEIGHBORHOOD))
+    return rate_quartiles(published_sales(spark, data_dir, *NEIGHBORHOOD, stored=published))
 
 
-def home_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_type_mix(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Tell whether a neighborhood is one of houses or of flats, and what each kind costs there.
 
     One row per neighborhood, over all published years.
     """
-    return type_mix(published_sales(spark, data_dir, *NEIGHBORHOOD))
+    return type_mix(published_sales(spark, data_dir, *NEIGHBORHOOD, stored=published))
 
 
 def shortlist_neighborhoods(
@@ -145,26 +163,49 @@ def shortlist_neighborhoods(
     budget: float = 900_000,
     least_area: int = 1_500,
     years: Sequence[int] = (2020, 2021, 2022),
+    published: str | None = None,
 ) -> DataFrame:
     """Suggest where to look for a house of a given size on a given budget.
 
     One row per neighborhood in which such a house sold in ``years``. ``place`` 1 had the most, and the cheaper wins a
     tie.
     """
-    return shortlist(filter_years(published_sales(spark, data_dir, *NEIGHBORHOOD), years), budget, least_area)
+    sales = published_sales(spark, data_dir, *NEIGHBORHOOD, years=years, stored=published)
+    return shortlist(sales, budget, least_area)
 
 
-def price_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_drawdowns(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Tell how badly a purchase at the top of each neighborhood's market would have turned out.
 
     One row per neighborhood whose median ever fell, with the years of its peak, its trough and its recovery, if any.
     """
-    return drawdowns(published_sales(spark, data_dir, *NEIGHBORHOOD))
+    return drawdowns(published_sales(spark, data_dir, *NEIGHBORHOOD, stored=published))
 
 
-def affordability_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+def affordability_by_zip(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Express home prices in years of local income and in years of local rent.
 
     One row per ZIP code and year. It uses the newest figures of ``zip_demographics`` that aren't from a later year.
     """
-    return affordability(published_sales(spark, data_dir), read_table(spark, data_dir, "zip_demographics"))
+    sales = published_sales(spark, data_dir, stored=published)
+    return affordability(sales, read_table(spark, data_dir, "zip_demographics"))
+
+
+def correlate_prices_with_demographics(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+    """Tell how closely home prices, and their five-year growth, follow population, income and rent across ZIP codes.
+
+    One row per year and measure. A correlation is null with fewer than three codes, or if one side doesn't vary.
+    """
+    sales = published_sales(spark, data_dir, stored=published)
+    return price_correlations(sales, read_table(spark, data_dir, "zip_demographics"))
+
+
+def _home_prices_by_zip(sales: DataFrame) -> DataFrame:
+    homes = keep_rows(sales, (F.col("zip_code") > 0) & (home_type() != "other"))
+    return median_prices(homes, ["zip_code", "sale_year"])
+
+
+def _correlation(first: str, second: str) -> Column:
+    """Pearson's. Spark's own ``corr`` raises where a side doesn't vary."""
+    is_defined = (F.count(first) >= 3) & (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
+    return F.when(is_defined, F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second)))

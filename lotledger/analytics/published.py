@@ -1,28 +1,56 @@
-"""The published sales, on which all market figures and models rest."""
+"""The published sales, on which all market figures and models rest.
+
+Every figure and model takes the parameter ``published``. It names a table that ``store_published_sales`` wrote, which
+is then read in place of cleaning the raw sales again.
+"""
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import category_code
-from lotledger.operators.cleaning import drop_incomplete_rows, filter_years
+from lotledger.operators.cleaning import filter_years, keep_rows
 from lotledger.plans.cleaning import market_sales
-from lotledger.rules import FLAT_CODES, HOUSE_CODES
-from lotledger.workspace import glob
+from lotledger.reports import Run
+from lotledger.rules import FLAT_CODES, HOUSE_CODES, PUBLISHED_YEARS
+from lotledger.schema import MARKET_COLUMNS, MARKET_SCHEMA
+from lotledger.workspace import store
+
+
+def published_sales(
+    spark: SparkSession,
+    data_dir: str | None,
+    *required: str,
+    years: Iterable[int] = PUBLISHED_YEARS,
+    where: Column | str | None = None,
+    stored: str | None = None,
+) -> DataFrame:
+    """Give the market sales of the published ``years`` that pass ``where`` and have no null ``required`` column.
+
+    They are cleaned on the fly, and Spark reads and cleans only the columns that a query goes on to use. If a
+    ``stored`` table is named, that is read instead, with the filters pushed down to its scan.
+    """
+    years = [year for year in years if year in PUBLISHED_YEARS]
+    conditions = [F.isnotnull(name) for name in required]
+    if where is not None:
+        conditions.append(F.expr(where) if isinstance(where, str) else where)
+    if stored:
+        sales = spark.read.schema(f"row_id bigint, {MARKET_SCHEMA}, sale_year int").parquet(stored)
+        return sales.where(reduce(and_, conditions, F.col("sale_year").isin(years)))
+    sales = filter_years(market_sales(spark, data_dir), years).withColumn("sale_year", F.year("sale_date"))
+    return keep_rows(sales, reduce(and_, conditions)) if conditions else sales
 
 
-def published_sales(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
-    """Give the market sales of the published years in which no ``required`` column is null.
+def store_published_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Clean the sales once into ``prod/published_sales``, a typed table partitioned by year, for many figures to read.
 
-    They are cleaned on the fly, and Spark reads and cleans only the columns that a query goes on to use. Where many
-    figures are wanted, store this job's result in the data folder as ``published_sales.parquet``. It is then read
-    instead, and must be renewed when the raw sales change.
+    It is used only where it is named, and must be stored again when the raw sales change.
     """
-    stored = f"{data_dir}/published_sales.parquet"
-    if glob(spark, f"{stored}/_SUCCESS"):
-        sales = spark.read.parquet(stored)
-    else:
-        sales = filter_years(market_sales(spark, data_dir)).withColumn("sale_year", F.year("sale_date"))
-    return drop_incomplete_rows(sales, required) if required else sales
+    sales = published_sales(spark, data_dir).select("row_id", *MARKET_COLUMNS, "sale_year")
+    return store(sales, Run(spark, "store_published_sales", root).path("prod/published_sales"), "sale_year")
 
 
 def home_type() -> Column:

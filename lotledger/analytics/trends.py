@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.analytics.published import published_sales
-from lotledger.operators.cleaning import keep_rows
 from lotledger.operators.joins import lookup
 from lotledger.operators.quantiles import exact_quantiles, median_prices
 from lotledger.operators.ranking import top_per_group
@@ -90,59 +89,62 @@ def seasonality(sales: DataFrame) -> DataFrame:
 
 
 def sales_trend(
-    spark: SparkSession, data_dir: str, by: Sequence[str] = ("sale_year", "borough"), where: Column | str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("sale_year", "borough"),
+    where: Column | str | None = None,
+    published: str | None = None,
 ) -> DataFrame:
     """Summarize the market: how many sales, for how much in all, and at what median price.
 
     One row per group of the columns ``by``, null included, among the published sales that pass the filter ``where``.
     """
-    sales = published_sales(spark, data_dir)
-    if where is not None:
-        sales = keep_rows(sales, F.expr(where) if isinstance(where, str) else where)
-    return median_prices(sales, by, sum_as="total_price")
+    return median_prices(published_sales(spark, data_dir, where=where, stored=published), by, sum_as="total_price")
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def dashboard_cube(
+    spark: SparkSession, data_dir: str, root: str | None = None, published: str | None = None
+) -> DataFrame:
     """Answer every setting of the year, borough and category filters in advance.
 
     Stores ``prod/dashboard_cube``. A filter that is off is null, and ``level`` tells that apart from a null in the
     data.
     """
-    sales = published_sales(spark, data_dir).withColumnRenamed("building_class_category", "category")
+    sales = published_sales(spark, data_dir, stored=published).withColumnRenamed("building_class_category", "category")
     cube = summarize_cube(sales, ["sale_year", "borough", "category"])
     return store(cube, Run(spark, "dashboard_cube", root).path("prod/dashboard_cube"))
 
 
-def trailing_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_year_trend(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Smooth each borough's price curve over a moving twelve-month window.
 
     One row per borough and published month, even a month without sales. The median is that of the window's sales
     themselves.
     """
-    return trailing_medians(published_sales(spark, data_dir, "borough"))
+    return trailing_medians(published_sales(spark, data_dir, "borough", stored=published))
 
 
-def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_bands(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Tell how much of each market a given budget reaches.
 
     One row per year, borough and price band, with its share of sales and the share up to and including it.
     """
-    return band_shares(published_sales(spark, data_dir, "borough"))
+    return band_shares(published_sales(spark, data_dir, "borough", stored=published))
 
 
-def top_sales(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_sales(spark: SparkSession, data_dir: str, count: int = 10, published: str | None = None) -> DataFrame:
     """Rank the ``count`` highest prices paid per borough and year.
 
     Ties go to the sale loaded first.
     """
-    sales = published_sales(spark, data_dir, "borough")
+    sales = published_sales(spark, data_dir, "borough", stored=published)
     dearest = top_per_group(sales, ["sale_year", "borough"], [F.desc("sale_price"), "row_id"], count)
     return dearest.select("sale_year", "borough", "place", "row_id", "neighborhood", "address", "sale_price")
 
 
-def seasonal_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_pattern(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Tell when in the year there is most to buy, and when it costs least.
 
     One row per borough and calendar month. A ``price_index`` of 1 is the median price of the sale's own year.
     """
-    return seasonality(published_sales(spark, data_dir, "borough"))
+    return seasonality(published_sales(spark, data_dir, "borough", stored=published))

@@ -69,7 +69,11 @@ def suggest_codes(sales: DataFrame, model_dir: str) -> DataFrame:
 
 
 def classify_categories(
-    spark: SparkSession, data_dir: str, root: str | None = None, last_training_year: int = 2020
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    last_training_year: int = 2020,
+    published: str | None = None,
 ) -> DataFrame:
     """Train a category classifier, save it, and label the sales that have no category.
 
@@ -78,7 +82,7 @@ def classify_categories(
     run = Run(spark, "classify_categories", root)
     is_example = (F.col("sale_year") <= last_training_year) & known_code().isNotNull()
     labels = ["row_id", known_code().alias("known_code"), is_example.alias("is_example")]
-    sales = materialize(banded(published_sales(spark, data_dir), *labels))
+    sales = materialize(banded(published_sales(spark, data_dir, stored=published), *labels))
     wanted = sales.where(~F.col("is_example"))
     if sales.isEmpty():
         return wanted.select("row_id", "known_code", F.col("known_code").alias("predicted_code"))

@@ -62,7 +62,11 @@ def forecast_year(sales: DataFrame, year: int) -> DataFrame:
 
 
 def forecast_monthly_sales(
-    spark: SparkSession, data_dir: str, root: str | None = None, year: int = PUBLISHED_YEARS[-1]
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    year: int = PUBLISHED_YEARS[-1],
+    published: str | None = None,
 ) -> DataFrame:
     """Predict how busy each month of ``year`` will be, using only the years before it.
 
@@ -72,7 +76,8 @@ def forecast_monthly_sales(
     run = Run(spark, "forecast_monthly_sales", root)
     guesses = {"absolute_error": "forecast_sales", "baseline_absolute_error": "last_year_sales"}
     errors = {name: F.sum(F.abs(F.col(guess) - F.col("actual_sales"))) for name, guess in guesses.items()}
-    scored, tally = tallied(forecast_year(published_sales(spark, data_dir, "borough"), year), errors)
+    sales = published_sales(spark, data_dir, "borough", stored=published)
+    scored, tally = tallied(forecast_year(sales, year), errors)
     forecasts = store(scored.drop("last_year_sales"), run.path("prod/monthly_forecast"))
     run.report(**tally.get)
     return forecasts

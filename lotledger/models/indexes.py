@@ -94,25 +94,25 @@ def hedonic_fit(sales: DataFrame, least_sales: int = 30) -> DataFrame:
     return moments.mapInPandas(partial(equations.solve_regressions, list(terms)), schema)
 
 
-def mix_adjusted_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def mix_adjusted_price_levels(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Tell how much place, kind of building and year each multiply a price, other things being equal.
 
     One row per neighborhood, category and year. A sale's typical price is the product of its three multipliers.
     """
-    return median_polish(published_sales(spark, data_dir, *NEIGHBORHOOD))
+    return median_polish(published_sales(spark, data_dir, *NEIGHBORHOOD, stored=published))
 
 
-def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_sales_index(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Measure price change on like for like, by following the same homes from sale to sale.
 
     One row per borough and year, with the earliest year at 100.
     """
-    return resale_index(resale_pairs(published_sales(spark, data_dir, *LOT)))
+    return resale_index(resale_pairs(published_sales(spark, data_dir, *LOT, stored=published)))
 
 
-def fit_price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_price_drivers(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
     """Quantify what size, land, age and the passing years add to the price of a house.
 
     One row per borough and term of a regression on the log price.
     """
-    return hedonic_fit(published_sales(spark, data_dir, "borough"))
+    return hedonic_fit(published_sales(spark, data_dir, "borough", stored=published))

@@ -58,12 +58,15 @@ def k_means(table: DataFrame, features: Sequence[str], segments: int, seed: int
     raise RuntimeError(f"k-means did not settle in {_MAX_STEPS} steps")
 
 
-def cluster_neighborhoods(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
+def cluster_neighborhoods(
+    spark: SparkSession, data_dir: str, segments: int = 4, published: str | None = None
+) -> DataFrame:
     """Sort neighborhoods into a few kinds, to suggest alternatives to one that a buyer likes.
 
     One row per neighborhood with at least ten sales, with the three figures that decided its ``segment``.
     """
-    return k_means(neighborhood_profiles(published_sales(spark, data_dir, *NEIGHBORHOOD)), FEATURES, segments)
+    sales = published_sales(spark, data_dir, *NEIGHBORHOOD, stored=published)
+    return k_means(neighborhood_profiles(sales), FEATURES, segments)
 
 
 def _standardized(table: DataFrame, features: Sequence[str]) -> list[Column]:

@@ -87,7 +87,11 @@ def median_errors(valued: DataFrame, flat_price: float | None) -> dict[str, floa
 
 
 def predict_sale_prices(
-    spark: SparkSession, data_dir: str, root: str | None = None, last_training_year: int = 2020
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    last_training_year: int = 2020,
+    published: str | None = None,
 ) -> DataFrame:
     """Train a valuation model, save it, and price the sales after ``last_training_year`` with it.
 
@@ -96,7 +100,8 @@ def predict_sale_prices(
     """
     run = Run(spark, "predict_sale_prices", root)
     inputs = ["row_id", *LOT, "neighborhood", "building_class_category", "gross_square_feet", "sale_year", "sale_price"]
-    sales, year = materialize(published_sales(spark, data_dir).select(*inputs)), F.col("sale_year")
+    sales = materialize(published_sales(spark, data_dir, stored=published).select(*inputs))
+    year = F.col("sale_year")
 
     model_dir = run.path("models/valuation")
     fit_valuation(sales.where(year <= last_training_year), model_dir)

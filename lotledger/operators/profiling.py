@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import is_missing, missing_to_null, recode_values
@@ -65,3 +65,12 @@ def infer_types(records: DataFrame) -> DataFrame:
         .groupBy("file_name", "field")
         .agg(F.count(text).alias("value_count"), F.lit(_INFERRED_TYPES)[F.max(width)].alias("inferred_type"))
     )
+
+
+def bag_digest(*values: Column, weight: Column | int = 1) -> Column:
+    """An aggregate that tells two bags of rows apart whatever their order: the sum of their 64-bit hashes, as text.
+
+    Spark's hash skips nulls, so every value is followed by its position. A row of ``weight`` -1 cancels one of 1.
+    """
+    parts = [part for position, value in enumerate(values) for part in (value, F.lit(position))]
+    return F.zeroifnull(F.sum(F.xxhash64(*parts).cast("decimal(20,0)") * weight)).cast("string")

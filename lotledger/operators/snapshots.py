@@ -54,10 +54,10 @@ def last_loaded(sales: DataFrame, *within: str) -> DataFrame:
     return sales.groupBy(*SALE_KEY, *within).agg(*last)
 
 
-def current_prices(sales: DataFrame) -> DataFrame:
-    """One row per sale key, with its ``sale_price`` in the latest snapshot that lists it. Works on streams too."""
-    latest = F.max(F.struct("snapshot_date", "row_id", "sale_price"))
-    return sales.groupBy(*SALE_KEY).agg(latest["sale_price"].alias("sale_price"))
+def latest_listings(sales: DataFrame) -> DataFrame:
+    """One row per sale key: the ``snapshot_date``, ``row_id`` and ``sale_price`` of its latest listing."""
+    latest = F.max(F.struct("snapshot_date", "row_id", "sale_price")).alias("latest")
+    return sales.groupBy(*SALE_KEY).agg(latest).select(*SALE_KEY, "latest.*")
 
 
 def snapshot_dates(rolling: DataFrame) -> list[date]:
@@ -106,36 +106,32 @@ def snapshot_changes(listings: DataFrame, snapshots: Sequence[date]) -> DataFram
 
 
 def merge_snapshot(merged: DataFrame, listed: DataFrame, snapshot: date) -> DataFrame:
-    """The rows of the ``merged`` sales that change when the next ``snapshot`` lists the sales in ``listed``.
+    """The ``merged`` sales as they are once the next ``snapshot`` has listed the sales in ``listed``.
 
     A sale that is absent while still in the window is withdrawn. One that has aged out of an earlier window is outside
     all later ones as well, so it stays valid.
     """
     incoming = listed.select(*SALE_KEY, F.struct("row_id", "sale_price").alias("new"))
     is_listed, now = F.isnotnull("new"), F.lit(snapshot)
-    return (
-        merged.join(incoming, list(SALE_KEY), "full")
-        .where(is_listed | (is_in_window(now) & ~F.col("withdrawn")))
-        .select(
-            *SALE_KEY,
-            F.coalesce("new.row_id", "row_id").alias("row_id"),
-            F.when(is_listed, F.col("new.sale_price")).otherwise(F.col("sale_price")).alias("sale_price"),
-            F.coalesce("first_listed", now).alias("first_listed"),
-            F.when(is_listed, now).otherwise(F.col("last_listed")).alias("last_listed"),
-            (~is_listed).alias("withdrawn"),
-        )
+    return merged.join(incoming, list(SALE_KEY), "full").select(
+        *SALE_KEY,
+        F.coalesce("new.row_id", "row_id").alias("row_id"),
+        F.when(is_listed, F.col("new.sale_price")).otherwise(F.col("sale_price")).alias("sale_price"),
+        F.coalesce("first_listed", now).alias("first_listed"),
+        F.when(is_listed, now).otherwise(F.col("last_listed")).alias("last_listed"),
+        (~is_listed & (F.col("withdrawn") | is_in_window(now))).alias("withdrawn"),
     )
 
 
 def version_prices(history: DataFrame, listed: DataFrame, snapshot: date) -> DataFrame:
-    """The periods of a price ``history`` that the next ``snapshot`` closes or opens."""
+    """A price ``history`` as it is once the next ``snapshot`` has closed and opened its periods."""
     period = ["valid_from", "valid_to", "sale_price", "version"]
     latest = history.groupBy(*SALE_KEY).agg(*[F.max_by(name, "version").alias(name) for name in period])
     incoming = listed.select(*SALE_KEY, F.struct("sale_price").alias("new"))
 
     is_listed, is_open = F.isnotnull("new"), F.isnotnull("version") & F.isnull("valid_to")
     continues = is_listed & is_open & F.col("sale_price").eqNullSafe(F.col("new.sale_price"))
-    closed = F.struct("valid_from", F.lit(snapshot).alias("valid_to"), "sale_price", "version")
+    running = F.struct("valid_from", F.when(~continues, F.lit(snapshot)).alias("valid_to"), "sale_price", "version")
     opened = F.struct(
         F.lit(snapshot).alias("valid_from"),
         F.lit(None).cast("date").alias("valid_to"),
@@ -144,16 +140,16 @@ def version_prices(history: DataFrame, listed: DataFrame, snapshot: date) -> Dat
     )
     return (
         latest.join(incoming, list(SALE_KEY), "full")
-        .where(~continues)
-        .select(*SALE_KEY, F.inline(F.array(F.when(is_open, closed), F.when(is_listed, opened))))
+        .select(*SALE_KEY, F.inline(F.array(F.when(is_open, running), F.when(is_listed & ~continues, opened))))
         .where(F.isnotnull("version"))
+        .unionByName(history.where(F.isnotnull("valid_to")))
     )
 
 
 def reconcile(annual: DataFrame, rolling: DataFrame) -> DataFrame:
     """One row per sale key of the raw ``annual`` or ``rolling`` sales, with both prices and whether they agree."""
     yearly = last_loaded(keyed_sales(annual)).select(*SALE_KEY, F.struct("sale_price").alias("annual"))
-    monthly = current_prices(keyed_sales(rolling)).select(*SALE_KEY, F.struct("sale_price").alias("rolling"))
+    monthly = latest_listings(keyed_sales(rolling)).select(*SALE_KEY, F.struct("sale_price").alias("rolling"))
     annual_price, rolling_price = F.col("annual.sale_price"), F.col("rolling.sale_price")
     verdict = (
         F.when(F.isnull("rolling"), "annual_only")

@@ -13,7 +13,7 @@ from lotledger.workspace import materialize
 # Every spelling is first compared with this many of its group's commonest. An index search handles the rest.
 LEADERS = 32
 
-_PIECE_LENGTH = 2
+_PIECE_LENGTHS = (2, 3, 4, 6)
 
 
 def preferred_spellings(spellings: DataFrame, group: Sequence[str], max_distance: int) -> DataFrame:
@@ -49,29 +49,36 @@ def _search_by_pieces(wanted: DataFrame, spellings: DataFrame, group: Sequence[s
     """The ``preferred`` spelling of those ``wanted`` that have a better one, found through shared pieces of text.
 
     Cut a text into pieces that don't overlap. An edit spoils at most one, so of any ``max_distance + 1`` pieces one
-    stands intact in every near text, shifted by at most ``max_distance`` (Qin et al., 2011). The rarest are probed.
-    Padding, which changes no distance, gives short texts enough pieces.
+    stands intact in every near text, shifted by at most ``max_distance`` (Qin et al., 2011). Each text is cut in
+    several ways, and probes with the pieces that the fewest others have. Those are as long as its distinctive part
+    allows, and avoid what the whole group shares. Padding, which changes no distance, gives short texts enough pieces.
     """
-    probe_count = max_distance + 1
-    padded = F.concat("spelling", F.lit(" " * _PIECE_LENGTH * probe_count))
-    length = F.length("spelling")
+    probe_count, own = max_distance + 1, [*group, "spelling", "sale_count"]
+    least_length = _PIECE_LENGTHS[0] * probe_count
+    length, width, start = F.length("spelling"), F.col("width"), F.col("start")
 
-    def pieces(table: DataFrame, last_start: Column, step: int) -> DataFrame:
-        starts = table.withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(step))))
-        return starts.withColumn("piece", F.substr(padded, F.col("start"), F.lit(_PIECE_LENGTH)))
+    def pieces(table: DataFrame, overhang: int) -> DataFrame:
+        last_start = F.greatest(length, F.lit(least_length)) + overhang - width + 1
+        widths = table.withColumn("width", F.explode(F.lit(list(_PIECE_LENGTHS)))).where(last_start >= 1)
+        padded = F.concat("spelling", F.lit(" " * (least_length + overhang)))
+        starts = widths.withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        return starts.withColumn("piece", F.substr(padded, start, width))
 
     searched = lookup(spellings, materialize(wanted.select(*group).distinct()), group, "left_semi")
     rank = F.struct((-F.col("sale_count")).alias("rarity"), "spelling")
-    index = materialize(pieces(searched, F.length(padded), 1).select(*group, "piece", "start", rank.alias("candidate")))
+    entries = pieces(spread_out(searched), max_distance).select(*group, "piece", "start", rank.alias("candidate"))
+    index = materialize(entries)
     frequencies = materialize(index.groupBy(*group, "piece").agg(F.count("*").alias("frequency")))
 
-    own_pieces = pieces(wanted, F.greatest(length, F.lit(_PIECE_LENGTH * probe_count)), _PIECE_LENGTH)
-    rated = lookup(own_pieces, frequencies, [*group, "piece"])
-    rarest = materialize(top_per_group(rated, [*group, "spelling"], ["frequency", "start"], probe_count))
+    rated = lookup(pieces(spread_out(wanted), 0), frequencies, [*group, "piece"])
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("frequency", "start", "piece"))), 1, probe_count)
+    cuts = rated.groupBy(*own, width, start % width).agg(rarest.alias("pieces")).where(F.size("pieces") == probe_count)
+    cost = F.aggregate("pieces.frequency", F.lit(0).cast("long"), lambda total, frequency: total + frequency)
+    cheapest = top_per_group(cuts.withColumn("cost", cost), own, ["cost", "pieces"], 1)
     probes = (
-        spread_out(rarest)
+        spread_out(materialize(cheapest.select(*own, F.inline("pieces"))))
         .withColumn("shift", F.explode(F.lit(list(range(-max_distance, max_distance + 1)))))
-        .withColumn("start", F.col("start") + F.col("shift"))
+        .withColumn("start", start + F.col("shift"))
     )
 
     other = F.col("candidate.spelling")

@@ -45,6 +45,12 @@ def update_from(table: DataFrame, changes: DataFrame, key: str = "row_id") -> Da
     return updated(table.where(touched)).unionByName(table.where(~touched))
 
 
+def rows_to_update(table: DataFrame, changes: DataFrame, key: str = "row_id") -> DataFrame:
+    """The rows of ``table`` that the stored ``changes`` concern. The span of their keys is pushed down to the scan."""
+    nearby = table.where(_in_touched_stretch(changes, key))
+    return nearby.join(broadcast_if_small(changes.select(key)), key, "left_semi")
+
+
 def _in_touched_stretch(changes: DataFrame, key: str) -> Column:
     """Whether ``key`` lies in one of the stretches that hold a changed key. Never null."""
     least, greatest = changes.agg(F.zeroifnull(F.min(key)), F.zeroifnull(F.max(key))).first()

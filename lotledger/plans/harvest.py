@@ -1,9 +1,10 @@
 """Jobs that follow the links on listing pages and land the workbooks in the raw zone.
 
-The raw zone is a set of Parquet tables of ``(path, url, content)``. That spares storage millions of small files, and
-URL base names that are no valid file names do no harm.
+The raw zone holds bodies in Parquet, beside an index of the current ones. That spares storage millions of small
+files, and URL base names that are no valid file names do no harm.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.paths import base_name, url_host
 from lotledger.operators.cleaning import filter_contains
-from lotledger.operators.sizing import broadcast_if_small
 from lotledger.reports import Run
 from lotledger.sources.pages import table_links
+from lotledger.sources.stores import IndexedTable
 from lotledger.sources.tables import read_table
 from lotledger.sources.transport import Transport, fetch_urls, live_transport, recorded_transport
-from lotledger.sources.workbooks import RAW_FOLDER, ROLLING_FOLDER
-from lotledger.workspace import glob, materialize, store
+from lotledger.sources.workbooks import RAW_FOLDER, ROLLING_FOLDER, harvested_zone
+from lotledger.workspace import materialize
+
+_DESCRIPTION = ("path", "url", "size_bytes", "sha256")
 
 
 class Site(NamedTuple):
@@ -37,10 +40,27 @@ def visit_site(run: Run, pages: DataFrame, transport: Transport) -> Site:
     return Site(materialize(table_links(loaded, host=url_host(F.col("url")))), transport, live=True)
 
 
-def open_site(run: Run, data_dir: str, live: bool = False, transport: Transport | None = None) -> Site:
-    """The site as the data folder recorded it or, if ``live``, as the network serves it now."""
-    pages = read_table(run.spark, data_dir, "listing_pages")
-    if live:
+def pages_at(spark: SparkSession, urls: Sequence[str] | str, kind: str) -> DataFrame:
+    """Listing pages of one ``kind``, ``annual`` or ``rolling``, that are to be visited in the order of ``urls``."""
+    listed = F.lit([urls] if isinstance(urls, str) else list(urls)).cast("array<string>")
+    pages = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("page_id", "url"))
+    return pages.select(F.col("page_id").cast("bigint"), "url", F.lit(kind).alias("page_kind"))
+
+
+def open_site(
+    run: Run,
+    data_dir: str | None,
+    live: bool = False,
+    transport: Transport | None = None,
+    urls: Sequence[str] = (),
+    kind: str = "annual",
+) -> Site:
+    """The site as the data folder recorded it or, if ``live``, as the network serves it now.
+
+    Given the ``urls`` of pages of some ``kind``, those are visited live and no data folder is needed.
+    """
+    pages = pages_at(run.spark, urls, kind) if urls else read_table(run.spark, data_dir, "listing_pages")
+    if live or urls:
         return visit_site(run, pages, transport or live_transport())
     return Site(table_links(pages), transport or recorded_transport(read_table(run.spark, data_dir, "http_responses")))
 
@@ -60,52 +80,53 @@ def market_links(links: DataFrame, skip_tables: int = 1) -> DataFrame:
     return links.where(_is_annual(skip_tables) | (F.col("page_kind") == "rolling"))
 
 
-def land_files(run: Run, site: Site, links: DataFrame, name: str, folder: str = RAW_FOLDER) -> DataFrame:
-    """Fetch each distinct URL of ``links`` once, and replace the table ``raw/<name>`` with the good downloads.
+def land_files(run: Run, site: Site, links: DataFrame, name: str, folder: str = RAW_FOLDER) -> IndexedTable:
+    """Fetch each distinct URL of ``links`` once, and make the good downloads the files of the zone ``raw/<name>``.
 
     A file's path is ``folder`` plus its URL's base name. Where names clash, the last good link wins, so a failed one
     never displaces a file. The failed URLs are reported with their status or error. A live site may be down for a
     while, so there the files of earlier runs stay unless a new download replaces them.
+
+    A body is written once, and not at all if the zone has it from the same URL. The index is switched last, so the
+    zone is as it was if the run fails.
     """
+    zone = harvested_zone(run, name)
+    earlier = zone.index()
     link_order = F.struct((F.col("page_kind") == "rolling").alias("rolling"), "page_id", "table_idx", "link_idx")
     urls = links.groupBy("url").agg(F.max(link_order).alias("link_order"))
-    downloads = materialize(fetch_urls(urls, site.transport))
-    run.report_rows(f"failed_{name}_urls", _failures(downloads))
+    urls = urls.join(earlier.select("url", F.struct("*").alias("stored")), "url", "left")
 
+    is_good = F.col("outcome") == "ok"
+    is_new = is_good & ~F.col("sha256").eqNullSafe(F.col("stored.sha256"))
     path = F.concat(F.lit(f"{folder}/"), base_name(F.col("url")))
-    good = downloads.where(F.col("outcome") == "ok").withColumn("path", path)
-    winners = good.groupBy("path").agg(F.max_by("url", "link_order").alias("url"))
-    # Clashes are rare. Naming the losers makes a table that Spark can broadcast, so the bodies needn't be shuffled.
-    losers = materialize(good.select("url").join(winners, "url", "left_anti"))
-    files = good.join(broadcast_if_small(losers), "url", "left_anti").select("path", "url", "content")
+    downloads = zone.add(
+        fetch_urls(urls, site.transport)
+        .withColumns({"sha256": F.sha2("content", 256), "modified_at": F.localtimestamp()})
+        .withColumns({"path": F.when(is_new, path), "content": F.when(is_new, F.col("content"))})
+    )
+    run.report_rows(f"failed_{name}_urls", _failures(downloads))
 
-    zone = run.path(f"raw/{name}")
-    if site.live and glob(run.spark, f"{zone}/_SUCCESS"):
-        files = files.unionByName(materialize(run.spark.read.parquet(zone).join(winners, "path", "left_anti")))
-    return store(files, zone)
+    entry = F.when(is_new, F.struct(*earlier.columns)).otherwise(F.col("stored"))
+    index = downloads.where(is_good).groupBy(path).agg(F.max_by(entry, "link_order").alias("entry")).select("entry.*")
+    zone.switch(index.unionByName(earlier.join(index, "path", "left_anti")) if site.live else index)
+    return zone
 
 
-def harvest_annual(run: Run, site: Site, skip_tables: int = 1) -> DataFrame:
-    """Land the annual workbooks in the table ``raw/annual`` and return them."""
+def harvest_annual(run: Run, site: Site, skip_tables: int = 1) -> IndexedTable:
+    """Land the annual workbooks in the zone ``raw/annual``."""
     return land_files(run, site, annual_links(site.links, skip_tables), "annual")
 
 
-def harvest_rolling(run: Run, site: Site) -> DataFrame:
-    """Land the 12-month workbooks in the table ``raw/rolling_sales`` and return them."""
+def harvest_rolling(run: Run, site: Site) -> IndexedTable:
+    """Land the 12-month workbooks in the zone ``raw/rolling_sales``."""
     return land_files(run, site, rolling_links(site.links), "rolling_sales", ROLLING_FOLDER)
 
 
-def harvest_market(run: Run, site: Site) -> DataFrame:
-    """Land the annual and all rolling workbooks together in the table ``raw/market`` and return them."""
+def harvest_market(run: Run, site: Site) -> IndexedTable:
+    """Land the annual and all rolling workbooks together in the zone ``raw/market``."""
     return land_files(run, site, market_links(site.links), "market")
 
 
-def describe_files(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its ``size_bytes`` and ``sha256``."""
-    description = {"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
-    return files.withColumns(description).drop("content")
-
-
 def extract_table_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather every spreadsheet link that stands in a table of a listing page.
 
@@ -127,26 +148,40 @@ def fetch_linked_urls(spark: SparkSession, data_dir: str, transport: Transport |
 
 
 def harvest_annual_workbooks(
-    spark: SparkSession, data_dir: str, root: str | None = None, live: bool = False, skip_tables: int = 1
+    spark: SparkSession,
+    data_dir: str | None,
+    root: str | None = None,
+    live: bool = False,
+    skip_tables: int = 1,
+    pages: Sequence[str] = (),
+    transport: Transport | None = None,
 ) -> DataFrame:
     """Fill the raw zone with the yearly workbooks.
 
-    The first ``skip_tables`` tables of a page are passed over. Returns the path, source URL, size and SHA-256 of each
-    stored file.
+    The first ``skip_tables`` tables of a page are passed over. Given the URLs of ``pages``, it visits those and needs
+    no data folder. Returns the path, source URL, size and SHA-256 of each stored file.
     """
     run = Run(spark, "harvest_annual_workbooks", root)
-    return describe_files(harvest_annual(run, open_site(run, data_dir, live), skip_tables))
+    site = open_site(run, data_dir, live, transport, pages, "annual")
+    return harvest_annual(run, site, skip_tables).index().select(*_DESCRIPTION)
 
 
 def harvest_rolling_workbooks(
-    spark: SparkSession, data_dir: str, root: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str | None,
+    root: str | None = None,
+    live: bool = False,
+    pages: Sequence[str] = (),
+    transport: Transport | None = None,
 ) -> DataFrame:
     """Fill ``raw/rolling_sales`` with the current 12-month extracts.
 
-    Returns the path, source URL, size and SHA-256 of each stored file.
+    Given the URLs of ``pages``, it visits those and needs no data folder. Returns the path, source URL, size and
+    SHA-256 of each stored file.
     """
     run = Run(spark, "harvest_rolling_workbooks", root)
-    return describe_files(harvest_rolling(run, open_site(run, data_dir, live)))
+    site = open_site(run, data_dir, live, transport, pages, "rolling")
+    return harvest_rolling(run, site).index().select(*_DESCRIPTION)
 
 
 def harvest_live_site(
@@ -158,7 +193,7 @@ def harvest_live_site(
     """
     run = Run(spark, "harvest_live_site", root)
     site = open_site(run, data_dir, live=True, transport=transport)
-    return describe_files(harvest_annual(run, site).unionByName(harvest_rolling(run, site)))
+    return harvest_annual(run, site).index().union(harvest_rolling(run, site).index()).select(*_DESCRIPTION)
 
 
 def _failures(downloads: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Whole loads, from listing pages or the raw zone to cleaned sales."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ from lotledger.reports import Run
 from lotledger.rules import PRICE_FLOOR
 from lotledger.schema import FULL_COLUMNS, FULL_SCHEMA
 from lotledger.sources.stores import AppendTable
-from lotledger.sources.tables import read_table
+from lotledger.sources.tables import read_patches, read_table
+from lotledger.sources.transport import Transport
 from lotledger.sources.workbooks import load_verdict, raw_files
 from lotledger.workspace import materialize, read_folders, store
 
@@ -43,9 +46,9 @@ class ResumableLoad:
 
     def runs(self) -> list[int]:
         """The numbers of the finished runs."""
-        return [int(step) for step in self._ledger.steps()]
+        return list(range(1, self._ledger.step_count() + 1))
 
-    def load(self, files: DataFrame, patches: DataFrame) -> None:
+    def load(self, files: DataFrame, patches: DataFrame | None) -> None:
         """Load the workbooks that no run has finished. After the first run, finding none changes nothing."""
         number = len(self.runs()) + 1
         pending = files.where(load_verdict() == "accepted").withColumn("file_name", base_name(F.col("path")))
@@ -78,17 +81,23 @@ class ResumableLoad:
         return self._run.path(f"prod/loaded_sales/run-{number}")
 
 
-def run_annual_load(spark: SparkSession, data_dir: str, root: str | None = None, live: bool = False) -> DataFrame:
+def run_annual_load(
+    spark: SparkSession,
+    data_dir: str | None,
+    root: str | None = None,
+    live: bool = False,
+    pages: Sequence[str] = (),
+    transport: Transport | None = None,
+) -> DataFrame:
     """Rebuild the complete sales record, starting from the publisher's annual pages.
 
     Downloads, stages and cleans by the full profile, replaces ``prod/sales`` and returns the records of that CSV. A
     dead link or an unusable workbook goes into the report and costs only its own rows. ``live`` uses the network in
-    place of the recorded responses.
+    place of the recorded responses. So do the URLs of ``pages``, which need no data folder at all.
     """
     run = Run(spark, "run_annual_load", root)
-    workbooks = harvest_annual(run, open_site(run, data_dir, live))
-    staged = stage_with_headers(run, workbooks)
-    return publish_full(run, staged, read_table(spark, data_dir, "address_patches"))
+    workbooks = harvest_annual(run, open_site(run, data_dir, live, transport, pages)).read()
+    return publish_full(run, stage_with_headers(run, workbooks), read_patches(spark, data_dir))
 
 
 def run_market_load(
@@ -100,34 +109,46 @@ def run_market_load(
     ``prod/sales_by_year`` and returns the records of those CSVs.
     """
     run = Run(spark, "run_market_load", root)
-    workbooks = harvest_market(run, open_site(run, data_dir, live))
+    workbooks = harvest_market(run, open_site(run, data_dir, live)).read()
 
     sheets = decode_sheets(run, workbooks).withColumn("file_name", base_name(F.col("path")))
-    staged = stage_with_manifest(run, sheets, read_table(spark, data_dir, "layout_manifest"))
+    staged = materialize(stage_with_manifest(run, sheets, read_table(spark, data_dir, "layout_manifest")))
 
     report_market_cleaning(run, staged, price_floor)
     return write_by_year(run, clean_market(staged, read_table(spark, data_dir, "address_patches"), price_floor))
 
 
 def run_raw_zone_load(
-    spark: SparkSession, data_dir: str, root: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str | None,
+    root: str | None = None,
+    folder: str | None = None,
+    harvest: str | None = None,
 ) -> DataFrame:
-    """Stage, clean and publish the workbooks already in the raw zone, or in ``folder``, without downloading any."""
+    """Stage, clean and publish workbooks that are downloaded already, so that the rules can be run again offline.
+
+    They are those of ``workbook_files``, of a ``folder`` of loose files, or of a ``harvest`` under the root, such as
+    ``annual``.
+    """
     run = Run(spark, "run_raw_zone_load", root)
-    staged = stage_with_headers(run, raw_files(spark, data_dir, folder))
-    return publish_full(run, staged, read_table(spark, data_dir, "address_patches"))
+    staged = stage_with_headers(run, raw_files(run, data_dir, folder, harvest))
+    return publish_full(run, staged, read_patches(spark, data_dir))
 
 
 def resume_raw_zone_load(
-    spark: SparkSession, data_dir: str, root: str | None = None, first_run_before: str = "2023-04-01"
+    spark: SparkSession,
+    data_dir: str | None,
+    root: str | None = None,
+    first_run_before: str = "2023-04-01",
+    harvest: str | None = None,
 ) -> DataFrame:
     """Work through the raw zone in two runs that share nothing but storage, so that no workbook is loaded twice.
 
     The first run sees only files modified before ``first_run_before``. Returns one row per workbook with its run, its
-    outcome, and the count and total price of its stored sales.
+    outcome, and the count and total price of its stored sales. Name a ``harvest`` under the root to load its files.
     """
     run = Run(spark, "resume_raw_zone_load", root)
-    files, patches = read_table(spark, data_dir, "workbook_files"), read_table(spark, data_dir, "address_patches")
+    files, patches = raw_files(run, data_dir, harvest=harvest), read_patches(spark, data_dir)
     older = files.where(F.col("modified_at") < F.lit(first_run_before).cast("timestamp_ntz"))
     ResumableLoad(run).load(older, patches)
 

@@ -1,25 +1,32 @@
 """Jobs that publish market sales as one CSV data set per year, and keep those data sets up to date."""
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotledger.functions.values import typed
 from lotledger.operators.cleaning import filter_years, keep_rows
 from lotledger.operators.profiles import clean_market
+from lotledger.operators.profiling import bag_digest
 from lotledger.operators.sizing import use_all_cores
-from lotledger.operators.updates import fold_updates, update_from
+from lotledger.operators.updates import fold_updates, rows_to_update, update_from
 from lotledger.reports import Run, tallied
 from lotledger.rules import PUBLISHED_YEARS
 from lotledger.schema import MARKET_COLUMNS, MARKET_SCHEMA
 from lotledger.sources.csv_files import read_csv, write_csv
 from lotledger.sources.tables import read_table
-from lotledger.workspace import empty_table, glob, materialize
+from lotledger.workspace import FIGURES_FILE, empty_table, exists, glob, materialize, read_text, write_text
 
 YEARLY_SALES = "prod/sales_by_year"
 
+_REFRESH_SCHEMA = "year string, count_before bigint, count_after bigint, total_price double, rewritten boolean"
+
+# The digest of corrections that change nothing.
+_UNCORRECTED = "0"
+
 
 def write_by_year(run: Run, sales: DataFrame, years: Sequence[int] = PUBLISHED_YEARS) -> DataFrame:
     """Replace all yearly data sets with the market ``sales`` dated in ``years``, and return them as read back.
@@ -37,26 +44,26 @@ def write_by_year(run: Run, sales: DataFrame, years: Sequence[int] = PUBLISHED_Y
     return read_by_year(run)
 
 
-def read_by_year(run: Run) -> DataFrame:
-    """All records of the yearly data sets."""
-    return read_csv(run.spark, run.path(YEARLY_SALES), StructType.fromDDL(MARKET_SCHEMA))
+def read_by_year(run: Run, years: Iterable[int] | None = None) -> DataFrame:
+    """The records of the data sets of ``years``, or of all."""
+    folders = glob(run.spark, _year_folder(run, "*" if years is None else f"{{{','.join(map(str, years))}}}"))
+    if not folders:
+        return empty_table(run.spark, MARKET_SCHEMA)
+    return read_csv(run.spark, folders, StructType.fromDDL(MARKET_SCHEMA))
 
 
 def refresh_years(run: Run, raw: DataFrame, patches: DataFrame, years: Sequence[int] = PUBLISHED_YEARS) -> DataFrame:
-    """Make the yearly data sets equal a fresh export of the ``raw`` sales, rewriting only the years that differ.
+    """Make the data sets of ``years`` equal a fresh export of the ``raw`` sales, rewriting only those that differ.
 
     What differs is read off the published files themselves. So a refresh that stopped halfway, at any point, is
     finished by running it again. Returns one row per year that says what happened to it.
     """
-
-    def cleaned(wanted: Iterable[int]) -> DataFrame:
-        return clean_market(keep_rows(raw, F.year(typed("sale_date")).isin(*wanted)), patches)
-
+    cleaned = materialize(clean_market(keep_rows(raw, F.year(typed("sale_date")).isin(*years)), patches))
     same = F.equal_null("before.rows", "after.rows") & F.equal_null("before.digest", "after.digest")
     summary = materialize(
         _all_years(run.spark, years)
-        .join(_fingerprints(read_by_year(run), "before"), "year", "left")
-        .join(_fingerprints(cleaned(years), "after"), "year", "left")
+        .join(_fingerprints(read_by_year(run, years), "before"), "year", "left")
+        .join(_fingerprints(cleaned, "after"), "year", "left")
         .select(
             "year",
             F.zeroifnull("before.rows").alias("count_before"),
@@ -66,14 +73,35 @@ def refresh_years(run: Run, raw: DataFrame, patches: DataFrame, years: Sequence[
         )
     )
 
-    new_counts = {int(row.year): row.count_after for row in summary.where("rewritten").collect()}
+    new_counts = {row.year: row.count_after for row in summary.where("rewritten").collect()}
     if filled := {year for year, count in new_counts.items() if count}:
-        _write_years(run, cleaned(filled), keep_others=True)
-    _write_empty_years(run, new_counts.keys() - filled)
-    run.report(rewritten_years=sorted(new_counts))
+        _write_years(run, cleaned.where(F.col("year").isin(filled)), keep_others=True)
+    _write_empty_years(run, map(int, new_counts.keys() - filled))
     return summary
 
 
+def apply_corrections(run: Run, raw: DataFrame, changes: DataFrame, patches: DataFrame, verify: bool) -> DataFrame:
+    """``refresh_years`` for just the years that ``changes`` alter anew, with a row for every published year.
+
+    Each data set has its figures stored beside it, with a digest of what corrections had done to it. That digest is
+    computed from the corrected rows alone. A year for which it is the same is neither read nor cleaned, unless
+    ``verify`` is set. Rewriting a year removes its figures, so a year whose refresh was cut short is looked at again.
+    """
+    changes = materialize(changes)
+    effects = _correction_digests(rows_to_update(raw, changes), changes, patches)
+    rows = {
+        year: (str(year), figures["rows"], figures["rows"], figures["total_price"], False)
+        for year, figures in ({} if verify else _stored_figures(run)).items()
+        if figures["corrections"] == effects.get(str(year), _UNCORRECTED)
+    }
+    if suspects := [year for year in PUBLISHED_YEARS if year not in rows]:
+        refreshed = refresh_years(run, update_from(raw, changes), patches, suspects).collect()
+        _store_figures(run, [(row.year, row.count_after, row.total_price) for row in refreshed], effects)
+        rows |= {int(row.year): tuple(row) for row in refreshed}
+    run.report(examined_years=suspects, rewritten_years=[year for year in suspects if rows[year][-1]])
+    return run.spark.createDataFrame(sorted(rows.values()), _REFRESH_SCHEMA)
+
+
 def export_sales_by_year(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write each published year's market sales to a CSV data set of its own.
 
@@ -81,28 +109,33 @@ def export_sales_by_year(spark: SparkSession, data_dir: str, root: str | None =
     so that the export can be checked.
     """
     raw, patches = read_table(spark, data_dir, "sales_raw"), read_table(spark, data_dir, "address_patches")
-    published = write_by_year(Run(spark, "export_sales_by_year", root), clean_market(use_all_cores(raw), patches))
+    run = Run(spark, "export_sales_by_year", root)
+    published = write_by_year(run, clean_market(use_all_cores(raw), patches))
     written = published.groupBy("year").agg(
         F.count("*").alias("sale_count"),
         F.sum("sale_price").alias("total_price"),
         F.min("sale_date").alias("first_sale"),
         F.max("sale_date").alias("last_sale"),
     )
-    return _all_years(spark, PUBLISHED_YEARS).join(written, "year", "left").fillna({"sale_count": 0})
+    summary = materialize(_all_years(spark, PUBLISHED_YEARS).join(written, "year", "left").fillna({"sale_count": 0}))
+    _store_figures(run, summary.select("year", "sale_count", "total_price").collect(), {})
+    return summary
 
 
-def refresh_changed_years(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def refresh_changed_years(
+    spark: SparkSession, data_dir: str, root: str | None = None, verify: bool = False
+) -> DataFrame:
     """Bring the yearly CSVs in line with ``sale_updates``, and leave the files of unaffected years alone.
 
-    If nothing is published under ``root`` yet, the uncorrected sales are published first. Returns one row per year with
-    its size before and after, and whether it was rewritten.
+    If nothing is published under ``root`` yet, the uncorrected sales are published first. Only the years that new
+    corrections touch are examined. Set ``verify`` to examine all, as is needed once the raw sales or the patches have
+    changed. Returns one row per year with its size before and after, and whether it was rewritten.
     """
     run = Run(spark, "refresh_changed_years", root)
-    raw = use_all_cores(read_table(spark, data_dir, "sales_raw"))
-    patches = read_table(spark, data_dir, "address_patches")
     if not glob(spark, _year_folder(run, "*")):
-        write_by_year(run, clean_market(raw, patches))
-    return refresh_years(run, update_from(raw, fold_updates(read_table(spark, data_dir, "sale_updates"))), patches)
+        export_sales_by_year(spark, data_dir, run.root)
+    raw, patches = read_table(spark, data_dir, "sales_raw"), read_table(spark, data_dir, "address_patches")
+    return apply_corrections(run, raw, fold_updates(read_table(spark, data_dir, "sale_updates")), patches, verify)
 
 
 def _write_years(run: Run, sales: DataFrame, keep_others: bool = False) -> None:
@@ -125,15 +158,44 @@ def _all_years(spark: SparkSession, years: Sequence[int]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit([f"{year:04d}" for year in years])).alias("year"))
 
 
+def _record_digest(sales: DataFrame, weight: Column | int = 1) -> Column:
+    """Comparing digests shuffles no records. Empty text hashes as null does, because CSV can't tell them apart."""
+    types = sales.select(*MARKET_COLUMNS).dtypes
+    values = [F.coalesce(name, F.lit("")) if data_type == "string" else F.col(name) for name, data_type in types]
+    return bag_digest(*values, weight=weight)
+
+
 def _fingerprints(sales: DataFrame, column: str) -> DataFrame:
-    """Per year, a ``column`` with its ``rows``, ``total`` price and ``digest``, a sum of 64-bit record hashes.
+    """Per year, a ``column`` with its ``rows``, ``total`` price and ``digest``."""
+    figures = F.count("*").alias("rows"), F.sum("sale_price").alias("total"), _record_digest(sales).alias("digest")
+    return sales.groupBy("year").agg(F.struct(*figures).alias(column))
 
-    Comparing digests shuffles no records. Empty text hashes as null does, because CSV can't tell them apart. Spark's
-    hash skips nulls, so every value is followed by its position.
-    """
-    parts = []
-    for position, (name, data_type) in enumerate(sales.select(*MARKET_COLUMNS).dtypes):
-        parts += [F.coalesce(name, F.lit("")) if data_type == "string" else F.col(name), F.lit(position)]
-    digest = F.sum(F.xxhash64(*parts).cast("decimal(28,0)")).alias("digest")
-    fingerprint = F.struct(F.count("*").alias("rows"), F.sum("sale_price").alias("total"), digest)
-    return sales.groupBy("year").agg(fingerprint.alias(column))
+
+def _correction_digests(rows: DataFrame, changes: DataFrame, patches: DataFrame) -> dict[str, str]:
+    """Per year, the digest of the records that correcting ``rows`` adds, less that of those it removes."""
+    rows = materialize(rows)
+    both = update_from(rows, changes).withColumn("sign", F.lit(1)).unionByName(rows.withColumn("sign", F.lit(-1)))
+    records = filter_years(clean_market(both, patches))
+    return dict(records.groupBy("year").agg(_record_digest(records, F.col("sign"))).collect())
+
+
+def _store_figures(run: Run, totals: Iterable[tuple[str, int, float | None]], effects: Mapping[str, str]) -> None:
+    for year, rows, total_price in totals:
+        figures = {"rows": rows, "total_price": total_price, "corrections": effects.get(year, _UNCORRECTED)}
+        figures["files"] = _file_count(run, year)
+        write_text(run.spark, f"{_year_folder(run, year)}/{FIGURES_FILE}", json.dumps(figures))
+
+
+def _stored_figures(run: Run) -> dict[int, dict]:
+    """The figures of the years that have them whole, and still have all the files that they describe."""
+    stored = {}
+    for year in PUBLISHED_YEARS:
+        file = f"{_year_folder(run, year)}/{FIGURES_FILE}"
+        text = read_text(run.spark, file) if exists(run.spark, file) else ""
+        if text.endswith("}") and json.loads(text)["files"] == _file_count(run, year):
+            stored[year] = json.loads(text)
+    return stored
+
+
+def _file_count(run: Run, year: int | str) -> int:
+    return len(glob(run.spark, f"{_year_folder(run, year)}/part-*"))

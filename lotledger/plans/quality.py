@@ -1,12 +1,15 @@
 """Jobs that measure the dirt in raw sales and what cleaning does about it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.values import typed
 from lotledger.operators.cleaning import (
     cast_columns,
     drop_incomplete_rows,
+    keep_rows,
     normalize_null_tokens,
     strip_leading_spaces,
     union_all,
@@ -17,7 +20,7 @@ from lotledger.operators.ranking import number_rows
 from lotledger.operators.sizing import use_all_cores
 from lotledger.plans.cleaning import cleaning_figures, market_sales
 from lotledger.reports import Run
-from lotledger.rules import PRICE_FLOOR, PUBLISHED_YEARS
+from lotledger.rules import BOROUGHS, PRICE_FLOOR, PUBLISHED_YEARS
 from lotledger.schema import FIELDS, FULL_COLUMNS, MARKET_COLUMNS
 from lotledger.sources.tables import read_table
 from lotledger.workspace import store
@@ -94,6 +97,30 @@ def profile_differences(raw: DataFrame, patches: DataFrame) -> DataFrame:
     return patterns.agg(F.inline(F.array(*map(tally, FULL_COLUMNS)))).toDF("field", *verdicts)
 
 
+def monthly_coverage(raw: DataFrame, least_coverage: float, reach: int = 3) -> DataFrame:
+    """Every borough's count of sales in every published month, against that month's median ``reach`` years around."""
+    borough, month = F.col("borough"), F.col("sale_month")
+    dated = raw.select(typed("borough").alias("borough"), F.trunc(typed("sale_date"), "month").alias("sale_month"))
+    counted = keep_rows(dated, borough.isin(*BOROUGHS) & F.year(month).isin(*PUBLISHED_YEARS))
+    first_month = F.lit(date(PUBLISHED_YEARS[0], 1, 1))
+    calendar = raw.sparkSession.range(12 * len(PUBLISHED_YEARS), numPartitions=1).select(
+        F.explode(F.lit(list(BOROUGHS)).cast("array<tinyint>")), F.add_months(first_month, "id"), F.lit(0)
+    )
+    counts = counted.withColumn("sales", F.lit(1)).union(calendar).groupBy(borough, month)
+
+    year, own = F.year(month), F.struct(month, "sale_count")
+    around = Window.partitionBy(borough, F.month(month)).orderBy(year).rangeBetween(-reach, reach)
+    others = F.array_sort(F.array_remove(F.collect_list(own).over(around), own)["sale_count"])
+    lower, upper = (F.get("others", F.shiftright(F.size("others") - less, 1)) for less in (1, 0))
+    return (
+        counts.agg(F.sum("sales").alias("sale_count"))
+        .withColumn("others", others)
+        .select(borough, month, "sale_count", ((lower + upper) / 2).alias("expected_count"))
+        .withColumn("coverage", F.try_divide("sale_count", "expected_count"))
+        .withColumn("is_gap", F.coalesce(F.col("coverage") < least_coverage, F.lit(False)))
+    )
+
+
 def quarantine_bad_cells(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split the raw sales into accepted and quarantined rows, by whether all their numbers and dates can be typed.
 
@@ -176,7 +203,7 @@ def preview_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFram
     raw, patches = read_table(spark, data_dir, "sales_raw"), read_table(spark, data_dir, "address_patches")
     first_ids = raw.where(typed("sale_price") >= PRICE_FLOOR).select("row_id").orderBy("row_id").take(count)
     first = raw.where(F.col("row_id").isin([row.row_id for row in first_ids]))
-    return clean_market(first, patches).select("row_id", *MARKET_COLUMNS)
+    return clean_market(first, patches).select("row_id", *MARKET_COLUMNS).orderBy("row_id").limit(count)
 
 
 def compare_cleaning_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +224,16 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_files(read_table(spark, data_dir, "sales_raw"))
 
 
+def find_coverage_gaps(spark: SparkSession, data_dir: str, least_coverage: float = 0.6) -> DataFrame:
+    """Flag the months in which a borough has far fewer sales than usual, which points to a lost or cut-off workbook.
+
+    Counts ``received_sales`` at any price. One row per borough and month of the published years, with the median of the
+    same month in the three years before and after as its ``expected_count``. Below ``least_coverage`` of that, it is
+    a gap.
+    """
+    return monthly_coverage(read_table(spark, data_dir, "received_sales"), least_coverage)
+
+
 def price_floor_impact(spark: SparkSession, data_dir: str, price_floor: float = PRICE_FLOOR) -> DataFrame:
     """Check that the price floor doesn't bias some years or boroughs.
 

@@ -1,14 +1,11 @@
 """Jobs that look after the raw zone: what lies in it, and keeping it current."""
 
-from datetime import date, datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.paths import path_parts
 from lotledger.operators.joins import lookup
 from lotledger.operators.sizing import broadcast_if_small
-from lotledger.plans.harvest import describe_files
 from lotledger.reports import Run
 from lotledger.sources.stores import AppendTable, UpsertTable
 from lotledger.sources.tables import read_table
@@ -19,63 +16,72 @@ from lotledger.workspace import materialize
 _DOWNLOAD = "struct<fetched_at: timestamp_ntz, response_id: bigint, sha256: string>"
 _SPAN = f"url string, first {_DOWNLOAD}, last {_DOWNLOAD}, changed {_DOWNLOAD}, downloads bigint, versions bigint"
 
-_STEP_TIME = "%Y%m%dT%H%M%S.%f"
+_RESPONSE = "url string, response_id bigint, fetched_at timestamp_ntz, sha256 string"
 
 
 class VersionedZone:
     """Workbook bodies by URL, replaced only when the publisher changed their bytes.
 
-    A narrow index says which download of each URL is current. Bodies lie in a table of their own, so that those which
-    didn't change are never copied.
+    A narrow index says which bytes of each URL are current. Bodies lie in a table of their own, so that those which
+    didn't change are never copied. A ledger has the digest of every response that was taken in. A URL with a response
+    that isn't in it, however late that arrived, is replayed from the ledger, so the order of arrival doesn't matter.
     """
 
     def __init__(self, run: Run):
         self._index = UpsertTable(run.spark, run.path("raw/by_url/index"), _SPAN, ["url"])
-        self._bodies = AppendTable(
-            run.spark, run.path("raw/by_url/bodies"), "url string, response_id bigint, month date, content binary"
+        self._ledger = AppendTable(run.spark, run.path("raw/by_url/ledger"), _RESPONSE)
+        self._changes = AppendTable(
+            run.spark, run.path("raw/by_url/bodies"), "month date, url string, sha256 string, content binary"
         )
 
     def refresh(self, responses: DataFrame) -> None:
-        """Take in the downloads that are newer than the last one seen, as one run per calendar month."""
-        downloads = self._unseen(responses.where((F.col("status") == 200) & F.isnotnull("content")))
-        spans = materialize(_monthly_spans(downloads), "month")
+        """Take in the responses that weren't seen before, as one run per calendar month."""
+        answered = responses.where(F.col("status") == 200)
+        unseen = materialize(self._unseen(answered).withColumn("month", F.trunc("fetched_at", "month")), "month")
         # One row per month is collected.
-        for month, last in sorted(spans.groupBy("month").agg(F.max("last")).collect()):
-            step = f"{last.fetched_at:{_STEP_TIME}}_{last.response_id}"
-            new = spans.where(F.col("month") == month).drop("month")
-            known = self._index.read().join(new, "url", "left_semi")
-            merged = materialize(_join_spans(known.unionByName(new)))
-            # Bodies go first: the index must never name a body that isn't stored.
-            self._bodies.append(step, self._new_bodies(downloads, merged, month))
-            self._index.append(step, merged)
+        for (month,) in sorted(unseen.select("month").distinct().collect()):
+            new = unseen.where(F.col("month") == month).drop("month")
+            spans = materialize(_replayed(self._ledger.read().join(new, "url", "left_semi").unionByName(new)))
+            start, end = (F.add_months(F.lit(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
+            in_month = answered.where(F.col("fetched_at").between(start, end))
+            changes = self._changed(spans, new, in_month).withColumn("month", F.lit(month))
+            # The ledger goes last. A run that stops before it is repeated, which does the other two no harm.
+            for table, rows in ((self._changes, changes), (self._index, spans), (self._ledger, new)):
+                table.append(str(table.step_count()), rows)
 
     def changed_urls(self) -> DataFrame:
-        """The URLs whose bytes each month's run replaced, and which therefore need staging again."""
-        return self._bodies.read().select("month", "url")
+        """The URLs that got a new version in each month's run, and which therefore need staging again."""
+        return self._changes.read().select("month", "url").distinct()
 
     def read(self) -> DataFrame:
         """One row per URL: its numbers of downloads and versions, when it last changed, and its content."""
         index = self._index.read().select("url", "downloads", "versions", "changed.*")
-        current = self._bodies.read().join(broadcast_if_small(index), ["url", "response_id"])
+        bodies = self._changes.read().where(F.isnotnull("content"))
+        current = bodies.join(broadcast_if_small(index), ["url", "sha256"])
         return current.select("url", "downloads", "versions", F.col("fetched_at").alias("changed_at"), "content")
 
-    def _unseen(self, downloads: DataFrame) -> DataFrame:
-        """The downloads after the one that the last finished step is named for."""
-        steps = self._index.steps()
-        if not steps:
-            return downloads
-        moment, response_id = steps[-1].split("_")
-        seen_at = F.lit(str(datetime.strptime(moment, _STEP_TIME))).cast("timestamp_ntz")
-        is_later = (F.col("fetched_at") > seen_at) | (F.col("response_id") > int(response_id))
-        return downloads.where((F.col("fetched_at") >= seen_at) & is_later)
-
-    def _new_bodies(self, downloads: DataFrame, spans: DataFrame, month: date) -> DataFrame:
-        """The bodies of the latest versions in ``spans`` that aren't stored yet. All were fetched in ``month``."""
-        wanted = spans.select("changed.response_id").join(self._bodies.read(), "response_id", "left_anti")
-        start, end = (F.add_months(F.lit(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
-        in_month = downloads.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
-        bodies = in_month.join(broadcast_if_small(wanted), "response_id")
-        return bodies.select("url", "response_id", F.lit(month).alias("month"), "content")
+    def _unseen(self, answered: DataFrame) -> DataFrame:
+        """The digests of the responses that the ledger lacks. No body older than the first of them is read."""
+        seen = self._ledger.read().select("response_id")
+        [since] = answered.join(seen, "response_id", "left_anti").agg(F.min("fetched_at").cast("string")).first()
+        recent = answered.where(F.col("fetched_at") >= F.lit(since).cast("timestamp_ntz"))
+        digests = recent.select("url", "response_id", "fetched_at", F.sha2("content", 256).alias("sha256"))
+        return materialize(digests).join(seen, "response_id", "left_anti")
+
+    def _changed(self, spans: DataFrame, new: DataFrame, answered: DataFrame) -> DataFrame:
+        """The URLs whose ``spans`` have more versions than the index knows, with their content unless it is stored."""
+        grown = spans.join(self._index.read(), ["url", "versions"], "left_anti").select("url", "changed.sha256")
+        unstored = new.join(self._changes.read(), ["url", "sha256"], "left_anti")
+        sources = unstored.groupBy("url", "sha256").agg(F.min("response_id").alias("response_id"))
+        wanted = materialize(grown.join(sources, ["url", "sha256"], "left"))
+        bodies = answered.select("response_id", "content").join(broadcast_if_small(wanted), "response_id")
+        return bodies.unionByName(wanted.where(F.isnull("response_id")), allowMissingColumns=True).drop("response_id")
+
+
+def describe_files(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by its ``size_bytes`` and ``sha256``."""
+    description = {"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
+    return files.withColumns(description).drop("content")
 
 
 def list_files(files: DataFrame) -> DataFrame:
@@ -111,17 +117,17 @@ def refresh_raw_zone(spark: SparkSession, data_dir: str, root: str | None = None
     return describe_files(zone.read())
 
 
-def _monthly_spans(downloads: DataFrame) -> DataFrame:
-    """Spans that cover each URL's downloads of each month.
+def _replayed(responses: DataFrame) -> DataFrame:
+    """One span per URL, which covers all the downloads among its ``responses``.
 
-    Downloads are cut into sorted ranges of equal size, so a URL that was fetched very often is shared among many tasks
-    and comes out as one span from each.
+    Downloads are cut into sorted ranges of equal size first, so a URL that was fetched very often is shared among many
+    tasks.
     """
-    download = F.struct("fetched_at", "response_id", F.sha2("content", 256).alias("sha256")).alias("last")
-    digests = materialize(downloads.select("url", F.trunc("fetched_at", "month").alias("month"), download))
+    download = F.struct("fetched_at", "response_id", "sha256").alias("last")
+    downloads = responses.where(F.isnotnull("sha256")).select("url", download)
     single = {"first": F.col("last"), "changed": F.col("last"), "downloads": F.lit(1), "versions": F.lit(1)}
-    ranges = digests.repartitionByRange("url", "last").withColumns({**single, "range": F.spark_partition_id()})
-    return _join_spans(ranges, "month", "range").drop("range")
+    ranges = downloads.repartitionByRange("url", "last").withColumns({**single, "range": F.spark_partition_id()})
+    return _join_spans(_join_spans(ranges, "range"))
 
 
 def _join_spans(spans: DataFrame, *within: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that propose repairs from the data itself, in place of patches made by hand."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import missing_to_null, remove_commas, squeeze_whitespace, upper_ascii
@@ -14,15 +14,11 @@ from lotledger.schema import BLOCK, SALE_KEY, TYPED_FIELDS
 from lotledger.sources.tables import read_table
 from lotledger.workspace import materialize
 
-# For the fields that people embellish, a pattern whose first group is the bare number.
+# Patterns whose first group is the bare number. Any number may be written as an amount, and two in a way of their own.
 _AMOUNT = r"\$? *((?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]+)(?:\.[0-9]+)?)"
-_EMBELLISHMENTS = {
-    "zip_code": r"([0-9]{5})-[0-9]{4}",
-    "land_square_feet": _AMOUNT,
-    "gross_square_feet": _AMOUNT,
-    "year_built": r"(?i)c(?:a|irca)?\.? ?([0-9]{4})",
-    "sale_price": _AMOUNT,
-}
+_EMBELLISHMENTS = {"zip_code": r"([0-9]{5})-[0-9]{4}", "year_built": r"(?i)c(?:a|irca)?\.? ?([0-9]{4})"}
+
+_NUMERIC_FIELDS = [name for name in TYPED_FIELDS if name != "sale_date"]
 
 
 def vote_zip_codes(raw: DataFrame) -> DataFrame:
@@ -53,15 +49,16 @@ def address_variants(raw: DataFrame, max_distance: int = 4) -> DataFrame:
 def recoverable_cells(raw: DataFrame) -> DataFrame:
     """The cells such as ``$450,000`` or ``c.1920`` that can't be typed, with a ``proposed_value`` that can."""
     field, text, proposal = F.col("field"), F.col("raw_value"), F.col("proposed_value")
-    bare = [
-        F.when(field == name, F.regexp_extract(text, rf"^\s*{pattern}\s*\z", 1))
-        for name, pattern in _EMBELLISHMENTS.items()
-    ]
-    fits = [F.when(field == name, F.isnotnull(parse_as(proposal, TYPED_FIELDS[name]))) for name in _EMBELLISHMENTS]
+
+    def bare(pattern: str) -> Column:
+        return F.nullif(F.regexp_extract(text, rf"^\s*{pattern}\s*\z", 1), F.lit(""))
+
+    own_ways = [F.when(field == name, bare(pattern)) for name, pattern in _EMBELLISHMENTS.items()]
+    fits = [F.when(field == name, F.isnotnull(parse_as(proposal, TYPED_FIELDS[name]))) for name in _NUMERIC_FIELDS]
     return (
-        raw.unpivot("row_id", list(_EMBELLISHMENTS), "field", "raw_value")
+        raw.unpivot("row_id", _NUMERIC_FIELDS, "field", "raw_value")
         .transform(keep_rows, ~text.rlike(NUMBER))
-        .withColumn("proposed_value", remove_commas(F.coalesce(*bare)))
+        .withColumn("proposed_value", remove_commas(F.coalesce(*own_ways, bare(_AMOUNT))))
         .transform(keep_rows, F.coalesce(*fits))
     )
 

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.operators.profiling import bag_digest
 from lotledger.operators.quantiles import exact_quantiles
 from lotledger.operators.snapshots import (
     SALE_KEY_SCHEMA,
@@ -20,69 +21,68 @@ from lotledger.operators.snapshots import (
 )
 from lotledger.reports import Run
 from lotledger.schema import SALE_KEY
-from lotledger.sources.stores import UpsertTable
+from lotledger.sources.stores import MonthlyTable
 from lotledger.sources.tables import read_table
 from lotledger.workspace import materialize, store
 
 LATE_AFTER_DAYS = 60
 
 
-def merged_sales(run: Run) -> UpsertTable:
+def merged_sales(run: Run) -> MonthlyTable:
     """The stored table of every sale that a snapshot ever listed. Its steps are the merged snapshots."""
     columns = "row_id bigint, sale_price double, first_listed date, last_listed date, withdrawn boolean"
-    return UpsertTable(run.spark, run.path("prod/rolling_sales"), f"{SALE_KEY_SCHEMA}, {columns}", SALE_KEY)
+    return MonthlyTable(run.spark, run.path("prod/rolling_sales"), f"{SALE_KEY_SCHEMA}, {columns}")
 
 
-def price_history(run: Run) -> UpsertTable:
+def price_history(run: Run) -> MonthlyTable:
     """The stored table of every published price of each sale, with its period of validity."""
     schema = f"{SALE_KEY_SCHEMA}, valid_from date, valid_to date, sale_price double, version int"
-    return UpsertTable(run.spark, run.path("prod/price_history"), schema, [*SALE_KEY, "valid_from"])
+    return MonthlyTable(run.spark, run.path("prod/price_history"), schema)
 
 
 class SnapshotLoad:
     """Brings a table up to date with the ``rolling`` extracts, one snapshot at a time and oldest first.
 
-    Each step is named after its snapshot and that snapshot's number of rows. So a file that arrives after later
-    snapshots were loaded is noticed. The table is then rewound to before that snapshot, and the rest is loaded again.
+    A snapshot can change only the sales that it or the one before it lists, so only their months are read and written.
+
+    The table's log keeps each snapshot's number of rows and their digest. So a late file or a reissued snapshot is
+    noticed. The table is then rewound to before that snapshot, and the rest is loaded again.
     """
 
-    def __init__(self, table: UpsertTable, rolling: DataFrame):
+    def __init__(self, table: MonthlyTable, rolling: DataFrame):
         self._table = table
+        snapshot = F.col("snapshot_date").cast("string")
+        edition = F.concat_ws(":", F.count("*"), bag_digest(*map(F.col, rolling.columns)))
         # One row per snapshot is collected.
-        self._sizes = dict(rolling.groupBy("snapshot_date").count().collect())
-        self._loaded = self._loaded_snapshots()
-        loaded_sizes = {snapshot: int(step.split("_")[1]) for snapshot, step in self._loaded.items()}
-        changed = [snapshot for snapshot, size in self._sizes.items() if size != loaded_sizes.get(snapshot)]
-        self._start = min(changed, default=date.max)
-        for snapshot, size in loaded_sizes.items():
-            if snapshot >= self._start and self._sizes.get(snapshot, 0) < size:
-                raise ValueError(f"snapshot {snapshot} must be loaded again, but the input no longer has all its rows")
-        self.pending_rows = rolling.where(F.col("snapshot_date") >= self._start)
-
-    def apply(self, changes: Callable[[DataFrame, DataFrame, date], DataFrame]) -> DataFrame:
-        """Upsert the ``changes`` that each pending snapshot makes to the table, and return the table."""
-        if any(snapshot >= self._start for snapshot in self._loaded):
-            last_good = max((step for snapshot, step in self._loaded.items() if snapshot < self._start), default=None)
-            snapshot, size = last_good.split("_")[:2] if last_good else (date.min, 0)
-            self._table.rewind(self._step_name(snapshot, size), to=last_good)
-
-        if pending := sorted(snapshot for snapshot in self._sizes if snapshot >= self._start):
+        self._editions = dict(rolling.groupBy(snapshot).agg(edition).collect())
+
+        loaded = self._loaded()
+        changed = [day for day, edition in self._editions.items() if edition != loaded.get(day, {}).get("edition")]
+        start = min(changed, default=str(date.max))
+        self.reloaded = sorted(day for day in loaded if day >= start)
+        if lost := [day for day in self.reloaded if day not in self._editions]:
+            raise ValueError(f"snapshot {lost[0]} must be loaded again, but the input no longer has it")
+        self._pending = sorted(day for day in self._editions if day >= start)
+        self.pending_rows = rolling.where(F.col("snapshot_date") >= date.fromisoformat(start))
+
+    def apply(self, advance: Callable[[DataFrame, DataFrame, date], DataFrame]) -> DataFrame:
+        """Let ``advance`` work each pending snapshot into the months that it can change, and return the table."""
+        if self.reloaded:
+            self._table.rewind(self._loaded()[self.reloaded[0]]["steps_before"])
+        if self._pending:
             listings = materialize(last_loaded(keyed_sales(self.pending_rows), "snapshot_date"), "snapshot_date")
-            for snapshot in pending:
-                rows = changes(self._table.read(), listings.where(F.col("snapshot_date") == snapshot), snapshot)
-                self._table.append(self._step_name(snapshot, self._sizes[snapshot]), rows)
+            by_snapshot = listings.groupBy(F.col("snapshot_date").cast("string"))
+            months = dict(by_snapshot.agg(F.collect_set(self._table.month())).collect())
+            for day in self._pending:
+                snapshot, listed_months = date.fromisoformat(day), months.get(day, [])
+                stored = self._table.read(listed_months + self._table.last_record().get("listed_months", []))
+                rows = advance(stored, listings.where(F.col("snapshot_date") == snapshot), snapshot)
+                entry = {"edition": self._editions[day], "steps_before": self._table.step_count()}
+                self._table.replace(day, rows, listed_months=listed_months, loaded=self._loaded() | {day: entry})
         return self._table.read()
 
-    def _step_name(self, snapshot: date | str, size: int | str) -> str:
-        return f"{snapshot}_{size}_{len(self._table.steps())}"
-
-    def _loaded_snapshots(self) -> dict[date, str]:
-        """The step of each snapshot in the table. A step undoes the earlier steps of its own and later snapshots."""
-        loaded: dict[date, str] = {}
-        for step in self._table.steps():
-            snapshot = date.fromisoformat(step.split("_")[0])
-            loaded = {earlier: name for earlier, name in loaded.items() if earlier < snapshot} | {snapshot: step}
-        return loaded
+    def _loaded(self) -> dict[str, dict]:
+        return self._table.last_record().get("loaded", {})
 
 
 def listing_delays(rolling: DataFrame) -> DataFrame:
@@ -114,8 +114,10 @@ def merge_rolling_snapshots(spark: SparkSession, data_dir: str, root: str | None
     """
     run = Run(spark, "merge_rolling_snapshots", root)
     load = SnapshotLoad(merged_sales(run), read_table(spark, data_dir, "rolling_sales"))
-    quarantine = unkeyed_rows(load.pending_rows).write.option("partitionOverwriteMode", "dynamic")
-    quarantine.parquet(run.path("quarantine/rolling_sales"), mode="overwrite", partitionBy="snapshot_date")
+    unkeyed, quarantine = unkeyed_rows(load.pending_rows), run.path("quarantine/rolling_sales")
+    for snapshot in load.reloaded:
+        store(unkeyed.drop("snapshot_date").limit(0), f"{quarantine}/snapshot_date={snapshot}")
+    unkeyed.write.option("partitionOverwriteMode", "dynamic").parquet(quarantine, "overwrite", "snapshot_date")
     return load.apply(merge_snapshot)
 
 

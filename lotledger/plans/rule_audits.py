@@ -1,22 +1,20 @@
 """Jobs that hold the hand-kept cleaning rules against the data, to show which are stale, wrong or missing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import (
     canonicalize_category,
     category_code,
     missing_to_null,
-    recode_values,
     squeeze_whitespace,
     strip_whitespace,
     upper_ascii,
 )
-from lotledger.operators.cleaning import cast_columns
+from lotledger.operators.cleaning import cast_columns, keep_rows, union_all
 from lotledger.operators.joins import lookup
-from lotledger.operators.profiles import address_rules
+from lotledger.operators.profiles import address_rules, clean_full, clean_market
 from lotledger.operators.ranking import commonest
-from lotledger.rules import FULL_NEIGHBORHOOD_NAMES, MARKET_NEIGHBORHOOD_NAMES
 from lotledger.schema import BLOCK
 from lotledger.sources.tables import read_table
 from lotledger.workspace import materialize
@@ -25,29 +23,31 @@ from lotledger.workspace import materialize
 def names_for_codes(raw: DataFrame) -> DataFrame:
     """One row per borough and number that stands where a neighborhood's name should.
 
-    Each coded sale votes for the commonest real name on its block. The winner is the ``likely_name``, and what each
-    cleaning profile makes of the code stands beside it.
+    It tells how many sales have the ``code`` and how many of those are padded, then the name that each cleaning profile
+    gives it and to how many sales. Each sale also votes for the commonest name on the nearest block by number that has
+    one. The winner is the ``nearest_name``, a candidate to check by hand, and its voters are up to ``blocks_away``.
     """
-    name = missing_to_null(strip_whitespace(F.col("neighborhood"))).alias("name")
-    counts = materialize(cast_columns(raw).groupBy(*BLOCK, name).count())
+    name = missing_to_null(strip_whitespace(F.col("neighborhood")))
     is_code = F.col("name").rlike(r"^[0-9]+\z")
-    block_names = commonest(counts.where(~is_code), BLOCK, "name").select(*BLOCK, F.col("name").alias("likely_name"))
-
-    coded = counts.where(is_code).withColumnRenamed("name", "code")
-    ballots = lookup(coded, materialize(block_names), BLOCK, "left").groupBy("borough", "code", "likely_name")
-    votes = F.when(F.isnotnull("likely_name"), F.col("sales")).otherwise(0)
-    code = F.col("code")
-    return (
-        ballots.agg(F.sum("count").alias("sales"))
-        .groupBy("borough", "code")
-        .agg(
-            F.sum("sales").alias("sale_count"),
-            F.min_by("likely_name", F.struct(-votes, "likely_name")).alias("likely_name"),
-            F.max(votes).alias("votes"),
-        )
-        .withColumn("full_name", F.nullif(recode_values(code, FULL_NEIGHBORHOOD_NAMES), code))
-        .withColumn("market_name", F.nullif(recode_values(code, MARKET_NEIGHBORHOOD_NAMES), code))
+    spellings = cast_columns(raw).groupBy(*BLOCK, "neighborhood").count()
+    counts = materialize(spellings.groupBy(*BLOCK, name.alias("name")).agg(F.sum("count").alias("count")))
+    coded = materialize(keep_rows(raw.withColumn("name", name), is_code).withColumnRenamed("name", "code"))
+
+    readings = {"written": cast_columns(coded), "full": clean_full(coded), "market": clean_market(coded)}
+    changed = F.when(strip_whitespace(F.col("neighborhood")) != F.col("code"), F.col("neighborhood"))
+    values = {"written": F.col("neighborhood"), "full": changed, "market": changed}
+    sales = union_all(table.select("borough", "code", values[key].alias(key)) for key, table in readings.items())
+    figures = sales.groupBy("borough", "code").agg(
+        F.count("written").alias("sale_count"),
+        F.count_if(F.col("written") != F.col("code")).alias("padded_count"),
+        F.max("full").alias("full_name"),
+        F.count("full").alias("full_recoded"),
+        F.max("market").alias("market_name"),
+        F.count("market").alias("market_recoded"),
     )
+    located = counts.dropna(subset=list(BLOCK))
+    elected = _nearest_names(located.where(is_code), commonest(located.where(~is_code), BLOCK, "name"))
+    return figures.join(elected, ["borough", "code"], "left").fillna({"votes": 0})
 
 
 def patch_usage(raw: DataFrame, patches: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def category_merges(raw: DataFrame) -> DataFrame:
 
 
 def resolve_neighborhood_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out which neighborhood each numeric code stands for, and set the cleaning profiles' readings beside it."""
+    """Count the numeric neighborhoods that each profile recodes and misses, and suggest names from nearby blocks."""
     return names_for_codes(read_table(spark, data_dir, "sales_raw"))
 
 
@@ -101,5 +101,21 @@ def suggest_category_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_merges(read_table(spark, data_dir, "sales_raw"))
 
 
+def _nearest_names(coded: DataFrame, named: DataFrame) -> DataFrame:
+    """The vote of ``coded`` blocks among ``named`` ones. Block numbers have 16 bits, which bounds the windows."""
+    blocks = coded.select(*BLOCK).distinct().join(named.drop("count"), list(BLOCK), "full")
+    number = F.col("block").cast("int")
+    known = F.when(F.isnotnull("name"), F.struct(number.alias("number"), "name"))
+    sides = [F.last(known, True).over(Window.partitionBy("borough").orderBy(order)) for order in (number, -number)]
+    offers = [F.when(side.isNotNull(), F.struct(F.abs(side["number"] - number), side["name"])) for side in sides]
+    nearest = blocks.select(*BLOCK, F.least(*offers).cast("struct<away: int, name: string>").alias("nearest"))
+
+    ballots = coded.join(nearest.where(F.isnotnull("nearest")), list(BLOCK))
+    tallies = ballots.groupBy("borough", F.col("name").alias("code"), F.col("nearest.name").alias("nearest_name")).agg(
+        F.sum("count").alias("count"), F.max("nearest.away").alias("blocks_away")
+    )
+    return commonest(tallies, ["borough", "code"], "nearest_name").withColumnRenamed("count", "votes")
+
+
 def _loosely(address: Column) -> Column:
     return upper_ascii(squeeze_whitespace(missing_to_null(address))).alias("loose_address")

@@ -22,9 +22,6 @@ from lotledger.sources.tables import read_table
 from lotledger.sources.workbooks import BINARY, decode_workbooks, has_format, load_verdict, raw_files
 from lotledger.workspace import materialize, store
 
-# Up to this many workbooks get a stage folder each. More than that share files, still one workbook after the other.
-MAX_STAGE_FOLDERS = 1_000
-
 
 def stage_records(files: DataFrame) -> DataFrame:
     """Decode ``files`` into the named rows below each header, and one receipt per file, without a shuffle.
@@ -57,18 +54,19 @@ def stage_with_headers(run: Run, files: DataFrame) -> DataFrame:
 
     The report has every file's header row, or else why the file was skipped or gave nothing.
     """
-    accepted = files.where(load_verdict() == "accepted")
-    records, folders = stage_records(accepted), ["kind"]
-    if accepted.count() <= MAX_STAGE_FOLDERS:
-        records, folders = records.withColumn("workbook", _workbook_folder()), ["kind", "workbook"]
-    stage = store(records, run.path("stage/workbooks"), *folders)
+    records = stage_records(files.where(load_verdict() == "accepted")).withColumn("workbook", _workbook_folder())
+    stage = store(records, run.path("stage/workbooks"), "kind", "workbook")
+    report_files(run, receipts(stage), files)
+    return staged_rows(stage)
 
+
+def report_files(run: Run, outcomes: DataFrame, files: DataFrame) -> None:
+    """Report the ``outcomes`` of the decoded workbooks, and which of ``files`` were skipped for their suffix."""
     skipped = files.where(load_verdict() == "unsupported").select(
         base_name(F.col("path")).alias("file_name"), F.lit("skipped").alias("outcome")
     )
-    outcomes = run.report_rows("files", receipts(stage).unionByName(skipped, allowMissingColumns=True))
-    run.report(files_by_outcome=dict(outcomes.groupBy("outcome").count().collect()))
-    return staged_rows(stage)
+    stored = run.report_rows("files", outcomes.unionByName(skipped, allowMissingColumns=True))
+    run.report(files_by_outcome=dict(stored.groupBy("outcome").count().collect()))
 
 
 def stage_with_manifest(run: Run, sheets: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -108,13 +106,19 @@ def read_legacy_workbooks(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def stage_workbooks(
-    spark: SparkSession, data_dir: str, root: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str | None,
+    root: str | None = None,
+    folder: str | None = None,
+    harvest: str | None = None,
 ) -> DataFrame:
-    """Extract the sales rows of the raw zone's workbooks, or of those in ``folder``, by detecting each header.
+    """Extract the sales rows of the raw zone's workbooks by detecting each header.
 
+    Name a ``folder`` of loose workbooks or a ``harvest`` under the root, such as ``annual``, to stage those instead.
     One row per sheet row below the header, with its file, its position and the 21 fields as text.
     """
-    return stage_with_headers(Run(spark, "stage_workbooks", root), raw_files(spark, data_dir, folder))
+    run = Run(spark, "stage_workbooks", root)
+    return stage_with_headers(run, raw_files(run, data_dir, folder, harvest))
 
 
 def stage_by_layout(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

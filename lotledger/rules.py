@@ -29,6 +29,8 @@ HEADER_MARKER = "BOROUGH"
 # Cheaper transfers are gifts and token sales, not market sales.
 PRICE_FLOOR = 125_000
 
+BOROUGHS = range(1, 6)
+
 # The calendar years that are published.
 PUBLISHED_YEARS = range(2003, 2023)
 

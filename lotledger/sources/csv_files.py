@@ -1,7 +1,12 @@
 """CSV that keeps every space, quote, comma, backslash and line break, which Spark's default options don't."""
 
-from collections.abc import Sequence
+import re
+import sys
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import BinaryIO
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,8 +14,7 @@ from pyspark.sql.types import StructType
 from lotledger.operators.cleaning import drop_incomplete_rows
 from lotledger.operators.sheets import apply_positional_schema
 from lotledger.operators.sizing import use_all_cores
-from lotledger.schema import FIELDS, FIELDS_AS_TEXT
-from lotledger.sources.folders import read_files
+from lotledger.sources.folders import list_folder, read_pieces
 from lotledger.workspace import require_replaceable
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -18,13 +22,19 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 # A file with quoted line breaks can't be split for reading, so no file is allowed to grow large.
 _RECORDS_PER_FILE = 500_000
 
-# Loose files up to this size are parsed in one piece.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
 # A field may start with a quoted part, which protects commas and line breaks. A record doesn't start at a line end.
-_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED, _PLAIN = r'(?:"[^"]*+")*+', r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = _QUOTED + _PLAIN
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
+# The records that are known to be complete, because they have a line end and leave no quote open.
+_CLOSED_FIELD = f'{_QUOTED}(?!"){_PLAIN}'
+_COMPLETE_RECORDS = re.compile(rf'(?:[^"\n]*+\n|{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\r?\n)*+'.encode())
+_EMPTY_LINES = re.compile(rb"(?:\r?\n)*+")
+
+# The chunker travels with its tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = (), keep_others: bool = False) -> None:
     """Replace the data set at ``path`` with CSV files that have a header and leave nulls empty.
@@ -38,31 +48,30 @@ def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = (), kee
     writer.save(path, format="csv", mode="overwrite", partitionBy=list(partition_by) or None)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """Read what ``write_csv`` wrote. All values come back as they were, except that empty text is null."""
     as_text = ", ".join(f"`{field.name}` string" for field in schema)
     text = spark.read.schema(as_text).options(header=True, multiLine=True, lineSep="\n", **_DIALECT).csv(path)
     return text.select(*[F.col(field.name).cast(field.dataType.simpleString()) for field in schema])
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files under their own header, with types inferred from all values and leading spaces skipped."""
-    options = {**_DIALECT, "ignoreLeadingWhiteSpace": "true"}
-    return spark.read.options(header=True, multiLine=True, inferSchema=True, **options).csv(path)
-
+def folder_records(spark: SparkSession, folder: str, chunk_bytes: int = 4 << 20) -> DataFrame:
+    """``csv_records`` for the ``.csv`` files of a folder. Each is read in chunks, so it may be of any size."""
+    listing = list_folder(spark, folder).where(F.col("file_name").endswith(".csv"))
+    chunks = read_pieces(listing, partial(record_chunks, size=chunk_bytes))
+    return _records(chunks.withColumn("content", F.col("content").cast("string")))
 
-def folder_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``csv_records`` for the ``.csv`` files of a folder.
 
-    A file too large to hold in memory is streamed by Spark's own reader, which needs one kind of line end throughout.
-    """
-    files = read_files(spark, folder, WHOLE_FILE_BYTES).where(F.col("file_name").endswith(".csv"))
-    small = csv_records(files.select("file_name", F.col("content").cast("string")))
-
-    reader = spark.read.schema(FIELDS_AS_TEXT).options(header=True, multiLine=True, pathGlobFilter="*.csv", **_DIALECT)
-    large = reader.csv(folder).where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return small.union(large.select(file_name, F.array(*FIELDS)))
+def record_chunks(file: BinaryIO, size: int) -> Iterator[bytes]:
+    """Cut a CSV file at record ends into files of about ``size`` bytes. Those after its header get a stand-in."""
+    header, pending = b"", file.read(size)
+    while more := file.read(max(size, len(pending) // 2)):
+        end = _COMPLETE_RECORDS.match(pending).end()
+        if not _EMPTY_LINES.fullmatch(pending, 0, end):
+            yield header + pending[:end]
+            header = b"header\n"
+        pending = pending[end:] + more
+    yield header + pending
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -71,11 +80,7 @@ def csv_records(files: DataFrame) -> DataFrame:
     The header, or an empty file, gives a row without cells. Records end at LF or CRLF, even mixed within a file, and
     empty lines are skipped.
     """
-    records = F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_idx", "record")
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    cells = F.when(F.col("record").contains('"'), F.transform(fields, _unquoted)).otherwise(F.split("record", ","))
-    data_cells = F.when(F.col("record_idx") > 0, cells).alias("cells")
-    return use_all_cores(files).select("file_name", records).select("file_name", data_cells)
+    return _records(use_all_cores(files))
 
 
 def staged_sales(records: DataFrame) -> DataFrame:
@@ -83,6 +88,14 @@ def staged_sales(records: DataFrame) -> DataFrame:
     return apply_positional_schema(drop_incomplete_rows(records, ["cells"]), keep=["file_name"])
 
 
+def _records(files: DataFrame) -> DataFrame:
+    records = F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_idx", "record")
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    cells = F.when(F.col("record").contains('"'), F.transform(fields, _unquoted)).otherwise(F.split("record", ","))
+    data_cells = F.when(F.col("record_idx") > 0, cells).alias("cells")
+    return files.select("file_name", records).select("file_name", data_cells)
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).otherwise(field)

@@ -1,67 +1,79 @@
-"""A folder of loose files as a table."""
+"""A folder of loose files as a table.
 
-import logging
-import os
-import re
+Spark's own readers pass over empty files and most names that start with ``_`` or ``.``, though a publisher may well
+use such a name. So a folder is listed once through Hadoop's file system, and the executors read every listed file
+through Arrow's. If either can't reach the storage, the job fails.
+"""
+
+import sys
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import batched
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from lotledger.functions.paths import base_name
+from lotledger.workspace import empty_table, files_in, materialize
 
-log = logging.getLogger("lotledger")
+_LISTING = "folder string, file_name string, size_bytes bigint"
+_FILES_PER_BATCH = 50_000
+_BYTES_PER_TASK = 128 << 20
 
+# The reader travels with its tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def read_files(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
-    """The files that lie directly in ``folder``, dot files apart, as ``(file_name, modified_at, content)``.
 
-    Spark passes over empty files and names that start with ``_``, though a publisher may well use such a name. If there
-    are any, the executors read them through Arrow's file systems. Of the others, those above ``max_bytes`` are left out
-    for another of Spark's readers to take.
-    """
-    files = spark.read.format("binaryFile").load(folder)
-    if max_bytes is not None:
-        files = files.where(F.col("length") <= max_bytes)
-    overlooked = _overlooked_files(spark, folder)
-    return _named(files if overlooked is None else files.drop("length").unionByName(overlooked))
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ``file_name`` and ``size_bytes`` of every file that lies directly in ``folder``."""
+    batches = batched(files_in(spark, folder), _FILES_PER_BATCH)
+    stored = [materialize(spark.createDataFrame(list(files), _LISTING).coalesce(1)) for files in batches]
+    return reduce(DataFrame.union, stored, empty_table(spark, _LISTING))
 
 
-def file_stream(spark: SparkSession, schema: str, files_per_batch: int = 10_000) -> DataStreamReader:
-    """A reader that takes in every new file. Left alone, Spark ignores files a week older than the newest it saw."""
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+def with_content(listing: DataFrame) -> DataFrame:
+    """Add the ``content`` of each file in some rows of a listing. It is read only for the rows that go on to use it."""
 
+    @F.arrow_udf("binary")
+    def content(folders: pa.Array, names: pa.Array) -> pa.Array:
+        return pa.array([file.read() for _, file in _opened(folders, names)], pa.binary())
 
-def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow ``folder`` as a stream of ``(file_name, modified_at, content)``. It has only the files Spark lists."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _named(file_stream(spark, schema).format("binaryFile").load(folder))
+    return _spread(listing).withColumn("content", content("folder", "file_name"))
 
 
-def _named(files: DataFrame) -> DataFrame:
-    modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
-    return files.select(base_name(F.col("path")).alias("file_name"), modified_at, "content")
+def read_pieces(listing: DataFrame, cut: Callable[[BinaryIO], Iterator[bytes]]) -> DataFrame:
+    """A row of ``file_name`` and ``content`` for each piece that ``cut`` makes of each file in a listing."""
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, file in _opened(batch["folder"], batch["file_name"]):
+                yield from (pa.record_batch({"file_name": [name], "content": [piece]}) for piece in cut(file))
 
-def _overlooked_files(spark: SparkSession, folder: str) -> DataFrame | None:
-    uri = re.sub("^s3a:", "s3:", folder) if re.match(r"\w+:", folder) else os.path.abspath(folder)
-    try:
-        storage, path = FileSystem.from_uri(uri)
-        entries = storage.get_file_info(FileSelector(path))
-    except (OSError, pa.ArrowException) as failure:
-        log.warning("can't look in %s for empty files and names that start with '_': %s", folder, failure)
-        return None
+    return _spread(listing).mapInArrow(read, "file_name string, content binary")
 
-    files = [entry for entry in entries if entry.is_file and not re.match(r"\.|_SUCCESS$", entry.base_name)]
-    hidden = [entry for entry in files if entry.base_name.startswith("_") or not entry.size]
-    if not hidden:
-        return None
 
-    @F.arrow_udf("binary")
-    def content_of(paths: pa.Array) -> pa.Array:
-        return pa.array([storage.open_input_file(path).readall() for path in paths.to_pylist()], pa.binary())
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int = 10_000) -> DataStreamReader:
+    """A reader that takes in every new file. Left alone, Spark ignores files a week older than the newest it saw."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def _spread(listing: DataFrame) -> DataFrame:
+    """Deal a listing out by the size of its files. By its own size, Spark would give it to one task."""
+    files, size = listing.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
+    tasks = min(files, max(listing.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK))
+    return listing.repartition(max(tasks, 1), "file_name")
+
 
-    listing = pa.Table.from_pylist([{"path": entry.path, "modificationTime": entry.mtime} for entry in hidden])
-    return spark.createDataFrame(listing).withColumn("content", content_of("path"))
+def _opened(folders: pa.Array, names: pa.Array) -> Iterator[tuple[str, BinaryIO]]:
+    storages = {}
+    for folder, name in zip(folders.to_pylist(), names.to_pylist()):
+        if folder not in storages:
+            storages[folder] = FileSystem.from_uri(quote(folder.replace("s3a://", "s3://"), safe=":/@"))
+        storage, path = storages[folder]
+        with storage.open_input_file(f"{path}/{name}") as file:
+            yield name, file

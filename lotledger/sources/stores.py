@@ -1,51 +1,85 @@
-"""Parquet tables that grow in steps, for jobs that must be able to stop and resume.
+"""Parquet tables that change in steps, for jobs that must be able to stop and resume.
 
-Each step, such as a snapshot or a micro-batch, is an ordinary Spark write into a folder of its own. It counts once
-Spark has left its ``_SUCCESS`` marker there. A step that was cut short is invisible and is simply written again, and a
-finished one is never touched. That needs no atomic rename, so it holds on object stores too. A table has one writer.
+Each step, such as a snapshot or a micro-batch, is an ordinary Spark write into a numbered folder of its own. It counts
+once a small record with its number is in the table's log. A step that was cut short is invisible and is simply written
+again, and a finished one is never touched. The last record says what makes up the table, so a step costs the same
+however many went before it. No folder is ever renamed, so this holds on object stores too. A table has one writer.
 """
 
-from collections.abc import Sequence
+import json
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.workspace import glob, read_folders, store
+from lotledger.operators.sizing import broadcast_if_small, fits_broadcast
+from lotledger.sources.folders import file_stream
+from lotledger.workspace import exists, glob, materialize, publish_text, read_folders, read_text, store
 
 
-class AppendTable:
-    """A table whose content is the rows of all its finished steps."""
+class SteppedTable:
+    """The log and the folders that all kinds of tables share."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def steps(self) -> list[str]:
-        """The names of the finished steps, oldest first."""
-        return list(self._folders())
+    def step_count(self) -> int:
+        """The number of finished steps. It is found by bisection, without listing the log."""
+
+        def is_free(serial: int) -> bool:
+            return not exists(self.spark, self._record_file(serial))
+
+        beyond = 1
+        while not is_free(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=is_free)
+
+    def last_record(self) -> dict:
+        """What the last finished step recorded, including its name as ``step``. It is empty before the first."""
+        count = self.step_count()
+        return self._record(count - 1) if count else {}
+
+    def ends_with(self, step: str) -> bool:
+        """Whether ``step`` is the last finished one. That is the only one that a resumed job can repeat."""
+        return self.last_record().get("step") == step
+
+    def _record(self, serial: int) -> dict:
+        return json.loads(read_text(self.spark, self._record_file(serial)))
+
+    def _finish(self, serial: int, **record: object) -> None:
+        publish_text(self.spark, self._record_file(serial), json.dumps(record))
+
+    def _record_file(self, serial: int) -> str:
+        return f"{self.path}/_log/{serial:09d}.json"
+
+    def _folder(self, serial: int) -> str:
+        return f"{self.path}/{serial:09d}"
+
+    def _scan(self, serials: Iterable[int]) -> DataFrame:
+        return read_folders(self.spark, [self._folder(serial) for serial in serials], self.schema)
+
+
+class AppendTable(SteppedTable):
+    """A table whose content is the rows of all its finished steps."""
 
     def append(self, step: str, rows: DataFrame) -> None:
-        """Add ``rows`` as ``step``, unless that step is finished already."""
-        self._write(step, "rows", rows)
+        """Add ``rows`` as ``step``, unless the table ends with that step already."""
+        if not self.ends_with(step):
+            serial = self.step_count()
+            store(rows, self._folder(serial))
+            self._finish(serial, step=step)
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._scan(list(self._folders().values()))
-
-    def _folders(self) -> dict[str, str]:
-        """The folder name of each finished step: its serial number, its kind and the step's name."""
-        names = [marker.split("/")[-2] for marker in glob(self.spark, f"{self.path}/*/_SUCCESS")]
-        return {name.split("_", 2)[2]: name for name in names}
+        return self._scan(range(self.step_count()))
 
-    def _write(self, step: str, kind: str, rows: DataFrame) -> None:
-        finished = self._folders()
-        if step not in finished:
-            store(rows, f"{self.path}/{len(finished):09d}_{kind}_{step}")
+    def stream(self) -> DataFrame:
+        """The table as a stream. That doesn't consult the log, so run it only while no step is unfinished."""
+        return file_stream(self.spark, self.schema).parquet(f"{self.path}/[0-9]*")
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return read_folders(self.spark, [f"{self.path}/{name}" for name in folders], self.schema)
 
-
-class UpsertTable(AppendTable):
+class UpsertTable(SteppedTable):
     """A table with one row per key, in which later steps replace the rows of earlier ones.
 
     A step writes only the rows it changes. Every ``compact_every`` steps the whole table is written instead, so that
@@ -57,35 +91,89 @@ class UpsertTable(AppendTable):
         self.keys, self.compact_every = keys, compact_every
 
     def append(self, step: str, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which hold each key once, unless ``step`` is finished already."""
-        changes = rows.withColumn("_serial", F.lit(len(self.steps())))
-        live = self._live_folders()
-        if len(live) < self.compact_every:
-            self._write(step, "rows", changes)
-        else:
-            self._write(step, "whole", self._latest(self._scan(live).unionByName(changes)))
+        """Insert or replace ``rows``, which hold each key once, unless the table ends with ``step`` already."""
+        if self.ends_with(step):
+            return
+        live = self._live_steps()
+        changes, compact = rows.withColumn("_serial", F.lit(live.stop)), len(live) >= self.compact_every
+        store(self._latest(self._scan(live).unionByName(changes)) if compact else changes, self._folder(live.stop))
+        self._finish(live.stop, step=step, first_live=live.stop if compact else live.start)
 
     def read(self) -> DataFrame:
         """The latest row of each key."""
-        live = self._live_folders()
+        live = self._live_steps()
         rows = self._scan(live)
         return (self._latest(rows) if len(live) > 1 else rows).drop("_serial")
 
-    def read_step(self, step: str) -> DataFrame:
-        """The rows that a finished step inserted or replaced."""
-        rows = self._scan([self._folders()[step]])
-        return rows.where(F.col("_serial") == self.steps().index(step)).drop("_serial")
-
-    def rewind(self, step: str, to: str | None) -> None:
-        """Add a ``step`` that puts the table back to how it was after the step ``to``, or to empty."""
-        kept = self._live_folders(self.steps().index(to) + 1) if to else []
-        self._write(step, "whole", self._latest(self._scan(kept)))
-
-    def _live_folders(self, steps: int | None = None) -> list[str]:
-        """The folders that make up the table after so many ``steps``: the last whole one and those that follow it."""
-        names = list(self._folders().values())[:steps]
-        return names[max((at for at, name in enumerate(names) if name.split("_")[1] == "whole"), default=0) :]
+    def _live_steps(self) -> range:
+        return range(self.last_record().get("first_live", 0), self.step_count())
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = [F.max_by(name, "_serial").alias(name) for name in rows.columns if name not in self.keys]
         return rows.groupBy(*self.keys).agg(*values).select(*rows.columns)
+
+
+class MonthlyTable(SteppedTable):
+    """Sales partitioned by the month of their ``sale_day``. A step replaces some months and leaves the others alone."""
+
+    @staticmethod
+    def month() -> Column:
+        """The name of the month that a row belongs to."""
+        return F.trunc("sale_day", "month").cast("string").alias("month")
+
+    def read(self, months: Iterable[str] | None = None) -> DataFrame:
+        """The rows of ``months``, or of all. The files of other months aren't even listed."""
+        serials = self.last_record().get("months", {})
+        wanted = sorted(serials if months is None else serials.keys() & set(months))
+        return read_folders(self.spark, [f"{self._folder(serials[name])}/month={name}" for name in wanted], self.schema)
+
+    def replace(self, step: str, rows: DataFrame, **notes: object) -> None:
+        """Replace the months that ``rows`` belong to, and keep ``notes`` in the step's record."""
+        serial = self.step_count()
+        store(rows.select("*", self.month()), self._folder(serial), "month")
+        written = {folder.rpartition("=")[2]: serial for folder in glob(self.spark, f"{self._folder(serial)}/month=*")}
+        self._finish(serial, step=step, months=self.last_record().get("months", {}) | written, **notes)
+
+    def rewind(self, steps: int) -> None:
+        """Put the table back to how it was after so many ``steps``. No data is written or removed."""
+        self._finish(self.step_count(), **(self._record(steps - 1) if steps else {}))
+
+
+class IndexedTable(SteppedTable):
+    """Bulky rows that are written once, and a narrow index of those that are current.
+
+    A run adds its rows and then switches the index, so one that stops halfway changes nothing. Rows and index entries
+    match by ``keys`` and ``run_number``. A row with a null key is never current.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, index_schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, f"{schema}, run_number int")
+        self._index_schema, self._keys = f"{index_schema}, run_number int", [*keys, "run_number"]
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store the rows of the next run, and return them with its ``run_number``, which counts from 1."""
+        serial = self.step_count()
+        return store(rows.withColumn("run_number", F.lit(serial + 1)), f"{self._folder(serial)}/rows")
+
+    def switch(self, index: DataFrame) -> None:
+        """Finish the run, by making ``index`` the whole index."""
+        serial = self.step_count()
+        store(index, f"{self._folder(serial)}/index")
+        self._finish(serial, step=f"run-{serial + 1}")
+
+    def index(self) -> DataFrame:
+        """The current entries."""
+        last = [f"{self._folder(serial)}/index" for serial in range(self.step_count())[-1:]]
+        return read_folders(self.spark, last, self._index_schema)
+
+    def read(self, entries: DataFrame | None = None) -> DataFrame:
+        """The rows of some stored index ``entries``, or of all. Only the runs that they name are scanned."""
+        entries = (self.index() if entries is None else entries).select(*self._keys)
+        runs = sorted(number for (number,) in entries.select("run_number").distinct().collect())
+        rows = read_folders(self.spark, [f"{self._folder(number - 1)}/rows" for number in runs], self.schema)
+        if fits_broadcast(entries):
+            return rows.join(F.broadcast(entries), self._keys, "left_semi").select(*rows.columns)
+        # Superseded rows are usually few. If they can be broadcast, the bulk needn't be shuffled.
+        rows = rows.dropna(subset=self._keys)
+        superseded = materialize(rows.select(*self._keys).distinct().join(entries, self._keys, "left_anti"))
+        return rows.join(broadcast_if_small(superseded), self._keys, "left_anti").select(*rows.columns)

@@ -10,17 +10,19 @@ from lotledger.schema import FIELDS_AS_TEXT, require_columns
 from lotledger.sources.folders import file_stream
 from lotledger.workspace import glob
 
+_RESPONSES = "response_id bigint, url string, fetched_at timestamp_ntz, status int, error string, content binary"
+
 SCHEMAS = {
     "sales_raw": f"row_id bigint, source_file string, {FIELDS_AS_TEXT}",
+    "received_sales": f"row_id bigint, source_file string, {FIELDS_AS_TEXT}",
     "rolling_sales": f"row_id bigint, snapshot_date date, {FIELDS_AS_TEXT}",
     "sale_updates": (
         "update_id bigint, row_id bigint, updated_at timestamp_ntz, "
         "address string, apartment_number string, sale_price string, sale_date string"
     ),
     "listing_pages": "page_id bigint, url string, page_kind string, html string",
-    "http_responses": (
-        "response_id bigint, url string, fetched_at timestamp_ntz, status int, error string, content binary"
-    ),
+    "http_responses": _RESPONSES,
+    "site_responses": _RESPONSES,
     "workbook_files": "path string, modified_at timestamp_ntz, content binary",
     "sheet_rows": "file_name string, row_idx int, cells array<string>",
     "layout_manifest": "file_name string, skip_rows int",
@@ -36,6 +38,8 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table, and fail at once if it lacks a declared column."""
+    if not data_dir:
+        raise ValueError(f"this job needs a data folder with the table {name}")
     if glob(spark, f"{data_dir}/{name}.csv"):
         options = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"', "mode": "FAILFAST"}
         return spark.read.schema(SCHEMAS[name]).options(**options).csv(f"{data_dir}/{name}.csv")
@@ -43,6 +47,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), columns)
 
 
+def read_patches(spark: SparkSession, data_dir: str | None) -> DataFrame | None:
+    """The data folder's ``address_patches``. A load that starts from URLs needs no data folder, and then has none."""
+    return read_table(spark, data_dir, "address_patches") if data_dir else None
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow an input table as a stream under its declared schema, taking in each of its files once."""
     # A file stream insists on a folder unless its path is a pattern. The braces make it one.

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.paths import lies_in, path_parts
 from lotledger.operators.sizing import use_all_cores
+from lotledger.reports import Run
 from lotledger.rules import HEADER_MARKER
 from lotledger.sources import binary_sheet, cells, zipped_sheet
-from lotledger.sources.folders import read_files
+from lotledger.sources.folders import list_folder, with_content
+from lotledger.sources.stores import IndexedTable
 from lotledger.sources.tables import read_table
 
 RAW_FOLDER = "raw"
@@ -45,17 +47,33 @@ for _module in (sys.modules[__name__], binary_sheet, cells, zipped_sheet):
 
 def scan_workbooks(spark: SparkSession, location: str) -> DataFrame:
     """The loose files at ``location``, as if they lay in the raw zone."""
-    return in_zone(read_files(spark, location), RAW_FOLDER)
+    return in_zone(with_content(list_folder(spark, location)), RAW_FOLDER)
 
 
 def in_zone(files: DataFrame, folder: str) -> DataFrame:
-    """Loose files as ``(path, modified_at, content)``, with paths in the zone's ``folder``."""
-    return files.select(F.concat(F.lit(f"{folder}/"), "file_name").alias("path"), "modified_at", "content")
+    """Add the ``path`` that each ``file_name`` has in the zone's ``folder``."""
+    return files.withColumn("path", F.concat(F.lit(f"{folder}/"), "file_name"))
 
 
-def raw_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """The loose files at ``location`` if one is given, or else the data folder's ``workbook_files``."""
-    return scan_workbooks(spark, location) if location else read_table(spark, data_dir, "workbook_files")
+def harvested_zone(run: Run, harvest: str) -> IndexedTable:
+    """The files that a harvest has landed under the run's root: ``annual``, ``rolling_sales`` or ``market``."""
+    file = "path string, url string, size_bytes bigint, sha256 string, modified_at timestamp_ntz"
+    return IndexedTable(run.spark, run.path(f"raw/{harvest}"), f"{file}, content binary", file, ["path", "url"])
+
+
+def finished_harvest(run: Run, harvest: str) -> IndexedTable:
+    """``harvested_zone``, or an error if no such harvest has finished. Loading nothing would empty the output."""
+    zone = harvested_zone(run, harvest)
+    if not zone.step_count():
+        raise FileNotFoundError(f"no harvest has finished in {zone.path}")
+    return zone
+
+
+def raw_files(run: Run, data_dir: str | None, location: str | None = None, harvest: str | None = None) -> DataFrame:
+    """The loose files at ``location``, the files of the root's ``harvest``, or else the table ``workbook_files``."""
+    if harvest:
+        return finished_harvest(run, harvest).read()
+    return scan_workbooks(run.spark, location) if location else read_table(run.spark, data_dir, "workbook_files")
 
 
 def load_verdict(folder: str = RAW_FOLDER, suffixes: Sequence[str] = WORKBOOK_SUFFIXES) -> Column:

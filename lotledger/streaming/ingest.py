@@ -1,6 +1,8 @@
 """Streams that clean workbooks and staged sales as they arrive. They keep no state."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,10 +11,10 @@ from lotledger.operators.profiles import clean_market
 from lotledger.plans.staging import receipts, stage_records, staged_rows
 from lotledger.reports import Run
 from lotledger.schema import MARKET_COLUMNS, MARKET_SCHEMA
-from lotledger.sources.folders import stream_files
+from lotledger.sources.folders import list_folder, with_content
 from lotledger.sources.stores import AppendTable
-from lotledger.sources.tables import read_table, stream_table
-from lotledger.sources.workbooks import ROLLING_FOLDER, in_zone, load_verdict
+from lotledger.sources.tables import read_patches, read_table, stream_table
+from lotledger.sources.workbooks import ROLLING_FOLDER, finished_harvest, in_zone, load_verdict
 from lotledger.streaming.sinks import to_files, to_steps
 from lotledger.workspace import materialize
 
@@ -31,7 +33,7 @@ def workbook_quarantine(run: Run) -> AppendTable:
 
 
 def start_workbook_ingest(
-    run: Run, files: DataFrame, patches: DataFrame, interval: str | None = None
+    run: Run, files: DataFrame, patches: DataFrame | None, interval: str | None = None
 ) -> StreamingQuery:
     """Decode, stage and clean each ``.xlsx`` file that arrives in the rolling folder."""
     sales, quarantine = workbook_sales(run), workbook_quarantine(run)
@@ -41,7 +43,7 @@ def start_workbook_ingest(
         quarantine.append(step, receipts(records).where(F.col("outcome") != "loaded"))
         sales.append(step, clean_market(staged_rows(records), patches))
 
-    return to_steps(run, files.where(load_verdict(ROLLING_FOLDER, [".xlsx"]) == "accepted"), load, interval)
+    return to_steps(run, files.where(_is_rolling_workbook()), load, interval)
 
 
 def start_yearly_export(run: Run, raw: DataFrame, patches: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -51,19 +53,29 @@ def start_yearly_export(run: Run, raw: DataFrame, patches: DataFrame, interval:
 
 
 def stream_rolling_workbooks(
-    spark: SparkSession, data_dir: str, root: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str | None,
+    root: str | None = None,
+    folder: str | None = None,
+    harvest: str | None = None,
 ) -> DataFrame:
-    """Turn each new rolling workbook of the raw zone, or of ``folder``, into market sales.
+    """Turn each new rolling workbook of the raw zone into market sales.
 
     Takes in what has arrived since the last run, and returns all sales so far with the file and row of each. Unreadable
-    and headerless workbooks are quarantined.
+    and headerless workbooks are quarantined. Name a ``folder`` to follow its loose files, where a file is new by its
+    name, or the root's ``harvest`` ``rolling_sales``, where it is new by its name or its bytes.
     """
     run = Run(spark, "stream_rolling_workbooks", root)
     if folder:
-        files = in_zone(stream_files(spark, folder), ROLLING_FOLDER)
+        # An empty file may be one that is still being copied, so its name stays free for when it has content.
+        edition = F.when(F.col("size_bytes") > 0, "filled").otherwise("empty")
+        files = _arrivals(run, in_zone(list_folder(spark, folder), ROLLING_FOLDER), edition, with_content)
+    elif harvest:
+        zone = finished_harvest(run, harvest)
+        files = _arrivals(run, zone.index(), F.col("sha256"), zone.read)
     else:
         files = stream_table(spark, data_dir, "workbook_files")
-    start_workbook_ingest(run, files, read_table(spark, data_dir, "address_patches")).awaitTermination()
+    start_workbook_ingest(run, files, read_patches(spark, data_dir)).awaitTermination()
     return workbook_sales(run).read()
 
 
@@ -73,3 +85,16 @@ def stream_export_by_year(spark: SparkSession, data_dir: str, root: str | None =
     raw, patches = stream_table(spark, data_dir, "sales_raw"), read_table(spark, data_dir, "address_patches")
     start_yearly_export(run, raw, patches).awaitTermination()
     return spark.read.schema(f"row_id bigint, {MARKET_SCHEMA}").parquet(run.path(STREAMED_BY_YEAR)).drop("sale_year")
+
+
+def _is_rolling_workbook() -> Column:
+    return load_verdict(ROLLING_FOLDER, [".xlsx"]) == "accepted"
+
+
+def _arrivals(run: Run, offered: DataFrame, edition: Column, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``read`` each ``edition`` of the ``offered`` files that hasn't arrived before, and follow all arrivals."""
+    arrivals = AppendTable(run.spark, run.path("raw/arrivals"), "path string, edition string, content binary")
+    offered = offered.where(_is_rolling_workbook()).withColumn("edition", edition)
+    new = read(materialize(offered.join(arrivals.read(), ["path", "edition"], "left_anti")))
+    arrivals.append(str(arrivals.step_count()), new.select("path", edition.alias("edition"), "content"))
+    return arrivals.stream()

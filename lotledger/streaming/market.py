@@ -1,6 +1,6 @@
 """Streams that follow the market: new sales, monthly totals, each lot's latest sale, and bargains.
 
-A sale may be corrected at any time, so there are no watermarks and no row is too late. All state is held by
+A sale may be corrected at any time, so there are no watermarks and no row is too late. All state is fed by
 aggregations, which Spark combines ahead of the shuffle: a hot key reaches its state as one row per task.
 """
 
@@ -14,11 +14,11 @@ from lotledger.operators.cleaning import cast_columns, drop_incomplete_rows, fil
 from lotledger.operators.joins import lookup
 from lotledger.operators.profiles import clean_market
 from lotledger.operators.quantiles import exact_quantiles
-from lotledger.operators.snapshots import SALE_KEY_SCHEMA, current_prices, keyed_sales
+from lotledger.operators.snapshots import SALE_KEY_SCHEMA, keyed_sales, latest_listings
 from lotledger.reports import Run
 from lotledger.rules import PRICE_FLOOR
 from lotledger.schema import LOT, NEIGHBORHOOD, SALE_KEY
-from lotledger.sources.stores import AppendTable, UpsertTable
+from lotledger.sources.stores import AppendTable, MonthlyTable, UpsertTable
 from lotledger.sources.tables import read_table, stream_table
 from lotledger.streaming.sinks import append_once, to_steps
 from lotledger.workspace import materialize
@@ -70,23 +70,24 @@ def start_sales_feed(run: Run, rolling: DataFrame, interval: str | None = None)
 def start_monthly_figures(run: Run, rolling: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Track each sale's current price, and total up again the months that a batch touched.
 
-    Totalling anew, and not adding differences, leaves no trace of a mistyped price once it is corrected.
+    Totalling anew, and not adding differences, leaves no trace of a mistyped price once it is corrected. The prices
+    are the stream's only state. They are stored by month, and a batch reads and writes only its own months.
     """
-    schema = f"sale_month date, {SALE_KEY_SCHEMA}, sale_price double"
-    prices = UpsertTable(run.spark, run.path("stage/current_prices"), schema, ["sale_month", *SALE_KEY])
-    figures = monthly_figures(run)
-
-    def update(step: str, changed: DataFrame) -> None:
-        append_once(prices, step, changed)
-        # The calendar bounds this list, and as constants the months can filter the scan of the stored prices.
-        months = prices.read_step(step).select(F.col("sale_month").cast("string")).distinct().collect()
+    schema = f"{SALE_KEY_SCHEMA}, snapshot_date date, row_id bigint, sale_price double"
+    prices, figures = MonthlyTable(run.spark, run.path("stage/current_prices"), schema), monthly_figures(run)
+
+    def update(step: str, arrived: DataFrame) -> None:
+        listed = materialize(latest_listings(keyed_sales(arrived)))
+        # The calendar bounds this list.
+        months = [month for (month,) in listed.select(prices.month()).distinct().collect()]
+        if not prices.ends_with(step):
+            prices.replace(step, latest_listings(prices.read(months).unionByName(listed)))
         price = F.when(F.col("sale_price") >= PRICE_FLOOR, F.col("sale_price"))
         totals = F.count(price).alias("sale_count"), F.sum(price).alias("total_price"), F.avg(price).alias("mean_price")
-        touched = prices.read().where(F.col("sale_month").isin([F.to_date(F.lit(month)) for (month,) in months]))
-        figures.append(step, touched.groupBy("borough", "sale_month").agg(*totals))
+        by_month = prices.read(months).groupBy("borough", F.trunc("sale_day", "month").alias("sale_month"))
+        figures.append(step, by_month.agg(*totals))
 
-    current = current_prices(keyed_sales(rolling)).withColumn("sale_month", F.trunc("sale_day", "month"))
-    return to_steps(run, current, update, interval)
+    return to_steps(run, rolling, update, interval)
 
 
 def start_latest_sales(run: Run, raw: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotledger.reports import Run
-from lotledger.sources.stores import AppendTable
+from lotledger.sources.stores import AppendTable, UpsertTable
 from lotledger.workspace import scratch_space
 
 
@@ -34,9 +34,9 @@ def to_steps(
     return _start(run, stream.writeStream.outputMode("update").foreachBatch(write_batch), interval)
 
 
-def append_once(table: AppendTable, step: str, rows: DataFrame) -> None:
+def append_once(table: AppendTable | UpsertTable, step: str, rows: DataFrame) -> None:
     """Add a batch to ``table``. A replayed batch is run all the same, because that is what saves Spark's state."""
-    if step in table.steps():
+    if table.ends_with(step):
         rows.write.format("noop").mode("overwrite").save()
     else:
         table.append(step, rows)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A job may leave figures about a table in its folder under this name. Replacing the table removes them.
+FIGURES_FILE = "_figures.json"
+
 # The names in the folder of a table, of a write that was cut short, and of a saved model.
 _SPARK_OUTPUT = ("part-*", "_SUCCESS", ".*.crc", "_temporary", ".spark-staging-*", "__magic*", "metadata", "stages")
 
@@ -44,7 +47,7 @@ def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[s
     """Raise unless ``path`` is free or holds only an earlier write by Spark. Nothing else is ours to replace."""
     folder, files = _locate(spark, path)
     if files.exists(folder):
-        names = ",".join([*_SPARK_OUTPUT, *[f"{column}=*" for column in partition_by]])
+        names = ",".join([*_SPARK_OUTPUT, FIGURES_FILE, *[f"{column}=*" for column in partition_by]])
         ours, _ = _locate(spark, f"{path}/{{{names}}}")
         if len(files.globStatus(ours)) < len(files.listStatus(folder)):
             raise FileExistsError(f"{path} holds files that no job wrote; choose another root")
@@ -99,6 +102,39 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
 
 
+def files_in(spark: SparkSession, folder: str) -> Iterator[tuple[str, str, int]]:
+    """The qualified folder, name and size of each file directly in ``folder``, whatever its name, page by page."""
+    path, files = _locate(spark, folder)
+    qualified, entries = files.makeQualified(path).toString(), files.listStatusIterator(path)
+    while entries.hasNext():
+        if (entry := entries.next()).isFile():
+            yield qualified, entry.getPath().getName(), entry.getLen()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    path, files = _locate(spark, location)
+    return files.exists(path)
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """Read one small text file without running a Spark job."""
+    path, files = _locate(spark, file)
+    stream = files.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small text file that no reader ever sees in part."""
+    write_text(spark, f"{file}.draft", text)
+    (draft, files), (path, _) = _locate(spark, f"{file}.draft"), _locate(spark, file)
+    if files.exists(path) or not files.rename(draft, path):
+        raise FileExistsError(f"{file} was written by another job")
+
+
 def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Write one small text file without running a Spark job."""
     path, files = _locate(spark, file)
@@ -110,5 +146,5 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from lotledger.catalog import jobs
 from lotledger.reports import Run
 from lotledger.session import build_session
-from tests.helpers import paths_for_large_tables
+from tests.helpers import add_files, paths_for_large_tables, rows_of
 from tests.odd_tables import write_odd_tables
 
 
@@ -24,6 +25,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,3 +55,13 @@ def as_if_large(spark):
 @pytest.fixture
 def run(spark, tmp_path):
     return Run(spark, "job", str(tmp_path / "root"))
+
+
+@pytest.fixture
+def worked(spark, tmp_path):
+    """Gives the rows of a job, by name, on just the rows of the given tables."""
+
+    def rows(name, **tables):
+        return rows_of(jobs()[name](spark, add_files(tmp_path / "data", **{"address_patches": [], **tables})))
+
+    return rows

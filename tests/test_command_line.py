@@ -19,11 +19,14 @@ def test_a_job_runs_with_parameters(spark, tmp_path):
     assert rows_of(spark.read.parquet(output)) == [("ELMVALE", 2, 1_200_000, 600_000)]
 
 
-def test_figures_use_the_stored_published_sales(spark, tmp_path):
-    raw = add_files(tmp_path / "raw", sales_raw=sales({}, {"sale_price": "0"}), address_patches=[])
-    main(["published_sales", "--data", raw, "--output", f"{tmp_path}/clean/published_sales.parquet"])
-    main(["sales_trend", "--data", f"{tmp_path}/clean", "--output", f"{tmp_path}/result"])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [(2022, 1, 1, 500_000, 500_000)]
+def test_stored_sales_are_used_only_when_named(spark, tmp_path):
+    data = add_files(tmp_path / "data", sales_raw=sales({}, {"sale_price": "0"}), address_patches=[])
+    main(["store_published_sales", "--data", data, "--root", data])
+    add_files(data, sales_raw=sales({}, {}, first_id=3))
+    main(["sales_trend", "--set", f"published={data}/prod/published_sales", "--output", f"{tmp_path}/stored"])
+    main(["sales_trend", "--data", data, "--output", f"{tmp_path}/fresh"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/stored")) == [(2022, 1, 1, 500_000, 500_000)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/fresh")) == [(2022, 1, 3, 1_500_000, 500_000)]
 
 
 def test_an_unknown_parameter_is_refused(capsys):

@@ -10,8 +10,7 @@ import pytest
 from lotledger.plans.staging import infer_staged_types, read_staged_csv
 from lotledger.rules import MISSING_TOKENS
 from lotledger.schema import FIELDS
-from lotledger.sources import csv_files
-from lotledger.sources.csv_files import read_csv, read_csv_inferred, write_csv
+from lotledger.sources.csv_files import folder_records, read_csv, record_chunks, staged_sales, write_csv
 from tests.helpers import add_files, csv_records_under, frame, in_order, rows_of, stored_rows
 from tests.workbooks import named
 
@@ -23,6 +22,8 @@ ODD_FILES = {
     "mixed ends é.csv": 'H,"I\nJ"\r\n1,"a,b"\n\n\r\n2,"c""d",e\\\r\n,,,\n3,"x\r\ny", z ,"",N/A,"N/A"',
     "_leading.csv": "\n\r\nH\n   \n#4\n" + ",".join(map(str, range(30))) + "\n",
     "numbers.csv": "H\n 1 ,1,9223372036854775808,inf,  ,1,inf \n+2,1.0,1,1, NA,2020-01-01\n",
+    ".hidden%41.csv": "H\n1",
+    "_key=1.csv": "H\n2",
     "header.csv": "H,I",
     "empty.csv": "",
     "long.csv": 'H\n"' + 'a""\n' * 30_000 + '",b',
@@ -61,22 +62,36 @@ def test_staged_files_read_as_the_csv_module_reads_them(spark, staged):
     assert rows_of(read_staged_csv(spark, folder)) == in_order(expected)
 
 
-def test_a_folder_reads_like_the_table(spark, tmp_path):
-    (tmp_path / "files").mkdir()
+@pytest.fixture
+def odd_folder(tmp_path):
+    folder = tmp_path / "a+b é%20 #?"
+    folder.mkdir()
     for name, content in ODD_FILES.items():
-        (tmp_path / "files" / name).write_bytes(content.encode())
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [read_staged_csv, infer_staged_types])
+def test_a_folder_reads_like_the_table(spark, tmp_path, odd_folder, job):
     data = add_files(tmp_path, staged_files=ODD_FILES.items())
-    assert rows_of(read_staged_csv(spark, data, folder=f"{tmp_path}/files")) == rows_of(read_staged_csv(spark, data))
+    assert rows_of(job(spark, None, folder=odd_folder)) == rows_of(job(spark, data))
+
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 700])
+def test_the_size_of_the_chunks_changes_nothing(spark, odd_folder, chunk_bytes):
+    expected = [(name, *named(record).values()) for name in ODD_FILES for record in records(ODD_FILES[name])]
+    assert rows_of(staged_sales(folder_records(spark, odd_folder, chunk_bytes))) == in_order(expected)
 
-def test_files_too_large_for_memory_read_the_same(spark, data_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 700)
-    files = {f"a+b é% {file['file_name']}": file["content"] for file in stored_rows(data_dir, "staged_files")}
-    for name, content in files.items():
-        (tmp_path / name).write_bytes(content.encode())
-    assert min(map(len, files.values())) < 700 < max(map(len, files.values()))
-    expected = [(name, *named(record).values()) for name in files for record in records(files[name])]
-    assert rows_of(read_staged_csv(spark, data_dir, folder=str(tmp_path))) == in_order(expected)
+
+def test_a_large_file_with_mixed_line_ends_is_read_whole_in_small_chunks(spark, tmp_path):
+    lines = [f'{at},"a\r\nb",5" pipe,{"x" * 4000},z' + ("\n", "\r\n")[at % 2] for at in range(9000)]
+    content = "H\r\n" + "".join(lines)
+    assert len(content) > 32 << 20
+    assert max(map(len, record_chunks(io.BytesIO(content.encode()), 10_000))) < 15_000
+    (tmp_path / "large.csv").write_bytes(content.encode())
+    expected = [("large.csv", *named(record).values()) for record in records(content)]
+    assert rows_of(read_staged_csv(spark, None, folder=str(tmp_path))) == in_order(expected)
+    assert ("large.csv", "borough", 9000, "bigint") in rows_of(infer_staged_types(spark, None, folder=str(tmp_path)))
 
 
 def test_inferred_types_match_a_brute_force(spark, staged):
@@ -96,10 +111,3 @@ def test_inferred_types_match_a_brute_force(spark, staged):
             values = [text for text in texts if text not in MISSING_TOKENS]
             expected.append((name, field, len(values), type_of(values)))
     assert rows_of(infer_staged_types(spark, folder)) == in_order(expected)
-
-
-def test_reading_with_inference_skips_leading_spaces(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("n,x,text\n 1, 1.5, a \n2,2,  \n")
-    table = read_csv_inferred(spark, str(tmp_path))
-    assert table.dtypes == [("n", "int"), ("x", "double"), ("text", "string")]
-    assert rows_of(table) == [(1, 1.5, "a "), (2, 2.0, None)]

@@ -13,6 +13,7 @@ FIXED_ROWS = {
     "cleaning_step_counts": 7,
     "compare_cleaning_profiles": 20,
     "export_sales_by_year": 20,
+    "find_coverage_gaps": 1200,
     "profile_columns": 42,
     "refresh_changed_years": 20,
 }

@@ -10,8 +10,10 @@ import pytest
 
 from lotledger.plans.harvest import Site, harvest_annual, harvest_live_site, harvest_rolling_workbooks
 from lotledger.plans.raw_zone import VersionedZone
+from lotledger.reports import Run
 from lotledger.sources.pages import table_links
 from lotledger.sources.transport import http_get, live_transport, recorded_transport
+from lotledger.sources.workbooks import harvested_zone
 from tests.helpers import figures, files_under, frame, rows_of
 
 HOST = "https://deeds.example"
@@ -45,14 +47,14 @@ def test_the_last_good_link_wins_a_name(spark, run):
     ]
     site = Site(table_links(pages), recorded_transport(frame(spark, responses, "http_responses")))
 
-    assert len(rows_of(harvest_annual(run, site, skip_tables=0))) == 2
-    assert rows_of(harvest_annual(run, site), "path", "content") == [("raw/a.xls", b"2/a")]
+    assert len(rows_of(harvest_annual(run, site, skip_tables=0).read())) == 2
+    assert rows_of(harvest_annual(run, site).read(), "path", "content") == [("raw/a.xls", b"2/a")]
     failed = rows_of(spark.read.parquet(run.path("reports/job/failed_annual_urls")), "outcome", "status")
     assert failed == [("http_error", 404), ("transport_error", None), ("unanswered", None)]
 
 
 def test_a_folder_of_someone_elses_files_is_never_replaced(spark, data_dir, tmp_path):
-    own_file = tmp_path / "raw/rolling_sales/kept.xlsx"
+    own_file = tmp_path / "raw/rolling_sales/000000000/rows/kept.xlsx"
     own_file.parent.mkdir(parents=True)
     own_file.write_bytes(b"mine")
     with pytest.raises(FileExistsError, match="raw/rolling_sales"):
@@ -72,11 +74,15 @@ def test_the_live_harvest_asks_for_each_url_once_and_outlasts_an_outage(spark, t
         (tmp_path / f"{uuid.uuid4()}.call").write_text(url)
         return (200, None, site[url]) if url in site else (None, "refused", None)
 
+    def landed_files():
+        zones = (harvested_zone(Run(spark, "check", tmp_path), name) for name in ("annual", "rolling_sales"))
+        return [file for zone in zones for file in rows_of(zone.read(), "path", "content")]
+
     urls = [*list(site)[:2], "https://c.example/annual"]
     lines = ["page_id,url,page_kind,html", *[f"{at},{url},{url.rpartition('/')[2]}," for at, url in enumerate(urls)]]
     (tmp_path / "listing_pages.csv").write_text("\r\n".join(lines))
     assert harvest_live_site(spark, tmp_path, tmp_path, live_transport(2, get)).count() == 2
-    landed = rows_of(spark.read.parquet(f"{tmp_path}/raw/*"), "path", "content")
+    landed = landed_files()
     assert landed == [("raw/a.xls", b"annual"), ("raw/rolling_sales/r.xlsx", b"rolling")]
     calls = sorted(call.read_text() for call in tmp_path.glob("*.call"))
     assert calls == sorted([*site, "https://a.example/gone.xls", "https://c.example/annual"])
@@ -85,7 +91,7 @@ def test_the_live_harvest_asks_for_each_url_once_and_outlasts_an_outage(spark, t
 
     outage = live_transport(2, lambda url: (None, "no route to host", None))
     harvest_live_site(spark, tmp_path, tmp_path, outage)
-    assert rows_of(spark.read.parquet(f"{tmp_path}/raw/*"), "path", "content") == landed
+    assert landed_files() == landed
 
 
 @pytest.mark.parametrize(
@@ -131,3 +137,13 @@ def test_the_versioned_zone_stores_only_changes_and_resumes_within_a_month(spark
     stored = files_under(run.root)
     zone.refresh(responses)
     assert files_under(run.root) == stored
+
+
+def test_late_responses_leave_the_zone_as_if_they_had_come_in_order(spark, run):
+    history = [("u", 2, 1, b"A"), ("u", 3, 1, b"A"), ("late", 1, 31, b"L"), ("u", 2, 15, b"B"), ("u", 1, 9, b"A")]
+    rows = [(at, url, datetime(2023, *day), 200, None, body) for at, (url, *day, body) in enumerate(history)]
+    for arrived in (2, 5):
+        VersionedZone(run).refresh(frame(spark, rows[:arrived], "http_responses"))
+    zone = VersionedZone(run)
+    assert rows_of(zone.read()) == [("late", 1, 1, datetime(2023, 1, 31), b"L"), ("u", 4, 3, datetime(2023, 3, 1), b"A")]
+    assert (date(2023, 1, 1), "late") in rows_of(zone.changed_urls())

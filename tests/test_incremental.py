@@ -5,12 +5,14 @@ import random
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lotledger.catalog import jobs
 from lotledger.plans.rolling import merge_rolling_snapshots
 from lotledger.reports import Run
-from lotledger.sources.stores import UpsertTable
+from lotledger.sources import stores
+from lotledger.sources.stores import AppendTable, UpsertTable
 from lotledger.sources.tables import stream_table
 from lotledger.statements import statement
 from lotledger.streaming.ingest import stream_rolling_workbooks, workbook_quarantine
@@ -103,7 +105,7 @@ def test_a_watched_folder_takes_in_files_of_any_age(spark, tmp_path):
 def test_snapshot_loads_resume_and_ignore_repeats(spark, tmp_path, data_root, tables, name):
     early = [row for row in tables["rolling_sales"] if row["snapshot_date"] < date(2023, 4, 1)]
     jobs()[name](spark, add_files(tmp_path / "early", rolling_sales=early), tmp_path)
-    max(tmp_path.glob("prod/*/*/_SUCCESS")).unlink()
+    max(tmp_path.glob("prod/*/_log/*.json")).unlink()
 
     data = str(data_root / "sf0.001")
     jobs()[name](spark, data, tmp_path)
@@ -142,4 +144,44 @@ def test_upserts_survive_compaction(spark, tmp_path):
         table.append(f"step_{step}", frame(spark, [(9, "again")], schema))
         expected |= changes
         assert dict(rows_of(table.read())) == expected
-        assert dict(rows_of(table.read_step(f"step_{step}"))) == changes
+
+
+def test_a_step_looks_at_few_of_those_before_it(spark, tmp_path, monkeypatch):
+    (tmp_path / "_log").mkdir()
+    for serial in range(1000):
+        (tmp_path / "_log" / f"{serial:09d}.json").write_text(f'{{"step": "batch-{serial}"}}')
+    probed = set()
+    monkeypatch.setattr(stores, "exists", lambda _, file: probed.add(file) or Path(file).exists())
+    table = AppendTable(spark, str(tmp_path), "id long")
+    table.append("batch-1000", spark.range(1))
+    assert table.step_count() == 1001 and len(probed) < 25
+
+
+@pytest.mark.parametrize("name", ["merge_rolling_snapshots", "rolling_price_history"])
+def test_a_reissued_snapshot_of_the_same_size_is_loaded_again(spark, tmp_path, name):
+    for edition, (price, lot) in enumerate([("500000", "5/6"), ("700000", "6")]):
+        changes = [{"snapshot_date": date(2023, month, 1)} for month in (1, 2, 2)]
+        rows = sales(changes[0], {**changes[1], "sale_price": price}, {**changes[2], "lot": lot})
+        data = add_files(tmp_path / f"edition-{edition}", rolling_sales=rows)
+        reused = rows_of(jobs()[name](spark, data, tmp_path))
+    assert reused == rows_of(jobs()[name](spark, data)) and any(700_000 in row for row in reused)
+    assert not any(pq.read_metadata(file).num_rows for file in tmp_path.glob("quarantine/**/*.parquet"))
+
+
+@pytest.mark.parametrize("name", ["merge_rolling_snapshots", "rolling_price_history", "stream_monthly_sales"])
+def test_months_that_a_snapshot_cannot_change_are_neither_read_nor_written(spark, tmp_path, name):
+    def arrive(month, sale_date):
+        rows = sales({"snapshot_date": date(2023, month, 1), "sale_date": sale_date}, first_id=month)
+        data = add_files(tmp_path / "data", sales_raw=[], rolling_sales=rows)
+        return jobs()[name](spark, data, tmp_path), data
+
+    arrive(1, "2022-01-15")
+    arrive(2, "2022-06-15")
+    old_month = {file: file.read_bytes() for file in tmp_path.glob("*/*/*/month=2022-01-01/*.parquet")}
+    for file in old_month:
+        file.write_bytes(b"deliberately corrupted")
+    result, data = arrive(3, "2022-07-15")
+    assert old_month and set(tmp_path.glob("*/*/*/month=2022-01-01/*.parquet")) == old_month.keys()
+    for file, content in old_month.items():
+        file.write_bytes(content)
+    assert assert_matches_sql(result, data, statement(name)) == 3

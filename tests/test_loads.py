@@ -20,7 +20,7 @@ from lotledger.reports import Run
 from lotledger.schema import MARKET_COLUMNS
 from lotledger.sources.stores import AppendTable
 from lotledger.statements import statement
-from lotledger.streaming.ingest import stream_rolling_workbooks
+from lotledger.streaming.ingest import stream_rolling_workbooks, workbook_quarantine
 from tests.helpers import (
     HEADER,
     add_files,
@@ -131,14 +131,36 @@ def test_load_from_a_folder_of_workbooks(spark, data_dir, tmp_path, cleaned_by_s
     assert rows_of(run_raw_zone_load(spark, data_dir, folder=str(tmp_path))) == expected
 
 
-@pytest.mark.parametrize("max_folders", [0, 1000])
-def test_staging(spark, data_dir, tmp_path, monkeypatch, max_folders):
-    monkeypatch.setattr(staging, "MAX_STAGE_FOLDERS", max_folders)
+def test_staging(spark, data_dir, tmp_path):
     rows = staged(files_in(data_dir, "raw", (".xls", ".xlsx")))
     expected = in_order((name, at, *row.values()) for name, at, row in rows)
     assert rows_of(staging.stage_workbooks(spark, data_dir, tmp_path)) == expected
     folders = list(tmp_path.glob("stage/workbooks/kind=row/workbook=*"))
-    assert len(folders) == (len({name for name, *_ in rows}) if max_folders else 0)
+    assert len(folders) == len({name for name, *_ in rows})
+
+
+def test_each_of_many_workbooks_has_a_stage_of_its_own(spark, run):
+    content = zipped_workbook([HEADER, cells()])
+    files = frame(spark, [(f"raw/{number}.xlsx", None, content) for number in range(1001)], "workbook_files")
+    staging.stage_with_headers(run, files)
+    assert len({file.parent for file in Path(run.root).glob("stage/workbooks/kind=row/*/*.parquet")}) == 1001
+
+
+def test_every_file_of_a_folder_is_loaded_or_reported_once(spark, tmp_path):
+    folder, names = tmp_path / "inbox", [".d.xlsx", "_b.xlsx", "_c=1.xlsx", "a b%.xlsx"]
+    (folder / "nested.xlsx").mkdir(parents=True)
+    for name in [*names, "nested.xlsx/x.xlsx", "notes.txt"]:
+        (folder / name).write_bytes(zipped_workbook([HEADER, cells()]))
+    (folder / "empty.xlsx").touch()
+
+    loaded = [(name,) for name in names]
+    assert rows_of(staging.stage_workbooks(spark, None, tmp_path, str(folder)), "file_name") == loaded
+    assert figures(tmp_path, "stage_workbooks")["files_by_outcome"] == {"loaded": 4, "unreadable": 1, "skipped": 1}
+    for _ in range(2):
+        assert rows_of(stream_rolling_workbooks(spark, None, tmp_path, str(folder)), "file_name") == loaded
+    assert rows_of(workbook_quarantine(Run(spark, "check", tmp_path)).read(), "file_name") == [("empty.xlsx",)]
+    with pytest.raises(Exception, match="FileNotFoundException"):
+        staging.stage_workbooks(spark, None, tmp_path, str(tmp_path / "absent"))
 
 
 def test_staging_replaces_the_stage_and_accounts_for_every_file(spark, run):
@@ -246,3 +268,29 @@ def test_a_refresh_touches_only_changed_years_and_finishes_a_stopped_one(spark,
     next(Path(run.path(f"{YEARLY_SALES}/sale_year=2012")).glob("*.csv")).unlink()
     assert rewritten_years() == [("2012",)]
     assert files_under(run.path(f"{YEARLY_SALES}/sale_year=2010")) == untouched
+
+
+def test_corrections_neither_read_nor_write_the_years_that_they_leave_alone(spark, tmp_path):
+    raw = sales({"sale_date": "2010-01-01"}, {"sale_date": "2011-01-01"})
+    data = add_files(tmp_path / "data", sales_raw=raw, sale_updates=[], address_patches=[])
+
+    def refreshed(**options):
+        counts = rows_of(refresh_changed_years(spark, data, tmp_path, **options).where("count_after > 0"), "year")
+        return figures(tmp_path, "refresh_changed_years")["examined_years"], [year for (year,) in counts]
+
+    assert refreshed() == ([], ["2010", "2011"])
+    [untouched] = tmp_path.glob(f"{YEARLY_SALES}/sale_year=2010/*.csv")
+    original = untouched.read_bytes()
+    # Deliberately corrupted: reading it would fail its checksum.
+    untouched.write_bytes(original.lower())
+    for update_id, (year, examined) in enumerate([(2012, [2011, 2012]), (2013, [2012, 2013])]):
+        add_files(data, sale_updates=[(update_id, 2, datetime(2023, 1, 1), None, None, None, f"{year}-01-01")])
+        assert refreshed() == (examined, ["2010", str(year)])
+    assert refreshed()[0] == [] and untouched.read_bytes() == original.lower()
+
+    next(tmp_path.glob(f"{YEARLY_SALES}/sale_year=2013/*.csv")).unlink()
+    assert refreshed() == ([2013], ["2010", "2013"])
+    untouched.write_bytes(original)
+    add_files(data, sales_raw=sales({}, first_id=3))
+    assert refreshed(verify=True)[1] == ["2010", "2013", "2022"]
+    assert rows_of(read_by_year(Run(spark, "check", tmp_path)), "year") == [("2010",), ("2013",), ("2022",)]

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from lotledger.analytics.published import published_sales, store_published_sales
 from lotledger.analytics.trends import sales_trend, top_sales
 from lotledger.operators.profiles import clean_full, clean_market
 from lotledger.operators.sizing import use_all_cores
@@ -36,6 +37,14 @@ def test_the_trend_reads_three_columns_once_and_no_patches(spark, data_dir):
     assert schemas == ["struct<borough:string,sale_price:string,sale_date:string>"]
 
 
+def test_filters_reach_the_scan_of_the_stored_sales(spark, data_dir, tmp_path):
+    store_published_sales(spark, data_dir, tmp_path)
+    wanted = {"years": [2020, 2021], "where": "borough = 3"}
+    stored = published_sales(spark, None, "lot", **wanted, stored=f"{tmp_path}/prod/published_sales")
+    assert re.search(r"PartitionFilters: \[sale_year#\d+ IN \(2020,2021\)\], PushedFilters: .*EqualTo\(borough,3\)", plan_of(stored))
+    assert rows_of(stored) == rows_of(published_sales(spark, data_dir, "lot", **wanted), *stored.columns) != []
+
+
 def test_the_trend_may_be_grouped_by_nothing(spark, data_dir):
     count, *_ = sales_trend(spark, data_dir, by=[]).first()
     assert count == sum(row.sale_count for row in sales_trend(spark, data_dir).collect())
