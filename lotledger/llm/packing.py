@@ -125,7 +125,8 @@ def _slots(spark: SparkSession, patterns: Mapping[Pattern, int]) -> DataFrame:
 def _ranked_by_length(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. A frequent length is salted into groups, each numbered by one task."""
     group_size = max(_SMALLEST_GROUP, -(-sum(counts.values()) // _GROUPS))
-    salts = F.lit([1 + counts.get(length, 0) // group_size for length in range(max(counts, default=0) + 1)])
+    by_length = [1 + counts.get(length, 0) // group_size for length in range(max(counts, default=0) + 1)]
+    salts = F.from_json(F.lit(str(by_length)), "array<int>")
     salted = pieces.select(
         F.struct("*").alias("piece"),
         "length",

@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import xxhash
 
@@ -33,8 +33,12 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIPTIVE_NAMES = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# A list is a menu if links make up this share of its text.
+# An element is a menu if links make up this share of its text. Within a story, only one of these kinds can be.
 _MENU_LINK_SHARE = 0.7
+_MENU_TAGS = frozenset("div ol table ul".split())
+
+# The standard parser raises on these, where browsers see a comment and a replacement character.
+_MARKED_SECTION, _HUGE_REFERENCE = "<![", re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(slots=True, eq=False)
@@ -126,23 +130,24 @@ class _Parser(HTMLParser):
 def outline_page(html: str) -> dict:
     """The page's ``blocks``, whether its markup puts each ``in_article``, its ``subtrees`` and its ``story``.
 
-    A subtree has a ``hash`` of its tags and text, spans the blocks from ``first`` up to ``end``, and may be ``in_story``.
+    A subtree has a ``hash`` of its tags and text, spans the blocks ``first`` up to ``end``, and may be ``in_story``.
     The story is the element that holds most of the article, and ``story`` is its hash, which copies of a page share.
     """
     parser = _Parser()
-    # Browsers read a marked section as a comment, but the standard parser raises on a malformed one.
-    parser.feed(html.replace("<![", "<! ["))
+    parser.feed(_HUGE_REFERENCE.sub("\ufffd", html).replace(_MARKED_SECTION, "<! ["))
     parser.close()
     blocks, elements = parser.blocks, parser.closed
 
     sizes = [len(block) for block in blocks]
     for element in list(_furniture(elements, sizes)):
         sizes[element.first : element.end] = [0] * (element.end - element.first)
-    if article := _marked_article(elements, sizes):
+    if article := _marked_article(elements, _unlinked(sizes, parser.link_chars)):
         sizes = [size if article.first <= at < article.end else 0 for at, size in enumerate(sizes)]
-    story = _story(elements, sizes)
-    for element in _menus(elements, blocks, parser.link_chars, story):
-        sizes[element.first : element.end] = [0] * (element.end - element.first)
+    story = _story(elements, _unlinked(sizes, parser.link_chars))
+    is_tagged = article is not None and article.tag == "article"
+    for element in _link_lists(elements, blocks, parser.link_chars):
+        if not _overlap(element, story) or not (is_tagged or _encloses(element, story)) and element.tag in _MENU_TAGS:
+            sizes[element.first : element.end] = [0] * (element.end - element.first)
 
     subtrees = [(element.digest, element.first, element.end, _overlap(element, story)) for element in elements]
     in_article = [size > 0 for size in sizes]
@@ -162,6 +167,14 @@ def _overlap(element: _Element, other: _Element) -> bool:
     return element.first < other.end and other.first < element.end
 
 
+def _encloses(element: _Element, other: _Element) -> bool:
+    return element.first <= other.first and other.end <= element.end
+
+
+def _unlinked(sizes: list[int], link_chars: list[int]) -> list[int]:
+    return [max(size - linked, min(size, 1)) for size, linked in zip(sizes, link_chars)]
+
+
 def _holding(elements: Iterable[_Element], sizes: list[int], share: float) -> list[_Element]:
     """The elements with more than ``share`` of all text, inner ones first."""
     before = [0, *accumulate(sizes)]
@@ -175,19 +188,29 @@ def _furniture(elements: list[_Element], sizes: list[int]) -> Iterable[_Element]
     bulky = _holding(elements, sizes, 0.5)
     for element in elements:
         if element.tag in _FURNITURE_TAGS or element.words & _FURNITURE_WORDS:
-            has_landmark = any(element.first <= other.first and other.end <= element.end for other in landmarks)
-            heads_article = "header" in (element.tag, *element.words) and any(_overlap(element, a) for a in articles)
-            if not (has_landmark and (heads_article or element.tag in ("div", "form", "article") and element in bulky)):
+            names = {element.tag, *element.words}
+            in_article = names & {"article", "entry", "post"} or any(_encloses(other, element) for other in articles)
+            is_wrapper = element.tag in ("div", "form", "article") and element in bulky
+            is_spared = is_wrapper or "header" in names and in_article
+            if not (is_spared and any(_encloses(element, landmark) for landmark in landmarks)):
                 yield element
 
 
 def _marked_article(elements: list[_Element], sizes: list[int]) -> _Element | None:
-    """The span of the page's articles or else of its main part, or else an element that is named so and is large."""
-    for tag in ("article", "main"):
-        if marked := _holding((element for element in elements if element.tag == tag), sizes, 0.1):
-            return _Element(tag, frozenset(), min(element.first for element in marked), marked[-1].end)
-    named = _holding((element for element in elements if element.words & _ARTICLE_WORDS), sizes, 0.5)
-    return named[-1] if named else None
+    """The span of the page's articles.
+
+    Failing that, the least of its main part, a large element that is named so, and a large one around a headline.
+    """
+    if tagged := _holding((element for element in elements if element.tag == "article"), sizes, 0.1):
+        return _Element("article", frozenset(), min(element.first for element in tagged), tagged[-1].end)
+    headlines = [element for element in elements if element.tag == "h1" and sizes[element.first]]
+    large = [element for element in _holding(elements, sizes, 1 / 3) if element.end - element.first > 1]
+    candidates = [
+        *_holding((element for element in elements if element.tag == "main"), sizes, 0.1)[-1:],
+        *_holding((element for element in elements if element.words & _ARTICLE_WORDS), sizes, 0.5)[-1:],
+        *islice((element for element in large if any(_encloses(element, headline) for headline in headlines)), 1),
+    ]
+    return min(candidates, key=lambda element: element.end - element.first, default=None)
 
 
 def _story(elements: list[_Element], sizes: list[int]) -> _Element | None:
@@ -198,11 +221,10 @@ def _story(elements: list[_Element], sizes: list[int]) -> _Element | None:
     return next(stories, elements[-1] if elements else None)
 
 
-def _menus(elements: list[_Element], blocks: list[str], link_chars: list[int], story: _Element) -> Iterable[_Element]:
-    """Elements that are mostly links, and aren't part of the story."""
+def _link_lists(elements: list[_Element], blocks: list[str], link_chars: list[int]) -> Iterable[_Element]:
+    """Elements whose text is mostly links."""
     linked, written = [0, *accumulate(link_chars)], [0, *accumulate(map(len, blocks))]
     for element in elements:
         first, end = element.first, element.end
         if linked[end] - linked[first] > _MENU_LINK_SHARE * (written[end] - written[first]):
-            if not _overlap(element, story):
-                yield element
+            yield element

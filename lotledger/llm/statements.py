@@ -21,14 +21,18 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[i + 1 : i + 5], ' ') FOR i IN range(greatest(len(words) - 4, least(len(words), 1)))
-    ]) AS shingles
-    FROM split
-), postings AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
+), placed AS (
+    SELECT doc_id, len(words) AS word_count, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(
+        ' ', word, lead(word, 1) OVER text, lead(word, 2) OVER text, lead(word, 3) OVER text, lead(word, 4) OVER text
+    ) AS shingle
+    FROM placed
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(word_count - 4, 1)
+), postings AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS MATERIALIZED (
     SELECT a.doc_id AS a, b.doc_id AS b
     FROM postings a JOIN postings b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -36,9 +40,9 @@ WITH RECURSIVE split AS (
 ), reach AS (
     SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a
 )
-SELECT doc_id, len(shingles)::BIGINT AS n_shingles,
+SELECT doc_id, (SELECT count(*) FROM postings p WHERE p.doc_id = d.doc_id) AS n_shingles,
     coalesce((SELECT min(b) FROM reach WHERE a = doc_id), doc_id) AS component_id
-FROM sets
+FROM documents d
 """
 
 NEAR_DUPLICATE_EMBEDDINGS = """

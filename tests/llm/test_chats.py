@@ -47,7 +47,8 @@ def test_a_shared_opening_is_emitted_once(spark):
     # A user turn here has 5 tokens with its three markers. "assistant" is two tokens, so its turns have 6.
     assert tree.position_ids == [*range(5), *range(5, 11), *range(5, 11)]
     assert [at for at, trained in enumerate(tree.loss_mask) if trained] == [9, 15]
-    assert [(turn.start, turn.end, turn.ancestors) for turn in tree.turns] == [(0, 5, []), (5, 11, [(0, 5)]), (11, 17, [(0, 5)])]
+    spans = [(turn.start, turn.end, turn.ancestors) for turn in tree.turns]
+    assert spans == [(0, 5, []), (5, 11, [(0, 5)]), (11, 17, [(0, 5)])]
     last_turn = dict(tree.conversations)
     assert [tree.turns[last_turn[conv_id]].uses for conv_id in range(4)] == [1, 2, 4, 2]
 

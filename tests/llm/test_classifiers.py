@@ -66,7 +66,8 @@ def test_held_out_quality(spark, data_dir):
     rows = jobs.document_quality(spark, data_dir).collect()
     assert all(row.held_out == (fold(row.doc_id, 4) == 2) and row.predicted == (row.score >= 0.7) for row in rows)
     for quality in (0, 1):
-        assert np.mean([row.predicted == quality for row in rows if row.held_out and truth.get(row.doc_id) == quality]) > 0.9
+        tested = [row for row in rows if row.held_out and truth.get(row.doc_id) == quality]
+        assert np.mean([row.predicted == quality for row in tested]) > 0.9
 
 
 def test_languages_of_odd_rows_whatever_the_partitioning(spark, monkeypatch):

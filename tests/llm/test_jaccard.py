@@ -91,7 +91,8 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     docs = documents(spark, [*texts, "x", "x"], ids=[*range(len(texts)), None, 12])
     expected = [row[:3] for row in all_pairs_join(texts)]
     assert [row[2] for row in expected[-6:]] == [16, 16, 18, 19, 20, 21]
-    assert tuples(jaccard.jaccard_join(with_clashing_columns(docs))) == [*sorted([*expected, (12, 1, 4)]), (None, 1, None)]
+    found = tuples(jaccard.jaccard_join(with_clashing_columns(docs)))
+    assert found == [*sorted([*expected, (12, 1, 4)]), (None, 1, None)]
 
 
 def test_no_documents(spark):

@@ -56,8 +56,9 @@ def test_a_reworded_licence_in_a_comment_at_the_end_of_a_long_text(spark):
 
 def test_odd_rows_and_near_misses(spark):
     texts = [*ODD_TEXTS, "All rights", "reserved", "Released under the Foo License.", "the MIT campus"]
-    rows = scan_licenses(with_clashing_columns(documents(spark, texts, [None] * len(texts)).selectExpr("*", "1 license")))
-    assert rows.select("license", "license_score", "license_matches", "score").collect() == [(None, 0, [], "extra")] * 12
+    docs = with_clashing_columns(documents(spark, texts, [None] * len(texts)).selectExpr("*", "1 AS license"))
+    rows = scan_licenses(docs).select("license", "license_score", "license_matches", "score").collect()
+    assert rows == [(None, 0, [], "extra")] * 12
     assert scan_licenses(documents(spark, [])).collect() == []
 
 

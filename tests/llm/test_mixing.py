@@ -81,7 +81,8 @@ def test_a_mix_of_many_blocks_meets_its_targets_and_reruns_agree(spark, monkeypa
     targets = {source: (size, target) for source, size, target in mix.sources.collect()}
     assert targets["unwanted"][1] == 0 and targets["small"][1] == 2 * targets["small"][0]
     for source, (_, target) in targets.items():
-        assert sum(len(row.document.text) / 2 for row in rows if row.document.source == source) == pytest.approx(target, abs=10)
+        taken = sum(len(words_of(row.document.text)) for row in rows if row.document.source == source)
+        assert taken == pytest.approx(target, abs=10)
     assert max(Counter((row.document.doc_id, row.epoch) for row in rows).values()) == 1
     assert all(row.shard == row.partition and row.document.shard == "extra" for row in rows)
     assert len({(row.shard, row.document.source) for row in rows}) == 3 * len({row.shard for row in rows}) > 30

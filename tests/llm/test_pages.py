@@ -16,6 +16,7 @@ from tests.llm.corpus import table_rows, with_clashing_columns
 PAGES = "page_id long, url string, html string"
 FIRST, SECOND = "The first paragraph tells what happened, and at some length.", "The second one says what came of it."
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>"
+SOUP = "<p> </p> <div> </div> <li> <td> <tr> </table> <nav> <h1> <article> <svg> <![ <!-- & &#0; < x"
 REMARK = "<p>A reader has a great deal to say about this, more than the author had. " * 4
 
 
@@ -33,12 +34,14 @@ def extracted(spark, pages, **options):
     "page",
     [
         f"<header><h1>Site</h1></header><nav>Home</nav><main>{STORY}<aside>More</aside></main><footer>Us</footer>",
-        f"<div>Buy now</div><article><header><h1>Title</h1></header><p>{FIRST}<p>{SECOND}<footer>Tags</footer></article>",
+        f"<div>Buy</div><article><header><h1>Title</h1></header><p>{FIRST}<p>{SECOND}<footer>Tags</footer></article>",
         f"<article>{STORY}<section id='comments'><article>{REMARK}</article></section></article>",
         f"<article>{STORY}</article><section class='commentList'><article>{REMARK}</article></section>",
         f"<div class='cookie-bar'>Agree</div><div class='page has-sidebar'><div class=post>{STORY}</div><p>Tips</div>",
         f"<form id=all><div>{STORY}</div><form><label>Mail</label><input><button>Go</button></form></form>",
         f"<div><a href=/a>Home</a> | <a href=/b>Contact us</a></div><div>{STORY}</div><p hidden>Secret<div></div>",
+        f"<ul><li><a href=/a>Home<li><a href=/b>{SECOND * 9}</ul>{STORY}",
+        f"<div class=x1><p>Buy now</div><div class=x2>{STORY}</div><div class=x3><h3>Readers</h3><p>{FIRST}</div>",
         f"<table><tr><td><ul><li><a href=/a>One<li><a href=/b>Two</ul><td>{STORY}</table>",
         f"<title>Tab</title><style>p{{}}</style><script>a='</p><p>x'</script><!-- <p>old --><![bad]>{STORY}",
         f"<div role=navigation>Menu</div>{STORY}<div style='display: none'>Secret</div><svg><text>Logo</text></svg>",
@@ -49,11 +52,12 @@ def test_markup_sets_the_article_apart(page):
 
 
 def test_blocks_keep_their_text():
-    page = "<article><p>a<b>b</b> \n c<br>d&nbsp;&amp;amp; &#x41;&eacute; &lt;p&gt;<ul><li><a href=x>link</a><li>2</ul>tail"
+    page = "<article><p>a<b>b</b> \n c<br>d&nbsp;&amp;amp; &#x41;&eacute; &lt;p&gt;"
+    page += "<ul><li><a href=x>link</a><li>2</ul>tail"
     assert article_of(page) == ["ab c d &amp; Aé <p>", "link", "2", "tail"]
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> </table> <nav> <h1> <article> <a href> <svg> <![ <!-- & &#0; < x".split(" "))))
+@given(st.lists(st.sampled_from([*SOUP.split(), "<a href>", "&#" + "9" * 5000])))
 def test_any_tag_soup_has_an_outline(parts):
     outline = outline_page(" ".join(parts))
     assert all(0 <= first < end <= len(outline["blocks"]) for _, first, end, _ in outline["subtrees"])
@@ -62,7 +66,7 @@ def test_any_tag_soup_has_an_outline(parts):
 @pytest.mark.parametrize("trust_markup", [False, True])
 def test_unmarked_templates_are_learned_per_host(spark, as_if_large, trust_markup):
     banner, plea = "<div><p>Welcome to us</p></div>", "<p>Please tell your friends.</p>"
-    stories = [[f"Story {n} begins here. {FIRST}", f"Story {n} ends here.", *[SECOND] * (n % 3 == 0)] for n in range(12)]
+    stories = [[f"Story {n} begins here. {FIRST}", f"Story {n} ends.", *[SECOND] * (n % 3 == 0)] for n in range(12)]
     bodies = ["".join(f"<p>{block}</p>" for block in story) for story in stories]
     pages = [
         (f"https://user@NEWS.example:80/{n}", f"{banner}<div>{body}{plea}</div><div>Offer {n % 4}</div>")

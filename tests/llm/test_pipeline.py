@@ -21,7 +21,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path):
     outcomes = Counter((label["quality"], label["doc_id"] in kept) for label in table_rows(data_dir, "labels"))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.05 * outcomes[0, False]
     assert set(known) <= set(good) and len(known) >= 0.99 * len(good)
-    assert unique == [known[at] for at, _, least, _ in all_pairs_join([doc.text for doc in known]) if at == least] != known
+    groups = all_pairs_join([doc.text for doc in known])
+    assert unique == [known[at] for at, _, least, _ in groups if at == least] != known
     assert set(mixed) < set(unique) and set(Counter(mixed).values()) == {1, 2}
     words_before, words_after = (sum(len(words_of(doc.text)) for doc in docs) for docs in (unique, mixed))
     assert words_after == pytest.approx(1.5 * words_before, rel=0.005)

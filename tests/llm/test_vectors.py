@@ -45,7 +45,8 @@ def test_both_ways_of_pruning_a_bucket_are_exact(width, spread, by_coordinates):
     vectors = (lengths * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.int64)
     buckets, asked = norm_buckets.bucketed(np.arange(6000), vectors), np.arange(0, 6000, 20)
     floors = np.full(len(asked), norm_buckets.no_floor(np.int64))
-    found = [row for part in norm_buckets.best_products(asked, vectors[asked], floors, buckets, 3) for row in zip(*part)]
+    parts = norm_buckets.best_products(asked, vectors[asked], floors, buckets, 3)
+    found = [row for part in parts for row in zip(*part)]
     assert found == [(query, at, score) for query, _, at, score in best_of_all(vectors, asked, 3)]
     assert any("_sorted_lists" in vars(bucket) for bucket in buckets) == by_coordinates
 
