@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from lotledger.catalog import jobs
 from lotledger.reports import Run
@@ -11,6 +12,10 @@ from lotledger.session import build_session
 from tests.helpers import add_files, paths_for_large_tables, rows_of
 from tests.odd_tables import write_odd_tables
 
+# Spark shares the machine with the property tests, so their timing says nothing.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -145,5 +145,8 @@ def test_late_responses_leave_the_zone_as_if_they_had_come_in_order(spark, run):
     for arrived in (2, 5):
         VersionedZone(run).refresh(frame(spark, rows[:arrived], "http_responses"))
     zone = VersionedZone(run)
-    assert rows_of(zone.read()) == [("late", 1, 1, datetime(2023, 1, 31), b"L"), ("u", 4, 3, datetime(2023, 3, 1), b"A")]
+    assert rows_of(zone.read()) == [
+        ("late", 1, 1, datetime(2023, 1, 31), b"L"),
+        ("u", 4, 3, datetime(2023, 3, 1), b"A"),
+    ]
     assert (date(2023, 1, 1), "late") in rows_of(zone.changed_urls())

@@ -41,7 +41,8 @@ def test_filters_reach_the_scan_of_the_stored_sales(spark, data_dir, tmp_path):
     store_published_sales(spark, data_dir, tmp_path)
     wanted = {"years": [2020, 2021], "where": "borough = 3"}
     stored = published_sales(spark, None, "lot", **wanted, stored=f"{tmp_path}/prod/published_sales")
-    assert re.search(r"PartitionFilters: \[sale_year#\d+ IN \(2020,2021\)\], PushedFilters: .*EqualTo\(borough,3\)", plan_of(stored))
+    assert re.search(r"PartitionFilters: \[sale_year#\d+ IN \(2020,2021\)\]", plan_of(stored))
+    assert re.search(r"PushedFilters: .*EqualTo\(borough,3\)", plan_of(stored))
     assert rows_of(stored) == rows_of(published_sales(spark, data_dir, "lot", **wanted), *stored.columns) != []
 
 

@@ -40,7 +40,8 @@ def test_reconciling_sees_through_spelling_and_prefers_the_annual_price(worked):
 
 def test_a_sale_is_late_from_its_61st_day(worked):
     new = [listed(FEBRUARY, 2, day="2022-12-03"), listed(FEBRUARY, 3, day="2022-12-02")]
-    others = [listed(MARCH, 2, day="2022-12-03"), listed(MARCH, 4, day="2023-03-03"), listed(MARCH, 1), listed(JANUARY, 1)]
+    others = [listed(MARCH, 2, day="2022-12-03"), listed(MARCH, 4, day="2023-03-03")]
+    others += [listed(MARCH, 1), listed(JANUARY, 1)]
     rows = worked("reporting_delay", rolling_sales=sales(*others, *new))
     assert rows == [(1, FEBRUARY, 2, 60.5, 61, 1), (1, MARCH, 1, -2, -2, 0)]
 
@@ -91,8 +92,8 @@ def test_each_verdict_on_the_manifest(worked):
 def test_only_the_market_profile_recodes_a_padded_code(worked):
     places = [("3004", 20), ("3004 ", 21), (" 3004", 25), ("3004", 29), ("WEST", 18), ("EAST", 32), ("77", 18)]
     changes = [{"neighborhood": name, "block": str(block)} for name, block in places]
-    cheap = {"neighborhood": "3004", "block": "19", "sale_price": "1"}
-    assert worked("resolve_neighborhood_codes", sales_raw=sales(*changes, cheap, {"neighborhood": "1021", "borough": "2"})) == [
+    changes += [{"neighborhood": "3004", "block": "19", "sale_price": "1"}, {"neighborhood": "1021", "borough": "2"}]
+    assert worked("resolve_neighborhood_codes", sales_raw=sales(*changes)) == [
         (1, "3004", 5, 2, "GRAVESEND", 3, "BATH BEACH", 4, "WEST", 3, 3),
         (1, "77", 1, 0, None, 0, None, 0, "WEST", 1, 0),
         (2, "1021", 1, 0, "SOHO", 1, None, 0, None, 0, None),
@@ -107,7 +108,7 @@ def test_a_patch_can_match_without_changing_and_miss_by_a_space(worked):
 
 
 def test_labels_that_cleaning_merges_already_are_not_suggested(worked):
-    labels = ["01 ONE FAMILY HOMES", "01  ONE FAMILY DWELLINGS ", "01   ONE FAMILY HOMES", "22 B", "22 A", "OTHER", "OTHERS"]
+    labels = ["01 ONE FAMILY HOMES", "01  ONE FAMILY DWELLINGS ", "01   ONE FAMILY HOMES", "22 B", "22 A", "XY", "XYZ"]
     rows = worked("suggest_category_merges", sales_raw=sales(*({"building_class_category": label} for label in labels)))
     assert rows == [("01  ONE FAMILY HOMES", "01 ONE FAMILY HOMES", 1), ("22 B", "22 A", 1)]
 
@@ -116,7 +117,8 @@ def test_cells_are_recovered_in_every_field_that_can_hold_them(worked):
     separated = dict.fromkeys(["borough", "block", "residential_units", "total_units", "gross_square_feet"], "1,200")
     embellished = {"sale_price": " $450,000.50", "zip_code": "31001-0410", "year_built": "c.1920"}
     hopeless = {"total_units": "40,000", "lot": "1,20", "zip_code": "99999-0410", "sale_date": "2,022"}
-    assert [(row[0], row[1], row[3]) for row in worked("recover_bad_cells", sales_raw=sales(separated, embellished, hopeless))] == [
+    rows = worked("recover_bad_cells", sales_raw=sales(separated, embellished, hopeless))
+    assert [(row_id, field, proposed) for row_id, field, _, proposed in rows] == [
         *[(1, field, "1200") for field in ("block", "gross_square_feet", "residential_units", "total_units")],
         (2, "sale_price", "450000.50"),
         (2, "year_built", "1920"),

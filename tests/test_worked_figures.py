@@ -75,7 +75,8 @@ def test_a_home_type_without_sales_counts_zero(figure):
 def test_the_shortlist_includes_its_limits_and_ranks_ties_by_price(figure):
     misses = sold(901) + sold(500, gross_square_feet="1499") + sold(500, gross_square_feet=None)
     unused = sold(500, on="2019-12-31") + sold(500, building_class_category=FLAT)
-    rivals = sold(800, neighborhood="Z") + sold(850, 900, on="2020-01-01", neighborhood="Y") + sold(950, neighborhood="X")
+    rivals = sold(800, neighborhood="Z") + sold(850, 900, on="2020-01-01", neighborhood="Y")
+    rivals += sold(950, neighborhood="X")
     assert figure("shortlist_neighborhoods", sold(900, gross_square_feet="1500") + misses + unused + rivals) == [
         (1, "ELMVALE", 4, 1, 0.25, 900_000, 3),
         (1, "Y", 2, 2, 1, 875_000, 1),
@@ -172,7 +173,12 @@ def test_frequent_addresses_ignore_flats_and_padding_but_not_case(figure):
 
 def test_correlations_need_three_codes_that_vary(figure):
     prices = {2010: (200, 200, 200), 2015: (200, 400, 600)}
-    changes = [sold(price, on=f"{year}-01-01", zip_code=str(code))[0] for year in prices for code, price in enumerate(prices[year], 1)]
+    changes = [
+        sale
+        for year in prices
+        for code, price in enumerate(prices[year], 1)
+        for sale in sold(price, on=f"{year}-01-01", zip_code=str(code))
+    ]
     known = [(1, 2010, 10, 10, 5), (2, 2010, 20, 10, 5), (3, 2010, 30, 10, 0), (1, 2014, 9, 9, 9)]
     known += [(1, 2015, 20, 10, 3), (2, 2015, 40, 30, 2), (3, 2015, 60, 20, 1)]
     expected = [
