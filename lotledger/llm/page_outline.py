@@ -3,18 +3,31 @@
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
-from itertools import accumulate, islice
+from html import unescape
+from itertools import accumulate, batched, islice
 
 import xxhash
 
+# An element of raw text, a tag, a comment or a declaration. The groups are its name; or the slash, name and attributes.
+_MARKUP = re.compile(
+    r"""<(?: (script|style|textarea|title)(?=[\s/>]) .*? (?:</\1\s*>|\Z)
+           | (/?) ([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) >?
+           | !-- .*? (?:-->|\Z)
+           | [!?/] [^>]*+ >? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+
+# The standard decoder raises on a character reference this long.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 # The HTML elements that start a new block, that have no content, and whose content a reader never sees.
 _BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table td th tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript script select style svg template textarea title video".split())
+_UNSEEN = frozenset("audio button canvas iframe noscript select svg template video".split())
 
 # The open elements that a start tag ends, where end tags are optional.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -37,9 +50,6 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _MENU_LINK_SHARE = 0.7
 _MENU_TAGS = frozenset("div ol table ul".split())
 
-# The standard parser raises on these, where browsers see a comment and a replacement character.
-_MARKED_SECTION, _HUGE_REFERENCE = "<![", re.compile(r"&#[0-9]{100,};?")
-
 
 @dataclass(slots=True, eq=False)
 class _Element:
@@ -53,11 +63,10 @@ class _Element:
     digest: int = 0
 
 
-class _Parser(HTMLParser):
+class _Reader:
     """Follows block elements only. Inline markup is dropped, and so can't unbalance the tree."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, html: str):
         self.blocks: list[str] = []
         self.link_chars: list[int] = []
         self.closed: list[_Element] = []
@@ -66,26 +75,38 @@ class _Parser(HTMLParser):
         self._text: list[str] = []
         self._linked, self._in_link = 0, False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        pieces = [*_MARKUP.split(_HUGE_REFERENCE.sub("\ufffd", html)), None, None, None, None]
+        for text, _, slash, tag, attributes in batched(pieces, 5):
+            if text and not self._unseen:
+                self._text.append(text := unescape(text))
+                self._linked += len(text.strip()) if self._in_link else 0
+            if slash:
+                self._end_tag(tag.lower())
+            elif tag:
+                self._start_tag(tag.lower(), attributes)
+        self._end_block()
+        while self._open:
+            self._close_last()
+
+    def _start_tag(self, tag: str, written: str) -> None:
+        attributes = {name.lower(): text.strip("\"'") for name, text in _ATTRIBUTE.findall(written)} if written else {}
         if tag in _BLOCKS and self._unseen == ["p"]:
             self._unseen.clear()
-        if self._unseen:
-            self._unseen += [] if tag in _VOID else [tag]
-        elif tag == "br":
-            self._text.append(" ")
-        elif tag == "hr":
-            self._end_block()
-        elif tag in _UNSEEN or attrs and tag not in _VOID and tag not in ("html", "body") and _is_hidden(dict(attrs)):
-            self._unseen.append(tag)
+        if self._unseen or tag in _UNSEEN or attributes and tag not in ("html", "body") and _is_hidden(attributes):
+            self._unseen += [] if tag in _VOID or written.endswith("/") else [tag]
         elif tag in _BLOCKS:
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
                 self._close_last()
-            self._open.append(_Element(tag, _name_words(attrs) if attrs else frozenset(), len(self.blocks)))
+            self._open.append(_Element(tag, _name_words(attributes) if attributes else frozenset(), len(self.blocks)))
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._in_link = "href" in attributes
+        elif tag == "br":
+            self._text.append(" ")
+        elif tag == "hr":
+            self._end_block()
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in self._unseen:
             while self._unseen.pop() != tag:
                 pass
@@ -93,22 +114,11 @@ class _Parser(HTMLParser):
             self._in_link = False
         elif tag in _BLOCKS:
             self._end_block()
-            if any(element.tag == tag for element in reversed(self._open)):
+            if self._open[-1].tag == tag or any(element.tag == tag for element in reversed(self._open)):
                 self._unseen.clear()
                 while self._close_last().tag != tag:
                     pass
 
-    def handle_data(self, data: str) -> None:
-        if not self._unseen:
-            self._text.append(data)
-            self._linked += len(data.strip()) if self._in_link else 0
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-        while self._open:
-            self._close_last()
-
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
             self.blocks.append(text)
@@ -133,19 +143,17 @@ def outline_page(html: str) -> dict:
     A subtree has a ``hash`` of its tags and text, spans the blocks ``first`` up to ``end``, and may be ``in_story``.
     The story is the element that holds most of the article, and ``story`` is its hash, which copies of a page share.
     """
-    parser = _Parser()
-    parser.feed(_HUGE_REFERENCE.sub("\ufffd", html).replace(_MARKED_SECTION, "<! ["))
-    parser.close()
-    blocks, elements = parser.blocks, parser.closed
+    page = _Reader(html)
+    blocks, elements = page.blocks, page.closed
 
     sizes = [len(block) for block in blocks]
     for element in list(_furniture(elements, sizes)):
         sizes[element.first : element.end] = [0] * (element.end - element.first)
-    if article := _marked_article(elements, _unlinked(sizes, parser.link_chars)):
+    if article := _marked_article(elements, _unlinked(sizes, page.link_chars)):
         sizes = [size if article.first <= at < article.end else 0 for at, size in enumerate(sizes)]
-    story = _story(elements, _unlinked(sizes, parser.link_chars))
+    story = _story(elements, _unlinked(sizes, page.link_chars))
     is_tagged = article is not None and article.tag == "article"
-    for element in _link_lists(elements, blocks, parser.link_chars):
+    for element in _link_lists(elements, blocks, page.link_chars):
         if not _overlap(element, story) or not (is_tagged or _encloses(element, story)) and element.tag in _MENU_TAGS:
             sizes[element.first : element.end] = [0] * (element.end - element.first)
 
@@ -154,12 +162,12 @@ def outline_page(html: str) -> dict:
     return {"blocks": blocks, "in_article": in_article, "subtrees": subtrees, "story": story.digest if story else 0}
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
 
 
-def _name_words(attrs: list[tuple[str, str | None]]) -> frozenset[str]:
-    names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role", "itemprop"))
+def _name_words(attributes: dict[str, str]) -> frozenset[str]:
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
     return frozenset(word.lower() for word in _NAME_WORDS.findall(_DESCRIPTIVE_NAMES.sub("", names)))
 
 

@@ -52,7 +52,8 @@ def extract_main_text(
     """
     outlines = materialize(outline_pages(pages), compression="zstd")
     templates = materialize(site_templates(outlines, around, within))
-    joined = lookup(outlines, templates, ["host"], "left", ["page_id", "url"])
+    on_page = {name: F.array_intersect(name, "subtrees.hash") for name in ("around", "within")}
+    joined = lookup(outlines, templates, ["host"], "left", ["page_id", "url"]).withColumns(on_page)
 
     def is_template(subtree):
         return F.array_contains(F.when(subtree.in_story, F.col("within")).otherwise(F.col("around")), subtree["hash"])
