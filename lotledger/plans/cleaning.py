@@ -27,16 +27,7 @@ from lotledger.workspace import materialize, store
 
 def publish_full(run: Run, raw: DataFrame, patches: DataFrame) -> DataFrame:
     """Clean ``raw`` by the full profile, replace the CSV data set ``prod/sales`` with it, and return that as read."""
-    cleaned = clean_full(use_all_cores(raw), patches, count_bad_as="bad_cells")
-    counted, tally = tallied(cleaned, {"malformed_cells": F.zeroifnull(F.sum("bad_cells"))})
-    sales, path = counted.select(*FULL_COLUMNS), run.path("prod/sales")
-    write_csv(sales, path)
-
-    category = missing_to_null(F.col("building_class_category"))
-    spellings = raw.select("building_class_category").distinct()
-    before, after = spellings.agg(F.count(category), F.count_distinct(canonicalize_category(category))).first()
-    run.report(**tally.get, columns=len(FULL_COLUMNS), categories_before=before, categories_after=after)
-    return read_csv(run.spark, path, sales.schema)
+    return _publish(run, clean_full(use_all_cores(raw), patches, count_bad_as="bad_cells"), raw)
 
 
 def cleaning_figures(raw: DataFrame, price_floor: float = PRICE_FLOOR) -> DataFrame:
@@ -84,11 +75,15 @@ def market_sales(spark: SparkSession, data_dir: str, price_floor: float = PRICE_
 def clean_sales_full(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean ``sales_raw`` by the full profile and publish it as ``prod/sales``.
 
-    Returns the cleaned sales with their ``row_id``, which the CSV leaves out.
+    Returns the cleaned sales with their ``row_id``, which the CSV leaves out. They are cleaned once and stored, and the
+    CSV, the report and the result all come from that table.
     """
     raw, patches = read_table(spark, data_dir, "sales_raw"), read_table(spark, data_dir, "address_patches")
-    publish_full(Run(spark, "clean_sales_full", root), raw, patches)
-    return clean_full(raw, patches).select("row_id", *FULL_COLUMNS)
+    kept = raw.drop("source_file").withColumn("written_category", F.col("building_class_category"))
+    cleaned = materialize(clean_full(use_all_cores(kept), patches, count_bad_as="bad_cells"))
+    written = cleaned.select(F.col("written_category").alias("building_class_category"))
+    _publish(Run(spark, "clean_sales_full", root), cleaned, written)
+    return cleaned.select("row_id", *FULL_COLUMNS)
 
 
 def clean_sales_market(
@@ -176,3 +171,15 @@ def apply_sale_updates(spark: SparkSession, data_dir: str, root: str | None = No
     matched = materialize(merged.where(F.col("update_count") > 0).select("row_id"))
     run.report_rows("unmatched_updates", lookup(updates, matched, ["row_id"], "left_anti", spread_by=["update_id"]))
     return merged.select("row_id", "address", "apartment_number", "sale_price", "sale_date", "update_count")
+
+
+def _publish(run: Run, cleaned: DataFrame, raw: DataFrame) -> DataFrame:
+    counted, tally = tallied(cleaned, {"malformed_cells": F.zeroifnull(F.sum("bad_cells"))})
+    sales, path = counted.select(*FULL_COLUMNS), run.path("prod/sales")
+    write_csv(sales, path)
+
+    category = missing_to_null(F.col("building_class_category"))
+    spellings = raw.select("building_class_category").distinct()
+    before, after = spellings.agg(F.count(category), F.count_distinct(canonicalize_category(category))).first()
+    run.report(**tally.get, columns=len(FULL_COLUMNS), categories_before=before, categories_after=after)
+    return read_csv(run.spark, path, sales.schema)

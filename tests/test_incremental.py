@@ -178,8 +178,9 @@ def test_months_that_a_snapshot_cannot_change_are_neither_read_nor_written(spark
     arrive(1, "2022-01-15")
     arrive(2, "2022-06-15")
     old_month = {file: file.read_bytes() for file in tmp_path.glob("*/*/*/month=2022-01-01/*.parquet")}
-    for file in old_month:
-        file.write_bytes(b"deliberately corrupted")
+    # The old month is corrupted on purpose, so that reading it would fail.
+    for file, content in old_month.items():
+        file.write_bytes(bytes(len(content)))
     result, data = arrive(3, "2022-07-15")
     assert old_month and set(tmp_path.glob("*/*/*/month=2022-01-01/*.parquet")) == old_month.keys()
     for file, content in old_month.items():
