@@ -42,6 +42,12 @@ def as_lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def as_binary(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the stretches of ``values`` between consecutive ``offsets``."""
+    bounds = pa.py_buffer((offsets * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of stretches of these lengths, laid end to end from 0."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotledger.llm.arrays import expand_ranges, text_slices
+from lotledger.llm.arrays import as_binary, expand_ranges, text_slices
 from lotledger.llm.complements import Pattern, plan_patterns
 from lotledger.llm.inputs import as_text, spread_small_scan
 from lotledger.llm.tokens import Encoder, broadcast_tokenizer
@@ -95,14 +95,13 @@ def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, capacity: int, end_id: int
     doc, piece = expand_ranges(np.zeros_like(sizes), -(-sizes // capacity))
     starts = np.maximum(piece * capacity - (-sizes % capacity)[doc], 0)
     bounds = np.append(offsets[doc] + starts, len(ids))
-    buffers = [None, pa.py_buffer((ids.itemsize * bounds).astype(np.int32)), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(doc),
             "piece": piece.astype(np.int32),
             "start": starts,
             "length": np.diff(bounds),
-            "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
+            "ids": as_binary(bounds, ids),
         }
     )
 

@@ -7,17 +7,23 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lotledger.llm.arrays import as_lists, offsets_of, utf8_bytes
+from lotledger.llm.arrays import as_binary, as_lists, offsets_of, utf8_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_REMEMBERED_BYTES = 24 << 20
-_CHUNKS_PER_CALL = 64
+# How byte-level BPE splits text, and the bytes that stand for themselves in its vocabulary.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE_BYTES = (*range(33, 127), *range(161, 173), *range(174, 256))
+
+_CHUNKS_PER_CALL = 128
+
+# A call of more characters has an enormous word or run of spaces, on which merging by ranks is slow.
+_LONGEST_FAST_CALL = 8192
 
 
 def broadcast_tokenizer(spark: SparkSession, file: str | None = None) -> Broadcast:
@@ -30,59 +36,58 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster for byte-level BPE.
 
     Such a tokenizer never merges across the start of a word. So texts are cut there, and each distinct chunk is
-    encoded once and remembered. Any other tokenizer is given the whole texts.
+    encoded once. If the ids follow the order of the merges, ``tiktoken`` can do that from the ids alone. Any other
+    tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str, special_tokens_as_text: bool = False):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = special_tokens_as_text
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self._token_bytes = _token_bytes(json.loads(definition))
-        self._forget()
+        self._definition, self._special_tokens_as_text = definition, special_tokens_as_text
+        parsed = json.loads(definition)
+        self._added = [token["content"] for token in parsed["added_tokens"]]
+        self._tokenizer = self._by_ranks = None
+        if ranks := _merge_ranks(parsed):
+            self._by_ranks = tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            tokens = ranks | {token["content"].encode(): token["id"] for token in parsed["added_tokens"]}
+            self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+            self._token_bytes[list(tokens.values())] = list(map(len, tokens))
+
+    @property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer itself, which is built on first use."""
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.encode_special_tokens = self._special_tokens_as_text
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        return self._tokenizer
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of the non-null ``texts``."""
-        if self._token_bytes is None:
+        if self._by_ranks is None:
             return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
         data, offsets = utf8_bytes(texts)
         is_bound = _safe_cuts(data, offsets)
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
-        chunks = _strings(data, bounds).dictionary_encode()
-        ids = self._recall(chunks.dictionary).take(chunks.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, offsets)), ids.values)
+        chunks = as_binary(bounds, data).dictionary_encode()
+        # Arrow copies bytes much faster than lists, so each chunk's ids are looked up as one binary value.
+        _, ends, ids = self._encode_chunks(chunks.dictionary).take(chunks.indices).buffers()
+        ends = np.frombuffer(ends, np.int32)[np.searchsorted(bounds, offsets)] // 4
+        return as_lists(ends, np.frombuffer(ids or b"", np.int32, ends[-1]))
 
     def _ids(self, text: str) -> list[int]:
+        if self._by_ranks and len(text) <= _LONGEST_FAST_CALL and not any(token in text for token in self._added):
+            return self._by_ranks.encode_ordinary(text)
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    def _recall(self, chunks: pa.Array) -> pa.ListArray:
-        if self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        wanted_at = pc.index_in(self._known, chunks).fill_null(-1).to_numpy()
-        places = np.full(len(chunks), -1)
-        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._known) + np.arange(len(new))
-        self._known = pa.concat_arrays([self._known, chunks.take(new)])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_chunks(chunks.take(new))])
-        return self._known_ids.take(places)
-
-    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+    def _encode_chunks(self, chunks: pa.Array) -> pa.BinaryArray:
         """Encode many chunks per call where it is safe to join them, and part their ids again by byte length."""
         data, offsets = utf8_bytes(chunks)
         starts_call = ~_safe_cuts(data, offsets)[offsets]
         starts_call[::_CHUNKS_PER_CALL] = True
-        calls = map(self._ids, _strings(data, offsets[starts_call]).to_pylist())
+        calls = map(self._ids, as_binary(offsets[starts_call], data).view(pa.string()).to_pylist())
         ids = np.fromiter(chain.from_iterable(calls), np.int32)
-        return as_lists(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
-
-
-def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
-    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
+        return as_binary(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -100,8 +105,8 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def _token_bytes(definition: dict) -> np.ndarray | None:
-    """The length in bytes of each id's token, or None unless this is plain byte-level BPE."""
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The id of each token by its bytes, or None unless this is plain byte-level BPE with ids in order of merging."""
     splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     if (
         (splitter.get("type"), model.get("type")) != ("ByteLevel", "BPE")
@@ -113,6 +118,11 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         or any(set(token["content"]) & set(" \n.,") for token in added)
     ):
         return None
-    lengths = {id_: len(token) for token, id_ in model["vocab"].items()}
-    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
-    return np.array([lengths.get(id_, 0) for id_ in range(max(lengths) + 1)])
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    unprintable = sorted(set(range(256)).difference(_PRINTABLE_BYTES))
+    byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(unprintable, 256))
+    if ids != sorted(set(ids)) or not all(chr(letter) in model["vocab"] for letter in byte_of):
+        return None
+    tokens = (*map(chr, byte_of), *merged)
+    return {token.translate(byte_of).encode("latin-1"): model["vocab"][token] for token in tokens}

@@ -5,6 +5,7 @@ import random
 import struct
 import zlib
 from collections import Counter, defaultdict
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -70,6 +71,14 @@ def test_encoding_by_chunks_gives_the_tokenizers_ids(encoder, texts):
     assert encoder.encode(pa.array(["skipped", *texts], pa.string())[1:]).to_pylist() == expected
 
 
+def test_every_character_is_split_as_the_tokenizer_splits_it():
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x34000, 16)]
+    texts = ["".join(f"{chr(point)}'s" for point in some) for some in batched(points, 100)]
+    encoder = Encoder(definition())
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 9)))
 def test_patterns_use_every_piece_once(counts):
     for packer in (plan_patterns, best_fit):
