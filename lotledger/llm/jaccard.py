@@ -17,7 +17,7 @@ from lotledger.operators.components import connected_components
 from lotledger.operators.joins import lookup
 from lotledger.operators.ranking import commonest
 from lotledger.operators.sizing import broadcast_if_small
-from lotledger.workspace import empty_table, materialize
+from lotledger.workspace import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -29,6 +29,8 @@ _SHINGLES_PER_DOCUMENT = 512
 # The share of each tile of a crowded block that is taken up by documents common to all its tiles.
 _COMMON_SHARE = 1 / 16
 
+_FOUND_SCHEMA = "doc_id long, root long, n_links long"
+
 
 def jaccard_join(
     docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, count_links: bool = False
@@ -37,7 +39,7 @@ def jaccard_join(
 
     A document's set holds the distinct runs of ``words`` words of its whole ``text``, with A-Z in lower case, or all
     its words as one if it has fewer. Two documents are linked if their sets' Jaccard index is ``threshold`` or more.
-    Shingles are compared by 64-bit hashes. Apart from that, the result is exact.
+    Shingles are compared by 64-bit codes. Apart from that, the result is exact.
 
     Equal sets are collapsed, and the others are partitioned so that every similar pair meets in some block. In each
     block an R-tree of count vectors bounds the overlaps, and the pairs that survive are verified. Pairs that are known
@@ -60,8 +62,8 @@ def jaccard_join(
     copied = materialize(originals.where("copies > 1").select("digest", F.col("doc_id").alias("original"), "copies"))
     copies = lookup(linkable, copied, ["digest"])
 
-    members = _block_members(document_blocks(spread_small_scan(texts), profiles, similarity), originals)
-    found = _search_blocks(members, texts, similarity, count_links)
+    members = _block_members(document_blocks(spread_small_scan(texts), profiles, similarity), originals, texts)
+    found = _search_blocks(members, similarity, count_links)
     edges = copies.select("doc_id", "original").union(found.select("doc_id", "root")).toDF("a", "b")
     components = connected_components(edges).toDF("doc_id", "component_id")
 
@@ -89,34 +91,39 @@ def _load() -> Column:
     return F.least((F.col("n_shingles") + _SHINGLES_PER_DOCUMENT) / TILE_SHINGLES, F.lit(1.0))
 
 
-def _block_members(blocks: DataFrame, originals: DataFrame) -> DataFrame:
-    """One stored row per ``block`` and distinct set in it, for the blocks that have more than one."""
-    listed = blocks.join(originals, "doc_id")
-    members = materialize(listed.select("doc_id", "n_shingles", "copies", F.explode("blocks").alias("block")))
-    loads = members.groupBy("block").agg(F.count("*").alias("count"), F.sum(_load()).alias("block_load"))
-    return materialize(lookup(members, materialize(loads.where("count > 1").drop("count")), ["block"]))
+def _block_members(blocks: DataFrame, originals: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row per ``block`` and distinct set in it, with its text. The texts that have a block are stored, once each.
+
+    A group of copies forms a block for every edit that some of them share. So each block is merged into the least one
+    that any of its members is in. That parts no pair, and leaves most documents with one block to be sent to.
+    """
+    member = ["doc_id", "n_shingles", "copies"]
+    listed = blocks.join(originals, "doc_id").withColumn("least", F.array_min("blocks"))
+    listed = materialize(listed.select(*member, "least", F.explode("blocks").alias("part")))
+    parts = listed.groupBy("part").agg(F.min("least").alias("block"), F.count("*").alias("count"))
+    merged = lookup(listed, materialize(parts.where("count > 1").drop("count")), ["part"]).groupBy("doc_id")
+    wanted = merged.agg(F.max("n_shingles"), F.max("copies"), F.collect_set("block")).toDF(*member, "blocks")
+    stored = materialize(texts.join(broadcast_if_small(materialize(wanted)), "doc_id").distinct(), compression="zstd")
+    return stored.withColumn("block", F.explode("blocks"))
 
 
-def _search_blocks(members: DataFrame, texts: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+def _search_blocks(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Stored rows of ``doc_id``, a ``root`` that it is connected to, and a part of its ``n_links``."""
-    wanted = members.groupBy("doc_id").agg(F.collect_set(F.when(F.lit(count_links), F.col("block"))).alias("blocks"))
-    texts = materialize(texts.join(broadcast_if_small(materialize(wanted)), "doc_id").distinct(), compression="zstd")
 
-    def search(tiled: DataFrame) -> DataFrame:
-        def link(rows: pa.Table) -> pa.Table:
-            return _link_tiles(rows, similarity, count_links)
+    def link(rows: pa.Table) -> pa.Table:
+        return _link_tiles(rows, similarity, count_links)
 
-        rows = tiled.select("block", "tile", "meet", "doc_id", "copies").join(texts, "doc_id")
-        return materialize(by_tile_pair(rows, ["block"]).applyInArrow(link, "doc_id long, root long, n_links long"))
+    def search(tiled: DataFrame) -> DataFrame:
+        rows = tiled.select("block", "tile", "meet", "doc_id", "copies", "blocks", "text")
+        return materialize(by_tile_pair(rows, ["block"]).applyInArrow(link, _FOUND_SCHEMA))
 
-    crowded = members.where("block_load > 1")
-    early = empty_table(members.sparkSession, "doc_id long, root long, n_links long")
-    if count_links or crowded.isEmpty():
-        members = members.withColumn("settled", F.lit(False))
-    else:
-        early = search(_tiles_with_common_sample(crowded))
-        members = materialize(_mark_settled(members, crowded, early))
-    return early.union(search(assign_tiles(members, ["block"], "doc_id", _load(), F.col("settled"))))
+    loads = materialize(members.groupBy("block").agg(F.sum(_load()).alias("block_load")).where("block_load > 1"))
+    if count_links or loads.isEmpty():
+        return search(assign_tiles(members, ["block"], "doc_id", _load(), F.lit(False)))
+    crowded = lookup(members, loads, ["block"], spread_by=["doc_id"])
+    early = search(_tiles_with_common_sample(crowded))
+    marked = members.join(broadcast_if_small(_settled(crowded, early)), ["block", "doc_id"], "left")
+    return early.union(search(assign_tiles(marked, ["block"], "doc_id", _load(), F.isnotnull("component"))))
 
 
 def _tiles_with_common_sample(crowded: DataFrame) -> DataFrame:
@@ -128,13 +135,12 @@ def _tiles_with_common_sample(crowded: DataFrame) -> DataFrame:
     return crowded.withColumn("tile", F.explode(tile)).withColumn("meet", F.array("tile"))
 
 
-def _mark_settled(members: DataFrame, crowded: DataFrame, links: DataFrame) -> DataFrame:
-    """Mark the largest component that ``links`` give each crowded block. Its members need not meet each other."""
+def _settled(crowded: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of the largest ``component`` that ``links`` give each crowded block. They need not meet again."""
     components = connected_components(links.select("doc_id", "root").toDF("a", "b")).toDF("doc_id", "component")
-    placed = materialize(crowded.join(components, "doc_id").select("block", "doc_id", "component").distinct())
+    placed = crowded.join(broadcast_if_small(components), "doc_id").select("block", "doc_id", "component")
     largest = materialize(commonest(placed.groupBy("block", "component").count(), ["block"], "component"))
-    settled = lookup(placed, largest, ["block", "component"]).select("block", "doc_id", F.lit(True).alias("settled"))
-    return members.join(settled, ["block", "doc_id"], "left").fillna({"settled": False})
+    return materialize(lookup(placed, largest, ["block", "component"], "left_semi").distinct())
 
 
 def _link_tiles(rows: pa.Table, similarity: Similarity, count_links: bool) -> pa.Table:

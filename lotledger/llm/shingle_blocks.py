@@ -1,9 +1,9 @@
 """Partitioning documents into overlapping blocks, such that any two similar ones meet in at least one.
 
-Put all shingles in one order, frequent ones last. Two similar sets then have shingles in common among the first
-quarter or so of each, their signatures (the prefix filter; Chaudhuri, Ganti and Kaushik, 2006). The documents that
-share a signature shingle join the block of the least among them, so a group of copies forms a few blocks and not one
-per shingle. The blocks only decide where documents go. They say nothing about which are similar.
+Put all shingles in one order, long ones first and frequent ones last. Two similar sets then have shingles in common
+among the first quarter or so of each, their signatures (the prefix filter; Chaudhuri, Ganti and Kaushik, 2006). The
+documents that share a signature shingle join the block of the least among them, so a group of copies forms a few
+blocks and not one per shingle. The blocks only decide where documents go. They say nothing about which are similar.
 """
 
 from collections.abc import Iterator
@@ -29,7 +29,11 @@ _LEAST_REPEATS, _SLICE_BYTES = 3, 8 << 20
 _SHINGLES_PER_BUCKET = 1 << 21
 
 _PROFILE_SCHEMA = "doc_id long, n_shingles long, digest binary, repeated array<long>, repeats array<long>"
-_POSTING_SCHEMA = (
+
+# Entries are far too many for a row each, so those that go to one bucket travel as one row of lists. An entry's key is
+# a shingle or, once it is named, the block that it stands for.
+_ENTRIES = ("keys", "doc_ids", "sizes", "shared")
+_PARCEL_SCHEMA = (
     "bucket long, named boolean, keys array<long>, doc_ids array<long>, sizes array<int>, shared array<int>"
 )
 
@@ -81,15 +85,17 @@ def document_blocks(texts: DataFrame, profiles: DataFrame, similarity: Similarit
                 ids, sets = ids.take(originals).to_numpy(), [sets[at] for at in originals]
                 yield from _postings(ids, sets, _Frequent(*frequent.value), similarity, buckets)
 
-    def match(bucket: pa.Table) -> pa.Table:
-        return _match_postings(bucket, similarity)
+    def match(parcels: pa.Table) -> pa.Table:
+        if parcels["named"][0].as_py():
+            return parcels
+        return pa.table(_by_document(*_match_shingles(*_unpacked(parcels), similarity), buckets))
+
+    def gather(parcels: pa.Table) -> pa.Table:
+        return _gather_blocks(*_unpacked(parcels), similarity)
 
-    postings = texts.mapInArrow(post, _POSTING_SCHEMA).groupBy("bucket", "named")
-    meetings = postings.applyInArrow(match, "doc_id long, block long, shared long, needed long")
-    by_document = meetings.groupBy("doc_id").agg(
-        F.collect_set("block").alias("blocks"), (F.sum("shared") >= F.min("needed")).alias("may_link")
-    )
-    return by_document.where("may_link").drop("may_link")
+    postings = texts.mapInArrow(post, _PARCEL_SCHEMA)
+    meetings = postings.groupBy("bucket", "named").applyInArrow(match, _PARCEL_SCHEMA)
+    return meetings.groupBy("bucket").applyInArrow(gather, "doc_id long, blocks array<long>")
 
 
 def _spare_shingles(size, similarity: Similarity):
@@ -97,7 +103,7 @@ def _spare_shingles(size, similarity: Similarity):
 
     Similar sets share that many signature shingles, so one that shares only a stock phrase or two has no partner.
     """
-    return 1 + (similarity.least_overlap(size) - 1) // 24
+    return 1 + (similarity.least_overlap(size) - 1) // 16
 
 
 def _slices(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple]:
@@ -158,38 +164,69 @@ def _postings(
         blocks.append(names)
         shared.append(counts)
 
-    def packed(named: bool, owners: np.ndarray, bucket: np.ndarray, keys: np.ndarray, counts: np.ndarray):
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        numbers, lengths = count_runs(bucket[order])
-        lists = {"keys": keys, "doc_ids": ids[owners], "sizes": sizes[owners], "shared": counts.astype(np.int32)}
-        lists = {name: as_lists(offsets_of(lengths), values[order]) for name, values in lists.items()}
-        return pa.record_batch({"bucket": numbers.astype(np.int64), "named": np.full(len(numbers), named), **lists})
-
     sizes = np.array([len(shingles) for shingles in sets], np.int32)
     owners = np.repeat(np.arange(len(sets)), [len(names) for names in blocks])
-    by_document = ngram_hashes(ids.astype(np.uint64), 1) % np.uint64(buckets)
-    yield packed(True, owners, by_document[owners], np.concatenate(blocks), np.concatenate(shared))
+    yield _by_document(np.concatenate(blocks), ids[owners], sizes[owners], np.concatenate(shared), buckets)
     # Within a bucket, 32 bits tell shingles apart well enough: a clash only sends a document to one block more.
     keys, bucket = np.divmod(np.concatenate(rare), np.uint64(buckets))
     owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in rare])
-    yield packed(False, owners, bucket, (keys & 0xFFFFFFFF).view(np.int64), np.ones(len(keys)))
-
-
-def _match_postings(bucket: pa.Table, similarity: Similarity) -> pa.Table:
-    """Each ``doc_id`` and ``block`` with the signature shingles ``shared`` there, and how many it has ``needed``."""
-    lists = (bucket[name].combine_chunks().flatten() for name in ("keys", "doc_ids", "sizes", "shared"))
-    keys, ids, sizes, shared = (values.to_numpy().astype(np.int64, copy=False) for values in lists)
-    if not bucket["named"][0].as_py():
-        order = np.argsort(keys << 31 | sizes)
-        keys, ids, sizes = keys[order], ids[order], sizes[order]
-        # The holders of a shingle fall apart where their sizes have a gap that no similar pair can span.
-        apart = (keys[1:] != keys[:-1]) | (sizes[:-1] < similarity.least_overlap(sizes[1:]))
-        starts = np.flatnonzero(np.concatenate([[True], apart]))
-        holders = np.diff(starts, append=len(keys))
-        met = np.repeat(holders > 1, holders)
-        least_holder = np.repeat(np.minimum.reduceat(ids, starts), holders)
-        keys, ids, sizes, shared = least_holder[met], ids[met], sizes[met], shared[met]
-    needed = _spare_shingles(similarity.least_overlap(sizes), similarity)
-    meetings = pa.table({"doc_id": ids, "block": keys, "needed": needed, "shared": shared})
-    totals = meetings.group_by(["doc_id", "block", "needed"], use_threads=False).aggregate([("shared", "sum")])
-    return totals.rename_columns({"shared_sum": "shared"})
+    entries = (keys & 0xFFFFFFFF).view(np.int64), ids[owners], sizes[owners], np.ones(len(keys), np.int32)
+    yield _parcels(bucket, False, entries)
+
+
+def _parcels(bucket: np.ndarray, named: bool, entries: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    numbers, lengths = count_runs(bucket[order])
+    lists = {name: as_lists(offsets_of(lengths), values[order]) for name, values in zip(_ENTRIES, entries)}
+    return pa.record_batch({"bucket": numbers.astype(np.int64), "named": np.full(len(numbers), named), **lists})
+
+
+def _by_document(
+    blocks: np.ndarray, ids: np.ndarray, sizes: np.ndarray, shared: np.ndarray, buckets: int
+) -> pa.RecordBatch:
+    """Add up the shingles that a document has ``shared`` in a block, and send the sums to the document's bucket."""
+    meetings = pa.table([blocks, ids, sizes, shared], names=_ENTRIES)
+    totals = meetings.group_by(_ENTRIES[:-1], use_threads=False).aggregate([("shared", "sum")])
+    blocks, ids, sizes, shared = (totals[name].to_numpy() for name in (*_ENTRIES[:-1], "shared_sum"))
+    bucket = ngram_hashes(ids.astype(np.uint64), 1) % np.uint64(buckets)
+    return _parcels(bucket, True, (blocks, ids, sizes, shared.astype(np.int32)))
+
+
+def _unpacked(parcels: pa.Table) -> list[np.ndarray]:
+    return [parcels[name].combine_chunks().flatten().to_numpy() for name in _ENTRIES]
+
+
+def _match_shingles(
+    keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray, shared: np.ndarray, similarity: Similarity
+) -> tuple[np.ndarray, ...]:
+    """The entries whose shingle another document has too, with the least such document's block as their key."""
+    order = np.argsort(keys << 31 | sizes)
+    keys, ids, sizes, shared = keys[order], ids[order], sizes[order], shared[order]
+    # The holders of a shingle fall apart where their sizes have a gap that no similar pair can span.
+    apart = (keys[1:] != keys[:-1]) | (sizes[:-1] < similarity.least_overlap(sizes[1:].astype(np.int64)))
+    starts = np.flatnonzero(np.concatenate([[True], apart]))
+    holders = np.diff(starts, append=len(keys))
+    met = np.repeat(holders > 1, holders)
+    return np.repeat(np.minimum.reduceat(ids, starts), holders)[met], ids[met], sizes[met], shared[met]
+
+
+def _gather_blocks(
+    blocks: np.ndarray, ids: np.ndarray, sizes: np.ndarray, shared: np.ndarray, similarity: Similarity
+) -> pa.Table:
+    """The ``blocks`` of each document that shares as many signature shingles as its smallest possible partner would.
+
+    It leaves the blocks in which it shares least, up to less than half of that number. Its partner does no worse, so a
+    common shingle remains to bring them together.
+    """
+    meetings = pa.table({"doc_id": ids, "block": blocks, "size": sizes.astype(np.int64), "shared": shared})
+    sums = meetings.group_by(["doc_id", "block"], use_threads=False).aggregate([("size", "min"), ("shared", "sum")])
+    sums = sums.sort_by([("doc_id", "ascending"), ("shared_sum", "ascending"), ("block", "descending")])
+    ids, blocks, sizes, shared = (sums[name].to_numpy() for name in ("doc_id", "block", "size_min", "shared_sum"))
+    documents, block_counts = count_runs(ids)
+    starts, shared_before = offsets_of(block_counts), offsets_of(shared)
+    needed = _spare_shingles(similarity.least_overlap(np.minimum.reduceat(sizes, starts[:-1])), similarity)
+
+    so_far = shared_before[1:] - np.repeat(shared_before[starts[:-1]], block_counts)
+    kept = 2 * so_far >= np.repeat(needed, block_counts)
+    listed = pa.table({"doc_id": documents, "blocks": as_lists(offsets_of(kept)[starts], blocks[kept])})
+    return listed.filter(np.diff(shared_before[starts]) >= needed)

@@ -8,9 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lotledger.llm.arrays import count_runs, text_slices, utf8_bytes
+from lotledger.llm.arrays import count_runs, offsets_of, text_slices, utf8_bytes
 from lotledger.llm.words import ngram_hashes, split_words
 
+# The top bits of a shingle's code count its bytes down from this many. The others are a hash.
+_LENGTH_BITS = 6
+_LONGEST = (1 << _LENGTH_BITS) - 1
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -20,11 +24,17 @@ class Similarity:
     threshold: Fraction
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """The sorted, distinct shingle hashes of each text. One with too few words is a single shingle."""
+        """The sorted, distinct 64-bit codes of each text's shingles. A text with too few words is a single shingle.
+
+        Long shingles sort first. Frequent words are short, so those are the ones least likely to be stock phrases.
+        """
         sets = []
         for part in text_slices(texts):
             words = split_words(*utf8_bytes(pc.ascii_lower(texts[part]), b" "))
-            shingles = ngram_hashes(words.hashes, self.words)
+            hashes = ngram_hashes(words.hashes, self.words)
+            bytes_before = offsets_of(words.byte_ends - words.byte_starts)
+            lengths = np.minimum(bytes_before[self.words :] - bytes_before[: len(hashes)], _LONGEST)
+            shingles = (_LONGEST - lengths).astype(np.uint64) << (64 - _LENGTH_BITS) | hashes >> _LENGTH_BITS
             for start, stop in pairwise(words.offsets.tolist()):
                 if stop - start >= self.words:
                     sets.append(count_runs(np.sort(shingles[start : stop - self.words + 1]))[0])

@@ -12,7 +12,7 @@ from lotledger.workspace import materialize
 
 
 def assign_tiles(members: DataFrame, keys: Sequence[str], spread_by: str, load: Column, passive: Column) -> DataFrame:
-    """Give each of the stored ``members`` a ``tile`` in its group, and the list of tiles that it must ``meet``.
+    """Give each of the ``members`` a ``tile`` in its group, and the list of tiles that it must ``meet``.
 
     ``load`` is the share of a tile that a row fills, and the hash of ``spread_by`` picks its tile. Rows that are
     ``passive`` must meet the group's other rows, but not each other. A group that fits one tile is left whole.
