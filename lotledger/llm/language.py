@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from lotledger.llm.arrays import as_lists, as_matrix, count_runs, text_slices
 from lotledger.llm.ftrl import FEATURES, Ftrl, SparseRows, cell_keys, fit_weights, logits, softmax, sparse_rows
 from lotledger.llm.inputs import as_text, spread_small_scan
-from lotledger.operators.ranking import top_per_group
 from lotledger.workspace import materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
-MAX_EXAMPLES_PER_LANGUAGE = 4000
+EXAMPLES_PER_LANGUAGE = 4000
 
 # The model takes a megabyte per language, so more labels than this are refused as a mistake.
 MAX_LANGUAGES = 256
@@ -42,31 +41,32 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, max_examples_per_language: int = MAX_EXAMPLES_PER_LANGUAGE, ftrl: Ftrl = Ftrl()
+    docs: DataFrame, examples_per_language: int = EXAMPLES_PER_LANGUAGE, ftrl: Ftrl = Ftrl()
 ) -> LanguageModel:
     """Learn to tell ``lang`` from ``text``, ignoring the ``docs`` that have no language or no letter.
 
-    Document frequencies are counted over all the others. The weights and the temperature are fitted on at most
-    ``max_examples_per_language`` distinct texts, chosen by their hashes, so that neither copies nor a dominant
-    language crowd out the rest. Without examples, the model knows no language and calls everything ``und``.
+    Document frequencies are counted over all the others. The weights and the temperature are fitted on a sample
+    that doesn't grow with the corpus: about ``examples_per_language`` distinct texts, or all if there are fewer, chosen
+    by their hashes. So neither copies nor a dominant language crowd out the rest. Without examples, the model knows no
+    language and calls everything ``und``.
     """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter("text"))
     labelled = labelled.select(F.col("lang").cast("string"), as_text("text").alias("text"))
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    least_draws = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], max_examples_per_language)
-    last_draws = dict(sorted(least_draws.groupBy("lang").max("draw").head(MAX_LANGUAGES + 1)))
-    if len(last_draws) > MAX_LANGUAGES:
+    counts = dict(sorted(drawn.groupBy("lang").agg(F.count_distinct("draw")).head(MAX_LANGUAGES + 1)))
+    if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    if not last_draws:
+    if not counts:
         return LanguageModel((), np.ones(FEATURES, np.float32), np.zeros((FEATURES + 1, 0), np.float32))
 
-    numbered = drawn.withColumn("label", F.array_position(F.lit(list(last_draws)), F.col("lang")).cast("int") - 1)
-    examples = materialize(numbered.where(F.col("draw") <= F.get(F.lit(list(last_draws.values())), "label")).distinct())
+    numbered = drawn.withColumn("label", F.array_position(F.lit(list(counts)), F.col("lang")).cast("int") - 1)
+    share = F.get(F.lit([examples_per_language / count for count in counts.values()]), "label")
+    examples = materialize(numbered.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct())
     set_aside = _set_aside(examples)
 
     idf = _inverse_document_frequencies(labelled)
-    weights = fit_weights(examples.where(~set_aside), len(last_draws), partial(tf_idf, idf=idf), ftrl)
-    model = LanguageModel(tuple(last_draws), idf, weights)
+    weights = fit_weights(examples.where(~set_aside), len(counts), partial(tf_idf, idf=idf), ftrl)
+    model = LanguageModel(tuple(counts), idf, weights)
     return LanguageModel(model.languages, idf, weights, _fit_temperature(model, examples.where(set_aside)))
 
 
