@@ -103,7 +103,8 @@ def _block_members(blocks: DataFrame, originals: DataFrame, texts: DataFrame) ->
     parts = listed.groupBy("part").agg(F.min("least").alias("block"), F.count("*").alias("count"))
     merged = lookup(listed, materialize(parts.where("count > 1").drop("count")), ["part"]).groupBy("doc_id")
     wanted = merged.agg(F.max("n_shingles"), F.max("copies"), F.collect_set("block")).toDF(*member, "blocks")
-    stored = materialize(texts.join(broadcast_if_small(materialize(wanted)), "doc_id").distinct(), compression="zstd")
+    # The wanted ids grow with the corpus, so they aren't broadcast. Hashing them spares the texts a sort.
+    stored = materialize(texts.join(wanted.hint("shuffle_hash"), "doc_id").distinct(), compression="zstd")
     return stored.withColumn("block", F.explode("blocks"))
 
 
