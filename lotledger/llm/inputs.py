@@ -16,11 +16,19 @@ COLUMNS = {
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# By default Spark hands Python up to 64 MB of texts at once, and each side keeps several copies of a batch.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _BYTES_PER_TASK, _BYTES_PER_ROW_GROUP = 1 << 20, 128 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of ``<name>.parquet``. Any others are left unread."""
+    """The declared columns of ``<name>.parquet``. Any others are left unread.
+
+    Rows are large here, so this also gives the session smaller Arrow batches, unless it has chosen their size itself.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     return require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), COLUMNS[name]).select(*COLUMNS[name])
 
 

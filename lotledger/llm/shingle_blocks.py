@@ -23,7 +23,7 @@ from lotledger.llm.words import ngram_hashes
 FREQUENT_SHINGLES = 1 << 18
 
 # A task reports a shingle that this many different texts hold, within a slice of this many bytes.
-_LEAST_REPEATS, _SLICE_BYTES = 3, 8 << 20
+_LEAST_REPEATS, _SLICE_BYTES = 3, 10 << 20
 
 # One task matches up the signatures of sets with this many shingles in all.
 _SHINGLES_PER_BUCKET = 1 << 21
