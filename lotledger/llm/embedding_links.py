@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.arrays import DisjointSets, as_lists, as_matrix
+from lotledger.llm.arrays import DisjointSets, as_binary, as_lists, as_matrix
 from lotledger.llm.inputs import is_finite_vector
-from lotledger.llm.subspaces import Subspaces, rescaled
+from lotledger.llm.subspaces import Subspaces
 from lotledger.llm.tiles import assign_tiles, by_tile_pair, sides
 from lotledger.operators.components import connected_components
 from lotledger.operators.joins import lookup
@@ -21,13 +21,14 @@ THRESHOLD = 0.9
 BLOCK_WIDTH = 16
 
 # Blocks are cut until a cell is home to about this many vectors. A tile holds about this many numbers.
-CELL_VECTORS = 8192
-TILE_NUMBERS = 1 << 21
+CELL_VECTORS = 1 << 14
+TILE_NUMBERS = 3 << 20
 
 # The cuts are placed at the medians of this many vectors. They balance the cells, and never decide a link.
 SAMPLE_VECTORS = 2048
 
 _DIGEST = ["digest_a", "digest_b"]
+_MEMBER = [*_DIGEST, "vec_id", "copies"]
 _FOUND_SCHEMA = "digest_a long, digest_b long, vec_id long, root long, n_links long"
 
 
@@ -80,33 +81,38 @@ def _range_join(distinct: DataFrame, threshold: float, block_width: int) -> Data
     depth = min(space.block_width, max(0, math.ceil(math.log2(count / CELL_VECTORS))))
     splits = np.median(space.points(as_matrix(sample, space.width, np.float64)), axis=0)[:, :depth].astype(np.int16)
 
+    # A vector goes to many cells, and Spark copies bytes much faster than arrays.
+    precision = "<f4" if dict(distinct.dtypes)["embedding"] == "array<float>" else "<f8"
+    record = np.dtype([("vector", precision, (space.width,)), ("point", "<i2", (space.blocks, space.block_width))])
+
     def link(rows: pa.Table) -> pa.Table:
-        return _link_tiles(rows, space)
+        return _link_tiles(rows, space, record)
 
-    members = materialize(_located(distinct, space, splits)).select(*distinct.columns, "point", F.inline("cells"))
+    members = materialize(_located(distinct, space, splits, record)).select(*_MEMBER, "record", F.inline("cells"))
     tiled = assign_tiles(members, ["block", "cell"], "digest_a", F.lit(space.width / TILE_NUMBERS), F.col("visitor"))
     return materialize(by_tile_pair(tiled, ["block", "cell"]).applyInArrow(link, _FOUND_SCHEMA))
 
 
-def _located(vectors: DataFrame, space: Subspaces, splits: np.ndarray) -> DataFrame:
-    """Add each vector's rotated ``point`` and the ``cells`` that need it."""
-    rows_at_once = max(1, TILE_NUMBERS // max(space.width, space.blocks << splits.shape[1]))
+def _located(vectors: DataFrame, space: Subspaces, splits: np.ndarray, record: np.dtype) -> DataFrame:
+    """Pack each vector with its rotated point into a ``record``, and list the ``cells`` that need it."""
+    rows_at_once = max(1, TILE_NUMBERS // 8 // max(space.width, space.blocks << splits.shape[1]))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[at : at + rows_at_once] for batch in batches for at in range(0, len(batch), rows_at_once)):
-            points = space.points(as_matrix(rows["embedding"], space.width, np.float64))
-            offsets, cells = space.cells(points, splits)
-            rows = rows.append_column("point", as_lists(space.width * np.arange(len(rows) + 1), points.ravel()))
+            matrix, records = as_matrix(rows["embedding"], space.width, np.float64), np.empty(len(rows), record)
+            records["vector"], records["point"] = matrix, space.points(matrix)
+            offsets, cells = space.cells(records["point"], splits)
+            rows = rows.select(_MEMBER).append_column("record", as_binary(np.arange(len(rows) + 1), records))
             yield rows.append_column("cells", as_lists(offsets, pa.record_batch(cells).to_struct_array()))
 
-    added = "point array<short>, cells array<struct<block: long, cell: long, visitor: boolean>>"
-    return vectors.mapInArrow(locate, f"{vectors.schema.toDDL()}, {added}")
+    added = "record binary, cells array<struct<block: long, cell: long, visitor: boolean>>"
+    return vectors.mapInArrow(locate, f"{vectors.select(*_MEMBER).schema.toDDL()}, {added}")
 
 
-def _link_tiles(rows: pa.Table, space: Subspaces) -> pa.Table:
+def _link_tiles(rows: pa.Table, space: Subspaces, record: np.dtype) -> pa.Table:
     rows = rows.sort_by("vec_id")
-    points = as_matrix(rows["point"], space.width, np.int16).reshape(len(rows), space.blocks, -1)
-    vectors, copies = rescaled(as_matrix(rows["embedding"], space.width, np.float64)), rows["copies"].to_numpy()
+    records = np.frombuffer(rows["record"].combine_chunks().buffers()[-1], record, len(rows))
+    points, vectors, copies = records["point"], records["vector"], rows["copies"].to_numpy()
     groups, n_links = DisjointSets(len(rows)), np.zeros(len(rows), np.int64)
     for first, second in space.links(rows["block"][0].as_py(), points, vectors, *sides(rows)):
         groups.unite(first, second)

@@ -19,11 +19,6 @@ _STEPS = 1024
 _ROWS_AT_ONCE = 1024
 
 
-def rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Scale each row by a power of two. That changes no cosine, and keeps squares from overflowing or vanishing."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True, initial=0))[1])
-
-
 class Subspaces:
     """Equal blocks of at most ``block_width`` rotated coordinates, for vectors of up to ``width`` components."""
 
@@ -39,7 +34,7 @@ class Subspaces:
 
     def points(self, vectors: np.ndarray) -> np.ndarray:
         """Non-zero vectors at unit length, rotated and rounded: row by block by coordinate."""
-        vectors = rescaled(vectors)
+        vectors = _rescaled(vectors)
         rotated = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ self.rotation
         return np.rint(_STEPS * rotated).astype(np.int16).reshape(-1, self.blocks, self.block_width)
 
@@ -97,4 +92,10 @@ def _involved(a: np.ndarray, b: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarr
 
 
 def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    a, b = _rescaled(a.astype(np.float64)), _rescaled(b.astype(np.float64))
     return a @ b.T / np.sqrt(np.outer((a * a).sum(axis=1), (b * b).sum(axis=1)))
+
+
+def _rescaled(vectors: np.ndarray) -> np.ndarray:
+    """Scale each row by a power of two. That changes no cosine, and keeps squares from overflowing or vanishing."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True, initial=0))[1])
