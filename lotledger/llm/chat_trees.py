@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,16 +16,24 @@ from lotledger.llm.arrays import slices_by_weight
 from lotledger.llm.chat_template import ChatTemplate
 from lotledger.llm.inputs import as_text
 from lotledger.llm.tokens import Encoder, broadcast_tokenizer
+from lotledger.operators.joins import lookup
+from lotledger.workspace import materialize
 
 TREE_TOKENS = 8192
 
 # Copies of a conversation add no tokens to a tree, so their number needs a bound of its own.
 TREE_CONVERSATIONS = 1024
 
+# A conversation of more bytes than this, about a million tokens, is formatted in parts.
+PART_BYTES = 4 << 20
+
+# Each turn counts for this many bytes beyond its own. Parts are measured out within spans of this many turns.
+_TURN_BYTES, _SPAN_TURNS = 64, 1 << 13
+
 TREE_SCHEMA = """
     tree_id long, input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     turns array<struct<start: int, end: int, uses: int, ancestors: array<struct<start: int, end: int>>>>,
-    conversations array<struct<conv_id: long, last_turn: int>>
+    conversations array<struct<conv_id: long, part: long, last_turn: int>>
 """
 
 _SLICE_BYTES, _ROWS_PER_BATCH = 2 << 20, 128
@@ -41,6 +49,7 @@ def format_chats(
     template: ChatTemplate = ChatTemplate(),
     tree_tokens: int = TREE_TOKENS,
     tokenizer_file: str | None = None,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Tokenize rows of ``conv_id``, ``turn``, ``role`` and ``text``, and merge the conversations that begin alike.
 
@@ -51,7 +60,9 @@ def format_chats(
 
     Conversations are range-sorted by their turns, which is the depth-first order, and streamed into trees of at most
     ``tree_tokens``. An opening that very many share is thus spread over many tasks and repeated once per tree. A longer
-    conversation is never cut, and has a tree to itself. Where trees end may differ between runs.
+    conversation has a tree to itself. One of more than ``part_bytes`` is never gathered: it is cut between turns, and
+    each part is a context of its own, with positions from 0. Their ``part`` numbers rise in order of the turns, and
+    that of a whole conversation is null. No turn is lost. Where trees and parts end may differ between runs.
 
     A null role or text is empty. Turns go by ``turn`` (null first), then by role and text, and a repeated row is a
     turn of its own. Rows with a null id are one conversation. Other columns are ignored. No rows give no trees.
@@ -64,14 +75,14 @@ def format_chats(
         for rows in batched(trees, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    turn = F.struct("turn", as_text("role").alias("role"), as_text("text").alias("text"))
-    chats = turns.groupBy(F.col("conv_id").cast("long")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    chats = _gather_turns(turns, part_bytes)
     paths = chats.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn.role, turn.text)))
-    ordered = paths.orderBy("path", "conv_id").select(
+    ordered = paths.orderBy("path", "conv_id", "part").select(
         "conv_id",
+        "part",
+        "size",
         F.transform("turns.role", template.escape).alias("roles"),
         F.transform("turns.text", template.escape).alias("texts"),
-        F.aggregate("turns.text", F.lit(0), lambda size, text: size + F.octet_length(text) + 64).alias("size"),
     )
     return ordered.mapInArrow(grow, TREE_SCHEMA)
 
@@ -79,13 +90,13 @@ def format_chats(
 def read_chats(
     trees: DataFrame, template: ChatTemplate = ChatTemplate(), tokenizer_file: str | None = None
 ) -> DataFrame:
-    """Recover each conversation from what its last token attends to. The tokenizer must be lossless.
+    """Recover each conversation or part from what its last token attends to. The tokenizer must be lossless.
 
-    Returns ``conv_id``, the ``formatted`` text, its ``turns``, and as ``loss_text`` all that the loss mask covers,
-    unescaped. Fails if the position ids along a conversation don't count up from 0.
+    Returns ``conv_id``, ``part``, the ``formatted`` text, its ``turns``, and as ``loss_text`` all that the loss mask
+    covers, unescaped. Fails if the position ids along a conversation don't count up from 0.
     """
     definition, markers = broadcast_tokenizer(trees.sparkSession, tokenizer_file), template.markers
-    schema = pa.schema({"conv_id": pa.int64(), "formatted": pa.string(), "loss_text": pa.string()})
+    schema = pa.schema({"conv_id": pa.int64(), "part": pa.int64(), "formatted": pa.string(), "loss_text": pa.string()})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition.value)
@@ -94,12 +105,37 @@ def read_chats(
         for rows in batched(chats, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    decoded = trees.mapInArrow(decode, "conv_id long, formatted string, loss_text string")
+    decoded = trees.mapInArrow(decode, "conv_id long, part long, formatted string, loss_text string")
     return decoded.withColumns(
         {"turns": template.parse(F.col("formatted")), "loss_text": template.unescape(F.col("loss_text"))}
     )
 
 
+def _gather_turns(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """The sorted ``turns`` and the ``size`` of each conversation, or of each ``part`` of an oversized one."""
+    texts = (as_text(name).alias(name) for name in ("role", "text"))
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", *texts).withColumns(
+        {
+            "key": as_text(F.col("conv_id").cast("string")),
+            "size": F.octet_length("role").cast("long") + F.octet_length("text") + _TURN_BYTES,
+        }
+    )
+    size = F.sum("size").alias("size")
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    oversized = materialize(rows.groupBy("key").agg(size).where(F.col("size") > part_bytes).select("key"))
+    whole = lookup(rows, oversized, ["key"], "left_anti").groupBy("conv_id")
+    whole = whole.agg(F.lit(None).cast("long").alias("part"), size, in_order)
+    if oversized.isEmpty():
+        return whole
+
+    ordered = lookup(rows, oversized, ["key"], "left_semi").orderBy("conv_id", "turn", "role", "text")
+    numbered = materialize(ordered.withColumn("serial", F.monotonically_increasing_id()))
+    spans = numbered.withColumn("span", F.expr(f"serial div {_SPAN_TURNS}"))
+    before = F.sum("size").over(Window.partitionBy("conv_id", "span").orderBy("serial")) - F.col("size")
+    parts = spans.withColumn("stretch", F.floor(before / part_bytes)).groupBy("conv_id", "span", "stretch")
+    return whole.union(parts.agg(F.min("serial").alias("part"), size, in_order).select(*whole.columns))
+
+
 def _marker_ids(tokenizer: Tokenizer, markers: Sequence[str]) -> np.ndarray:
     """Markers that the vocabulary lacks get the ids after its last."""
     tokenizer.add_special_tokens(list(markers))
@@ -108,7 +144,7 @@ def _marker_ids(tokenizer: Tokenizer, markers: Sequence[str]) -> np.ndarray:
 
 def _tokenized(
     batches: Iterator[pa.RecordBatch], definition: str, template: ChatTemplate
-) -> Iterator[tuple[int | None, list[_Turn]]]:
+) -> Iterator[tuple[dict, list[_Turn]]]:
     encoder = Encoder(definition, special_tokens_as_text=True)
     start, middle, end = _marker_ids(encoder.tokenizer, template.markers)
 
@@ -123,20 +159,21 @@ def _tokenized(
             chats = batch[part]
             roles, texts = chats["roles"].flatten(), chats["texts"].flatten()
             turns = map(turn, roles.to_pylist(), encoder.encode(roles), encoder.encode(texts))
-            for conv_id, length in zip(chats["conv_id"].to_pylist(), chats["roles"].value_lengths().to_pylist()):
-                yield conv_id, list(islice(turns, length))
+            names = chats.select(["conv_id", "part"]).to_pylist()
+            for name, length in zip(names, chats["roles"].value_lengths().to_pylist()):
+                yield name, list(islice(turns, length))
 
 
-def _trees(chats: Iterable[tuple[int | None, list[_Turn]]], tree_tokens: int) -> Iterator[dict]:
+def _trees(chats: Iterable[tuple[dict, list[_Turn]]], tree_tokens: int) -> Iterator[dict]:
     tree = _Tree()
-    for conv_id, turns in chats:
+    for name, turns in chats:
         shared = tree.shared_turns(turns)
         new_tokens = sum(len(turn.ids) for turn in turns[shared:])
         is_full = len(tree.conversations) == TREE_CONVERSATIONS or new_tokens and tree.size + new_tokens > tree_tokens
         if tree.conversations and (is_full or not shared):
             yield tree.row()
             tree, shared = _Tree(), 0
-        tree.add(conv_id, turns, shared)
+        tree.add(name, turns, shared)
     if tree.conversations:
         yield tree.row()
 
@@ -157,8 +194,8 @@ class _Tree:
         differ = (not np.array_equal(self._turns[node].ids, turn.ids) for node, turn in zip(self._branch, turns))
         return next((depth for depth, differs in enumerate(differ) if differs), min(len(self._branch), len(turns)))
 
-    def add(self, conv_id: int | None, turns: list[_Turn], shared: int) -> None:
-        """Branch off after ``shared`` turns."""
+    def add(self, name: dict, turns: list[_Turn], shared: int) -> None:
+        """Branch off after ``shared`` turns. ``name`` holds the branch's ``conv_id`` and ``part``."""
         del self._branch[shared:]
         for turn in turns[shared:]:
             ancestors = _attended(self._spans[self._branch[-1]]) if self._branch else []
@@ -170,7 +207,7 @@ class _Tree:
             self._positions.append(np.arange(position, position + len(turn.ids), dtype=np.int32))
         for node in self._branch:
             self._spans[node]["uses"] += 1
-        self.conversations.append({"conv_id": conv_id, "last_turn": self._branch[-1]})
+        self.conversations.append({**name, "last_turn": self._branch[-1]})
 
     def row(self) -> dict:
         """The tree under ``TREE_SCHEMA``."""
@@ -202,6 +239,7 @@ def _branches(tree: pa.StructScalar, tokenizer: Tokenizer) -> Iterator[dict]:
             raise ValueError(f"the positions of conversation {chat['conv_id']} don't follow its attention")
         yield {
             "conv_id": chat["conv_id"],
+            "part": chat["part"],
             "formatted": tokenizer.decode(ids[seen].tolist(), skip_special_tokens=False),
             "loss_text": tokenizer.decode(ids[seen[loss[seen]]].tolist(), skip_special_tokens=False),
         }

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm.chat_trees import format_chats, read_chats
+from lotledger.llm.chat_digests import digest_chats
+from lotledger.llm.chat_trees import format_chats
 from lotledger.llm.embedding_links import link_embeddings
 from lotledger.llm.inputs import read_corpus_table, spread_small_scan, word_count
 from lotledger.llm.jaccard import jaccard_join
@@ -61,20 +62,8 @@ def chat_prefix_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_chat_formatting(turns: DataFrame) -> DataFrame:
-    """Format and store conversations, and give digests of what reading the stored trees brings back.
-
-    Per ``conv_id``: ``n_turns``, ``turns_sha256`` (over each role and text, each followed by a line feed),
-    ``loss_chars`` and ``loss_sha256`` (of all text under the loss mask), and ``formatted_chars``.
-    """
-    transcript = F.array_join(F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), "")
-    return read_chats(materialize(format_chats(turns))).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(transcript, 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+    """Format and store conversations, and give digests of what reading the stored trees brings back."""
+    return digest_chats(materialize(format_chats(turns)))
 
 
 def mixed_document_shares(spark: SparkSession, data_dir: str) -> DataFrame:

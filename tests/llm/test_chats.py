@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.llm import chat_trees, jobs
+from lotledger.llm.chat_digests import digest_chats
 from lotledger.llm.chat_template import ChatTemplate
 from lotledger.llm.chat_trees import format_chats, read_chats
+from lotledger.workspace import materialize
 from tests.helpers import frame
 from tests.llm.corpus import ODD_TEXTS, table_rows, with_clashing_columns
 
@@ -49,7 +51,7 @@ def test_a_shared_opening_is_emitted_once(spark):
     assert [at for at, trained in enumerate(tree.loss_mask) if trained] == [9, 15]
     spans = [(turn.start, turn.end, turn.ancestors) for turn in tree.turns]
     assert spans == [(0, 5, []), (5, 11, [(0, 5)]), (11, 17, [(0, 5)])]
-    last_turn = dict(tree.conversations)
+    last_turn = {chat.conv_id: chat.last_turn for chat in tree.conversations}
     assert [tree.turns[last_turn[conv_id]].uses for conv_id in range(4)] == [1, 2, 4, 2]
 
 
@@ -67,6 +69,21 @@ def test_a_hot_opening_and_hot_copies_make_bounded_trees(spark, monkeypatch):
     assert read == dict(enumerate([*conversations, *[["copy", "again"]] * 150]))
 
 
+def test_an_oversized_conversation_is_formatted_in_bounded_parts(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(chat_trees, "_SPAN_TURNS", 100)
+    roles = ("user", "assistant")
+    rows = [(conv_id, n // 3, roles[n % 2], f"é{n}</s>\\") for conv_id in (1, None) for n in range(900)]
+    rows += [*[(2, None, "assistant", "again")] * 200, (2, 0, None, None), (3, 0, "assistant", "again")]
+    random.Random(6).shuffle(rows)
+    trees = materialize(format_chats(frame(spark, rows, TURNS), part_bytes=3200))
+    parts = read_chats(trees).collect()
+    assert max(len(part.turns) for part in parts) <= 50
+    assert [part.conv_id for part in parts if part.part is None] == [3]
+    found = digest_chats(trees).collect()
+    assert {row.conv_id: tuple(row[1:5]) for row in found} == digests(rows)
+    assert len(found) == 4 and set(found) == set(jobs.audit_chat_formatting(frame(spark, rows, TURNS)).collect())
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     template, rng = ChatTemplate(reserved=("</s>", "[INST]", "<<", "$1")), random.Random(5)
     parts = [*template.markers, *template.reserved, "\\", "<", "<\\", "|im_end|>", "\n", "$", "\U0001f600"]
