@@ -14,16 +14,17 @@ from lotledger.operators.cleaning import (
     strip_leading_spaces,
     union_all,
 )
+from lotledger.operators.joins import lookup
 from lotledger.operators.profiles import clean_full, clean_market
 from lotledger.operators.profiling import bad_cells, column_profile
 from lotledger.operators.ranking import number_rows
-from lotledger.operators.sizing import use_all_cores
+from lotledger.operators.sizing import fits_broadcast, use_all_cores
 from lotledger.plans.cleaning import cleaning_figures, market_sales
 from lotledger.reports import Run
 from lotledger.rules import BOROUGHS, PRICE_FLOOR, PUBLISHED_YEARS
 from lotledger.schema import FIELDS, FULL_COLUMNS, MARKET_COLUMNS
 from lotledger.sources.tables import read_table
-from lotledger.workspace import store
+from lotledger.workspace import materialize, store
 
 
 def split_off_bad_rows(run: Run, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -38,7 +39,10 @@ def split_off_bad_rows(run: Run, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def score_files(raw: DataFrame) -> DataFrame:
-    """One row per ``source_file`` that counts its blank, repeated, malformed, inconsistent and off-year rows."""
+    """One row per ``source_file`` that counts its blank, repeated, malformed, inconsistent and off-year rows.
+
+    Only rows that may have a copy are grouped by their text. Grouping all would hold a task's whole input in memory.
+    """
     units = F.col("residential_units").cast("int") + F.col("commercial_units")
     flags = {
         "blank_rows": F.col("blank"),
@@ -46,9 +50,10 @@ def score_files(raw: DataFrame) -> DataFrame:
         "unit_mismatches": F.col("total_units") != units,
         "built_after_sale": F.col("year_built") > F.year("sale_date"),
     }
-    distinct_rows = (
-        normalize_null_tokens(raw)
-        .withColumns({"text": F.struct(*FIELDS), "blank": F.isnull(F.coalesce(*FIELDS))})
+    text = F.when(F.col("may_repeat"), F.struct(*FIELDS))
+    groups = (
+        _mark_possible_repeats(normalize_null_tokens(raw))
+        .withColumns({"text": text, "blank": F.isnull(F.coalesce(*FIELDS))})
         .transform(cast_columns, count_bad_as="bad_cells")
         .withColumns({"year": F.year("sale_date"), **flags})
         .groupBy("source_file", "text", "year", *flags)
@@ -59,11 +64,11 @@ def score_files(raw: DataFrame) -> DataFrame:
     counts = {
         "row_count": copies,
         "blank_rows": flagged.pop("blank_rows"),
-        "repeated_rows": F.when(F.col("blank_rows"), 0).otherwise(copies - 1),
+        "repeated_rows": F.when(F.col("blank_rows") | F.isnull("text"), 0).otherwise(copies - 1),
         **flagged,
     }
     sums = [F.sum(rows).alias(name) for name, rows in counts.items()]
-    by_year = distinct_rows.groupBy("source_file", "year").agg(*sums)
+    by_year = groups.groupBy("source_file", "year").agg(*sums)
 
     dated_rows = F.when(F.isnotnull("year"), F.col("row_count")).otherwise(0)
     return by_year.groupBy("source_file").agg(
@@ -255,6 +260,15 @@ def price_floor_impact(spark: SparkSession, data_dir: str, price_floor: float =
     )
 
 
+def _mark_possible_repeats(rows: DataFrame) -> DataFrame:
+    """Add ``may_repeat``: true if another row has the same hash of file and fields, as every copy has, else null."""
+    hashed = rows.withColumn("_hash", F.xxhash64("source_file", *FIELDS))
+    counts = hashed.groupBy("_hash").agg((F.count("*") > 1).alias("may_repeat"))
+    shared = materialize(counts.where("may_repeat"))
+    # The wide rows stream through a hash join, whereas a merge join would buffer them to sort them.
+    return lookup(hashed, shared if fits_broadcast(shared) else shared.hint("shuffle_hash"), ["_hash"], "left")
+
+
 def _as_lines(figures: DataFrame, lines: list[tuple]) -> DataFrame:
     """Lay a single row of figures out as ``lines``, each a tuple of constants and columns."""
     structs = [F.struct(*[F.lit(value).alias(f"_{at}") for at, value in enumerate(line)]) for line in lines]

@@ -150,6 +150,20 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def most_groups(table):
+    """The most rows that any one aggregate gave while ``table`` was collected."""
+
+    def counts(node):
+        if node.nodeName().endswith("QueryStage"):
+            yield from counts(node.plan())
+        if node.nodeName().endswith("Aggregate"):
+            yield node.metrics().apply("numOutputRows").value()
+        for at in range(node.children().size()):
+            yield from counts(node.children().apply(at))
+
+    return max(counts(table._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 @contextmanager
 def settings(spark, values):
     """Session settings for the length of a block."""

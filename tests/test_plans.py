@@ -11,10 +11,11 @@ from lotledger.analytics.trends import sales_trend, top_sales
 from lotledger.operators.profiles import clean_full, clean_market
 from lotledger.operators.sizing import use_all_cores
 from lotledger.operators.updates import update_from
+from lotledger.plans.quality import score_files
 from lotledger.plans.staging import stage_records
 from lotledger.sources.tables import read_table
 from lotledger.workspace import materialize, scratch_space, shared_folder, store
-from tests.helpers import plan_of, rows_of, settings
+from tests.helpers import frame, most_groups, plan_of, rows_of, sales, settings
 
 # The JVM interprets any method with more bytes than this, which is about ten times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -74,6 +75,20 @@ def test_rows_far_from_any_change_skip_the_join(spark, as_if_large):
     assert rows_of(updated.groupBy("address").count()) == [("new", 20), ("old", 99_980)]
 
 
+def test_scoring_files_holds_no_group_for_a_row_without_copies(spark):
+    changes = [{"lot": str(lot)} for lot in (*range(2000), 7, 7, 8)]
+    scores = score_files(frame(spark, sales(*changes), "sales_raw"))
+    assert scores.collect() == [("a.csv", 2003, 0, 3, 0, 0, 0, 2022, 0)]
+    assert 0 < most_groups(scores) <= spark.sparkContext.defaultParallelism + 5
+
+
+def test_scoring_large_files_spreads_a_much_repeated_row_and_sorts_no_rows(spark, as_if_large):
+    changes = [{"lot": str(lot)} for lot in (*range(100), *[7] * 200, 8)]
+    scores = score_files(frame(spark, sales(*changes), "sales_raw"))
+    assert scores.collect() == [("a.csv", 301, 0, 201, 0, 0, 0, 2022, 0)]
+    assert re.search(r"ShuffledHashJoin.*_salt", plan_of(scores))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     earlier = materialize(spark.range(1))

@@ -54,6 +54,13 @@ def test_file_quality_counts_a_row_under_each_of_its_faults(worked):
     assert rows == [("a.csv", 6, 2, 1, 1, 1, 1, 2021, 2), ("b.csv", 1, 1, 0, 0, 0, 0, None, 0)]
 
 
+def test_a_row_repeats_only_the_same_cells_in_the_same_fields_of_its_file(worked):
+    # Spark's hash skips nulls, so these two rows have the same one.
+    street, flat = {"address": "5A"}, {"address": None, "apartment_number": "5A"}
+    rows = worked("file_quality_report", sales_raw=sales(street, flat, flat, {**flat, "source_file": "b.csv"}))
+    assert [row[:4] for row in rows] == [("a.csv", 3, 0, 1), ("b.csv", 1, 0, 0)]
+
+
 def test_each_kind_of_header_drift(worked):
     drifted = [" BOROUGH\n", "DISTRICT", None, HEADER[3], "LOT", "BLOCK", *HEADER[6:], "Sale Note"]
     sheets = [("drifted", 2, drifted), ("standard", 0, HEADER), ("short", 0, HEADER[:-1]), ("bare", 0, cells())]
