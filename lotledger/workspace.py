@@ -20,6 +20,9 @@ _SPARK_OUTPUT = ("part-*", "_SUCCESS", ".*.crc", "_temporary", ".spark-staging-*
 # Tables are replaced whole and marked with a _SUCCESS file, whatever the cluster's defaults are.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Enough open files for a folder per published year. A task that meets more partitions sorts its remaining rows.
+_WRITERS_SETTING, _OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters", 24
+
 _scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -56,6 +59,8 @@ def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[s
 def store(table: DataFrame, path: str, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a DataFrame that reads it."""
     require_replaceable(table.sparkSession, path, partition_by)
+    if partition_by:
+        _keep_writers_open(table.sparkSession)
     table.write.options(**_WRITE_OPTIONS).parquet(path, "overwrite", list(partition_by) or None, compression)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
     return stored.select(*table.columns) if partition_by else stored
@@ -145,6 +150,16 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
         stream.close()
 
 
+def _keep_writers_open(spark: SparkSession) -> None:
+    """Let tasks pass each row straight to its partition's file, unless the session has its own setting.
+
+    By default, a task first sorts all its rows by partition. The setting stays, because a write that another thread
+    has planned without that sort still depends on it.
+    """
+    if spark.conf.get(_WRITERS_SETTING, None) is None:
+        spark.conf.set(_WRITERS_SETTING, _OPEN_WRITERS)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -150,6 +150,12 @@ def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def latest_plan(spark):
+    """The physical plan, as text, of the query or write that ran last."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+
+
 def most_groups(table):
     """The most rows that any one aggregate gave while ``table`` was collected."""
 

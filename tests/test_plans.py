@@ -11,15 +11,17 @@ from lotledger.analytics.trends import sales_trend, top_sales
 from lotledger.operators.profiles import clean_full, clean_market
 from lotledger.operators.sizing import use_all_cores
 from lotledger.operators.updates import update_from
-from lotledger.plans.quality import score_files
+from lotledger.plans.quality import score_files, split_off_bad_rows
 from lotledger.plans.staging import stage_records
 from lotledger.sources.tables import read_table
 from lotledger.workspace import materialize, scratch_space, shared_folder, store
-from tests.helpers import frame, most_groups, plan_of, rows_of, sales, settings
+from tests.helpers import frame, latest_plan, most_groups, plan_of, rows_of, sales, settings
 
 # The JVM interprets any method with more bytes than this, which is about ten times slower.
 LONGEST_COMPILED_METHOD = 8000
 
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @pytest.mark.parametrize("clean", [clean_full, clean_market])
 def test_cleaning_is_one_compiled_pass(spark, data_dir, capsys, clean):
@@ -89,6 +91,31 @@ def test_scoring_large_files_spreads_a_much_repeated_row_and_sorts_no_rows(spark
     assert re.search(r"ShuffledHashJoin.*_salt", plan_of(scores))
 
 
+def test_bad_rows_are_split_off_without_a_sort(spark, run):
+    raw = frame(spark, sales(*[{}, {"sale_date": "soon"}] * 50), "sales_raw")
+    accepted, quarantined = split_off_bad_rows(run, raw)
+    plan = latest_plan(spark)
+    assert "WriteFiles" in plan
+    assert not re.search(r"\bSort\b", plan)
+    assert rows_of(accepted) == rows_of(raw.where("row_id % 2 = 1"))
+    assert rows_of(quarantined) == rows_of(raw.where("row_id % 2 = 0"))
+
+
+def test_a_task_may_write_more_partitions_than_it_keeps_open(spark, tmp_path):
+    table = spark.range(300, numPartitions=1).selectExpr("id", "nullif(id % 60, 3) AS part")
+    assert rows_of(store(table, str(tmp_path), "part")) == rows_of(table)
+
+
+def test_storing_never_withdraws_or_overrides_the_number_of_open_files(spark, tmp_path):
+    session = spark.newSession()
+    table = session.range(4).selectExpr("id", "id % 2 AS part")
+    store(table, str(tmp_path / "first"), "part")
+    assert session.conf.get(OPEN_WRITERS, None) == "24"
+    session.conf.set(OPEN_WRITERS, "0")
+    store(table, str(tmp_path / "second"), "part")
+    assert session.conf.get(OPEN_WRITERS, None) == "0"
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     earlier = materialize(spark.range(1))
