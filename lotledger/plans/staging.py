Stop reopening every small stage file in stage_workbooks

Symptom: With thousands of small workbooks, stage_workbooks spent about as much JVM time reading its stage back as writing it.
Evidence: On 22 MB of workbooks, listing the stage took 5,175 tasks, and reading its 110,183 rows took 1,294 more and 16 of 37 JVM CPU seconds.
Fix: Small workbooks are decoded into one scratch table that feeds the per-workbook stage, the report and the result. Large ones are still staged directly, as a second copy would cost them more than it saves.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1953 -> 1554 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.30 GB, longest task 156 -> 169 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9441 -> 7468 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 1.80 GB, longest task 488 -> 374 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1898 -> 1472 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.30 GB, longest task 142 -> 124 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,12 +15,16 @@ from lotledger.operators.sheets import (
     skip_rows_by_layout,
     strip_preamble,
 )
+from lotledger.operators.sizing import scanned_bytes
 from lotledger.reports import Run, tallied
 from lotledger.schema import FIELDS
 from lotledger.sources.csv_files import csv_records, folder_records, read_csv, staged_sales, write_csv
 from lotledger.sources.tables import read_table
 from lotledger.sources.workbooks import BINARY, decode_workbooks, has_format, load_verdict, raw_files
-from lotledger.workspace import materialize, store
+from lotledger.workspace import materialize, store, store_copy
+
+# Below this size a workbook has a few hundred rows at most. Storing those twice costs less than opening one more file.
+_SMALL_WORKBOOK_BYTES = 32 * 1024
 
 
 def stage_records(files: DataFrame) -> DataFrame:
@@ -50,14 +54,22 @@ def receipts(records: DataFrame) -> DataFrame:
 
 
 def stage_with_headers(run: Run, files: DataFrame) -> DataFrame:
-    """Replace the stage with the rows of each workbook directly in ``raw/``, and return them as read back from it.
+    """Replace the stage with the rows of each workbook directly in ``raw/``, and return them as stored.
 
     The report has every file's header row, or else why the file was skipped or gave nothing.
+
+    The stage has a file per workbook. If workbooks are small, listing and opening those costs more than all their
+    rows do. They are then decoded into a scratch table, from which the stage, the report and the result all come.
     """
     records = stage_records(files.where(load_verdict() == "accepted")).withColumn("workbook", _workbook_folder())
-    stage = store(records, run.path("stage/workbooks"), "kind", "workbook")
-    report_files(run, receipts(stage), files)
-    return staged_rows(stage)
+    path = run.path("stage/workbooks")
+    if _mean_bytes(files) < _SMALL_WORKBOOK_BYTES:
+        stored = materialize(records, "kind")
+        store_copy(stored, path, "kind", "workbook")
+    else:
+        stored = store(records, path, "kind", "workbook")
+    report_files(run, receipts(stored), files)
+    return staged_rows(stored)
 
 
 def report_files(run: Run, outcomes: DataFrame, files: DataFrame) -> None:
@@ -187,6 +199,13 @@ def _staged_records(spark: SparkSession, data_dir: str, folder: str | None) -> D
     return folder_records(spark, folder) if folder else csv_records(read_table(spark, data_dir, "staged_files"))
 
 
+def _mean_bytes(files: DataFrame) -> float:
+    """About how large the average file is. No content is read."""
+    if "size_bytes" in files.columns:
+        return files.agg(F.zeroifnull(F.avg("size_bytes"))).first()[0]
+    return scanned_bytes(files) / max(files.count(), 1)
+
+
 def _workbook_folder() -> Column:
     """A folder name that any file system accepts. The hash keeps apart names that differ only in odd characters."""
     legible = F.regexp_replace(F.left("file_name", F.lit(100)), "[^A-Za-z0-9_.-]", "-")

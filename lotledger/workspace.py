@@ -23,6 +23,9 @@ _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommi
 # Enough open files for a folder per published year. A task that meets more partitions sorts its remaining rows.
 _WRITERS_SETTING, _OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters", 24
 
+# The bytes that each file counts for, besides its own, when Spark packs files into tasks.
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+
 _scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -66,6 +69,24 @@ def store(table: DataFrame, path: str, *partition_by: str, compression: str | No
     return stored.select(*table.columns) if partition_by else stored
 
 
+def store_copy(stored: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the Parquet table at ``path`` with a partitioned copy of ``stored``, and neither list nor read it.
+
+    A task that meets many partitions sorts its rows. So each takes just one file of ``stored``, and no more rows than
+    the task that wrote it had, unless the session has its own setting for packing files.
+    """
+    spark = stored.sparkSession
+    require_replaceable(spark, path, partition_by)
+    _keep_writers_open(spark)
+    if is_default := spark.conf.get(_OPEN_COST_SETTING, None) is None:
+        spark.conf.set(_OPEN_COST_SETTING, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    try:
+        stored.write.options(**_WRITE_OPTIONS).parquet(path, "overwrite", list(partition_by))
+    finally:
+        if is_default:
+            spark.conf.unset(_OPEN_COST_SETTING)
+
+
 def materialize(table: DataFrame, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Compute ``table`` once into the shared folder. That cuts its lineage and survives lost executors."""
     folder = new_folder(table.sparkSession, "scratch")

@@ -146,6 +146,23 @@ def test_each_of_many_workbooks_has_a_stage_of_its_own(spark, run):
     assert len({file.parent for file in Path(run.root).glob("stage/workbooks/kind=row/*/*.parquet")}) == 1001
 
 
+@pytest.mark.parametrize("loose", [False, True])
+@pytest.mark.parametrize("lots, read_back", [(3, False), (3000, True)])
+def test_only_a_stage_of_large_workbooks_is_read_back(spark, tmp_path, loose, lots, read_back):
+    rows = [*[cells(lot=str(lot)) for lot in (0, *range(lots))], [None] * 21]
+    contents = {f"{name}.xlsx": zipped_workbook([[name], HEADER, *rows[:-1], ["N/A"]]) for name in "ab"}
+    data = add_files(tmp_path / "data", workbook_files=[(f"raw/{name}", None, body) for name, body in contents.items()])
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+
+    result = staging.stage_workbooks(spark, data, tmp_path / "root", str(tmp_path) if loose else None)
+    assert any("stage/workbooks" in file for file in result.inputFiles()) == read_back
+    expected = [[(name, at, *row) for at, row in enumerate(rows, 2)] for name in contents]
+    assert rows_of(result) == expected[0] + expected[1]
+    folders = sorted(tmp_path.glob("root/stage/workbooks/kind=row/workbook=*"))
+    assert [rows_of(spark.read.parquet(str(folder)), *result.columns) for folder in folders] == expected
+
+
 def test_every_file_of_a_folder_is_loaded_or_reported_once(spark, tmp_path):
     folder, names = tmp_path / "inbox", [".d.xlsx", "_b.xlsx", "_c=1.xlsx", "a b%.xlsx"]
     (folder / "nested.xlsx").mkdir(parents=True)

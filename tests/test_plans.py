@@ -14,7 +14,7 @@ from lotledger.operators.updates import update_from
 from lotledger.plans.quality import score_files, split_off_bad_rows
 from lotledger.plans.staging import stage_records
 from lotledger.sources.tables import read_table
-from lotledger.workspace import materialize, scratch_space, shared_folder, store
+from lotledger.workspace import materialize, scratch_space, shared_folder, store, store_copy
 from tests.helpers import frame, latest_plan, most_groups, plan_of, rows_of, sales, settings
 
 # The JVM interprets any method with more bytes than this, which is about ten times slower.
@@ -116,6 +116,17 @@ def test_storing_never_withdraws_or_overrides_the_number_of_open_files(spark, tm
     assert session.conf.get(OPEN_WRITERS, None) == "0"
 
 
+def test_a_copy_gives_each_stored_file_a_task_and_replaces_only_tables(spark, tmp_path):
+    files = 3 * spark.sparkContext.defaultParallelism
+    stored = materialize(spark.range(files, numPartitions=files).selectExpr("id", "0 AS part"))
+    store_copy(stored, str(tmp_path), "part")
+    assert len(list(tmp_path.glob("part=0/*.parquet"))) == files
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        store_copy(stored, str(tmp_path), "part")
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     earlier = materialize(spark.range(1))
