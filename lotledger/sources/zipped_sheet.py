@@ -3,9 +3,10 @@
 import io
 import posixpath
 import re
-from collections.abc import Callable, Container, Iterator, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator
 from datetime import datetime
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from string import ascii_uppercase, digits
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 from zipfile import ZipFile
 
 from lotledger.sources.cells import SheetRow, date_text, in_column_order, is_date_format, number_text
@@ -15,6 +16,9 @@ CellReader = Callable[[Element], str | None]
 # Control characters and the underscore, written as in _x000D_.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
+_FIRST_COLUMNS = {letter: column for column, letter in enumerate(ascii_uppercase)}
+_CHUNK_BYTES = 16 * 1024
+
 
 def first_sheet(content: bytes) -> list[SheetRow]:
     """The position and cells of each row that has a value. Raises if the workbook is damaged."""
@@ -30,7 +34,7 @@ def first_sheet(content: bytes) -> list[SheetRow]:
         from_1904 = any(flags.get("date1904") in ("1", "true") for flags in book.iter(f"{namespace}workbookPr"))
         date_styles = _date_styles(fromstring(archive.read(parts["styles"])), namespace) if "styles" in parts else ()
         items = _elements(archive, parts["sharedStrings"], f"{namespace}si") if "sharedStrings" in parts else ()
-        read_cell = _cell_reader(namespace, [_rich_text(item, namespace) for item in items], date_styles, from_1904)
+        read_cell = _cell_reader(namespace, items, date_styles, from_1904)
         return list(_filled_rows(_elements(archive, sheet_part, f"{namespace}row"), read_cell))
 
 
@@ -48,18 +52,23 @@ def _filled_rows(rows: Iterator[Element], read_cell: CellReader) -> Iterator[She
             yield row_idx, in_column_order(cells)
 
 
-def _cell_reader(namespace: str, strings: Sequence[str], date_styles: Container[str], from_1904: bool) -> CellReader:
-    value_tag = f"{namespace}v"
+def _cell_reader(namespace: str, shared: Iterable[Element], date_styles: Container[str], from_1904: bool) -> CellReader:
+    value_tag, text_tag, run_tag = f"{namespace}v", f"{namespace}t", f"{namespace}r"
+    strings = [_rich_text(item, text_tag, run_tag) for item in shared]
 
     def read_cell(cell: Element) -> str | None:
-        kind, value = cell.get("t", "n"), cell.findtext(value_tag)
+        kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join([_rich_text(item, namespace) for item in cell])
+            return "".join([_rich_text(item, text_tag, run_tag) for item in cell])
+        value = cell.findtext(value_tag)
         if not value or kind == "e":
             return None
         if kind == "n":
-            is_date = cell.get("s", "0") in date_styles
-            return date_text(float(value), from_1904) if is_date else number_text(float(value))
+            if cell.get("s", "0") in date_styles:
+                return date_text(float(value), from_1904)
+            # A whole number that a double holds exactly is its own text, unless it has leading zeros.
+            is_plain = value.isascii() and value.isdigit() and len(value) < 16 and (value[0] != "0" or value == "0")
+            return value if is_plain else number_text(float(value))
         if kind == "s":
             return strings[int(value)]
         if kind == "d":
@@ -82,12 +91,27 @@ def _relations(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
 
 
 def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """Stream the elements of one tag, and free each after use."""
+    """Stream the elements of one tag, and free each after use.
+
+    They are picked from the tree chunk by chunk, because ``iterparse`` would run Python code for every cell and value.
+    """
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
     with archive.open(part) as xml:
-        for _, element in iterparse(xml):
-            if element.tag == tag:
-                yield element
-                element.clear()
+        while chunk := xml.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            yield from _take_finished(document, tag)
+    parser.close()
+    yield from document.iter(tag)
+
+
+def _take_finished(parent: Element, tag: str) -> Iterator[Element]:
+    """Remove what is finished from a growing tree, and give its elements of ``tag``. Only a last child can be open."""
+    while len(parent) and parent.tag != tag:
+        for child in parent[:-1]:
+            yield from child.iter(tag)
+        del parent[:-1]
+        parent = parent[0]
 
 
 def _date_styles(styles: Element, namespace: str) -> set[str]:
@@ -97,17 +121,20 @@ def _date_styles(styles: Element, namespace: str) -> set[str]:
     return {str(index) for index, style in cell_styles if is_date_format(int(style.get("numFmtId", 0)), codes)}
 
 
-def _rich_text(item: Element, namespace: str) -> str:
+def _rich_text(item: Element, text_tag: str, run_tag: str) -> str:
     """A string's plain text and formatted runs, joined. Pronunciation hints are left out."""
-    text = item.findtext(f"{namespace}t", "")
-    for run in item.findall(f"{namespace}r"):
-        text += run.findtext(f"{namespace}t", "")
+    text = item.findtext(text_tag, "")
+    for run in item.findall(run_tag):
+        text += run.findtext(text_tag, "")
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
 
 
 def _column_of(cell_name: str) -> int:
     """The column of a cell such as ``AB12``, from 0."""
+    letters = cell_name.rstrip(digits)
+    if letters in _FIRST_COLUMNS:
+        return _FIRST_COLUMNS[letters]
     column = 0
-    for letter in cell_name.rstrip("0123456789"):
+    for letter in letters:
         column = column * 26 + ord(letter) - ord("A") + 1
     return column - 1

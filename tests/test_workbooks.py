@@ -1,5 +1,6 @@
 """Both workbook formats decode to the same rows of text, and damage never stops a job."""
 
+import cProfile
 import random
 from datetime import datetime
 from struct import pack
@@ -53,6 +54,28 @@ def test_zipped_formulas_runs_and_unnamed_cells():
     assert zipped_sheet.first_sheet(content) == [(1, ["BOROUGH\r", "2", "x", "TRUE", "2021-03-04 05:06:07"])]
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 100])
+@pytest.mark.parametrize("inline", [False, True])
+def test_zipped_rows_are_whole_wherever_a_chunk_ends(monkeypatch, chunk_bytes, inline):
+    monkeypatch.setattr(zipped_sheet, "_CHUNK_BYTES", chunk_bytes)
+    assert zipped_sheet.first_sheet(zipped_workbook(SHEET, inline=inline)) == ROWS
+
+
+def test_zipped_numbers_read_the_same_however_they_are_spelt():
+    texts = {"0": "0", "00": "0", "007": "7", "-0": "0", " 5": "5", "1E3": "1000", "٣": "3", "": None}
+    texts |= {"999999999999999": "999999999999999", "9007199254740993": "9007199254740992"}
+    row = "".join(f"<c><v>{value}</v></c>" for value in texts)
+    assert zipped_sheet.first_sheet(zipped_sheet_xml(f"<row>{row}</row>")) == [(0, list(texts.values()))]
+
+
+def test_a_zipped_cell_takes_few_python_calls():
+    content = zipped_workbook([list(range(at, at + 20)) for at in range(1000)])
+    with cProfile.Profile(builtins=False) as profile:
+        rows = zipped_sheet.first_sheet(content)
+    assert rows == [(at, list(map(str, range(at, at + 20)))) for at in range(1000)]
+    assert sum(entry.callcount for entry in profile.getstats()) < 3 * 20 * 1000
+
+
 def test_binary_formulas_and_packed_numbers():
     records = [
         record(0xBD, pack("<2HHiHiH", 0, 1, 0, 1234 << 2 | 3, 0, 0x3FF80000, 2)),
