Count each year while refresh_changed_years writes it

Symptom: refresh_changed_years read back what it had just written, only to count it and to compare years that had plainly changed.
Evidence: For 1.8 million raw sales it read 9,827,602 rows. Of those, 2,030,804 came from two scans of the published CSVs and 637,968 from an extra scan of the cleaned years.
Fix: Each year's count and total are tallied during the write. A year whose stored totals no longer hold is rewritten unread; all other examined years are still compared by digest. export_sales_by_year on its own still counts its result from the files.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 865 -> 788 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 1.02 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 604 -> 124 MB; at 6 GB of input CPU 3850 -> 3115 s, shuffle 12.92 -> 6.51 GB, spill 6.88 -> 0.00 GB, read 26.76 -> 9.00 GB, longest task 56 -> 53 s, peak JVM execution memory of a task 1409 -> 320 MB; with hot keys, at 1 GB of input CPU 884 -> 768 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 1.03 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 638 -> 124 MB.

@@ -1,10 +1,15 @@
 """Jobs that publish market sales as one CSV data set per year, and keep those data sets up to date."""
 
 import json
+import math
+import sys
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotledger.functions.values import typed
@@ -28,6 +33,18 @@ _REFRESH_SCHEMA = "year string, count_before bigint, count_after bigint, total_p
 _UNCORRECTED = "0"
 
 
+class Totals(NamedTuple):
+    """The number of a year's records, and the sum of their prices if there are any."""
+
+    rows: int
+    price: float | None
+
+    def differ_from(self, other: "Totals") -> bool:
+        """Whether the two can't stem from the same records, in whatever order their prices were added up."""
+        rounding = self.rows * sys.float_info.epsilon
+        return self.rows != other.rows or not math.isclose(self.price or 0, other.price or 0, rel_tol=rounding)
+
+
 def write_by_year(run: Run, sales: DataFrame, years: Sequence[int] = PUBLISHED_YEARS) -> DataFrame:
     """Replace all yearly data sets with the market ``sales`` dated in ``years``, and return them as read back.
 
@@ -52,32 +69,35 @@ def read_by_year(run: Run, years: Iterable[int] | None = None) -> DataFrame:
     return read_csv(run.spark, folders, StructType.fromDDL(MARKET_SCHEMA))
 
 
-def refresh_years(run: Run, raw: DataFrame, patches: DataFrame, years: Sequence[int] = PUBLISHED_YEARS) -> DataFrame:
+def refresh_years(
+    run: Run,
+    raw: DataFrame,
+    patches: DataFrame,
+    years: Sequence[int] = PUBLISHED_YEARS,
+    known: Mapping[int, Totals] | None = None,
+) -> DataFrame:
     """Make the data sets of ``years`` equal a fresh export of the ``raw`` sales, rewriting only those that differ.
 
-    What differs is read off the published files themselves. So a refresh that stopped halfway, at any point, is
-    finished by running it again. Returns one row per year that says what happened to it.
+    A year whose published totals are ``known`` and no longer hold has changed for certain. For any other, what differs
+    is read off the published files themselves. So a refresh that stopped halfway, at any point, is finished by running
+    it again. Returns one row per year that says what happened to it.
     """
-    cleaned = materialize(clean_market(keep_rows(raw, F.year(typed("sale_date")).isin(*years)), patches))
-    same = F.equal_null("before.rows", "after.rows") & F.equal_null("before.digest", "after.digest")
-    summary = materialize(
-        _all_years(run.spark, years)
-        .join(_fingerprints(read_by_year(run, years), "before"), "year", "left")
-        .join(_fingerprints(cleaned, "after"), "year", "left")
-        .select(
-            "year",
-            F.zeroifnull("before.rows").alias("count_before"),
-            F.zeroifnull("after.rows").alias("count_after"),
-            F.col("after.total").alias("total_price"),
-            (~same).alias("rewritten"),
-        )
-    )
+    in_years = keep_rows(raw, F.year(typed("sale_date")).isin(*years))
+    fresh, tally = _tallied_by_year(clean_market(in_years, patches), years)
+    cleaned = materialize(fresh)
+    rows = {
+        year: (f"{year:04d}", known[year].rows, *totals, True)
+        for year, totals in _yearly_totals(tally, years).items()
+        if known and year in known and known[year].differ_from(totals)
+    }
+    if undecided := [year for year in years if year not in rows]:
+        rows |= {int(row.year): tuple(row) for row in _compare_years(run, cleaned, undecided).collect()}
 
-    new_counts = {row.year: row.count_after for row in summary.where("rewritten").collect()}
+    new_counts = {year: count for year, _, count, _, rewritten in rows.values() if rewritten}
     if filled := {year for year, count in new_counts.items() if count}:
         _write_years(run, cleaned.where(F.col("year").isin(filled)), keep_others=True)
     _write_empty_years(run, map(int, new_counts.keys() - filled))
-    return summary
+    return _refresh_summary(run.spark, rows.values())
 
 
 def apply_corrections(run: Run, raw: DataFrame, changes: DataFrame, patches: DataFrame, verify: bool) -> DataFrame:
@@ -89,37 +109,40 @@ def apply_corrections(run: Run, raw: DataFrame, changes: DataFrame, patches: Dat
     """
     changes = materialize(changes)
     effects = _correction_digests(rows_to_update(raw, changes), changes, patches)
+    stored = {} if verify else _stored_figures(run)
     rows = {
         year: (str(year), figures["rows"], figures["rows"], figures["total_price"], False)
-        for year, figures in ({} if verify else _stored_figures(run)).items()
+        for year, figures in stored.items()
         if figures["corrections"] == effects.get(str(year), _UNCORRECTED)
     }
     if suspects := [year for year in PUBLISHED_YEARS if year not in rows]:
-        refreshed = refresh_years(run, update_from(raw, changes), patches, suspects).collect()
+        known = {year: Totals(figures["rows"], figures["total_price"]) for year, figures in stored.items()}
+        refreshed = refresh_years(run, update_from(raw, changes), patches, suspects, known).collect()
         _store_figures(run, [(row.year, row.count_after, row.total_price) for row in refreshed], effects)
         rows |= {int(row.year): tuple(row) for row in refreshed}
     run.report(examined_years=suspects, rewritten_years=[year for year in suspects if rows[year][-1]])
-    return run.spark.createDataFrame(sorted(rows.values()), _REFRESH_SCHEMA)
+    return _refresh_summary(run.spark, rows.values())
 
 
-def export_sales_by_year(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def export_sales_by_year(spark: SparkSession, data_dir: str, root: str | None = None, lazy: bool = False) -> DataFrame:
     """Write each published year's market sales to a CSV data set of its own.
 
     A sale's date picks its year, whichever file it came in. Returns one row per year, counted from the written files,
-    so that the export can be checked.
+    so that the export can be checked. With ``lazy``, they are read only if and when that result is used.
     """
     raw, patches = read_table(spark, data_dir, "sales_raw"), read_table(spark, data_dir, "address_patches")
     run = Run(spark, "export_sales_by_year", root)
-    published = write_by_year(run, clean_market(use_all_cores(raw), patches))
+    sales, tally = _tallied_by_year(clean_market(use_all_cores(raw), patches), PUBLISHED_YEARS)
+    published = write_by_year(run, sales)
+    _store_figures(run, [(str(year), *totals) for year, totals in _yearly_totals(tally, PUBLISHED_YEARS).items()], {})
     written = published.groupBy("year").agg(
         F.count("*").alias("sale_count"),
         F.sum("sale_price").alias("total_price"),
         F.min("sale_date").alias("first_sale"),
         F.max("sale_date").alias("last_sale"),
     )
-    summary = materialize(_all_years(spark, PUBLISHED_YEARS).join(written, "year", "left").fillna({"sale_count": 0}))
-    _store_figures(run, summary.select("year", "sale_count", "total_price").collect(), {})
-    return summary
+    summary = _all_years(spark, PUBLISHED_YEARS).join(written, "year", "left").fillna({"sale_count": 0})
+    return summary if lazy else materialize(summary)
 
 
 def refresh_changed_years(
@@ -133,7 +156,7 @@ def refresh_changed_years(
     """
     run = Run(spark, "refresh_changed_years", root)
     if not glob(spark, _year_folder(run, "*")):
-        export_sales_by_year(spark, data_dir, run.root)
+        export_sales_by_year(spark, data_dir, run.root, lazy=True)
     raw, patches = read_table(spark, data_dir, "sales_raw"), read_table(spark, data_dir, "address_patches")
     return apply_corrections(run, raw, fold_updates(read_table(spark, data_dir, "sale_updates")), patches, verify)
 
@@ -158,6 +181,45 @@ def _all_years(spark: SparkSession, years: Sequence[int]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit([f"{year:04d}" for year in years])).alias("year"))
 
 
+def _refresh_summary(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Handed over through Arrow, the rows can be collected without a job."""
+    fields = to_arrow_schema(StructType.fromDDL(_REFRESH_SCHEMA))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in sorted(rows)], fields))
+
+
+def _tallied_by_year(sales: DataFrame, years: Sequence[int]) -> tuple[DataFrame, Observation]:
+    """Market ``sales``, which all have a price, set up so that writing them also yields their ``_yearly_totals``."""
+    sale_year, price = F.year("sale_date"), F.col("sale_price")
+    aggregates = {}
+    for year in years:
+        own_price = F.when(sale_year == year, price)
+        aggregates |= {f"rows_{year}": F.count(own_price), f"price_{year}": F.sum(own_price)}
+    return tallied(sales, aggregates)
+
+
+def _yearly_totals(tally: Observation, years: Sequence[int]) -> dict[int, Totals]:
+    figures = tally.get
+    return {year: Totals(figures[f"rows_{year}"], figures[f"price_{year}"]) for year in years}
+
+
+def _compare_years(run: Run, cleaned: DataFrame, years: Sequence[int]) -> DataFrame:
+    """One row for each of ``years``, which says whether its published records differ from the ``cleaned`` ones."""
+    fresh = cleaned.where(F.col("year").isin([f"{year:04d}" for year in years]))
+    same = F.equal_null("before.rows", "after.rows") & F.equal_null("before.digest", "after.digest")
+    return (
+        _all_years(run.spark, years)
+        .join(_fingerprints(read_by_year(run, years), "before"), "year", "left")
+        .join(_fingerprints(fresh, "after"), "year", "left")
+        .select(
+            "year",
+            F.zeroifnull("before.rows").alias("count_before"),
+            F.zeroifnull("after.rows").alias("count_after"),
+            F.col("after.total").alias("total_price"),
+            (~same).alias("rewritten"),
+        )
+    )
+
+
 def _record_digest(sales: DataFrame, weight: Column | int = 1) -> Column:
     """Comparing digests shuffles no records. Empty text hashes as null does, because CSV can't tell them apart."""
     types = sales.select(*MARKET_COLUMNS).dtypes

@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -156,6 +157,22 @@ def latest_plan(spark):
     return spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
 
 
+@contextmanager
+def finished_stages(spark):
+    """Gives a list that, after the block, holds Spark's counters for each stage that ran within it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    numbers = {number for job in jobs for number in context.statusTracker().getJobInfo(job).stageIds}
+    attempts = map(context._jsc.sc().statusStore().lastStageAttempt, sorted(numbers))
+    stages.extend(stage for stage in attempts if stage.numCompleteTasks())
+
+
 def most_groups(table):
     """The most rows that any one aggregate gave while ``table`` was collected."""
 

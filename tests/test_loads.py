@@ -15,13 +15,22 @@ from lotledger.plans.loads import (
     run_market_load,
     run_raw_zone_load,
 )
-from lotledger.plans.publishing import YEARLY_SALES, read_by_year, refresh_changed_years, refresh_years, write_by_year
+from lotledger.plans.publishing import (
+    YEARLY_SALES,
+    Totals,
+    read_by_year,
+    refresh_changed_years,
+    refresh_years,
+    write_by_year,
+)
 from lotledger.reports import Run
 from lotledger.schema import MARKET_COLUMNS
 from lotledger.sources.stores import AppendTable
 from lotledger.statements import statement
 from lotledger.streaming.ingest import stream_rolling_workbooks, workbook_quarantine
+from lotledger.workspace import FIGURES_FILE
 from tests.helpers import (
+    BLANK,
     HEADER,
     add_files,
     assert_same_rows,
@@ -29,6 +38,7 @@ from tests.helpers import (
     csv_records_under,
     figures,
     files_under,
+    finished_stages,
     frame,
     in_order,
     rows_of,
@@ -311,3 +321,38 @@ def test_corrections_neither_read_nor_write_the_years_that_they_leave_alone(spar
     add_files(data, sales_raw=sales({}, first_id=3))
     assert refreshed(verify=True)[1] == ["2010", "2013", "2022"]
     assert rows_of(read_by_year(Run(spark, "check", tmp_path)), "year") == [("2010",), ("2013",), ("2022",)]
+
+
+def test_a_refresh_reads_back_only_the_records_that_it_rewrites(spark, tmp_path):
+    odd = [BLANK, {"sale_date": None}, {"address": "5 OAK WAY,"}, {"address": 'A "B"\nC', "block": None}]
+    raw = sales(*[{}] * 1000, *[{"sale_date": "2010-01-01"}] * 1000, *odd)
+    updates = [(at, row_id, datetime(2023, 1, 1), None, None, "600000", None) for at, row_id in enumerate([1, 1, None])]
+    data = add_files(tmp_path / "data", sales_raw=[raw[0], *raw], sale_updates=updates, address_patches=[])
+    with finished_stages(spark) as stages:
+        years = rows_of(refresh_changed_years(spark, data, tmp_path).where("count_after > 0"))
+    assert years == [("2010", 1000, 1000, 500e6, False), ("2022", 1003, 1003, 501.7e6, True)]
+    # The raw rows are read to publish, to find the corrected ones, and to clean the year that is then rewritten.
+    assert sum(stage.inputRecords() for stage in stages) < 3 * len(raw) + 1003 + 100
+
+    def stored_figures():
+        return {file: file.read_text() for file in tmp_path.glob(f"{YEARLY_SALES}/*/{FIGURES_FILE}")}
+
+    tallied = stored_figures()
+    assert not rows_of(refresh_changed_years(spark, data, tmp_path, verify=True).where("rewritten"))
+    assert stored_figures() == tallied and len(tallied) == 20
+
+
+def test_a_year_with_the_same_totals_is_compared_record_by_record(spark, tmp_path):
+    tables = {"sale_updates": [(1, 1, datetime(2023, 1, 1), "6 OAK WAY", None, None, None)], "address_patches": []}
+    data = add_files(tmp_path / "old", sales_raw=sales({}), **tables)
+    assert rows_of(refresh_changed_years(spark, data, tmp_path))[-1] == ("2022", 1, 1, 500_000, True)
+
+    merged = add_files(tmp_path / "new", sales_raw=sales({"address": "6 OAK WAY"}), **tables)
+    assert rows_of(refresh_changed_years(spark, merged, tmp_path))[-1] == ("2022", 1, 1, 500_000, False)
+    assert figures(tmp_path, "refresh_changed_years") == {"examined_years": [2022], "rewritten_years": []}
+
+
+def test_rounding_in_a_total_is_no_change():
+    assert not Totals(3, 0.1 + 0.2 + 0.3).differ_from(Totals(3, 0.3 + 0.2 + 0.1))
+    assert not Totals(0, None).differ_from(Totals(0, None))
+    assert Totals(3, 0.6).differ_from(Totals(3, 0.61)) and Totals(0, None).differ_from(Totals(1, 0.6))
