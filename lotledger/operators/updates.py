Find corrected key ranges once and push them to the scans

Symptom: With too many corrections to broadcast, refresh_changed_years read the corrected files twice to apply them, and worked out the same key stretches three times.
Evidence: The scan for uncorrected rows read all 1,803,182 raw sales, because Parquet statistics can't answer a test on a computed stretch number. The folded corrections were stored three times.
Fix: The stretches are found once and stated as plain key ranges, so each scan skips the files that belong to the other. Beyond 32 separate ranges the earlier test is kept.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 865 -> 788 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 1.02 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 604 -> 124 MB; at 6 GB of input CPU 3850 -> 3115 s, shuffle 12.92 -> 6.51 GB, spill 6.88 -> 0.00 GB, read 26.76 -> 9.00 GB, longest task 56 -> 53 s, peak JVM execution memory of a task 1409 -> 320 MB; with hot keys, at 1 GB of input CPU 884 -> 768 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 1.03 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 638 -> 124 MB.

@@ -1,6 +1,8 @@
 """Corrections that overwrite single fields of stored rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from lotledger.workspace import materialize
 # The span of the changed keys is cut into about this many stretches.
 _STRETCHES = 1024
 
+# Up to this many ranges of keys are tested one by one, which lets a scan skip files. More would cost too much per row.
+_RANGES = 32
+
 
 def fold_updates(
     updates: DataFrame, key: str = "row_id", order: Sequence[str] = ("updated_at", "update_id")
@@ -24,16 +29,19 @@ def fold_updates(
     return updates.groupBy(key).agg(*last_values, F.count("*").alias("update_count"))
 
 
-def update_from(table: DataFrame, changes: DataFrame, key: str = "row_id") -> DataFrame:
+def update_from(table: DataFrame, changes: DataFrame, key: str = "row_id", touched: Column | None = None) -> DataFrame:
     """Overwrite the shared columns of ``table`` with the non-null values of ``changes``.
 
     The integer ``key`` identifies a row in both. Empty text does overwrite, and no row or column is added.
 
     Changes that are known to be few are broadcast. Otherwise only the stretches of keys that they touch are shuffled.
-    Corrections tend to concern a few files, so most of the table usually passes straight through.
+    Corrections tend to concern a few files, so most of the table usually passes straight through. A caller that
+    has stored the changes, and found the stretches that are ``touched``, spares both steps by naming them.
     """
     shared = [name for name in changes.columns if name != key and name in table.columns]
-    packed = materialize(changes.select(key, F.struct(*shared).alias("_change")))
+    packed = changes.select(key, F.struct(*shared).alias("_change"))
+    if touched is None:
+        packed = materialize(packed)
 
     def updated(rows: DataFrame) -> DataFrame:
         joined = rows.join(broadcast_if_small(packed), key, "left")
@@ -41,19 +49,32 @@ def update_from(table: DataFrame, changes: DataFrame, key: str = "row_id") -> Da
 
     if fits_broadcast(packed):
         return updated(table)
-    touched = _in_touched_stretch(packed, key)
+    if touched is None:
+        touched = in_touched_stretch(packed, key)
     return updated(table.where(touched)).unionByName(table.where(~touched))
 
 
-def rows_to_update(table: DataFrame, changes: DataFrame, key: str = "row_id") -> DataFrame:
-    """The rows of ``table`` that the stored ``changes`` concern. The span of their keys is pushed down to the scan."""
-    nearby = table.where(_in_touched_stretch(changes, key))
+def rows_to_update(
+    table: DataFrame, changes: DataFrame, key: str = "row_id", touched: Column | None = None
+) -> DataFrame:
+    """The rows of ``table`` that the stored ``changes`` concern. The ``touched`` stretches are pushed to the scan."""
+    nearby = table.where(in_touched_stretch(changes, key) if touched is None else touched)
     return nearby.join(broadcast_if_small(changes.select(key)), key, "left_semi")
 
 
-def _in_touched_stretch(changes: DataFrame, key: str) -> Column:
-    """Whether ``key`` lies in one of the stretches that hold a changed key. Never null."""
+def in_touched_stretch(changes: DataFrame, key: str = "row_id") -> Column:
+    """Whether ``key`` lies in one of the stretches that hold a changed key. Never null.
+
+    Stated as ranges, both this and its opposite can be checked against Parquet's statistics. The scans for the touched
+    and for the other rows then share out the files, where each would otherwise read them all.
+    """
     least, greatest = changes.agg(F.zeroifnull(F.min(key)), F.zeroifnull(F.max(key))).first()
     stretch = F.floor(F.col(key) / ((greatest - least) // _STRETCHES + 1))
-    touched = [number for (number,) in changes.select(stretch).distinct().collect() if number is not None]
-    return F.isnotnull(key) & F.col(key).between(least, greatest) & stretch.isin(touched)
+    found = changes.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    touched = {number: (first, last) for number, first, last in found if number is not None}
+
+    starts = sorted(first for number, (first, _) in touched.items() if number - 1 not in touched)
+    ends = sorted(last for number, (_, last) in touched.items() if number + 1 not in touched)
+    if len(starts) > _RANGES:
+        return F.isnotnull(key) & F.col(key).between(least, greatest) & stretch.isin(*touched)
+    return F.isnotnull(key) & reduce(or_, map(F.col(key).between, starts, ends), F.lit(False))

@@ -17,7 +17,7 @@ from lotledger.operators.cleaning import filter_years, keep_rows
 from lotledger.operators.profiles import clean_market
 from lotledger.operators.profiling import bag_digest
 from lotledger.operators.sizing import use_all_cores
-from lotledger.operators.updates import fold_updates, rows_to_update, update_from
+from lotledger.operators.updates import fold_updates, in_touched_stretch, rows_to_update, update_from
 from lotledger.reports import Run, tallied
 from lotledger.rules import PUBLISHED_YEARS
 from lotledger.schema import MARKET_COLUMNS, MARKET_SCHEMA
@@ -108,7 +108,8 @@ def apply_corrections(run: Run, raw: DataFrame, changes: DataFrame, patches: Dat
     ``verify`` is set. Rewriting a year removes its figures, so a year whose refresh was cut short is looked at again.
     """
     changes = materialize(changes)
-    effects = _correction_digests(rows_to_update(raw, changes), changes, patches)
+    touched = in_touched_stretch(changes)
+    effects = _correction_digests(rows_to_update(raw, changes, touched=touched), changes, patches)
     stored = {} if verify else _stored_figures(run)
     rows = {
         year: (str(year), figures["rows"], figures["rows"], figures["total_price"], False)
@@ -117,7 +118,7 @@ def apply_corrections(run: Run, raw: DataFrame, changes: DataFrame, patches: Dat
     }
     if suspects := [year for year in PUBLISHED_YEARS if year not in rows]:
         known = {year: Totals(figures["rows"], figures["total_price"]) for year, figures in stored.items()}
-        refreshed = refresh_years(run, update_from(raw, changes), patches, suspects, known).collect()
+        refreshed = refresh_years(run, update_from(raw, changes, touched=touched), patches, suspects, known).collect()
         _store_figures(run, [(row.year, row.count_after, row.total_price) for row in refreshed], effects)
         rows |= {int(row.year): tuple(row) for row in refreshed}
     run.report(examined_years=suspects, rewritten_years=[year for year in suspects if rows[year][-1]])
@@ -236,7 +237,8 @@ def _fingerprints(sales: DataFrame, column: str) -> DataFrame:
 def _correction_digests(rows: DataFrame, changes: DataFrame, patches: DataFrame) -> dict[str, str]:
     """Per year, the digest of the records that correcting ``rows`` adds, less that of those it removes."""
     rows = materialize(rows)
-    both = update_from(rows, changes).withColumn("sign", F.lit(1)).unionByName(rows.withColumn("sign", F.lit(-1)))
+    corrected = update_from(rows, changes, touched=F.lit(True))
+    both = corrected.withColumn("sign", F.lit(1)).unionByName(rows.withColumn("sign", F.lit(-1)))
     records = filter_years(clean_market(both, patches))
     return dict(records.groupBy("year").agg(_record_digest(records, F.col("sign"))).collect())
 

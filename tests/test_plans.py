@@ -10,12 +10,12 @@ from lotledger.analytics.published import published_sales, store_published_sales
 from lotledger.analytics.trends import sales_trend, top_sales
 from lotledger.operators.profiles import clean_full, clean_market
 from lotledger.operators.sizing import use_all_cores
-from lotledger.operators.updates import update_from
+from lotledger.operators.updates import in_touched_stretch, rows_to_update, update_from
 from lotledger.plans.quality import score_files, split_off_bad_rows
 from lotledger.plans.staging import stage_records
 from lotledger.sources.tables import read_table
 from lotledger.workspace import materialize, scratch_space, shared_folder, store, store_copy
-from tests.helpers import frame, latest_plan, most_groups, plan_of, rows_of, sales, settings
+from tests.helpers import finished_stages, frame, latest_plan, most_groups, plan_of, rows_of, sales, settings
 
 # The JVM interprets any method with more bytes than this, which is about ten times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -77,6 +77,26 @@ def test_rows_far_from_any_change_skip_the_join(spark, as_if_large):
     assert rows_of(updated.groupBy("address").count()) == [("new", 20), ("old", 99_980)]
 
 
+def test_a_stray_key_makes_an_update_read_no_file_twice(spark, as_if_large):
+    table = materialize(spark.range(8000, numPartitions=8).selectExpr("id AS row_id", "'old' AS address"))
+    changes = frame(spark, [(key, "new") for key in (*range(1000, 2000), 10**12)], "row_id bigint, address string")
+    updated = update_from(table, changes)
+    with finished_stages(spark) as stages:
+        assert rows_of(updated.groupBy("address").count()) == [("new", 1000), ("old", 7000)]
+    assert sum(stage.inputRecords() for stage in stages) == 8000 + 1001
+
+
+@pytest.mark.parametrize("keys", [[], [None], [-5, 7, 8, 3000, None], range(7, 5000, 100), [2**62 + 1, -(2**62)]])
+def test_every_changed_row_is_found_however_the_keys_are_spread(spark, as_if_large, keys):
+    schema, ids = "row_id bigint, address string", [None, *range(-10, 8), *range(7, 5000), 2**62, 2**62 + 1]
+    table = materialize(frame(spark, [(key, "old") for key in ids], schema))
+    changes = materialize(frame(spark, [(key, "new") for key in keys], schema))
+    touched, changed = in_touched_stretch(changes), set(keys) - {None}
+    expected = [(key, "new" if key in changed else "old") for key in ids]
+    assert rows_of(update_from(table, changes, touched=touched)) == expected
+    assert rows_of(rows_to_update(table, changes, touched=touched)) == [(key, "old") for key in ids if key in changed]
+
+
 def test_scoring_files_holds_no_group_for_a_row_without_copies(spark):
     changes = [{"lot": str(lot)} for lot in (*range(2000), 7, 7, 8)]
     scores = score_files(frame(spark, sales(*changes), "sales_raw"))
