Shuffle the rows of drop_duplicate_rows in field order

Symptom: drop_duplicate_rows shuffled about nine times as many bytes as it read.
Evidence: 32 MB of sales made 301 MB of shuffle. The groups were sorted by a hash first, which scattered similar rows so that they compressed poorly, and added eight random bytes to each.
Fix: Rows are grouped by their fields alone, so they leave each task next to similar ones.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 552 -> 482 s, shuffle 3.23 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.94 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 906 -> 202 MB; at 6 GB of input CPU 2368 -> 2435 s, shuffle 18.79 -> 6.91 GB, spill 13.23 -> 0.85 GB, read 1.94 -> 5.59 GB, longest task 55 -> 34 s, peak JVM execution memory of a task 1812 -> 1065 MB; with hot keys, at 1 GB of input CPU 533 -> 484 s, shuffle 3.24 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.94 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 906 -> 202 MB.

@@ -65,8 +65,8 @@ def collapse_duplicates(table: DataFrame, row_id: str = "row_id", fields: Sequen
     """
     others = [name for name in table.columns if name != row_id and name not in fields]
     first = F.min(F.struct(row_id, *others)).alias("_first")
-    # Spark sorts these groups. With a hash as the first key, it rarely has to compare the fields themselves.
-    groups = table.groupBy(F.xxhash64(*fields), *fields).agg(first, F.count("*").alias("copies"))
+    # Spark shuffles these groups in sorted order. That puts similar rows side by side, where they compress well.
+    groups = table.groupBy(*fields).agg(first, F.count("*").alias("copies"))
     return groups.select("_first.*", *fields, "copies")
 
 

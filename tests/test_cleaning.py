@@ -6,10 +6,10 @@ from pyspark.errors import PySparkException
 from lotledger.operators.cleaning import cast_columns, union_all
 from lotledger.operators.profiles import clean_full, clean_market
 from lotledger.operators.updates import update_from
-from lotledger.plans.cleaning import apply_sale_updates, clean_sales_full, clean_sales_market
+from lotledger.plans.cleaning import apply_sale_updates, clean_sales_full, clean_sales_market, drop_duplicate_rows
 from lotledger.plans.quality import split_off_bad_rows
 from lotledger.schema import FIELDS, FULL_COLUMNS
-from tests.helpers import BLANK, HEADER, add_files, csv_records_under, figures, frame, rows_of, sales
+from tests.helpers import BLANK, HEADER, add_files, cells, csv_records_under, figures, frame, rows_of, sales
 
 # Each case: how the raw row differs from the usual one, a column, and its value in the full and the market profile.
 DIFFERENCES = [
@@ -70,6 +70,21 @@ def test_null_never_overwrites_but_empty_text_does(spark):
     assert rows_of(update_from(table, changes)) == [(0, "b"), (1, "a"), (2, ""), (3, "a")]
 
 
+def test_duplicates_with_nulls_and_repeated_ids(spark, tmp_path):
+    # Spark's hash skips nulls, so it can't tell these two apart.
+    no_block, no_lot = {"block": None, "lot": "7"}, {"block": "7", "lot": None}
+    raw = sales({}, {"row_id": 1, "source_file": "0.csv"}, BLANK, {**BLANK, "lot": "N/A"}, no_block, no_lot)
+    raw += sales({"lot": "5.0", "source_file": None}, {"lot": "9"}, {"lot": "9", "row_id": None}, first_id=7)
+    assert rows_of(drop_duplicate_rows(spark, add_files(tmp_path, sales_raw=raw))) == [
+        (None, "a.csv", *cells(lot="9"), 2),
+        (1, "0.csv", *cells(), 2),
+        (3, "a.csv", *cells(**BLANK), 2),
+        (5, "a.csv", *cells(**no_block), 1),
+        (6, "a.csv", *cells(**no_lot), 1),
+        (7, None, *cells(lot="5.0"), 1),
+    ]
+
+
 def test_union_aligns_by_name_and_keeps_duplicates(spark):
     first, second = frame(spark, [(1, 2)], "a int, b int"), frame(spark, [(3, 4)], "b int, c int")
     assert rows_of(union_all([first, second, first])) == [(None, 3, 4), (1, 2, None), (1, 2, None)]

@@ -8,6 +8,7 @@ import pytest
 
 from lotledger.analytics.published import published_sales, store_published_sales
 from lotledger.analytics.trends import sales_trend, top_sales
+from lotledger.operators.cleaning import collapse_duplicates
 from lotledger.operators.profiles import clean_full, clean_market
 from lotledger.operators.sizing import use_all_cores
 from lotledger.operators.updates import in_touched_stretch, rows_to_update, update_from
@@ -97,6 +98,11 @@ def test_every_changed_row_is_found_however_the_keys_are_spread(spark, as_if_lar
     assert rows_of(rows_to_update(table, changes, touched=touched)) == [(key, "old") for key in ids if key in changed]
 
 
+def test_copies_are_combined_in_the_order_of_their_fields_ahead_of_the_shuffle(spark):
+    plan = plan_of(collapse_duplicates(frame(spark, sales({}, {}), "sales_raw")))
+    assert re.search(r"Exchange.*\n.*SortAggregate\(key=\[borough#.*partial_min", plan)
+
+
 def test_scoring_files_holds_no_group_for_a_row_without_copies(spark):
     changes = [{"lot": str(lot)} for lot in (*range(2000), 7, 7, 8)]
     scores = score_files(frame(spark, sales(*changes), "sales_raw"))
