Keep rows without copies out of the duplicate shuffle

Symptom: drop_duplicate_rows shuffled all 21 fields of every row, although few rows have a copy.
Evidence: 1,765,259 of 1,803,182 rows went through the shuffle, which came to 169 MB for 32 MB of input.
Fix: Rows are first counted by hash. The span of repeated hashes in each of 524,288 fixed slots is broadcast, so that table has a bound at any input size. Rows outside the spans pass straight through, and the rest are grouped by their fields as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 552 -> 482 s, shuffle 3.23 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.94 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 906 -> 202 MB; at 6 GB of input CPU 2368 -> 2435 s, shuffle 18.79 -> 6.91 GB, spill 13.23 -> 0.85 GB, read 1.94 -> 5.59 GB, longest task 55 -> 34 s, peak JVM execution memory of a task 1812 -> 1065 MB; with hot keys, at 1 GB of input CPU 533 -> 484 s, shuffle 3.24 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.94 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 906 -> 202 MB.

@@ -13,6 +13,10 @@ from lotledger.functions.values import infinite_to_null, is_bad_cell, parse_as
 from lotledger.operators.joins import lookup
 from lotledger.rules import PRICE_FLOOR, PUBLISHED_YEARS
 from lotledger.schema import FIELDS, TYPED_FIELDS
+from lotledger.workspace import materialize
+
+# So many leading bits of a row's hash name its slot. A table of all slots has 13 MB of values, whatever the input.
+_SLOT_BITS = 19
 
 
 @lru_cache(maxsize=256)
@@ -61,13 +65,29 @@ def drop_incomplete_rows(table: DataFrame, fields: Iterable[str]) -> DataFrame:
 def collapse_duplicates(table: DataFrame, row_id: str = "row_id", fields: Sequence[str] = FIELDS) -> DataFrame:
     """One row per distinct value of ``fields``: the one with the least ``row_id``, and its number of ``copies``.
 
-    Null equals null. Copies are combined before the shuffle, so a much repeated row overloads no task.
+    Null equals null. Rows are first counted by hash, and one whose hash is known to be its own is never shuffled. The
+    others are grouped by their fields, so hashes that collide merge nothing. Copies are combined before either
+    shuffle, so a much repeated row overloads no task.
     """
     others = [name for name in table.columns if name != row_id and name not in fields]
-    first = F.min(F.struct(row_id, *others)).alias("_first")
-    # Spark shuffles these groups in sorted order. That puts similar rows side by side, where they compress well.
-    groups = table.groupBy(*fields).agg(first, F.count("*").alias("copies"))
-    return groups.select("_first.*", *fields, "copies")
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        first = F.min(F.struct(row_id, *others)).alias("_first")
+        # Spark shuffles these groups in sorted order. That puts similar rows side by side, where they compress well.
+        return rows.groupBy(*fields).agg(first, F.count("*").alias("copies")).select("_first.*", *fields, "copies")
+
+    if table.isStreaming:
+        return grouped(table)
+    hashed = table.withColumn("_hash", F.xxhash64(*fields))
+    slot = F.shiftrightunsigned("_hash", 64 - _SLOT_BITS)
+    # The repeated hashes grow with the input, so only the least and the greatest of each slot are broadcast.
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    bounds = F.min("_hash").alias("_least"), F.max("_hash").alias("_greatest")
+    spans = F.broadcast(materialize(repeated.groupBy(slot.alias("_slot")).agg(*bounds)))
+
+    may_repeat = (slot == F.col("_slot")) & F.col("_hash").between(F.col("_least"), F.col("_greatest"))
+    single = hashed.join(spans, may_repeat, "left_anti").drop("_hash").withColumn("copies", F.lit(1).cast("bigint"))
+    return grouped(hashed.join(spans, may_repeat, "left_semi")).unionByName(single)
 
 
 def filter_min_price(table: DataFrame, floor: float = PRICE_FLOOR) -> DataFrame:

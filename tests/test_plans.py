@@ -103,6 +103,22 @@ def test_copies_are_combined_in_the_order_of_their_fields_ahead_of_the_shuffle(s
     assert re.search(r"Exchange.*\n.*SortAggregate\(key=\[borough#.*partial_min", plan)
 
 
+def test_rows_without_copies_are_not_grouped(spark, as_if_large):
+    changes = [{"lot": str(lot)} for lot in (*range(2000), *[7] * 500, 8)]
+    collapsed = collapse_duplicates(frame(spark, sales(*changes), "sales_raw"))
+    copies = [(lot + 1, {7: 501, 8: 2}.get(lot, 1)) for lot in range(2000)]
+    assert sorted((row.row_id, row.copies) for row in collapsed.collect()) == copies
+    assert 0 < most_groups(collapsed) <= spark.sparkContext.defaultParallelism + 2
+
+
+def test_more_repeated_rows_than_slots_collapse_exactly(spark, monkeypatch):
+    monkeypatch.setattr("lotledger.operators.cleaning._SLOT_BITS", 2)
+    changes = [{"lot": str(lot)} for lot in (*range(200), *range(20))]
+    collapsed = collapse_duplicates(frame(spark, sales(*changes), "sales_raw"))
+    assert rows_of(collapsed, "row_id", "copies") == [(lot + 1, 2 if lot < 20 else 1) for lot in range(200)]
+    assert spark.read.parquet(*collapsed.inputFiles()).count() == 4
+
+
 def test_scoring_files_holds_no_group_for_a_row_without_copies(spark):
     changes = [{"lot": str(lot)} for lot in (*range(2000), 7, 7, 8)]
     scores = score_files(frame(spark, sales(*changes), "sales_raw"))
