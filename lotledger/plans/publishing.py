Write the yearly data sets without sorting their rows

Symptom: Both CSV writes of refresh_changed_years held all of a task's rows in memory, so their peak depended on how files happened to be packed into tasks.
Evidence: Each write had a sort by year ahead of it. The first publication's sort was the job's largest task, at 109 MB for 1.8 million sales.
Fix: Yearly writes keep one file open per year, as partitioned Parquet tables already do. export_sales_by_year and run_market_load share this write.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 865 -> 788 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 1.02 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 604 -> 124 MB; at 6 GB of input CPU 3850 -> 3115 s, shuffle 12.92 -> 6.51 GB, spill 6.88 -> 0.00 GB, read 26.76 -> 9.00 GB, longest task 56 -> 53 s, peak JVM execution memory of a task 1409 -> 320 MB; with hot keys, at 1 GB of input CPU 884 -> 768 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 1.03 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 638 -> 124 MB.

@@ -23,7 +23,16 @@ from lotledger.rules import PUBLISHED_YEARS
 from lotledger.schema import MARKET_COLUMNS, MARKET_SCHEMA
 from lotledger.sources.csv_files import read_csv, write_csv
 from lotledger.sources.tables import read_table
-from lotledger.workspace import FIGURES_FILE, empty_table, exists, glob, materialize, read_text, write_text
+from lotledger.workspace import (
+    FIGURES_FILE,
+    empty_table,
+    exists,
+    glob,
+    keep_writers_open,
+    materialize,
+    read_text,
+    write_text,
+)
 
 YEARLY_SALES = "prod/sales_by_year"
 
@@ -165,6 +174,7 @@ def refresh_changed_years(
 def _write_years(run: Run, sales: DataFrame, keep_others: bool = False) -> None:
     """Folders are named after a copy of ``year``, because Spark leaves a partition column out of the files."""
     records = sales.select(*MARKET_COLUMNS, F.col("year").alias("sale_year"))
+    keep_writers_open(run.spark)
     write_csv(records, run.path(YEARLY_SALES), ["sale_year"], keep_others)
 
 

@@ -63,7 +63,7 @@ def store(table: DataFrame, path: str, *partition_by: str, compression: str | No
     """Replace the Parquet table at ``path`` and return a DataFrame that reads it."""
     require_replaceable(table.sparkSession, path, partition_by)
     if partition_by:
-        _keep_writers_open(table.sparkSession)
+        keep_writers_open(table.sparkSession)
     table.write.options(**_WRITE_OPTIONS).parquet(path, "overwrite", list(partition_by) or None, compression)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
     return stored.select(*table.columns) if partition_by else stored
@@ -77,7 +77,7 @@ def store_copy(stored: DataFrame, path: str, *partition_by: str) -> None:
     """
     spark = stored.sparkSession
     require_replaceable(spark, path, partition_by)
-    _keep_writers_open(spark)
+    keep_writers_open(spark)
     if is_default := spark.conf.get(_OPEN_COST_SETTING, None) is None:
         spark.conf.set(_OPEN_COST_SETTING, spark.conf.get("spark.sql.files.maxPartitionBytes"))
     try:
@@ -171,7 +171,7 @@ def write_text(spark: SparkSession, file: str, text: str) -> None:
         stream.close()
 
 
-def _keep_writers_open(spark: SparkSession) -> None:
+def keep_writers_open(spark: SparkSession) -> None:
     """Let tasks pass each row straight to its partition's file, unless the session has its own setting.
 
     By default, a task first sorts all its rows by partition. The setting stays, because a write that another thread

@@ -12,8 +12,10 @@ from lotledger.operators.cleaning import collapse_duplicates
 from lotledger.operators.profiles import clean_full, clean_market
 from lotledger.operators.sizing import use_all_cores
 from lotledger.operators.updates import in_touched_stretch, rows_to_update, update_from
+from lotledger.plans.publishing import write_by_year
 from lotledger.plans.quality import score_files, split_off_bad_rows
 from lotledger.plans.staging import stage_records
+from lotledger.reports import Run
 from lotledger.sources.tables import read_table
 from lotledger.workspace import materialize, scratch_space, shared_folder, store, store_copy
 from tests.helpers import finished_stages, frame, latest_plan, most_groups, plan_of, rows_of, sales, settings
@@ -143,6 +145,16 @@ def test_bad_rows_are_split_off_without_a_sort(spark, run):
     assert rows_of(quarantined) == rows_of(raw.where("row_id % 2 = 0"))
 
 
+def test_years_are_written_without_a_sort(spark, tmp_path):
+    session, years = spark.newSession(), ["2011", "2010"] * 50
+    raw = frame(session, sales(*[{"sale_date": f"{year}-01-01"} for year in years]), "sales_raw")
+    published = write_by_year(Run(session, "job", tmp_path), materialize(clean_market(raw)), [2010, 2011])
+    plan = latest_plan(session)
+    assert "sales_by_year" in plan
+    assert not re.search(r"\bSort\b", plan)
+    assert rows_of(published, "year") == [(year,) for year in sorted(years)]
+
+
 def test_a_task_may_write_more_partitions_than_it_keeps_open(spark, tmp_path):
     table = spark.range(300, numPartitions=1).selectExpr("id", "nullif(id % 60, 3) AS part")
     assert rows_of(store(table, str(tmp_path), "part")) == rows_of(table)
