@@ -91,8 +91,7 @@ def refresh_years(
     is read off the published files themselves. So a refresh that stopped halfway, at any point, is finished by running
     it again. Returns one row per year that says what happened to it.
     """
-    in_years = keep_rows(raw, F.year(typed("sale_date")).isin(*years))
-    fresh, tally = _tallied_by_year(clean_market(in_years, patches), years)
+    fresh, tally = _tallied_by_year(clean_market(keep_rows(raw, _dated_in(years)), patches), years)
     cleaned = materialize(fresh)
     rows = {
         year: (f"{year:04d}", known[year].rows, *totals, True)
@@ -118,7 +117,8 @@ def apply_corrections(run: Run, raw: DataFrame, changes: DataFrame, patches: Dat
     """
     changes = materialize(changes)
     touched = in_touched_stretch(changes)
-    effects = _correction_digests(rows_to_update(raw, changes, touched=touched), changes, patches)
+    concerned = materialize(rows_to_update(raw, changes, touched=touched))
+    effects = _correction_digests(concerned, changes, patches)
     stored = {} if verify else _stored_figures(run)
     rows = {
         year: (str(year), figures["rows"], figures["rows"], figures["total_price"], False)
@@ -127,7 +127,10 @@ def apply_corrections(run: Run, raw: DataFrame, changes: DataFrame, patches: Dat
     }
     if suspects := [year for year in PUBLISHED_YEARS if year not in rows]:
         known = {year: Totals(figures["rows"], figures["total_price"]) for year, figures in stored.items()}
-        refreshed = refresh_years(run, update_from(raw, changes, touched=touched), patches, suspects, known).collect()
+        # Only a correction can bring a sale of another year into these, so no other such sale needs to be joined.
+        candidates = raw.where(_dated_in(suspects)).unionByName(concerned.where(~_dated_in(suspects)))
+        corrected = update_from(candidates, changes, touched=touched)
+        refreshed = refresh_years(run, corrected, patches, suspects, known).collect()
         _store_figures(run, [(row.year, row.count_after, row.total_price) for row in refreshed], effects)
         rows |= {int(row.year): tuple(row) for row in refreshed}
     run.report(examined_years=suspects, rewritten_years=[year for year in suspects if rows[year][-1]])
@@ -192,6 +195,11 @@ def _all_years(spark: SparkSession, years: Sequence[int]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit([f"{year:04d}" for year in years])).alias("year"))
 
 
+def _dated_in(years: Sequence[int]) -> Column:
+    """Whether a raw sale's date falls in one of ``years``. Never null."""
+    return F.coalesce(F.year(typed("sale_date")).isin(*years), F.lit(False))
+
+
 def _refresh_summary(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Handed over through Arrow, the rows can be collected without a job."""
     fields = to_arrow_schema(StructType.fromDDL(_REFRESH_SCHEMA))
@@ -246,7 +254,6 @@ def _fingerprints(sales: DataFrame, column: str) -> DataFrame:
 
 def _correction_digests(rows: DataFrame, changes: DataFrame, patches: DataFrame) -> dict[str, str]:
     """Per year, the digest of the records that correcting ``rows`` adds, less that of those it removes."""
-    rows = materialize(rows)
     corrected = update_from(rows, changes, touched=F.lit(True))
     both = corrected.withColumn("sign", F.lit(1)).unionByName(rows.withColumn("sign", F.lit(-1)))
     records = filter_years(clean_market(both, patches))

@@ -352,6 +352,18 @@ def test_a_year_with_the_same_totals_is_compared_record_by_record(spark, tmp_pat
     assert figures(tmp_path, "refresh_changed_years") == {"examined_years": [2022], "rewritten_years": []}
 
 
+def test_uncorrected_sales_of_other_years_are_not_joined_again(spark, tmp_path, as_if_large):
+    raw = sales(*[{"sale_date": "2010-01-01"}] * 2000, {"sale_date": None}, {"sale_date": "1999-01-01"})
+    dates = {**dict.fromkeys(range(1, 2000, 2)), 2001: "2022-01-01", 2002: "2022-01-01"}
+    updates = [(row_id, row_id, datetime(2023, 1, 1), None, None, None, date) for row_id, date in dates.items()]
+    data = add_files(tmp_path / "data", sales_raw=raw, sale_updates=updates, address_patches=[])
+    with finished_stages(spark) as stages:
+        years = rows_of(refresh_changed_years(spark, data, tmp_path).where("count_after > 0"))
+    assert years == [("2010", 2000, 2000, 1e9, False), ("2022", 0, 2, 1e6, True)]
+    # All raw rows are shuffled to meet the patches when they are published, and to find the corrected ones.
+    assert sum(stage.shuffleWriteRecords() == len(raw) for stage in stages) <= 2
+
+
 def test_rounding_in_a_total_is_no_change():
     assert not Totals(3, 0.1 + 0.2 + 0.3).differ_from(Totals(3, 0.3 + 0.2 + 0.1))
     assert not Totals(0, None).differ_from(Totals(0, None))
